@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitparade.functions.times import CLOCK_HOUR, MINUTE, Windows
-from hitparade.jobs.history import replace_windows, window_table
+from hitparade.jobs.history import window_table
 from hitparade.operators.counting import window_counts
 from hitparade.operators.parsing import parse_access_log, rejected
 from hitparade.operators.ranking import RANKING_SCHEMA, top_n, top_urls
@@ -54,8 +54,8 @@ class IncrementalTopUrls:
     """Keeps a stored ranking current while log files arrive, however late their lines are.
 
     All counts are kept in ``folder/counts``, because a late file can lift any URL into the top.
-    A micro-batch rewrites the days that it touches and ranks again only the windows that it
-    changed. Unreadable lines go to ``folder/quarantine``.
+    A micro-batch adds to the counts of the days that it touches and ranks those days again.
+    Unreadable lines go to ``folder/quarantine``.
     """
 
     folder: str
@@ -85,9 +85,7 @@ class IncrementalTopUrls:
                 both = counts.read(days).unionByName(added)
                 summed = both.groupBy("window_end", "url").agg(F.sum("hits").alias("hits"))
                 counts.replace(days, summed, {"batch_id": batch_id})
-            changed = added.select("window_end").distinct()
-            current = counts.read(days).join(changed, "window_end", "left_semi")
-            replace_windows(rankings, days, changed, top_n(current, self.n))
+            rankings.replace(days, top_n(counts.read(days), self.n))
 
     def rankings(self, spark: SparkSession) -> DataFrame:
         """The stored ranking of every window."""

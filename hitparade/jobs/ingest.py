@@ -18,6 +18,7 @@ from hitparade.operators.parsing import (
     rejected,
 )
 from hitparade.operators.reports import check_reports, report_entries
+from hitparade.sources.scratch import materialize
 from hitparade.sources.stored import StoredTable
 from hitparade.sources.topics import Topic, decode_lines
 from hitparade.streaming.runner import start_appending
@@ -28,8 +29,8 @@ MESSAGE_EVENT_SCHEMA = (
 )
 DELIVERED_SCHEMA = "partition_id BIGINT, msg_offset BIGINT, line STRING"
 
-_ORIGIN = ("source", "file_name", "line_no")
-_ORIGIN_SCHEMA = "source STRING, file_name STRING, line_no BIGINT"
+_FILE = ["source", "file_name"]
+_ORIGIN_SCHEMA = "load INT, source STRING, file_name STRING, line_no BIGINT"
 
 
 def start_message_quarantine(
@@ -112,28 +113,38 @@ def recover_rankings(documents: DataFrame, quarantine: str) -> DataFrame:
 class MixedLogStore:
     """An event table and a quarantine for log files of both layouts.
 
-    Both are partitioned by the file that a row came from, so loading a file again replaces its
-    rows and touches no others.
+    Both are partitioned by load. New files are simply added, and loading a file again rewrites
+    only the earlier load that held it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        by_file = F.sha1(F.to_json(F.struct("source", "file_name")))
         event_schema = f"{_ORIGIN_SCHEMA}, layout STRING, {EVENT_SCHEMA}"
         bad_schema = f"{_ORIGIN_SCHEMA}, line STRING, reason STRING"
-        self.events = StoredTable(spark, f"{folder}/events", event_schema, by_file)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", bad_schema, by_file)
+        self.events = StoredTable(spark, f"{folder}/events", event_schema, F.col("load"))
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", bad_schema, F.col("load"))
 
     def load(self, lines: DataFrame) -> None:
         """Load whole files, given as ``(source, file_name, line_no, line)``."""
-        files = self.events.partitions_of(lines.select("source", "file_name").distinct())
         flagged = parse_mixed_log(lines, "flag")
-        self.events.replace(files, accepted(flagged).select(*_ORIGIN, "layout", *EVENT_FIELDS))
-        self.quarantine.replace(files, rejected(flagged).select(*_ORIGIN, "line", "reason"))
+        events = accepted(flagged).select(*_FILE, "line_no", "layout", *EVENT_FIELDS)
+        bad_lines = rejected(flagged).select(*_FILE, "line_no", "line", "reason")
+        self._replace_files(self.events, lines, events)
+        self._replace_files(self.quarantine, lines, bad_lines)
+
+    @staticmethod
+    def _replace_files(table: StoredTable, lines: DataFrame, rows: DataFrame) -> None:
+        load = table.progress.get("loads", 0) + 1
+        rows, replaced = rows.withColumn("load", F.lit(load)), {str(load)}
+        if table.partitions:
+            files = materialize(lines.select(*_FILE).distinct())
+            replaced |= table.partitions_of(table.read().join(files, _FILE, "left_semi"))
+            rows = rows.unionByName(table.read(replaced).join(files, _FILE, "left_anti"))
+        table.replace(replaced, rows, {"loads": load})
 
     def quality_report(self) -> DataFrame:
         """Per file: its lines of each kind, and the span of time that it covers."""
         lines = self.events.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return lines.groupBy("source", "file_name").agg(
+        return lines.groupBy(*_FILE).agg(
             F.expr("count_if(layout = 'extended') AS extended_lines"),
             F.expr("count_if(layout = 'short') AS short_lines"),
             F.count("reason").alias("bad_lines"),

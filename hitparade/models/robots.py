@@ -1,7 +1,7 @@
 """Telling robots from people by how they behave. An address's own text is never evidence."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,10 +81,11 @@ def score_clients(events: DataFrame, labels: DataFrame) -> DataFrame:
     if not (robots and people):
         prior = (robots + 1) / (robots + people + 2)
         return clients.select(*result, F.lit(prior).alias("bot_score"))
-    points = clients.withColumn("features", array_to_vector(F.col("features")))
-    training = points.where("is_bot IS NOT NULL AND NOT held_out")
-    model = LogisticRegression(regParam=0.02, tol=1e-5).fit(
-        training.selectExpr("features", "double(is_bot) AS label")
+    training = clients.where("is_bot IS NOT NULL AND NOT held_out").select(
+        array_to_vector(F.col("features")).alias("features"), F.expr("double(is_bot) AS label")
     )
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(points).select(*result, score.alias("bot_score"))
+    model = LogisticRegression(regParam=0.02, tol=1e-5).fit(training)
+    # Scoring is plain arithmetic, so it stays in generated code and ships no model.
+    terms = [f"{float(weight)!r}D * features[{i}]" for i, weight in enumerate(model.coefficients)]
+    log_odds = F.expr(" + ".join(terms)) + model.intercept
+    return clients.select(*result, (1 / (1 + F.exp(-log_odds))).alias("bot_score"))

@@ -13,6 +13,7 @@ from hitparade.session import configured, shuffle_partitions
 from hitparade.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _STEPS_PER_PASS = 10
+_MIN_LINKS_PER_TASK = 10_000
 
 # Most graphs are searched to the end within this many levels. Deeper ones get shortcuts.
 _PLAIN_LEVELS = 16
@@ -67,7 +68,8 @@ def page_rank(
     if not graph["size"]:
         return nodes.withColumn("score", F.lit(0.0))
     has_hubs = graph["shards"] > 1
-    links = materialize(_walk_links(vertices, edges))
+    links, link_count = materialize_counted(_walk_links(vertices, edges))
+    tasks = min(shuffle_partitions(spark), 1 + link_count // _MIN_LINKS_PER_TASK)
 
     # The scores are proportional to the solution of x = 1 + damping * (inflow of x). Solving for
     # x needs no total of the dead ends in each step.
@@ -86,7 +88,7 @@ def page_rank(
     fixed_plan = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+        "spark.sql.shuffle.partitions": str(tasks),
     }
     scores = vertices.selectExpr("id", "1D AS score", "shards")
     while True:

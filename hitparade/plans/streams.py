@@ -13,7 +13,7 @@ from hitparade.plans.live import RESTART_TIME
 from hitparade.sources.replay import Replay, spread_over
 from hitparade.sources.scratch import scratch_folder
 from hitparade.sources.tables import read_table, stream_table
-from hitparade.streaming.runner import finish, read_batches, start_appending
+from hitparade.streaming.runner import append_deliveries, finish, read_batches, start_appending
 from hitparade.streaming.windows import COUNT_SCHEMA, closed_counts, ended_visits, error_alerts
 
 
@@ -35,9 +35,7 @@ def _counted_in_deliveries(
 ) -> DataFrame:
     folder = scratch_folder(spark, "counts")
     replay = _replayed_requests(spark, data_dir, delivery, folder)
-    counts = closed_counts(replay.stream(), windows)
-    for _ in replay:
-        finish(start_appending(counts, folder, "counts"))
+    append_deliveries(closed_counts(replay.stream(), windows), replay, folder, "counts")
     return read_batches(spark, f"{folder}/counts", COUNT_SCHEMA)
 
 

@@ -16,6 +16,9 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def is_on_local_disk(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 

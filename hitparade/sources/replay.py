@@ -26,11 +26,14 @@ class Replay:
         rows.write.partitionBy("delivery").format(file_format).save(f"{folder}/waiting")
 
     def __iter__(self) -> Iterator[int]:
-        waiting = self._folder.names("waiting")
-        for number in sorted(int(name.removeprefix("delivery=")) for name in waiting):
+        for number in self.waiting():
             self.deliver(number)
             yield number
 
+    def waiting(self) -> list[int]:
+        """The numbers of the deliveries that are still to come."""
+        return sorted(int(name.removeprefix("delivery=")) for name in self._folder.names("waiting"))
+
     def deliver(self, number: int) -> None:
         """Move one delivery into the inbox, if it has any rows."""
         if self._folder.exists(f"waiting/delivery={number}"):

@@ -30,6 +30,8 @@ class EndOfInput:
         return events.select("event_time", "url").unionByName(signals)
 
     def signal(self) -> None:
-        """End the input for good: whatever arrives afterwards is too late."""
-        if not self._folder.exists("end"):
-            self._folder.publish_text("end", f"{_END_OF_TIME}\n")
+        """End the input for good: whatever arrives afterwards is too late.
+
+        Each call is new input, which makes a stream that failed while closing finish the job.
+        """
+        self._folder.publish_text(f"end-{len(self._folder.names())}", f"{_END_OF_TIME}\n")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hitparade.functions.times import interval
 from hitparade.session import configured, is_local, shuffle_partitions
 from hitparade.sources.folders import Folder
+from hitparade.sources.replay import Replay
 
 # On a cluster, state can outgrow the executors' heaps.
 _STATE_ON_DISK = {
@@ -18,24 +19,38 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, Spark's default manager starts several processes for each file that it renames.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
+# Whether an empty micro-batch follows new input, to emit the windows that the input closed.
+_CLOSING_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+# Unless this is off, Spark judges lateness by the watermark of one micro-batch earlier.
+_LAGGING_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
+
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """Defaults for whatever the session leaves unset."""
     defaults = {
         "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
         # Merges a busy client's requests into sessions before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         **({} if is_local(spark) else _STATE_ON_DISK),
+        **(_PLAIN_RENAMES if Folder(spark, checkpoint).is_on_local_disk() else {}),
     }
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    # Without these batches a window that the last input closed would wait for more input.
-    return unset | {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: int | None
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    with configured(spark, _stream_settings(spark)):
+    with configured(spark, _stream_settings(spark, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -84,6 +99,19 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def append_deliveries(stream: DataFrame, replay: Replay, folder: str, name: str) -> None:
+    """Run a windowed aggregation of a replay once after each delivery, on one checkpoint.
+
+    A delivery is late for exactly the windows that the earlier deliveries closed. Those windows
+    are emitted along with it, so only the last delivery needs a closing micro-batch.
+    """
+    for _ in replay:
+        is_last = not replay.waiting()
+        settings = {_LAGGING_WATERMARK: "false", _CLOSING_BATCHES: str(is_last).lower()}
+        with configured(stream.sparkSession, settings):
+            finish(start_appending(stream, folder, name))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several writes, such as a stateful micro-batch, inside the block."""
