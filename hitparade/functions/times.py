@@ -95,6 +95,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(F.unix_millis(time), DAY).cast("int"))
 
 
+def local_date(time: Column | str, zone: str) -> Column:
+    """The date of a timestamp in ``zone``."""
+    return utc_date(F.from_utc_timestamp(time, zone))
+
+
 def wall_clock(millis: Column, zone: str = "UTC") -> Column:
     """What a clock in ``zone`` shows at an instant, as a timestamp without time zone."""
     utc = F.timestamp_add("MILLISECOND", millis, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitparade.functions.times import CLOCK_HOUR, MINUTE, Windows
 from hitparade.jobs.history import window_table
-from hitparade.operators.counting import window_counts
+from hitparade.operators.counting import sum_counts, window_counts
 from hitparade.operators.parsing import parse_access_log, rejected
 from hitparade.operators.ranking import RANKING_SCHEMA, top_n, top_urls
 from hitparade.operators.reports import render_reports
@@ -82,8 +82,7 @@ class IncrementalTopUrls:
             if not days:
                 return
             if not counts.has_batch(batch_id):
-                both = counts.read(days).unionByName(added)
-                summed = both.groupBy("window_end", "url").agg(F.sum("hits").alias("hits"))
+                summed = sum_counts(counts.read(days).unionByName(added))
                 counts.replace(days, summed, {"batch_id": batch_id})
             rankings.replace(days, top_n(counts.read(days), self.n))
 

@@ -4,7 +4,6 @@ Every table is partitioned by day, and a job rewrites only the days that it chan
 be interrupted and run again.
 """
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,20 +20,16 @@ from hitparade.functions.times import (
     period_end,
     period_number,
 )
-from hitparade.operators.counting import (
-    countable,
-    merge_partial_counts,
-    spread_panes,
-    window_counts,
-)
+from hitparade.operators.counting import countable, merge_partial_counts, window_counts
 from hitparade.operators.parsing import EVENT_FIELDS
-from hitparade.operators.ranking import RANKING_SCHEMA, top_n
+from hitparade.operators.ranking import RANKING_SCHEMA, top_n_of_spans
 from hitparade.operators.sketches import (
     VISITOR_SKETCH_SCHEMA,
+    combine_sketches,
     daily_visitor_sketches,
     estimate_visitors,
 )
-from hitparade.sources.scratch import materialize
+from hitparade.sources.scratch import materialize, materialize_counted
 from hitparade.sources.stored import StoredTable
 from hitparade.sources.tables import SCHEMAS
 from hitparade.streaming.windows import ALLOWED_DISORDER, COUNT_SCHEMA
@@ -45,14 +40,6 @@ def window_table(spark: SparkSession, path: str, schema: str) -> StoredTable:
     return StoredTable(spark, path, schema, period_number(F.col("window_end") - 1, DAY))
 
 
-def replace_windows(
-    table: StoredTable, days: Collection[str], window_ends: DataFrame, rows: DataFrame
-) -> None:
-    """Swap the stored rows of some windows, which lie in ``days``, for ``rows``."""
-    kept = table.read(days).join(window_ends, "window_end", "left_anti")
-    table.replace(days, kept.unionByName(rows))
-
-
 class CurrentEvents:
     """One row per request: its latest delivery, and when it was first received.
 
@@ -68,7 +55,11 @@ class CurrentEvents:
     def merge(self, delivery: DataFrame) -> None:
         """Insert new ids and update known ones. Order and repetition of merges do not matter."""
         incoming = delivery.withColumn("first_received_at", F.col("received_at"))
-        known = self.table.read().join(delivery.select("event_id").distinct(), "event_id")
+        ids = delivery.select("event_id")
+        # Where ids grow with time, their range lets the scan skip nearly all of the history.
+        lowest, highest = (ids.agg(bound("event_id")).scalar() for bound in (F.min, F.max))
+        nearby = self.table.read().where(F.col("event_id").between(lowest, highest))
+        known = nearby.join(ids.distinct(), "event_id", "left_semi")
         days = self.table.partitions_of(incoming.unionByName(known))
         merged = (
             self.table.read(days)
@@ -91,24 +82,17 @@ class HourlyCounts:
 
     def add(self, load_date: str, events: DataFrame) -> None:
         """Add the events received on ``load_date`` (yyyy-MM-dd), unless that load is finished."""
-        if load_date in self.table.progress:
-            return
-        added = window_counts(events).withColumns(
-            {"loads": F.lit(1), "last_load": F.lit(load_date).cast("date")}
-        )
-        hours = countable(events, "url").select(period_end("event_time", HOUR).alias("window_end"))
-        days = self.table.partitions_of(hours)
-        merged = (
-            self.table.read(days)
-            .unionByName(added)
-            .groupBy("window_end", "url")
-            .agg(
-                F.sum("hits").alias("hits"),
-                F.sum("loads").alias("loads"),
-                F.max("last_load").alias("last_load"),
-            )
+        if load_date not in self.table.progress:
+            origin = {"loads": F.lit(1), "last_load": F.lit(load_date).cast("date")}
+            self.table.merge(window_counts(events).withColumns(origin), self._sum, {load_date: 1})
+
+    @staticmethod
+    def _sum(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_end", "url").agg(
+            F.sum("hits").alias("hits"),
+            F.sum("loads").alias("loads"),
+            F.max("last_load").alias("last_load"),
         )
-        self.table.replace(days, merged, {load_date: 1})
 
 
 class CountHistory:
@@ -120,11 +104,12 @@ class CountHistory:
         schema = "window_end BIGINT, url STRING, window_minutes BIGINT, hits BIGINT"
         self.table = window_table(spark, path, schema)
 
-    def store(self, partials: DataFrame) -> None:
-        """Store the edge servers' partial counts of days that the table does not hold yet."""
-        counts = merge_partial_counts(partials, self._DETAIL)
-        minutes = F.lit(self._DETAIL // MINUTE).cast("bigint")
-        self.table.replace([], counts.withColumn("window_minutes", minutes))
+    def add(self, load: str, partials: DataFrame) -> None:
+        """Add the edge servers' partial counts, unless a load of that name is finished."""
+        if load not in self.table.progress:
+            counts = merge_partial_counts(partials, self._DETAIL)
+            detailed = counts.withColumn("window_minutes", F.lit(self._DETAIL // MINUTE))
+            self.table.merge(detailed, self._sum, {load: 1})
 
     def compact(self, cutoff: int) -> None:
         """Merge the windows that end at or before ``cutoff``, a full hour, into hours."""
@@ -132,19 +117,17 @@ class CountHistory:
             raise ValueError(f"cutoff must be a full hour in epoch milliseconds, got {cutoff}")
         end, minutes = F.col("window_end"), F.col("window_minutes")
         is_due = (end <= cutoff) & (minutes < HOUR // MINUTE)
-        days = self.table.partitions_of(self.table.read().where(is_due))
-        if not days:
-            return
-        merged = (
-            self.table.read(days)
-            .groupBy(
-                F.when(is_due, ceil_to(end, HOUR)).otherwise(end).alias("window_end"),
-                "url",
-                F.when(is_due, HOUR // MINUTE).otherwise(minutes).alias("window_minutes"),
-            )
-            .agg(F.sum("hits").alias("hits"))
-        )
-        self.table.replace(days, merged)
+        if days := self.table.partitions_of(self.table.read().where(is_due)):
+            coarser = {
+                "window_end": F.when(is_due, ceil_to(end, HOUR)).otherwise(end),
+                "window_minutes": F.when(is_due, HOUR // MINUTE).otherwise(minutes),
+            }
+            self.table.replace(days, self._sum(self.table.read(days).withColumns(coarser)))
+
+    @staticmethod
+    def _sum(counts: DataFrame) -> DataFrame:
+        grouped = counts.groupBy("window_end", "url", "window_minutes")
+        return grouped.agg(F.sum("hits").alias("hits"))
 
 
 class VisitorSketches:
@@ -153,9 +136,10 @@ class VisitorSketches:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, VISITOR_SKETCH_SCHEMA, F.unix_date("day"))
 
-    def store(self, events: DataFrame) -> None:
-        """Summarise the events of days that the table does not hold yet."""
-        self.table.replace([], daily_visitor_sketches(events))
+    def add(self, load: str, events: DataFrame) -> None:
+        """Add events to the sketches of their days, unless a load of that name is finished."""
+        if load not in self.table.progress:
+            self.table.merge(daily_visitor_sketches(events), combine_sketches, {load: 1})
 
     def visitors(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """Estimates for each day of the range and for all of it, without reading the log."""
@@ -173,13 +157,12 @@ def ranking_as_published(
     """Each window's top ``n`` among the rows that arrived less than ``delay`` after its end."""
     pane_end = period_end("event_time", windows.slide)
     first_open = floor_to(F.unix_millis("received_at") - delay, windows.slide) + windows.slide
-    panes = (
-        countable(events, "url")
-        .groupBy(pane_end.alias("window_end"), F.greatest(pane_end, first_open).alias("due"), "url")
-        .agg(F.count("*").alias("hits"))
+    first_end = F.greatest(pane_end, first_open).alias("first_end")
+    last_end = (pane_end + (windows.size - windows.slide)).alias("last_end")
+    spans = (
+        countable(events, "url").groupBy("url", first_end, last_end).agg(F.count("*").alias("hits"))
     )
-    on_time = spread_panes(panes, windows).where("window_end >= due")
-    return top_n(on_time.groupBy("window_end", "url").agg(F.sum("hits").alias("hits")), n)
+    return top_n_of_spans(spans.where("first_end <= last_end"), n, windows.slide)
 
 
 class RankingHistory:
@@ -189,8 +172,10 @@ class RankingHistory:
         self.table = window_table(spark, path, RANKING_SCHEMA)
 
     def store(self, ranking: DataFrame) -> None:
-        """Store the rankings of days that the table does not hold yet."""
-        self.table.replace([], ranking)
+        """Store the windows of ``ranking`` in place of any earlier version; keep the others."""
+        days = self.table.partitions_of(ranking) if self.table.partitions else set()
+        kept = self.table.read(days).join(ranking, "window_end", "left_anti")
+        self.table.replace(days, ranking.unionByName(kept) if days else ranking)
 
     def correct(self, ranking: DataFrame) -> DataFrame:
         """Replace the windows in which ``ranking`` differs from the table; keep the others.
@@ -200,13 +185,11 @@ class RankingHistory:
         """
         ranking = materialize(ranking)
         published = self.table.read().toDF("window_end", "rank", "live_url", "live_hits")
-        corrections = materialize(
+        corrections, wrong = materialize_counted(
             ranking.join(published, ["window_end", "rank"], "left").where(
                 "NOT (url <=> live_url AND hits <=> live_hits)"
             )
         )
-        if days := self.table.partitions_of(corrections):
-            changed = corrections.select("window_end").distinct()
-            fresh = ranking.join(changed, "window_end", "left_semi")
-            replace_windows(self.table, days, changed, fresh)
+        if wrong:
+            self.store(ranking.join(corrections, "window_end", "left_semi"))
         return corrections

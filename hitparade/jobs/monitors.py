@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitparade.functions.times import CLOCK_HOUR, MINUTE, SLIDING_HOUR, Windows, micros
+from hitparade.operators.counting import sum_counts
 from hitparade.operators.ranking import RANKING_SCHEMA, top_n
 from hitparade.operators.retries import MATCH_SCHEMA, OUTCOME_SCHEMA, match_retries, outcomes
 from hitparade.operators.trends import ranking_changes
@@ -100,8 +101,7 @@ class PartialCountRanking:
         return read_batches(spark, f"{self.folder}/rankings", RANKING_SCHEMA)
 
     def _append(self, closed: DataFrame, batch_id: int) -> None:
-        counts = closed.groupBy("window_end", "url").agg(F.sum("hits").alias("hits"))
-        write_batch(top_n(counts, self.n), f"{self.folder}/rankings", batch_id)
+        write_batch(top_n(sum_counts(closed), self.n), f"{self.folder}/rankings", batch_id)
 
 
 @dataclass(frozen=True)

@@ -63,7 +63,9 @@ def _section_rhythms(usual: DataFrame) -> DataFrame:
     )
     section_hits = F.sum("hits").over(Window.partitionBy("section"))
     share = _shrunk(hits, section_hits, "site_share", _SECTION_PRIOR)
-    return sections.join(site, "hour").select("section", "hour", share.alias("section_share"))
+    # The site's rhythm has 24 rows.
+    with_site = sections.join(F.broadcast(site), "hour")
+    return with_site.select("section", "hour", share.alias("section_share"))
 
 
 def forecast_day(events: DataFrame, day_start: int, history_days: int = 6) -> DataFrame:

@@ -45,8 +45,8 @@ def predict_next_urls(events: DataFrame, cutoff: datetime, min_moves: int = 3) -
         requests_with_next(events.where(~is_past))
         .where("next_url IS NOT NULL")
         .withColumn("route", route("url"))
-        .join(by_url, "url", "left")
-        .join(by_route, "route", "left")
+        .join(materialize(by_url), "url", "left")
+        .join(materialize(by_route), "route", "left")
         .select(
             "ip",
             "event_time",

@@ -1,5 +1,7 @@
 """Clustering URLs by the time of day at which they are requested."""
 
+from itertools import islice
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -32,8 +34,12 @@ def _assign_clusters(profiles: DataFrame, clusters: int, attempts: int) -> DataF
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     learner = KMeans(k=k, predictionCol="cluster", maxIter=100, tol=1e-4)
-    models = [learner.setSeed(seed).fit(points) for seed in range(attempts)]
-    best = min(models, key=lambda m: (-len(m.clusterCenters()), m.summary.trainingCost))
+    # More seeding steps find the last distinct profiles where nearly all are alike.
+    fits = (learner.setSeed(i).setInitSteps(2 + i).fit(points) for i in range(10 * attempts))
+    complete = (m for m in fits if sum(size > 0 for size in m.summary.clusterSizes) == k)
+    best = min(islice(complete, attempts), key=lambda m: m.summary.trainingCost, default=None)
+    if best is None:
+        raise RuntimeError(f"the profiles are too alike to be split into {k} clusters")
     return best.transform(points).drop("features")
 
 
@@ -47,6 +53,7 @@ def cluster_rhythms(events: DataFrame, clusters: int = 4, attempts: int = 3) ->
     means = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
     centres = assigned.groupBy("cluster").agg(F.expr(f"array({means}) AS centre"))
     squares = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in _HOURS)
-    return assigned.join(centres, "cluster").selectExpr(
+    # There is one centre per cluster.
+    return assigned.join(F.broadcast(centres), "cluster").selectExpr(
         "url", "hits", "peak_hour", "bigint(cluster) AS cluster", f"sqrt({squares}) AS distance"
     )

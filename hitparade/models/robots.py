@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitparade.functions.times import MINUTE, hour_of_day, period_end
+from hitparade.functions.times import MINUTE, SECOND, floor_to, hour_of_day
 from hitparade.sources.scratch import materialize_measured
 
 # Pauses are measured within slices of this length, so that no client is sorted as a whole.
@@ -23,42 +23,44 @@ _TRAITS = {
     "no_agent": "coalesce(user_agent, '') IN ('', '-')",
     "no_platform": "user_agent NOT IN ('', '-') AND NOT user_agent RLIKE '[(].*;.*[)]'",
     "declared": "user_agent RLIKE '(?i)bot|spider|crawl|check|monitor|http'",
-    "at_night": "hour < 5",
-    "same_url": "url = previous_url",
-    "within_second": "pause < 1000",
-    "within_5_seconds": "pause < 5000",
-    "within_minute": "pause < 60000",
 }
 
+# Pauses before a request, in milliseconds. The shares below each are features too.
+_PACES = (SECOND, 5 * SECOND, MINUTE)
+
 
 def client_features(events: DataFrame) -> DataFrame:
-    """``(ip, hits, features)``: volume, pace and the kinds of requests that each client makes."""
-    in_slice = Window.partitionBy("ip", "slice").orderBy("time", "url", "event_id")
-    # Rows without a time have no pace; a slice per request keeps them from piling up.
-    time_slice = F.coalesce(period_end("event_time", _SLICE), F.col("event_id"))
-    requests = (
+    """``(ip, hits, features)``: volume, pace and the kinds of requests that each client makes.
+
+    Requests are first reduced to one row per client and millisecond, which bounds a slice.
+    """
+    time = F.col("time")
+    in_slice = Window.partitionBy(floor_to(time, _SLICE), "ip").orderBy(time)
+    traits = [F.expr(f"count_if({condition}) AS {name}") for name, condition in _TRAITS.items()]
+    moments = (
         events.where("ip IS NOT NULL")
-        .groupBy("ip", "event_id", "event_time", "url", "http_status", "user_agent")
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"time": F.unix_millis("event_time"), "slice": time_slice})
+        .groupBy("ip", F.unix_millis("event_time").alias("time"))
+        .agg(F.count("*").alias("hits"), F.max(F.xxhash64("url")).alias("page"), *traits)
         .withColumns(
             {
-                "hour": hour_of_day(F.col("time")),
-                "pause": F.col("time") - F.lag("time").over(in_slice),
-                "previous_url": F.lag("url").over(in_slice),
+                "hour": hour_of_day(time),
+                "pause": time - F.lag(time).over(in_slice),
+                "same_page": F.col("page") == F.lag("page").over(in_slice),
             }
         )
     )
+    habits = ["hour < 5", "same_page", *(f"pause < {limit}" for limit in _PACES)]
     features = [
-        "ln(count(*))",
+        "ln(sum(hits))",
         "ln(1 + count_if(pause IS NULL))",
         "coalesce(avg(ln(1 + pause)), 0)",
         # Near 1 for a client that keeps a steady beat over many requests.
         "coalesce(exp(-stddev_samp(ln(1 + pause))), 0) * count(pause) / (count(pause) + 2)",
-        *(f"count_if({trait}) / (count(*) + 1)" for trait in _TRAITS.values()),
+        *(f"sum({trait}) / (sum(hits) + 1)" for trait in _TRAITS),
+        *(f"count_if({habit}) / (count(*) + 1)" for habit in habits),
     ]
-    return requests.groupBy("ip").agg(
-        F.sum("copies").alias("hits"), F.expr(f"array({', '.join(features)}) AS features")
+    return moments.groupBy("ip").agg(
+        F.sum("hits").alias("hits"), F.expr(f"array({', '.join(features)}) AS features")
     )
 
 

@@ -60,7 +60,7 @@ def _variables(parts: DataFrame, min_values: int, min_names: int) -> DataFrame:
     """
     values = parts.groupBy(*_PLACE, "value").agg(F.sum("hits").alias("hits"))
     needed = F.when(F.col("kind") == _NAME, min_names).otherwise(min_values)
-    places = (
+    places = materialize(
         values.groupBy(*_PLACE)
         .agg(F.count("*").alias("values"), F.sum("hits").alias("place_hits"))
         .where(F.col("values") >= needed)

@@ -62,7 +62,7 @@ def scanner_groups(events: DataFrame) -> DataFrame:
     """
     missing = events.where("http_status = '404' AND ip IS NOT NULL AND url IS NOT NULL")
     probes = missing.select("ip", "url").distinct()
-    anchors = probes.groupBy("url").agg(F.min("ip").alias("anchor"))
+    anchors = materialize(missing.groupBy("url").agg(F.min("ip").alias("anchor")))
     links = materialize(
         probes.join(anchors, "url").groupBy("ip", "anchor").agg(F.count("*").alias("urls"))
     )
@@ -78,4 +78,4 @@ def scanner_groups(events: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum("anchored_urls").alias("group_urls"),
     )
-    return members.join(groups, "component").select("ip", "group_ip", "group_size", "group_urls")
+    return members.join(materialize(groups), "component").drop("component", "anchored_urls")

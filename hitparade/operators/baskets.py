@@ -28,7 +28,7 @@ def frequent_url_sets(events: DataFrame, min_baskets: int = 5, one_in: int = 100
     )
     all_baskets = items.select("ip", "hour").distinct().count()
     needed = max(min_baskets, -(-all_baskets // one_in))
-    common = items.groupBy("url").count().where(F.col("count") >= needed)
+    common = materialize(items.groupBy("url").count().where(F.col("count") >= needed))
     baskets, kept = materialize_counted(
         items.join(common, "url", "left_semi")
         .groupBy("ip", "hour")

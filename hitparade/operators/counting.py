@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.times import CLOCK_HOUR, Windows, ceil_to, period_end
-from hitparade.session import shuffle_partitions
+from hitparade.operators.sliding import pane_spans, per_window, steady_runs
 
 
 def countable(events: DataFrame, *required: str) -> DataFrame:
@@ -24,44 +24,32 @@ def count_by_key(events: DataFrame, key: str = "url") -> DataFrame:
     return events.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("hits"))
 
 
-def window_counts(
-    events: DataFrame, windows: Windows = CLOCK_HOUR, keys: Sequence[str] = ("url",)
-) -> DataFrame:
-    """``(window_end, *keys, hits)`` for every window and key with a request.
-
-    Overlapping windows are added up from panes, the slide-long periods that they share, so the
-    log itself is counted once and not once per window.
-    """
-    panes = (
+def pane_counts(events: DataFrame, length: int, keys: Sequence[str] = ("url",)) -> DataFrame:
+    """``(window_end, *keys, hits)`` for back-to-back periods of ``length`` milliseconds."""
+    return (
         countable(events, *keys)
-        .groupBy(period_end("event_time", windows.slide).alias("window_end"), *keys)
+        .groupBy(period_end("event_time", length).alias("window_end"), *keys)
         .agg(F.count("*").alias("hits"))
     )
-    return sum_panes(panes, windows, keys)
 
 
-def spread_panes(panes: DataFrame, windows: Windows, keys: Sequence[str] = ("url",)) -> DataFrame:
-    """Repeat each pane's row under the end of every window that holds it.
+def window_counts(
+    events: DataFrame, windows: Windows = CLOCK_HOUR, keys: Sequence[str] = ("url",)
+) -> DataFrame:
+    """``(window_end, *keys, hits)`` for every window and key with a request.
 
-    The rows are partitioned by key before they multiply, so that a grouping by window and key
-    needs no further shuffle. However busy a key is, its rows are bounded by the number of panes.
+    Overlapping windows are added up from the panes that they share, so the log itself is counted
+    once and not once per window.
     """
-    offsets = F.lit([step * windows.slide for step in range(windows.overlap)])
-    return (
-        panes.repartition(shuffle_partitions(panes.sparkSession), *keys)
-        .withColumn("_offset", F.explode(offsets))
-        .withColumn("window_end", F.try_add("window_end", "_offset"))
-        .where("window_end IS NOT NULL")
-        .drop("_offset")
-    )
-
-
-def sum_panes(panes: DataFrame, windows: Windows, keys: Sequence[str] = ("url",)) -> DataFrame:
-    """Turn counts per slide-long pane into counts per window."""
+    panes = pane_counts(events, windows.slide, keys)
     if windows.overlap == 1:
         return panes
-    spread = spread_panes(panes, windows, keys)
-    return spread.groupBy("window_end", *keys).agg(F.sum("hits").alias("hits"))
+    return per_window(steady_runs(pane_spans(panes, windows), windows.slide, keys), windows.slide)
+
+
+def sum_counts(counts: DataFrame) -> DataFrame:
+    """Add up the ``hits`` of rows that are equal in window and URL."""
+    return counts.groupBy("window_end", "url").agg(F.sum("hits").alias("hits"))
 
 
 def usable_partials(partials: DataFrame) -> DataFrame:
@@ -76,10 +64,6 @@ def merge_partial_counts(partials: DataFrame, length: int) -> DataFrame:
     A partial count that was sent twice counts once. One that ends between two marks, as when a
     server shuts down, belongs to the next mark.
     """
-    return (
-        usable_partials(partials)
-        .distinct()
-        .groupBy(ceil_to(F.col("window_end"), length).alias("window_end"), "url")
-        .agg(F.sum("hits").alias("hits"))
-        .where("window_end IS NOT NULL")
-    )
+    distinct = usable_partials(partials).distinct()
+    on_marks = distinct.withColumn("window_end", ceil_to(F.col("window_end"), length))
+    return sum_counts(on_marks.where("window_end IS NOT NULL"))

@@ -14,6 +14,7 @@ from hitparade.sources.scratch import materialize, materialize_counted, material
 
 _STEPS_PER_PASS = 10
 _MIN_LINKS_PER_TASK = 10_000
+_MAX_HASHED_NODES_PER_TASK = 2_000_000
 
 # Most graphs are searched to the end within this many levels. Deeper ones get shortcuts.
 _PLAIN_LEVELS = 16
@@ -77,17 +78,18 @@ def page_rank(
     carried = F.expr("max(if(share = 0, score, 0)) AS before"), F.expr("max(shards) AS shards")
 
     def step(scores: DataFrame) -> DataFrame:
-        if has_hubs:
-            copies = scores.selectExpr("id", "score", "explode(sequence(0L, shards - 1)) AS shard")
-            sent = links.join(copies, ["id", "shard"])
-        else:
-            sent = links.join(scores.select("id", "score"), "id")
+        shard = ["explode(sequence(0L, shards - 1)) AS shard"] if has_hubs else []
+        senders = scores.selectExpr("id", "score", *shard)
+        if graph["size"] <= tasks * _MAX_HASHED_NODES_PER_TASK:
+            senders = senders.hint("shuffle_hash")
+        sent = links.join(senders, ["id", "shard"] if has_hubs else "id")
         return sent.groupBy(F.expr("target AS id")).agg(inflow, *carried)
 
-    # Every step has the same, already balanced shape, so planning each one anew only costs time.
+    # Every step has the same, already balanced shape, so one plan and its code serve them all.
     fixed_plan = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.shuffle.partitions": str(tasks),
     }
     scores = vertices.selectExpr("id", "1D AS score", "shards")
@@ -96,11 +98,17 @@ def page_rank(
             scores = step(scores)
         with configured(spark, fixed_plan):
             scores, sums = materialize_measured(
-                scores, total=F.sum("score"), moved=F.expr("sum(abs(score - before))")
+                scores,
+                total=F.sum("score"),
+                grown=F.expr("sum(score - before)"),
+                moved=F.expr("sum(abs(score - before))"),
             )
         if sums["moved"] < tolerance * sums["total"]:
             score = (F.col("score") / sums["total"]).alias("score")
             return vertices.join(scores, "id").select("node", score)
+        # The total is the slowest thing to settle, so scale to where a step would not change it.
+        scale = graph["size"] / (graph["size"] - sums["grown"])
+        scores = scores.withColumn("score", 1 + scale * (F.col("score") - 1))
 
 
 def _doubled(walks: DataFrame) -> DataFrame:
@@ -120,7 +128,7 @@ def _search_with_shortcuts(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     exits = edges.groupBy(F.col("src").alias("dst")).agg(
         F.min("dst").alias("low"), F.max("dst").alias("high")
     )
-    walks = edges.join(exits, "dst").selectExpr(
+    walks = edges.join(materialize(exits), "dst").selectExpr(
         "src", "dst", "dst AS last_src", "if(low = src, high, low) AS last_dst"
     )
     known, stride, improved = frontier.select("node", "depth"), 1, True

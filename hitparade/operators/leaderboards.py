@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.statuses import is_server_error
-from hitparade.functions.times import HOUR, SLIDING_HOUR, Windows, period_end, wall_clock
+from hitparade.functions.times import HOUR, SLIDING_HOUR, Windows, local_date, period_end
 from hitparade.functions.urls import route
-from hitparade.operators.counting import countable, spread_panes, window_counts
-from hitparade.operators.ranking import top_n
+from hitparade.operators.counting import countable, window_counts
+from hitparade.operators.ranking import top_n, top_n_of_spans
+from hitparade.operators.sliding import pane_spans
 
 
 def top_field_values(
@@ -56,7 +57,7 @@ def top_routes(events: DataFrame, n: int = 10) -> DataFrame:
 
 def top_urls_by_local_day(events: DataFrame, zone: str, n: int = 10) -> DataFrame:
     """The busiest URLs of each calendar day in ``zone``, with the day's total as ``day_hits``."""
-    local_day = wall_clock(F.unix_millis("event_time"), zone).cast("date").alias("local_day")
+    local_day = local_date("event_time", zone).alias("local_day")
     counts = countable(events, "url").groupBy(local_day, "url").agg(F.count("*").alias("hits"))
     totals = counts.groupBy("local_day").agg(F.sum("hits").alias("day_hits"))
     return top_n(counts, n, ["local_day"]).join(totals, "local_day")
@@ -68,8 +69,8 @@ def top_urls_by_visitors(
     """Rank URLs by their exact number of distinct addresses in each window.
 
     A client's pane makes it a new visitor only in the windows that its previous pane on that URL
-    no longer reaches. That turns the distinct count into a sum, so addresses are dropped before
-    the rows are repeated for the overlapping windows.
+    no longer reaches. That turns the distinct count into a sum, so no address is ever
+    repeated for the overlapping windows.
     """
     previous_pane = F.lag("window_end").over(Window.partitionBy("url", "ip").orderBy("window_end"))
     panes = (
@@ -80,15 +81,12 @@ def top_urls_by_visitors(
         .groupBy("url", "window_end", "new_from")
         .agg(F.count("*").alias("clients"), F.sum("hits").alias("hits"))
     )
-    counts = (
-        spread_panes(panes, windows)
-        .groupBy("window_end", "url")
-        .agg(
-            F.expr("sum(if(window_end >= new_from, clients, 0)) AS visitors"),
-            F.sum("hits").alias("hits"),
-        )
+    spans = pane_spans(panes, windows).selectExpr(
+        "url",
+        "last_end",
+        "stack(2, new_from, clients, 0L, first_end, 0L, hits) AS (first_end, visitors, hits)",
     )
-    return top_n(counts, n, by="visitors")
+    return top_n_of_spans(spans, n, windows.slide, by="visitors")
 
 
 def top_failing_urls(events: DataFrame, n: int = 10) -> DataFrame:

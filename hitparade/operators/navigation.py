@@ -19,7 +19,7 @@ from hitparade.sources.scratch import materialize
 VISIT_GAP = 30 * MINUTE
 
 # One task sorts at most this much of one client's time.
-_SORT_SLICE = 10 * MINUTE
+_SORT_SLICE = MINUTE
 
 
 def requests_with_next(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:

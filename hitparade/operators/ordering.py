@@ -10,15 +10,16 @@ def with_next(rows: DataFrame, key: str, order: Sequence[str], time_slice: Colum
     """Add ``next``, a struct of the ``order`` columns of the key's following row, or null.
 
     This is ``lead`` over a key, in two steps. Rows first find their successor within a
-    ``time_slice``, which must not decrease along ``order``. Then only the first and last row of
-    each slice meet those of the key's other slices. Rows of a key must differ in ``order``.
+    ``time_slice``, which must not decrease along ``order``. Then the first and last row of each
+    slice leave it to meet those of the key's other slices. Rows of a key must differ in ``order``.
     """
-    following = F.lead(F.struct(*order))
-    in_slice = Window.partitionBy(key, time_slice).orderBy(*order)
-    local = rows.withColumns(
-        {"next": following.over(in_slice), "_opens": F.row_number().over(in_slice) == 1}
+    together = Window.partitionBy("_slice", key).orderBy(*order)
+    following = F.lead(F.struct(*order)).over(together)
+    is_inside = (F.row_number().over(together) > 1) & following.isNotNull()
+    return (
+        rows.withColumn("_slice", time_slice)
+        .withColumns({"next": following, "_is_inside": is_inside})
+        .withColumn("_slice", F.when(F.col("_is_inside"), F.col("_slice")))
+        .withColumn("next", F.coalesce("next", following))
+        .drop("_slice", "_is_inside")
     )
-    on_edge = F.col("_opens") | F.isnull("next")
-    across = following.over(Window.partitionBy(key).orderBy(*order))
-    edges = local.where(on_edge).withColumn("next", F.coalesce("next", across))
-    return local.where(~on_edge).unionByName(edges).drop("_opens")

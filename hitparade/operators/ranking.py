@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.times import SLIDING_HOUR, Windows
-from hitparade.operators.counting import window_counts
+from hitparade.operators.counting import pane_counts
+from hitparade.operators.sliding import BOUNDS, pane_spans, per_window, steady_runs
 from hitparade.sources.scratch import materialize
 
 RANKING_COLUMNS = ("window_end", "rank", "url", "hits")
@@ -40,9 +41,27 @@ def top_n(
     )
 
 
+def top_n_of_spans(spans: DataFrame, n: int, slide: int, by: str = "hits") -> DataFrame:
+    """Each window's first ``n`` URLs by the sum of their spans.
+
+    A run that ``n`` others over the very same windows beat cannot be listed in any of them. That
+    removes the long tail of URLs before the runs are written out window by window.
+    """
+    runs = steady_runs(spans, slide).withColumn("_hash", F.xxhash64(*BOUNDS))
+    contenders = top_n(runs, n, ["_hash", *BOUNDS], by).drop("_hash", "rank")
+    return top_n(per_window(contenders, slide), n, by=by)
+
+
+def top_n_of_panes(panes: DataFrame, n: int, windows: Windows) -> DataFrame:
+    """Each window's first ``n`` URLs, from their counts per slide-long pane."""
+    if windows.overlap == 1:
+        return top_n(panes, n)
+    return top_n_of_spans(pane_spans(panes, windows), n, windows.slide)
+
+
 def top_urls(events: DataFrame, n: int = 10, windows: Windows = SLIDING_HOUR) -> DataFrame:
     """``(window_end, rank, url, hits)`` for the ``n`` most requested URLs of every window."""
-    return top_n(window_counts(events, windows), n)
+    return top_n_of_panes(pane_counts(events, windows.slide), n, windows)
 
 
 def rank_all(counts: DataFrame) -> DataFrame:
@@ -59,7 +78,7 @@ def rank_all(counts: DataFrame) -> DataFrame:
         )
     )
     so_far = Window.partitionBy("window_end").orderBy("slice")
-    shifts = (
+    shifts = materialize(
         ordered.groupBy("window_end", "slice")
         .agg(F.count("*").alias("size"), F.max("position").alias("last"))
         .select("window_end", "slice", (F.sum("size").over(so_far) - F.col("last")).alias("shift"))

@@ -1,11 +1,14 @@
 """Estimates from mergeable summaries of fixed size, for logs with too many keys to count."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.times import SECOND, SLIDING_HOUR, Windows, period_end, utc_date
-from hitparade.operators.counting import countable, sum_panes
-from hitparade.operators.ranking import top_n
+from hitparade.operators.counting import countable
+from hitparade.operators.ranking import top_n_of_panes
+from hitparade.operators.sliding import pane_spans, per_window
 
 # A frequent-items sketch of k counters misses a count by at most 2.7 / k of its rows, and
 # withholds the items that are below twice that. Six counters per unit of precision cover both.
@@ -47,25 +50,17 @@ def approx_top_urls(
             F.count("*").alias("total"),
         )
     )
-    # The pane's exact total travels with the estimates, under a null URL.
     entries = """inline(concat(
         frequent,
-        transform(array_except(spare, frequent.item), url -> struct(url AS item, 1L AS count)),
-        array(struct(string(NULL) AS item, total AS count))
+        transform(array_except(spare, frequent.item), url -> struct(url AS item, 1L AS count))
     )) AS (url, hits)"""
-    counts = sum_panes(panes.selectExpr("window_end", entries), windows)
-    is_total = F.isnull("url")
-    listed = top_n(counts.withColumn("order", F.struct(is_total, "hits")), n + 1, by="order")
-    return (
-        listed.selectExpr(
-            "window_end",
-            "rank - 1 AS rank",
-            "url",
-            "hits AS estimated_hits",
-            "max(if(url IS NULL, hits, NULL)) OVER (PARTITION BY window_end) AS window_hits",
-        )
-        .where("rank > 0")
+    listed = top_n_of_panes(panes.selectExpr("window_end", entries), n, windows)
+    totals = (
+        per_window(pane_spans(panes.select("window_end", "total"), windows), windows.slide)
+        .groupBy("window_end")
+        .agg(F.sum("total").alias("window_hits"))
     )
+    return listed.withColumnRenamed("hits", "estimated_hits").join(totals, "window_end")
 
 
 def daily_visitor_sketches(events: DataFrame) -> DataFrame:
@@ -79,12 +74,16 @@ def daily_visitor_sketches(events: DataFrame) -> DataFrame:
     )
 
 
+def combine_sketches(sketches: DataFrame, keys: Sequence[str] = ("url", "day")) -> DataFrame:
+    """One visitor sketch, with its ``hits``, for all sketches that are equal in ``keys``."""
+    hits, sketch = F.sum("hits").alias("hits"), F.hll_union_agg("sketch").alias("sketch")
+    return sketches.groupBy(*keys).agg(hits, sketch)
+
+
 def estimate_visitors(sketches: DataFrame) -> DataFrame:
     """``(url, period, hits, visitors)`` for each given day, and for ``all`` of them together."""
     daily = sketches.selectExpr("url", "string(day) AS period", "hits", "sketch")
-    overall = sketches.groupBy("url", F.lit("all").alias("period")).agg(
-        F.sum("hits").alias("hits"), F.hll_union_agg("sketch").alias("sketch")
-    )
+    overall = combine_sketches(sketches, ["url"]).withColumn("period", F.lit("all"))
     return daily.unionByName(overall).selectExpr(
         "url", "period", "hits", "least(hits, hll_sketch_estimate(sketch)) AS visitors"
     )

@@ -27,7 +27,7 @@ def approx_sliding_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_visitors_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct clients per URL for each day and the whole log, from stored daily sketches."""
     sketches = VisitorSketches(spark, scratch_folder(spark, "visitor-sketches"))
-    sketches.store(read_table(spark, data_dir, "log_events"))
+    sketches.add("archive", read_table(spark, data_dir, "log_events"))
     return sketches.visitors()
 
 

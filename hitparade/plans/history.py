@@ -68,7 +68,7 @@ def compact_old_counts(
 ) -> DataFrame:
     """The stored count history after its five-minute rows up to ``cutoff`` became hours."""
     counts = history.CountHistory(spark, scratch_folder(spark, "count-history"))
-    counts.store(read_table(spark, data_dir, "partial_counts"))
+    counts.add("archive", read_table(spark, data_dir, "partial_counts"))
     counts.compact(cutoff)
     return counts.table.read()
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hitparade.functions.times import CLOCK_HOUR, HOUR, SLIDING_HOUR
 from hitparade.jobs.ingest import readable_extended_events
 from hitparade.operators import leaderboards
-from hitparade.operators.counting import merge_partial_counts, sum_panes, window_counts
+from hitparade.operators.counting import merge_partial_counts, window_counts
 from hitparade.operators.parsing import parse_access_log
-from hitparade.operators.ranking import RANKING_COLUMNS, rank_all, top_n, top_urls
+from hitparade.operators.ranking import RANKING_COLUMNS, rank_all, top_n, top_n_of_panes, top_urls
 from hitparade.plans import sql_parts as sql
 from hitparade.sources.scratch import scratch_folder
 from hitparade.sources.tables import read_table
@@ -75,7 +75,7 @@ SORT_WINDOW_COUNTS_SQL = f"SELECT * FROM {sql.ranked(sql.merged_partials(3600000
 def partial_counts_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site-wide sliding top ten from edge servers' five-minute counts, without raw logs."""
     panes = merge_partial_counts(read_table(spark, data_dir, "partial_counts"), SLIDING_HOUR.slide)
-    return top_n(sum_panes(panes, SLIDING_HOUR), 10)
+    return top_n_of_panes(panes, 10, SLIDING_HOUR)
 
 
 PARTIAL_COUNTS_TOP10_SQL = f"""

@@ -26,8 +26,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
-    This cuts the lineage in a way that survives the loss of any executor. It also replaces
-    Spark's size estimate by the real size, which Spark checks before it broadcasts a join side.
+    This cuts the lineage in a way that survives the loss of any executor. It also makes an
+    aggregate safe to join on a hot key. Spark sees its real size and broadcasts it only if that
+    is small. Otherwise Spark can split the hot key, which it cannot do right after a grouping.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")

@@ -20,7 +20,7 @@ from hitparade.sources.stored import StoredTable
 
 _REQUEST = (
     "index STRING, type STRING, id STRING, data STRING, create_time STRING, "
-    "version BIGINT, sequence BIGINT"
+    "version BIGINT, sequence BIGINT, load BIGINT"
 )
 _NEWER_VERSION_STORED = 409
 
@@ -36,12 +36,6 @@ class SearchIndex(Protocol):
         """Insert or replace documents, and raise if any of them could not be written."""
 
 
-def _newest(documents: DataFrame, *precedence: str) -> DataFrame:
-    winner = F.max(F.struct(*precedence, "doc_type", "create_time", "data")).alias("winner")
-    newest = documents.groupBy("index_name", "document_id").agg(winner)
-    return newest.select("index_name", "document_id", "winner.*")
-
-
 def _iso_instant(time: str) -> Column:
     """A timestamp as ISO-8601 text in UTC, to the microsecond."""
     below_milli = F.pmod(F.unix_micros(time), F.lit(1000))
@@ -62,20 +56,22 @@ class FolderIndex:
 
     def read(self) -> DataFrame:
         """The current documents of all indexes in the folder."""
-        return self._as_documents(self._table.read()).drop("version", "sequence")
+        return self._table.read().selectExpr(
+            "index AS index_name",
+            "id AS document_id",
+            "type AS doc_type",
+            "data",
+            "timestamp(create_time) AS create_time",
+        )
 
     def upsert(self, documents: DataFrame) -> None:
-        buckets = self._table.partitions_of(self._as_requests(documents))
-        if not buckets:
-            return
-        stored = self._as_documents(self._table.read(buckets)).withColumn("is_new", F.lit(False))
-        both = documents.withColumn("is_new", F.lit(True)).unionByName(stored)
-        merged = _newest(both, "version", "sequence", "is_new")
-        self._table.replace(buckets, self._as_requests(merged))
-
-    @staticmethod
-    def _as_requests(documents: DataFrame) -> DataFrame:
-        return documents.select(
+        def newest(requests: DataFrame) -> DataFrame:
+            winner = F.max(F.struct("version", "sequence", "load", "type", "create_time", "data"))
+            grouped = requests.groupBy("index", "id").agg(winner.alias("winner"))
+            return grouped.select("index", "id", "winner.*")
+
+        load = self._table.progress.get("loads", 0) + 1
+        requests = documents.select(
             F.col("index_name").alias("index"),
             F.col("doc_type").alias("type"),
             F.col("document_id").alias("id"),
@@ -83,19 +79,9 @@ class FolderIndex:
             _iso_instant("create_time").alias("create_time"),
             "version",
             "sequence",
+            F.lit(load).alias("load"),
         )
-
-    @staticmethod
-    def _as_documents(requests: DataFrame) -> DataFrame:
-        return requests.selectExpr(
-            "index AS index_name",
-            "id AS document_id",
-            "type AS doc_type",
-            "data",
-            "timestamp(create_time) AS create_time",
-            "version",
-            "sequence",
-        )
+        self._table.merge(requests, newest, {"loads": load})
 
 
 def http_post(url: str, body: bytes, headers: Mapping[str, str]) -> bytes:
@@ -134,7 +120,9 @@ class HttpIndex:
             F.to_json(F.struct(action.alias("index"))),
             F.to_json(source, {"ignoreNullFields": "false"}),
         )
-        return _newest(documents, "version", "sequence").select(entry.alias("entry"))
+        winner = F.max(F.struct("version", "sequence", "doc_type", "create_time", "data"))
+        newest = documents.groupBy("index_name", "document_id").agg(winner.alias("winner"))
+        return newest.select("*", "winner.*").select(entry.alias("entry"))
 
     def send(self, entries: Iterable[str]) -> None:
         """Post entries in batches. A conflict means that a newer version is stored already."""

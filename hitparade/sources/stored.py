@@ -7,7 +7,7 @@ see the earlier table, and an interrupted update can simply be run again.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,6 +100,16 @@ class StoredTable:
         self._manifests.publish_text(f"{version:012d}.json", json.dumps(manifest))
         self._manifest = manifest
 
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        progress: Mapping[str, int] | None = None,
+    ) -> None:
+        """Rewrite the partitions that ``rows`` fall into, as ``combine`` of old and new rows."""
+        touched = self.partitions_of(rows) if self.partitions else set()
+        self.replace(touched, combine(self.read(touched).unionByName(rows)), progress)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current table no longer uses, for a retention job to clear."""
         current = self._manifest["partitions"]

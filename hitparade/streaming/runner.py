@@ -27,6 +27,8 @@ _PLAIN_RENAMES = {
     )
 }
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # Whether an empty micro-batch follows new input, to emit the windows that the input closed.
 _CLOSING_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -84,7 +86,14 @@ def start_batches(
 
     After a failure Spark hands over the same batch again, so ``handle`` must be idempotent.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off, but the handler's queries are batch.
+        with configured(batch.sparkSession, adaptive):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_adaptively)
     return _start(stream.sparkSession, writer, f"{folder}/checkpoints/{name}", every)
 
 

@@ -1,8 +1,5 @@
 """Comparing Spark results with DuckDB's."""
 
-import math
-from collections import Counter
-
 import duckdb
 import pyarrow as pa
 
@@ -27,17 +24,14 @@ def plain_rows(table: pa.Table) -> list[tuple]:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns and rows in any order; fractions may differ in their last digits."""
-    assert actual.column_names == expected.column_names
-    fractions = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
-    keys = [plain_rows(table.drop_columns(fractions)) for table in (actual, expected)]
-    got, wanted = map(Counter, keys)
-    surplus, missing = list(got - wanted), list(wanted - got)
-    assert not surplus and not missing, (
-        f"{len(surplus)} surplus rows such as {surplus[:3]}, "
-        f"{len(missing)} missing rows such as {missing[:3]}"
+    """The same column names and types, and exactly the same rows in any order."""
+    database = duckdb.connect()
+    got, wanted = database.from_arrow(actual), database.from_arrow(expected)
+    assert got.columns == wanted.columns, f"columns {got.columns}, expected {wanted.columns}"
+    assert got.types == wanted.types, f"types {got.types}, expected {wanted.types}"
+    surplus = database.sql("FROM got EXCEPT ALL FROM wanted").to_arrow_table()
+    missing = database.sql("FROM wanted EXCEPT ALL FROM got").to_arrow_table()
+    assert not surplus.num_rows and not missing.num_rows, (
+        f"{surplus.num_rows} surplus rows such as {plain_rows(surplus[:3])}, "
+        f"{missing.num_rows} missing rows such as {plain_rows(missing[:3])}"
     )
-    for name in fractions:
-        wanted_values = dict(zip(keys[1], expected[name].to_pylist()))
-        for key, value in zip(keys[0], actual[name].to_pylist()):
-            assert math.isclose(value, wanted_values[key], rel_tol=1e-12), (name, key)

@@ -71,12 +71,17 @@ def test_compaction_keeps_totals_and_a_second_run_writes_nothing(spark, path):
     ends = [BASE + minutes * MINUTE for minutes in (5, 60, 65)]
     partials = [(i, "edge", "/a", end, 2**40, 0) for i, end in enumerate(ends)]
     counts = history.CountHistory(spark, path)
-    counts.store(frame(spark, SCHEMAS["partial_counts"], partials))
-    counts.compact(BASE + HOUR)
-    compacted = counts.table.read()
-    counts.compact(BASE + HOUR)
+
+    def run(load, rows):
+        counts.add(load, frame(spark, SCHEMAS["partial_counts"], rows))
+        counts.compact(BASE + HOUR)
+        return counts.table.read()
+
+    compacted = run("first", partials)
     assert rows_of(compacted) == [(ends[1], "/a", 60, 2**41), (ends[2], "/a", 5, 2**40)]
-    assert counts.table.read().inputFiles() == compacted.inputFiles()
+    assert run("first", partials).inputFiles() == compacted.inputFiles()
+    with_late = run("late", [(9, "edge", "/a", ends[0], 1, 0)])
+    assert rows_of(with_late)[0] == (ends[1], "/a", 60, 2**41 + 1)
     with pytest.raises(ValueError, match="full hour"):
         counts.compact(BASE + MINUTE)
 
@@ -92,8 +97,9 @@ def test_corrected_windows_are_replaced_and_the_others_kept(spark, path):
 
 def test_stored_sketches_answer_for_a_range_of_days(spark, path):
     sketches = history.VisitorSketches(spark, path)
-    seen = [(0, "early"), (1, ""), (2, ""), (2, "other")]
-    sketches.store(events(spark, [event(day * DAY, ip=ip) for day, ip in seen]))
+    loads = {"first": [(0, "early"), (1, ""), (2, "")], "second": [(2, "other")]}
+    for load in "first", "second", "second":
+        sketches.add(load, events(spark, [event(day * DAY, ip=ip) for day, ip in loads[load]]))
     assert rows_of(sketches.visitors(date(2024, 1, 2), date(2024, 1, 3))) == [
         ("/a", "2024-01-02", 1, 1),
         ("/a", "2024-01-03", 2, 2),
