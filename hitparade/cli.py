@@ -61,6 +61,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
         windows=_windows(args),
         n=args.top,
         delay=args.delay,
+        max_ahead=args.max_ahead,
         strict=args.strict,
         index=_index(spark, args),
         index_name=args.index_name,
@@ -97,8 +98,9 @@ def _ship(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export a Parquet event table as text log files."""
-    publish.export_events(spark.read.parquet(args.table), args.target, args.rejects, args.replace)
+    """Export a Parquet event table as text log files, in place of any earlier export."""
+    if earlier := publish.export_events(spark.read.parquet(args.table), args.target, args.rejects):
+        print(f"The earlier export is now in {earlier}")
 
 
 def _load_index(spark: SparkSession, args: Namespace) -> None:
@@ -164,6 +166,7 @@ def build_parser() -> ArgumentParser:
     _stream_options(job, live.CHECKPOINT_INTERVAL)
     job.add_argument("--index-name", default=REPORT_INDEX, help="index that takes the reports")
     job.add_argument("--delay", type=duration, default="5s", help="allowed disorder")
+    job.add_argument("--max-ahead", type=duration, help="allowed lead over the broker's clock")
     job.add_argument("--strict", action="store_true", help="fail on an unreadable message")
     job.add_argument("--zone", default="UTC", help="time zone of the reports")
 
@@ -186,7 +189,6 @@ def build_parser() -> ArgumentParser:
 
     job = command("export", _export, "table", "target")
     job.add_argument("--rejects", required=True, help="table for events that fit no log line")
-    job.add_argument("--replace", action="store_true", help="replace an earlier export")
 
     _index_options(command("load-index", _load_index, "table"), required=True)
 

@@ -15,6 +15,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# How far out of order events may arrive and still count in all their windows.
+ALLOWED_DISORDER = 5 * SECOND
+
 # The last millisecond of the year 9999. Log times must lie between 0 and this.
 LAST_MILLIS = 253_402_300_799_999
 

@@ -4,12 +4,11 @@ from dataclasses import dataclass
 from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitparade.functions.times import CLOCK_HOUR, MINUTE, Windows
 from hitparade.jobs.history import window_table
-from hitparade.operators.counting import sum_counts, window_counts
+from hitparade.operators.counting import COUNT_SCHEMA, sum_counts, window_counts
 from hitparade.operators.parsing import parse_access_log, rejected
 from hitparade.operators.ranking import RANKING_SCHEMA, top_n, top_urls
 from hitparade.operators.reports import render_reports
@@ -17,7 +16,6 @@ from hitparade.sources.console import print_reports
 from hitparade.sources.scratch import materialize
 from hitparade.sources.text import read_lines
 from hitparade.streaming.runner import cached, start_appending, start_batches
-from hitparade.streaming.windows import COUNT_SCHEMA
 
 CHECKPOINT_INTERVAL = MINUTE
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.functions.times import (
+    ALLOWED_DISORDER,
     DAY,
     HOUR,
     MINUTE,
@@ -20,7 +21,12 @@ from hitparade.functions.times import (
     period_end,
     period_number,
 )
-from hitparade.operators.counting import countable, merge_partial_counts, window_counts
+from hitparade.operators.counting import (
+    COUNT_SCHEMA,
+    countable,
+    merge_partial_counts,
+    window_counts,
+)
 from hitparade.operators.parsing import EVENT_FIELDS
 from hitparade.operators.ranking import RANKING_SCHEMA, top_n_of_spans
 from hitparade.operators.sketches import (
@@ -32,7 +38,6 @@ from hitparade.operators.sketches import (
 from hitparade.sources.scratch import materialize, materialize_counted
 from hitparade.sources.stored import StoredTable
 from hitparade.sources.tables import SCHEMAS
-from hitparade.streaming.windows import ALLOWED_DISORDER, COUNT_SCHEMA
 
 
 def window_table(spark: SparkSession, path: str, schema: str) -> StoredTable:

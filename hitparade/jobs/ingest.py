@@ -11,6 +11,7 @@ from hitparade.operators.feed_health import committed_positions
 from hitparade.operators.parsing import (
     EVENT_FIELDS,
     EVENT_SCHEMA,
+    OnError,
     accepted,
     parse_access_log,
     parse_extended_log,
@@ -33,11 +34,19 @@ _FILE = ["source", "file_name"]
 _ORIGIN_SCHEMA = "load INT, source STRING, file_name STRING, line_no BIGINT"
 
 
+def message_events(
+    messages: DataFrame, on_error: OnError, max_ahead: int | None = None
+) -> DataFrame:
+    """Parse messages. A time more than ``max_ahead`` after the broker's counts as unreadable."""
+    latest = None if max_ahead is None else F.unix_millis("broker_time") + max_ahead
+    return parse_access_log(decode_lines(messages), on_error, latest)
+
+
 def start_message_quarantine(
-    messages: DataFrame, folder: str, every: int | None = None
+    messages: DataFrame, folder: str, every: int | None = None, max_ahead: int | None = None
 ) -> StreamingQuery:
     """Append unreadable messages to ``folder/quarantine`` with position, raw value and reason."""
-    unreadable = rejected(parse_access_log(decode_lines(messages), "flag"))
+    unreadable = rejected(message_events(messages, "flag", max_ahead))
     kept = unreadable.select("topic", "partition_id", "msg_offset", "msg_value", "reason")
     return start_appending(kept, folder, "quarantine", every)
 
@@ -46,7 +55,7 @@ def start_topic_ingest(
     messages: DataFrame, folder: str, every: int | None = None
 ) -> list[StreamingQuery]:
     """Land each message exactly once: in ``folder/events``, by date, or in the quarantine."""
-    events = parse_access_log(decode_lines(messages), "drop").select(
+    events = message_events(messages, "drop").select(
         "partition_id",
         "msg_offset",
         "ip",

@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitparade.functions.times import SECOND, SLIDING_HOUR, Windows
-from hitparade.jobs.ingest import start_message_quarantine
-from hitparade.operators.parsing import parse_access_log
+from hitparade.functions.times import ALLOWED_DISORDER, SECOND, SLIDING_HOUR, Windows
+from hitparade.jobs.ingest import message_events, start_message_quarantine
 from hitparade.operators.ranking import RANKING_SCHEMA, top_n
 from hitparade.operators.reports import REPORT_INDEX, render_reports, window_documents
+from hitparade.sources.appended import append_once, read_appended
 from hitparade.sources.console import print_reports
 from hitparade.sources.folders import Folder
 from hitparade.sources.search_index import SearchIndex
-from hitparade.sources.topics import decode_lines
-from hitparade.streaming.runner import cached, read_batches, start_batches, write_batch
-from hitparade.streaming.windows import ALLOWED_DISORDER, closed_counts
+from hitparade.streaming.runner import cached, start_batches
+from hitparade.streaming.windows import closed_counts
 
 CHECKPOINT_INTERVAL = 5 * SECOND
 
@@ -30,12 +29,16 @@ class LiveTopUrls:
     to ``index`` if there is one. Unreadable messages go to ``folder/quarantine``, or stop the job
     if it is ``strict``. Started again on the same folder, the job continues with its stored
     positions and open windows, and repeats nothing but, after a crash, some printing.
+
+    One line from a clock that runs far ahead closes every window up to its time. Set
+    ``max_ahead`` to treat lines that are further ahead of the broker's clock as unreadable.
     """
 
     folder: str
     windows: Windows = SLIDING_HOUR
     n: int = 10
     delay: int = ALLOWED_DISORDER
+    max_ahead: int | None = None
     strict: bool = False
     index: SearchIndex | None = None
     index_name: str = REPORT_INDEX
@@ -48,24 +51,24 @@ class LiveTopUrls:
     ) -> list[StreamingQuery]:
         """Start on a topic's stream. With ``every=None``, work off the backlog and stop."""
         run_no = self._register_run(messages.sparkSession)
-        events = parse_access_log(decode_lines(messages), "fail" if self.strict else "drop")
+        events = message_events(messages, "fail" if self.strict else "drop", self.max_ahead)
         counts = closed_counts(events, self.windows, self.delay)
 
         def publish(closed: DataFrame, batch_id: int) -> None:
             with cached(top_n(closed, self.n)) as ranking:
                 if ranking.count():
                     stamped = ranking.withColumn("run_no", F.lit(run_no).cast("bigint"))
-                    write_batch(stamped, f"{self.folder}/rankings", batch_id)
+                    append_once(stamped, f"{self.folder}/rankings", batch_id)
                     self._report(ranking)
 
         queries = [start_batches(counts, publish, self.folder, "rankings", every)]
         if not self.strict:
-            queries.append(start_message_quarantine(messages, self.folder, every))
+            queries.append(start_message_quarantine(messages, self.folder, every, self.max_ahead))
         return queries
 
     def rankings(self, spark: SparkSession) -> DataFrame:
         """Every ranking published so far, with the number of the run that closed its window."""
-        return read_batches(spark, f"{self.folder}/rankings", f"{RANKING_SCHEMA}, run_no BIGINT")
+        return read_appended(spark, f"{self.folder}/rankings", f"{RANKING_SCHEMA}, run_no BIGINT")
 
     def _register_run(self, spark: SparkSession) -> int:
         runs = Folder(spark, f"{self.folder}/runs")

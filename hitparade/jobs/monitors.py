@@ -11,24 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitparade.functions.times import CLOCK_HOUR, MINUTE, SLIDING_HOUR, Windows, micros
-from hitparade.operators.counting import sum_counts
+from hitparade.functions.times import (
+    ALLOWED_DISORDER,
+    CLOCK_HOUR,
+    MINUTE,
+    SLIDING_HOUR,
+    Windows,
+    micros,
+)
+from hitparade.operators.counting import COUNT_SCHEMA, sum_counts
 from hitparade.operators.ranking import RANKING_SCHEMA, top_n
 from hitparade.operators.retries import MATCH_SCHEMA, OUTCOME_SCHEMA, match_retries, outcomes
 from hitparade.operators.trends import ranking_changes
+from hitparade.sources.appended import append_once, read_appended
 from hitparade.sources.stored import StoredTable
 from hitparade.streaming.end_of_input import EndOfInput
-from hitparade.streaming.runner import (
-    cached,
-    finish,
-    read_batches,
-    start_appending,
-    start_batches,
-    write_batch,
-)
+from hitparade.streaming.runner import cached, finish, start_appending, start_batches
 from hitparade.streaming.windows import (
-    ALLOWED_DISORDER,
-    COUNT_SCHEMA,
     closed_counts,
     closed_counts_with_zeros,
     closed_partials,
@@ -56,7 +55,7 @@ class BoundedCounts:
         finish(self.start(events))
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, f"{self.folder}/counts", COUNT_SCHEMA)
+        return read_appended(spark, f"{self.folder}/counts", COUNT_SCHEMA)
 
     def _end_of_input(self, spark: SparkSession) -> EndOfInput:
         return EndOfInput(spark, f"{self.folder}/control")
@@ -75,11 +74,11 @@ class DeduplicatedCounts:
         return start_batches(requests, self._append, self.folder, "counts", every)
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, f"{self.folder}/counts", COUNT_SCHEMA)
+        return read_appended(spark, f"{self.folder}/counts", COUNT_SCHEMA)
 
     def _append(self, requests: DataFrame, batch_id: int) -> None:
         counts = requests.groupBy("window_end", "url").agg(F.count("*").alias("hits"))
-        write_batch(counts, f"{self.folder}/counts", batch_id)
+        append_once(counts, f"{self.folder}/counts", batch_id)
 
 
 @dataclass(frozen=True)
@@ -98,10 +97,10 @@ class PartialCountRanking:
         return start_batches(closed, self._append, self.folder, "rankings", every)
 
     def rankings(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, f"{self.folder}/rankings", RANKING_SCHEMA)
+        return read_appended(spark, f"{self.folder}/rankings", RANKING_SCHEMA)
 
     def _append(self, closed: DataFrame, batch_id: int) -> None:
-        write_batch(top_n(sum_counts(closed), self.n), f"{self.folder}/rankings", batch_id)
+        append_once(top_n(sum_counts(closed), self.n), f"{self.folder}/rankings", batch_id)
 
 
 @dataclass(frozen=True)
@@ -123,7 +122,7 @@ class RankingChanges:
 
     def changes(self, spark: SparkSession) -> DataFrame:
         schema = "window_end BIGINT, url STRING, change STRING, rank BIGINT, hits BIGINT"
-        return read_batches(spark, f"{self.folder}/changes", schema)
+        return read_appended(spark, f"{self.folder}/changes", schema)
 
     def _announce(self, counts: DataFrame, batch_id: int) -> None:
         spark = counts.sparkSession
@@ -135,7 +134,7 @@ class RankingChanges:
             listed = ranking.where("hits > 0")
             changes = ranking_changes(listed.unionByName(last.read()), self.windows.slide)
             end = F.col("window_end")
-            write_batch(
+            append_once(
                 changes.where(end.between(oldest, newest)), f"{self.folder}/changes", batch_id
             )
             last.replace(["all"], listed.where(end == newest), {"batch_id": batch_id})
@@ -158,7 +157,7 @@ class RetryMatches:
         return start_batches(outcomes(events), self._settle, self.folder, "matches", every)
 
     def matches(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, f"{self.folder}/matches", MATCH_SCHEMA)
+        return read_appended(spark, f"{self.folder}/matches", MATCH_SCHEMA)
 
     def _settle(self, arrived: DataFrame, batch_id: int) -> None:
         spark = arrived.sparkSession
@@ -171,6 +170,6 @@ class RetryMatches:
         time = F.col("time")
         seen = pending.read().unionByName(arrived.where(time >= settled_before))
         due = match_retries(seen, self.patience).where(F.unix_micros("failed_at") < due_before)
-        write_batch(due, f"{self.folder}/matches", batch_id)
+        append_once(due, f"{self.folder}/matches", batch_id)
         progress = {"batch_id": batch_id, "settled_before": due_before}
         pending.replace(["all"], seen.where(time >= due_before).distinct(), progress)

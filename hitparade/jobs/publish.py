@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitparade.functions.lines import log_line, unfit_reason
 from hitparade.operators.parsing import rejected
-from hitparade.sources.text import write_lines
+from hitparade.sources.text import replace_lines
 from hitparade.sources.topics import Topic, encode_records
 from hitparade.streaming.runner import start_batches
 
@@ -25,13 +25,14 @@ def publish_events(events: DataFrame, topic: Topic, rejects: str) -> None:
     _set_unfit_aside(events, rejects)
 
 
-def export_events(events: DataFrame, target: str, rejects: str, replace: bool = False) -> None:
-    """Write events as log files; append the unfit ones, with a reason, to ``rejects``.
+def export_events(events: DataFrame, target: str, rejects: str) -> str | None:
+    """Replace ``target`` by the events as log files; append the unfit ones to ``rejects``.
 
-    An existing ``target`` is an error, unless the caller asks for Spark to ``replace`` it.
+    Returns where the earlier export went, if there was one.
     """
-    write_lines(as_log_lines(events), target, "overwrite" if replace else "errorifexists")
+    earlier = replace_lines(as_log_lines(events), target)
     _set_unfit_aside(events, rejects)
+    return earlier
 
 
 def start_shipping_lines(

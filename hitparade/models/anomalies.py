@@ -28,7 +28,7 @@ def _deviance(observed: Column, expected: Column) -> Column:
 
 
 def _cells(events: DataFrame) -> DataFrame:
-    """Hits per host, hour and URL under each signal: the volume, and the three mixes."""
+    """Hits per host, hour, URL, status class and kind of agent, with the URL's route."""
     status = F.col("http_status")
     status_class = F.when(status.rlike(r"\A[1-5][0-9]{2}\z"), F.concat(status[1:1], F.lit("xx")))
     counts = (
@@ -46,10 +46,15 @@ def _cells(events: DataFrame) -> DataFrame:
 
 
 def _by_signal(cells: DataFrame) -> DataFrame:
-    signals = """stack(4,
-        'volume', 'all', 'url_mix', route, 'status_mix', status, 'agent_mix', agent
+    # Server errors are watched apart from other statuses, where scanners' 404s would drown them.
+    signals = """stack(5,
+        'volume', 'all',
+        'url_mix', route,
+        'agent_mix', agent,
+        'status_mix', nullif(status, '5xx'),
+        'server_errors', if(status = '5xx', status, 'none')
     ) AS (signal, value)"""
-    return cells.selectExpr(*_HOST_HOUR, signals, "url", "hits")
+    return cells.selectExpr(*_HOST_HOUR, signals, "url", "hits").where("value IS NOT NULL")
 
 
 def _watched_hours(cells: DataFrame) -> DataFrame:
@@ -127,17 +132,19 @@ def _busiest_urls(rows: DataFrame, group: list[str], n: int) -> DataFrame:
 def unusual_hours(events: DataFrame, threshold: float = 4.0, urls: int = 3) -> DataFrame:
     """One row per host, hour and ``signal`` whose ``score`` is ``threshold`` or more from normal.
 
-    The signals are ``volume``, ``url_mix``, ``status_mix`` and ``agent_mix``. ``value`` names the
-    route, status class or agent that grew, with its ``observed`` and ``expected`` hits.
-    ``top_urls`` are the busiest URLs among those hits. For a drop in volume, which has a negative
-    score, they are the URLs that the host usually serves.
+    The signals are ``volume``, ``url_mix``, ``agent_mix``, ``status_mix`` and ``server_errors``.
+    ``value`` names the route, agent or status class that grew, with its ``observed`` and
+    ``expected`` hits. ``top_urls`` are the busiest URLs among those hits. For a drop in volume,
+    which has a negative score, they are the URLs that the host usually serves.
     """
     cells = materialize(_cells(events))
     hours = materialize(_watched_hours(cells))
     departures = _volume_departures(hours).unionByName(_mix_departures(cells, hours))
     is_drop = F.expr("signal = 'volume'") & (F.col("score") <= -threshold)
     findings = materialize(_scored(departures).where((F.col("score") >= threshold) | is_drop))
-    behind = _busiest_urls(_by_signal(cells).join(findings, _FINDING, "left_semi"), _FINDING, urls)
+    # A finding is a hot key by nature, so its rows must not stay together after the join.
+    involved = _by_signal(cells).join(findings, _FINDING, "left_semi").repartition(*_FINDING, "url")
+    behind = _busiest_urls(involved, _FINDING, urls)
     usual = _busiest_urls(cells, ["host"], urls).toDF("host", "usual_urls")
     top_urls = F.when(is_drop, F.col("usual_urls")).otherwise(F.col("top_urls"))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.times import MINUTE, SECOND, floor_to, hour_of_day
-from hitparade.sources.scratch import materialize_measured
+from hitparade.sources.scratch import materialize, materialize_measured
 
 # Pauses are measured within slices of this length, so that no client is sorted as a whole.
 _SLICE = 30 * MINUTE
@@ -91,3 +91,9 @@ def score_clients(events: DataFrame, labels: DataFrame) -> DataFrame:
     terms = [f"{float(weight)!r}D * features[{i}]" for i, weight in enumerate(model.coefficients)]
     log_odds = F.expr(" + ".join(terms)) + model.intercept
     return clients.select(*result, (1 / (1 + F.exp(-log_odds))).alias("bot_score"))
+
+
+def without_robots(events: DataFrame, scores: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The events of all clients but robots. A review's verdict counts for more than the score."""
+    is_robot = F.coalesce("is_bot", F.col("bot_score") > threshold)
+    return events.join(materialize(scores.where(is_robot).select("ip")), "ip", "left_anti")

@@ -15,13 +15,18 @@ from hitparade.sources.scratch import materialize, materialize_measured
 
 _PLACE = ["depth", "context", "kind"]
 _NAME = "{name}"
+_EXTENSION = r"\.[a-z]{2,5}"
 
 
 def _kind(value: Column) -> Column:
-    """``{id}`` for a number, ``{token}`` for other text with a digit, ``{name}`` for the rest."""
+    """``{id}`` for a number, ``{token}`` for other text with a digit, ``{name}`` for the rest.
+
+    Ids and tokens keep their file extension.
+    """
+    extension = F.regexp_extract(value, rf"{_EXTENSION}\z", 0)
     return (
-        F.when(value.rlike(r"\A[0-9]+\z"), "{id}")
-        .when(value.rlike(r"[0-9]|\A[a-f]{8,}\z"), "{token}")
+        F.when(value.rlike(rf"\A[0-9]+({_EXTENSION})?\z"), F.concat(F.lit("{id}"), extension))
+        .when(value.rlike(r"[0-9]|\A[a-f]{8,}\z"), F.concat(F.lit("{token}"), extension))
         .otherwise(_NAME)
     )
 

@@ -52,6 +52,21 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     return positions.join(backlog, place, "full").fillna(0, ["messages", "unread"])
 
 
+def partition_delays(events: DataFrame, allowance: int) -> DataFrame:
+    """Per partition and hour of storing: how long after their event time messages were stored.
+
+    The newest event of any partition closes a window for all of them, so a partition with many
+    messages ``overdue`` by more than the ``allowance`` is undercounted in the live rankings.
+    """
+    delay = F.unix_millis("broker_time") - F.unix_millis("event_time")
+    return events.groupBy(period_end("broker_time", HOUR).alias("window_end"), "partition_id").agg(
+        F.count("*").alias("messages"),
+        F.count_if(delay > allowance).alias("overdue"),
+        F.min(delay).alias("min_delay_ms"),
+        F.max(delay).alias("max_delay_ms"),
+    )
+
+
 def reconcile_lines(in_files: DataFrame, in_topic: DataFrame) -> DataFrame:
     """Lines that the topic holds less or more often than the files, each with a ``verdict``."""
     sightings = in_files.selectExpr("line", "true AS filed").unionByName(
@@ -91,6 +106,22 @@ def report_gaps(documents: DataFrame, slide: int = SLIDING_HOUR.slide) -> DataFr
     )
 
 
+def conflicting_reports(documents: DataFrame) -> DataFrame:
+    """Windows that an index was sent with different texts, as after a replay with other counts."""
+    queue_order = F.struct("queued_at", "report_id")
+    return (
+        documents.where("report_text IS NOT NULL AND create_time IS NOT NULL")
+        .groupBy("index_name", "create_time")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_distinct("report_text").alias("versions"),
+            F.min(queue_order)["report_id"].alias("first_report_id"),
+            F.max(queue_order)["report_id"].alias("last_report_id"),
+        )
+        .where("versions > 1")
+    )
+
+
 def host_silences(events: DataFrame, longer_than: int = SLIDING_HOUR.slide) -> DataFrame:
     """Spells in which nothing arrived from a host, and how many requests it ``held_back``.
 

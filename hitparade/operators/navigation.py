@@ -18,14 +18,14 @@ from hitparade.sources.scratch import materialize
 
 VISIT_GAP = 30 * MINUTE
 
-# One task sorts at most this much of one client's time.
-_SORT_SLICE = MINUTE
+# One task has to handle at most this much of one client's time.
+_SLICE = MINUTE
 
 
 def requests_with_next(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Every request with ``next_time`` and ``next_url``; both are null where a visit ends."""
     requests = countable(events, "ip", "url").select("ip", "event_time", "url").distinct()
-    linked = with_next(requests, "ip", ["event_time", "url"], period_end("event_time", _SORT_SLICE))
+    linked = with_next(requests, "ip", ["event_time", "url"], period_end("event_time", _SLICE))
     pause = F.unix_micros("next.event_time") - F.unix_micros("event_time")
     step = F.when(pause <= micros(gap), F.col("next"))
     return linked.select(
@@ -58,13 +58,13 @@ def url_transitions(events: DataFrame, n: int = 10, gap: int = VISIT_GAP) -> Dat
 def entry_exit_urls(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Per URL: the visits that include it, begin on it, end on it, or consist of it alone.
 
-    No visit can end inside a slice of time as short as ``gap``. So the log is first reduced to
-    each client's URLs per slice, and visits are found by chaining slices, not requests.
+    No visit can end inside a slice of time that is shorter than ``gap``. So the log is reduced
+    to each client's URLs per slice, and visits are found by chaining slices, not requests.
     """
     time = F.unix_micros("event_time")
     seen = (
         countable(events, "ip", "url")
-        .groupBy("ip", period_end("event_time", gap).alias("slice"), "url")
+        .groupBy("ip", period_end("event_time", min(gap, _SLICE)).alias("slice"), "url")
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))
     )
     in_order = Window.partitionBy("ip").orderBy("slice")
@@ -87,7 +87,7 @@ def entry_exit_urls(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     is_entry = F.expr("opens AND url = head.url")
     is_exit = F.expr("closes AND url = tail.url")
     return (
-        seen.join(slices, ["ip", "slice"])
+        seen.join(slices, ["ip", "slice"], "left")
         .groupBy("url")
         .agg(
             F.count_distinct("ip", "visit").alias("visits"),

@@ -40,10 +40,13 @@ def _short_pieces() -> Column:
     return computed_once(F.split(F.rtrim("line"), " ", 4))
 
 
-def _short_time(pieces: Column) -> Column:
+def _short_time(pieces: Column, latest: Column | None = None) -> Column:
     text = F.get(pieces, 1)
+    millis = text.try_cast("bigint")
     readable = (F.size(pieces) >= 3) & text.rlike(_EPOCH_MILLIS)
-    return F.when(readable, log_time(text.try_cast("bigint")))
+    if latest is not None:
+        readable &= millis <= latest
+    return F.when(readable, log_time(millis))
 
 
 def _short_fields(pieces: Column) -> dict[str, Column]:
@@ -96,16 +99,19 @@ def _parsed(
     return events.where(valid)
 
 
-def parse_access_log(lines: DataFrame, on_error: OnError = "fail") -> DataFrame:
+def parse_access_log(
+    lines: DataFrame, on_error: OnError = "fail", latest: Column | None = None
+) -> DataFrame:
     """Parse ``<ip> <epoch milliseconds> <url>`` into ``ip``, ``event_time`` and ``url``.
 
     Every single space separates, so the address or the URL may be empty. Trailing spaces and
-    further fields are ignored. The reasons are ``too_few_fields`` and ``bad_timestamp``.
+    further fields are ignored. The reasons are ``too_few_fields`` and ``bad_timestamp``, which
+    includes a time after ``latest``, in epoch milliseconds, if that is given.
     """
     pieces = F.col("_pieces")
     fault = F.when(F.size(pieces) < 3, "too_few_fields").otherwise("bad_timestamp")
     split = lines.withColumn("_pieces", _short_pieces())
-    events = _parsed(split, _short_time(pieces), _short_fields(pieces), fault, on_error)
+    events = _parsed(split, _short_time(pieces, latest), _short_fields(pieces), fault, on_error)
     return events.drop("_pieces")
 
 

@@ -9,6 +9,7 @@ from hitparade.functions.times import SECOND, SLIDING_HOUR, Windows, period_end,
 from hitparade.operators.counting import countable
 from hitparade.operators.ranking import top_n_of_panes
 from hitparade.operators.sliding import pane_spans, per_window
+from hitparade.sources.scratch import materialize
 
 # A frequent-items sketch of k counters misses a count by at most 2.7 / k of its rows, and
 # withholds the items that are below twice that. Six counters per unit of precision cover both.
@@ -40,7 +41,7 @@ def approx_top_urls(
     """
     classes = n + 6
     one_per_class = [F.max(F.when(F.col("class") == i, F.col("url"))) for i in range(classes)]
-    panes = (
+    panes = materialize(
         countable(events, "url")
         .withColumn("class", F.pmod(F.xxhash64("url"), F.lit(classes)))
         .groupBy(period_end("event_time", windows.slide).alias("window_end"))

@@ -4,26 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.times import HOUR
-from hitparade.operators.ranking import top_n
+from hitparade.operators.ranking import rank_all
 
 
 def rank_movement(hourly: DataFrame, n: int = 10) -> DataFrame:
-    """Each hour's top ``n`` beside their rank and hits an hour earlier, however low that was.
-
-    A previous rank is the number of that hour's URLs that stood at or above the URL. Counting
-    them for ``n`` URLs per hour needs no sort of the whole hour.
-    """
-    earlier = hourly.selectExpr(
-        f"window_end + {HOUR} AS window_end", "url", "hits AS previous_hits"
-    )
-    leaders = top_n(hourly, n)
-    probes = earlier.join(leaders, ["window_end", "url"], "left_semi")
-    rivals = earlier.toDF("window_end", "rival", "rival_hits")
-    previous = (
-        rivals.join(probes, "window_end")
-        .where("rival_hits > previous_hits OR (rival_hits = previous_hits AND rival >= url)")
-        .groupBy("window_end", "url", "previous_hits")
-        .agg(F.count("*").alias("previous_rank"))
+    """Each hour's top ``n`` beside their rank and hits an hour earlier, however low that was."""
+    ranked = rank_all(hourly)
+    leaders = ranked.where(F.col("rank") <= n)
+    previous = ranked.selectExpr(
+        f"window_end + {HOUR} AS window_end",
+        "url",
+        "rank AS previous_rank",
+        "hits AS previous_hits",
     )
     return leaders.join(previous, ["window_end", "url"], "left").selectExpr(
         "window_end",

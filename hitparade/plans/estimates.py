@@ -4,13 +4,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitparade.functions.times import CLOCK_HOUR
 from hitparade.jobs.history import VisitorSketches
 from hitparade.models.anomalies import unusual_hours
 from hitparade.models.forecast import forecast_day
 from hitparade.models.next_url import predict_next_urls
 from hitparade.models.rhythms import cluster_rhythms
-from hitparade.models.robots import score_clients
+from hitparade.models.robots import score_clients, without_robots
 from hitparade.models.templates import top_templates
+from hitparade.operators.ranking import top_urls
 from hitparade.operators.sketches import approx_top_urls, delay_percentiles
 from hitparade.sources.scratch import scratch_folder
 from hitparade.sources.tables import read_table
@@ -54,6 +56,12 @@ def classify_bot_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_clients(read_table(spark, data_dir, "log_events"), labels)
 
 
+def human_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's ten most requested URLs, without the clients that are taken for robots."""
+    events = read_table(spark, data_dir, "log_events")
+    return top_urls(without_robots(events, classify_bot_ips(spark, data_dir)), 10, CLOCK_HOUR)
+
+
 def predict_next_url(
     spark: SparkSession, data_dir: str, cutoff: datetime = EVALUATION_DAY
 ) -> DataFrame:

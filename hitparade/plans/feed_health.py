@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitparade.functions.times import ALLOWED_DISORDER
+from hitparade.jobs.ingest import message_events
 from hitparade.operators import feed_health
 from hitparade.plans import sql_parts as sql
 from hitparade.sources.tables import read_table, table_path
@@ -27,6 +29,41 @@ QUALIFY missing_windows > 0
 """
 
 
+def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows that were reported more than once with different texts."""
+    return feed_health.conflicting_reports(read_table(spark, data_dir, "report_documents"))
+
+
+CONFLICTING_REPORTS_SQL = """
+SELECT index_name, create_time, count(*) AS reports, count(DISTINCT report_text) AS versions,
+       first(report_id ORDER BY queued_at, report_id) AS first_report_id,
+       last(report_id ORDER BY queued_at, report_id) AS last_report_id
+FROM report_documents
+WHERE report_text IS NOT NULL AND create_time IS NOT NULL
+GROUP BY ALL
+HAVING versions > 1
+"""
+
+
+def partition_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each partition's messages were stored, hour by hour, to find lagging ones."""
+    messages = FolderTopic(spark, table_path(data_dir, "topic_messages")).read()
+    return feed_health.partition_delays(message_events(messages, "drop"), ALLOWED_DISORDER)
+
+
+PARTITION_DELAYS_SQL = f"""
+WITH messages AS (
+    SELECT *, epoch_us(broker_time) // 1000 AS stored_ms, stored_ms - ms AS delay
+    FROM {sql.short_events(sql.TOPIC_LINES)}
+)
+SELECT (stored_ms // 3600000 + 1) * 3600000 AS window_end, partition_id, count(*) AS messages,
+       count(*) FILTER (delay > 5000) AS overdue,
+       min(delay) AS min_delay_ms, max(delay) AS max_delay_ms
+FROM messages
+GROUP BY ALL
+"""
+
+
 def reconcile_topic_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that publishing lost, doubled or damaged between the log files and the topic."""
     messages = FolderTopic(spark, table_path(data_dir, "topic_messages")).read()

@@ -13,13 +13,14 @@ from hitparade.jobs.publish import publish_events
 from hitparade.operators.ranking import RANKING_COLUMNS
 from hitparade.operators.reports import report_entries
 from hitparade.plans import sql_parts as sql
+from hitparade.sources.appended import read_appended
 from hitparade.sources.replay import Replay, spread_over
 from hitparade.sources.scratch import scratch_folder
 from hitparade.sources.search_index import FolderIndex
 from hitparade.sources.tables import read_table, table_path
 from hitparade.sources.text import stream_lines
 from hitparade.sources.topics import FolderTopic
-from hitparade.streaming.runner import finish, read_batches
+from hitparade.streaming.runner import finish
 
 RESTART_TIME = datetime(2024, 3, 31, 12, tzinfo=timezone.utc)
 
@@ -114,7 +115,7 @@ def stream_ingest_events(
     topic = _topic_in_two_parts(spark, data_dir, restart_at, folder)
     for _ in topic:
         finish(*start_topic_ingest(topic.stream(), folder))
-    return read_batches(spark, f"{folder}/events", MESSAGE_EVENT_SCHEMA)
+    return read_appended(spark, f"{folder}/events", MESSAGE_EVENT_SCHEMA)
 
 
 STREAM_INGEST_EVENTS_SQL = f"""

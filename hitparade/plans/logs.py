@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from hitparade.jobs import ingest, publish
 from hitparade.operators import parsing
 from hitparade.plans import sql_parts as sql
+from hitparade.sources.appended import read_appended
 from hitparade.sources.scratch import scratch_folder
 from hitparade.sources.tables import read_table, stream_table, table_path
 from hitparade.sources.text import read_lines, write_lines
 from hitparade.sources.topics import READER_GROUP, FolderTopic, decode_lines
-from hitparade.streaming.runner import finish, read_batches
+from hitparade.streaming.runner import finish
 
 READER_START = datetime(2024, 4, 2, 12, tzinfo=timezone.utc)
 
@@ -87,7 +88,7 @@ GROUP BY ALL
 def extract_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable message's event time, taken from its line, beside the broker's time."""
     messages = FolderTopic(spark, table_path(data_dir, "topic_messages")).read()
-    events = parsing.parse_access_log(decode_lines(messages), "drop")
+    events = ingest.message_events(messages, "drop")
     return events.select("partition_id", "msg_offset", "event_time", "broker_time")
 
 
@@ -134,7 +135,7 @@ def job_export_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table exported as log files; returns each line in them and how often it stands."""
     folder = scratch_folder(spark, "export")
     events = read_table(spark, data_dir, "log_events")
-    publish.export_events(events, f"{folder}/logs", f"{folder}/rejects", replace=True)
+    publish.export_events(events, f"{folder}/logs", f"{folder}/rejects")
     return read_lines(spark, f"{folder}/logs").groupBy("line").agg(F.count("*").alias("copies"))
 
 
@@ -175,7 +176,7 @@ def source_kafka_lines(
     commits = read_table(spark, data_dir, "offset_commits")
     messages = ingest.resume_group(topic, commits, READER_GROUP, joined_at, folder)
     finish(ingest.start_delivering_lines(messages, folder))
-    return read_batches(spark, f"{folder}/lines", ingest.DELIVERED_SCHEMA)
+    return read_appended(spark, f"{folder}/lines", ingest.DELIVERED_SCHEMA)
 
 
 SOURCE_KAFKA_LINES_SQL = f"""

@@ -100,7 +100,8 @@ def extended_lines(lines: str) -> str:
                    AS extended_ms
         FROM (
             SELECT *,
-                regexp_extract(line, '(?s)^ *([^ ]+) +([^ ]+) +([^ ]+) +([^ ]+) +([^ ]+) +"(.*)" *$',
+                regexp_extract(line,
+                    '(?s)^ *([^ ]+) +([^ ]+) +([^ ]+) +([^ ]+) +([^ ]+) +"(.*)" *$',
                     ['ip', 'time', 'url', 'host', 'http_status', 'user_agent']) AS fields,
                 regexp_extract(fields['time'],
                     '^(\d\d\d\d-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)'

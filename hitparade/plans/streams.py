@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from hitparade.functions.times import CLOCK_HOUR, MINUTE, SLIDING_HOUR, Windows, instant, utc_date
 from hitparade.jobs import monitors
 from hitparade.jobs.totals import HeavyUrls, RunningTotals
+from hitparade.operators.counting import COUNT_SCHEMA
 from hitparade.plans import sql_parts as sql
 from hitparade.plans.live import RESTART_TIME
+from hitparade.sources.appended import read_appended
 from hitparade.sources.replay import Replay, spread_over
 from hitparade.sources.scratch import scratch_folder
 from hitparade.sources.tables import read_table, stream_table
-from hitparade.streaming.runner import append_deliveries, finish, read_batches, start_appending
-from hitparade.streaming.windows import COUNT_SCHEMA, closed_counts, ended_visits, error_alerts
+from hitparade.streaming.runner import append_deliveries, finish, start_appending
+from hitparade.streaming.windows import closed_counts, ended_visits, error_alerts
 
 
 def _drained(stream: DataFrame, name: str) -> DataFrame:
@@ -22,7 +24,7 @@ def _drained(stream: DataFrame, name: str) -> DataFrame:
     spark = stream.sparkSession
     folder = scratch_folder(spark, name)
     finish(start_appending(stream, folder, name))
-    return spark.read.schema(stream.schema).parquet(f"{folder}/{name}")
+    return read_appended(spark, f"{folder}/{name}", stream.schema)
 
 
 def _replayed_requests(spark: SparkSession, data_dir: str, delivery: Column, folder: str) -> Replay:
@@ -36,7 +38,7 @@ def _counted_in_deliveries(
     folder = scratch_folder(spark, "counts")
     replay = _replayed_requests(spark, data_dir, delivery, folder)
     append_deliveries(closed_counts(replay.stream(), windows), replay, folder, "counts")
-    return read_batches(spark, f"{folder}/counts", COUNT_SCHEMA)
+    return read_appended(spark, f"{folder}/counts", COUNT_SCHEMA)
 
 
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def split(self) -> tuple["Folder", str]:
+        """The folder above this one, and this one's name in it."""
+        whole = self._files.makeQualified(self._at(""))
+        return Folder(self._spark, whole.getParent().toString()), whole.getName()
+
     def is_on_local_disk(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 

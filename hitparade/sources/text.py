@@ -1,9 +1,12 @@
 """Plain-text log files, as DataFrames with one ``line`` column."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.functions.lines import decode_utf8
+from hitparade.sources.folders import Folder
 
 
 def _as_lines(files: DataFrame) -> DataFrame:
@@ -24,6 +27,23 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _as_lines(reader.text(folder, recursiveFileLookup=True))
 
 
-def write_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write the ``line`` column as UTF-8 files, a line feed after each, in a Spark save mode."""
-    lines.select("line").write.mode(mode).text(folder)
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write the ``line`` column to a new folder of UTF-8 files, a line feed after each line."""
+    lines.select("line").write.text(folder)
+
+
+def replace_lines(lines: DataFrame, folder: str) -> str | None:
+    """Make ``folder`` hold these lines and nothing else.
+
+    What it held before is not destroyed: once the new files are complete, it is moved to a hidden
+    folder beside it, whose path is returned. A failed write or a mistyped path so loses nothing.
+    """
+    parent, name = Folder(lines.sparkSession, folder).split()
+    if not parent.exists(name):
+        write_lines(lines, folder)
+        return None
+    draft, replaced = (f"_{name}-{state}-{uuid4().hex}" for state in ("draft", "replaced"))
+    write_lines(lines, f"{parent.path}/{draft}")
+    parent.move(name, replaced)
+    parent.move(draft, name)
+    return f"{parent.path}/{replaced}"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.functions.lines import decode_utf8
+from hitparade.sources.appended import read_appended
 from hitparade.sources.folders import Folder
 from hitparade.sources.tables import SCHEMAS, stream_parquet
 
@@ -115,8 +116,7 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """The messages published so far."""
-        paths = [self.path] if Folder(self.spark, self.path).exists() else []
-        return self.spark.read.schema(_MESSAGES).parquet(*paths).where(F.col("topic") == self.name)
+        return read_appended(self.spark, self.path, _MESSAGES).where(F.col("topic") == self.name)
 
     def stream(self) -> DataFrame:
         folder = Folder(self.spark, self.path)

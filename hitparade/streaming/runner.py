@@ -1,4 +1,4 @@
-"""Starting streaming queries, waiting for them, and writing their batches exactly once."""
+"""Starting streaming queries and waiting for them."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -129,14 +129,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a micro-batch's rows to a table as a partition that a replay writes anew."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows that ``write_batch`` has added to a table."""
-    paths = [path] if Folder(spark, path).exists() else []
-    return spark.read.schema(schema).parquet(*paths).drop("batch_id")

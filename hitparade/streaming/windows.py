@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from hitparade.functions.statuses import is_server_error
 from hitparade.functions.times import (
+    ALLOWED_DISORDER,
     CLOCK_HOUR,
     LAST_WINDOW_END,
-    SECOND,
     SLIDING_HOUR,
     Windows,
     ceil_to,
@@ -22,10 +22,6 @@ from hitparade.functions.times import (
 from hitparade.operators.counting import countable, usable_partials
 from hitparade.operators.navigation import VISIT_GAP
 
-ALLOWED_DISORDER = 5 * SECOND
-
-COUNT_SCHEMA = "window_end BIGINT, url STRING, hits BIGINT"
-
 
 def _window(windows: Windows) -> Column:
     return F.window("event_time", interval(windows.size), interval(windows.slide))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict, namedtuple
 from functools import cache
+from heapq import nlargest
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +29,15 @@ def having(events: list[Event], *fields: str) -> list[Event]:
     return [e for e in timed if all(getattr(e, field) is not None for field in fields)]
 
 
+def top_ten(windows: dict[int, Counter]) -> list[tuple]:
+    """``(window_end, rank, url, hits)`` in order, from each window's counts."""
+    return [
+        (end, rank, url, hits)
+        for end, counts in sorted(windows.items())
+        for rank, (hits, url) in enumerate(nlargest(10, zip(counts.values(), counts)), 1)
+    ]
+
+
 def requests_and_steps(events: list[Event]) -> tuple[list, list]:
     """Distinct ``(ip, time, url)``, and the pairs of them that are steps."""
     requests = sorted({(e.ip, e.time, e.url) for e in having(events, "ip", "url")})

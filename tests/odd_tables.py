@@ -64,7 +64,8 @@ REPORTS = [
 
 
 def _moment(rng: random.Random) -> int:
-    return rng.choice(ANCHORS) + rng.choice([-1, 1]) * rng.choice(LIMITS) + rng.choice([-1, 0, 0, 1])
+    on_limit = rng.choice(ANCHORS) + rng.choice([-1, 1]) * rng.choice(LIMITS)
+    return on_limit + rng.choice([-1, 0, 0, 1])
 
 
 def _log_events(rng: random.Random) -> list[tuple]:

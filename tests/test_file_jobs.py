@@ -49,17 +49,18 @@ def test_a_later_file_revises_an_earlier_hour_exactly_once(spark, tmp_path, run,
     write_log("2.log", (5, "/b"), (6, "/b"))
     run("watch @logs --work @job --top 1 --once")
     job.absorb(events(spark, [event(5, "/b"), event(6, "/b")]), batch_id=1)
-    assert rows_of(job.rankings(spark)) == [(BASE + HOUR, 1, "/b", 3), (BASE + 49 * HOUR, 1, "/z", 1)]
+    rankings = rows_of(job.rankings(spark))
+    assert rankings == [(BASE + HOUR, 1, "/b", 3), (BASE + 49 * HOUR, 1, "/z", 1)]
     assert spark.read.parquet(f"{job.folder}/quarantine").count() == 1
 
 
-def test_an_export_replaces_an_earlier_one_only_when_asked(spark, tmp_path, run):
+def test_an_export_replaces_an_earlier_one_without_destroying_it(spark, tmp_path, run):
     add_file(tmp_path / "old", "log_events", [event(0, "/old")])
     add_file(tmp_path / "new", "log_events", [event(1, "/话题", ip=None), event(2, "/a b")])
     run("export @old @logs --rejects @rejects")
-    with pytest.raises(Exception, match="already exists"):
-        run("export @new @logs --rejects @rejects")
-    run("export @new @logs --rejects @rejects --replace")
+    run("export @new @logs --rejects @rejects")
+    [earlier] = tmp_path.glob("_logs-replaced-*/part-*")
+    assert earlier.read_text() == f"10.0.0.1 {BASE} /old\n"
     written = b"".join(path.read_bytes() for path in (tmp_path / "logs").glob("part-*"))
     assert written == f"- {BASE + 1} /话题\n".encode()
     rejects = spark.read.parquet(str(tmp_path / "rejects"))

@@ -48,7 +48,8 @@ def test_a_long_two_way_chain_is_searched_in_few_passes(spark, passes):
     edges = [*pairwise(chain), *pairwise(chain[::-1]), (chain[3], chain[6]), ("island", chain[2])]
     edges += [(chain[4], "a"), ("a", chain[7])]
     paths = graphs.shortest_paths(nodes_frame(spark, chain[:1]), frame(spark, EDGES, edges), 1)
-    assert {row[0]: row[1:] for row in rows_of(paths)} == brute_force.shortest_paths(chain[0], edges)
+    found = {row[0]: row[1:] for row in rows_of(paths)}
+    assert found == brute_force.shortest_paths(chain[0], edges)
     assert len(passes) < 20
 
 

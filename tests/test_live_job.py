@@ -91,6 +91,14 @@ def test_a_strict_job_stops_at_an_unreadable_message(tmp_path, feed):
         feed.run(LiveTopUrls(str(tmp_path / "job"), strict=True), line(0, "/a"), b"cut off")
 
 
+def test_a_clock_far_ahead_can_be_kept_from_closing_the_windows(spark, tmp_path, feed):
+    job = LiveTopUrls(str(tmp_path / "job"), max_ahead=MINUTE)
+    feed.run(job, line(MINUTE, "/a"), line(9000 * MINUTE, "/b"))
+    assert job.rankings(spark).isEmpty()
+    quarantine = spark.read.parquet(f"{job.folder}/quarantine")
+    assert rows_of(quarantine.select("msg_offset", "reason")) == [(1, "bad_timestamp")]
+
+
 def test_a_running_job_picks_up_new_messages(spark, tmp_path, feed):
     job = LiveTopUrls(str(tmp_path / "job"), strict=True, echo=False)
     [query] = job.start(feed.topic.stream(), every=100)

@@ -96,7 +96,7 @@ def test_templates_tell_variables_from_names(spark):
     names = [a + b for a in "uvwxyz" for b in "uvwxyz"]
     expected = {
         **{f"/item/{i}": "/item/{id}" for i in range(10)},
-        **{f"/item/{i}/photo/{i}x.png": "/item/{id}/photo/{token}" for i in range(10)},
+        **{f"/item/{i}/photo/{i}x.png": "/item/{id}/photo/{token}.png" for i in range(10)},
         **{f"/find?sid=s{i}&lang=en": "/find?lang=en&sid={token}" for i in range(10)},
         **{f"/user/{name}/{i}": "/user/{name}/{id}" for i, name in enumerate(names)},
         **{url: url for url in ["/", "/archive/2023", "/archive/2024", "/api/v2", "/user/me"]},
@@ -117,13 +117,14 @@ def test_planted_incidents_and_nothing_else_are_flagged(spark):
             status = "503" if hour == 50 and url == "/pay" else "200"
             log.append(event(hour * HOUR, url, status=status))
     log += [event(30 * HOUR, "/offer")] * 150 + [event(-BASE, "/wrong-clock")]
+    rows = rows_of(unusual_hours(events(spark, log)))
     findings = {
         ((end - BASE) // HOUR - 1, signal, value): (score > 0, top_urls[0])
-        for _, end, signal, value, _, _, score, top_urls in rows_of(unusual_hours(events(spark, log)))
+        for _, end, signal, value, _, _, score, top_urls in rows
     }
     assert findings == {
         (30, "volume", "all"): (True, "/offer"),
         (30, "url_mix", "/offer"): (True, "/offer"),
-        (50, "status_mix", "5xx"): (True, "/pay"),
+        (50, "server_errors", "5xx"): (True, "/pay"),
         (100, "volume", "all"): (False, "/"),
     }

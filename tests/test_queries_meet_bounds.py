@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hitparade.plans.estimates import EVALUATION_DAY
-from tests.brute_force import DAY_US, HOUR_US, having, log_events, requests_and_steps
+from tests.brute_force import DAY_US, HOUR_US, having, log_events, requests_and_steps, top_ten
 from tests.comparing import plain_rows
 from tests.running import on
 
@@ -25,12 +25,7 @@ def test_the_estimated_top_ten_is_exact_while_the_sketches_have_room(result, dat
     for e in having(log_events(data_dirs[data]), "url"):
         for step in range(1, 13):
             windows[(e.time // 300_000_000 + step) * 300_000][e.url] += 1
-    expected = [
-        (end, rank, url, hits, counts.total())
-        for end, counts in windows.items()
-        for rank, (hits, url) in enumerate(sorted(zip(counts.values(), counts))[:-11:-1], 1)
-    ]
-    assert sorted(plain_rows(result)) == sorted(expected)
+    assert sorted(plain_rows(result)) == [(*r, windows[r[0]].total()) for r in top_ten(windows)]
 
 
 @on("stream_approx_heavy_urls", "odd", "medium")
@@ -121,6 +116,18 @@ def test_held_out_robots_score_above_held_out_people(result):
     assert np.mean(robots[:, None] > people) >= 0.8
 
 
+@on("human_top10", "odd", "medium")
+def test_the_human_ranking_counts_all_rows_but_the_robots(result, results, data, data_dirs):
+    clients = plain_rows(results.of("classify_bot_ips", data))
+    robots = {ip for ip, _, label, _, score in clients if label or (label is None and score > 0.5)}
+    hours = defaultdict(Counter)
+    for e in having(log_events(data_dirs[data]), "url"):
+        if e.ip not in robots:
+            hours[(e.time // HOUR_US + 1) * 3_600_000][e.url] += 1
+    assert robots
+    assert sorted(plain_rows(result)) == top_ten(hours)
+
+
 @on("predict_next_url", "odd", "medium")
 def test_every_step_of_the_last_day_is_predicted_with_a_known_url(result, data, data_dirs):
     requests, steps = requests_and_steps(log_events(data_dirs[data]))

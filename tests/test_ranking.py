@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitparade.functions.times import CLOCK_HOUR, HOUR, MINUTE, Windows, format_window_time, instant
+from hitparade.operators.counting import COUNT_SCHEMA
 from hitparade.operators.ranking import RANKING_SCHEMA, rank_all, top_urls
 from hitparade.operators.reports import (
     check_reports,
@@ -15,7 +16,6 @@ from hitparade.operators.reports import (
     report_entries,
 )
 from hitparade.session import configured
-from hitparade.streaming.windows import COUNT_SCHEMA
 from tests.building import BASE, at, event, events, frame, rows_of, us
 
 ON_THE_EDGES = [

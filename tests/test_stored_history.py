@@ -9,6 +9,8 @@ from hitparade.functions.times import DAY, HOUR, MINUTE
 from hitparade.jobs import history
 from hitparade.jobs.ingest import MixedLogStore
 from hitparade.operators.ranking import RANKING_SCHEMA
+from hitparade.sources.appended import append_once, read_appended
+from hitparade.sources.folders import Folder
 from hitparade.sources.stored import StoredTable
 from hitparade.sources.tables import SCHEMAS
 from tests.building import BASE, event, events, frame, rows_of, us
@@ -45,6 +47,21 @@ def test_readers_keep_their_snapshot_and_a_stale_writer_is_refused(spark, path):
     assert [folder[-6:] for folder in table.superseded_folders()] == ["part=1", "part=2"]
 
 
+def test_an_append_that_stopped_halfway_is_completed_by_its_replay(spark, path, monkeypatch):
+    move = Folder.move
+
+    def move_one_file(folder, name, new_name):
+        if folder.path == path and folder.names():
+            raise OSError("lost")
+        move(folder, name, new_name)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
+        patched.setattr(Folder, "move", move_one_file)
+        append_once(spark.range(0, 6, 1, 3), path, batch_id=0)
+    append_once(spark.range(0, 6, 1, 2), path, batch_id=0)
+    assert rows_of(read_appended(spark, path, "id BIGINT")) == [(i,) for i in range(6)]
+
+
 def test_deliveries_merge_in_any_order_and_leave_other_days_alone(spark, path):
     current = history.CurrentEvents(spark, path)
     current.merge(events(spark, [event(9 * DAY, event_id=2)]))
@@ -53,7 +70,8 @@ def test_deliveries_merge_in_any_order_and_leave_other_days_alone(spark, path):
     for delivery in events(spark, [event(0, status=None, event_id=1, received=DAY)]), older, older:
         current.merge(delivery)
     stored = current.table.read()
-    assert rows_of(stored.select("event_id", "http_status", "received_at", "first_received_at")) == [
+    shown = stored.select("event_id", "http_status", "received_at", "first_received_at")
+    assert rows_of(shown) == [
         (1, None, us(DAY), us(0)),
         (2, "200", us(9 * DAY), us(9 * DAY)),
     ]
@@ -110,7 +128,8 @@ def test_stored_sketches_answer_for_a_range_of_days(spark, path):
 def test_loading_a_file_again_replaces_its_events_and_its_bad_lines(spark, path):
     def load(**files):
         rows = [("s", name, i, t) for name, texts in files.items() for i, t in enumerate(texts)]
-        MixedLogStore(spark, path).load(frame(spark, f"source STRING, {SCHEMAS['log_lines']}", rows))
+        lines = frame(spark, f"source STRING, {SCHEMAS['log_lines']}", rows)
+        MixedLogStore(spark, path).load(lines)
 
     load(a=[f"ip {BASE} /a", "cut off"], b=["cut off"])
     load(a=['ip 2024-01-01T00:00:01Z /a h 200 ""'])
