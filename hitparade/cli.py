@@ -129,12 +129,12 @@ def _stream_options(parser: ArgumentParser, every: int) -> None:
     parser.add_argument("--once", action="store_true", help="work off the waiting input and stop")
 
 
-def _topic_options(parser: ArgumentParser) -> None:
+def _topic_options(parser: ArgumentParser, start: str = "latest") -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--servers", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="folder of Parquet messages, in place of Kafka")
     parser.add_argument("--topic", default=ACCESS_TOPIC, help="name of the topic")
-    parser.add_argument("--start", default="latest", help="where a first run starts in Kafka")
+    parser.add_argument("--start", default=start, help="where a first run starts in Kafka")
     parser.add_argument(
         "--kafka-option", type=setting, action="append", default=[], metavar="NAME=VALUE"
     )
@@ -179,9 +179,13 @@ def build_parser() -> ArgumentParser:
     _ranking_options(job, top=5)
     _stream_options(job, files.CHECKPOINT_INTERVAL)
 
-    for job in command("ingest", _ingest), command("ship", _ship, "folder"):
-        _topic_options(job)
-        _stream_options(job, live.CHECKPOINT_INTERVAL)
+    job = command("ingest", _ingest)
+    _topic_options(job, start="earliest")
+    _stream_options(job, live.CHECKPOINT_INTERVAL)
+
+    job = command("ship", _ship, "folder")
+    _topic_options(job)
+    _stream_options(job, live.CHECKPOINT_INTERVAL)
 
     job = command("publish", _publish, "table")
     _topic_options(job)

@@ -18,6 +18,9 @@ DAY = 24 * HOUR
 # How far out of order events may arrive and still count in all their windows.
 ALLOWED_DISORDER = 5 * SECOND
 
+# A longer pause between two requests ends a client's visit.
+VISIT_GAP = 30 * MINUTE
+
 # The last millisecond of the year 9999. Log times must lie between 0 and this.
 LAST_MILLIS = 253_402_300_799_999
 

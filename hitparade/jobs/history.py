@@ -110,7 +110,10 @@ class CountHistory:
         self.table = window_table(spark, path, schema)
 
     def add(self, load: str, partials: DataFrame) -> None:
-        """Add the edge servers' partial counts, unless a load of that name is finished."""
+        """Add the edge servers' partial counts, unless a load of that name is finished.
+
+        Copies of a partial count must be in the same load, as when loads are cut by ``sent_at``.
+        """
         if load not in self.table.progress:
             counts = merge_partial_counts(partials, self._DETAIL)
             detailed = counts.withColumn("window_minutes", F.lit(self._DETAIL // MINUTE))

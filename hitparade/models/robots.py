@@ -2,15 +2,13 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.functions.times import MINUTE, SECOND, floor_to, hour_of_day
+from hitparade.functions.times import MINUTE, SECOND, VISIT_GAP, floor_to, hour_of_day
+from hitparade.operators.ordering import with_next
 from hitparade.sources.scratch import materialize, materialize_measured
 
-# Pauses are measured within slices of this length, so that no client is sorted as a whole.
-_SLICE = 30 * MINUTE
-
 # Conditions on one request. A client's features are the shares of its requests that meet them.
 _TRAITS = {
     "not_found": "http_status = '404'",
@@ -25,29 +23,28 @@ _TRAITS = {
     "declared": "user_agent RLIKE '(?i)bot|spider|crawl|check|monitor|http'",
 }
 
-# Pauses before a request, in milliseconds. The shares below each are features too.
+# Pauses after a request, in milliseconds. The shares below each are features too.
 _PACES = (SECOND, 5 * SECOND, MINUTE)
 
 
 def client_features(events: DataFrame) -> DataFrame:
     """``(ip, hits, features)``: volume, pace and the kinds of requests that each client makes.
 
-    Requests are first reduced to one row per client and millisecond, which bounds a slice.
+    Pace is measured by the pauses within a visit, between the distinct times of its requests.
     """
-    time = F.col("time")
-    in_slice = Window.partitionBy(floor_to(time, _SLICE), "ip").orderBy(time)
     traits = [F.expr(f"count_if({condition}) AS {name}") for name, condition in _TRAITS.items()]
     moments = (
         events.where("ip IS NOT NULL")
         .groupBy("ip", F.unix_millis("event_time").alias("time"))
         .agg(F.count("*").alias("hits"), F.max(F.xxhash64("url")).alias("page"), *traits)
-        .withColumns(
-            {
-                "hour": hour_of_day(time),
-                "pause": time - F.lag(time).over(in_slice),
-                "same_page": F.col("page") == F.lag("page").over(in_slice),
-            }
-        )
+    )
+    pause = F.col("next.time") - F.col("time")
+    paced = with_next(moments, "ip", ["time", "page"], floor_to(F.col("time"), MINUTE)).withColumns(
+        {
+            "hour": hour_of_day(F.col("time")),
+            "pause": F.when(pause <= VISIT_GAP, pause),
+            "same_page": F.col("page") == F.col("next.page"),
+        }
     )
     habits = ["hour < 5", "same_page", *(f"pause < {limit}" for limit in _PACES)]
     features = [
@@ -59,7 +56,7 @@ def client_features(events: DataFrame) -> DataFrame:
         *(f"sum({trait}) / (sum(hits) + 1)" for trait in _TRAITS),
         *(f"count_if({habit}) / (count(*) + 1)" for habit in habits),
     ]
-    return moments.groupBy("ip").agg(
+    return paced.groupBy("ip").agg(
         F.sum("hits").alias("hits"), F.expr(f"array({', '.join(features)}) AS features")
     )
 

@@ -8,21 +8,16 @@ from hitparade.operators.counting import countable
 from hitparade.operators.graphs import connected_components
 from hitparade.sources.scratch import materialize
 
-# A slice of a client's time is this many spans long, so one request in ten is seen by two slices.
-_SPANS_PER_SLICE = 10
-
 
 def burst_ips(events: DataFrame, limit: int = 30, span: int = MINUTE) -> DataFrame:
     """Addresses that made ``limit`` or more requests within some ``span``, with their peak.
 
-    A client's time is cut into slices, each of which also sees the last span of the one before,
-    so a flooding address is spread over many tasks. A request's load is the difference of two
+    A client's time is cut into slices of one span, each of which also sees the one before, so
+    even a short flood is spread over many tasks. A request's load is the difference of two
     running totals, which costs the same however many requests the span holds.
     """
     reach = micros(span)
-    width = reach * _SPANS_PER_SLICE
-    time = F.col("time")
-    slices = F.sequence(floor_to(time, width), floor_to(time + reach, width), F.lit(width))
+    own_slice = floor_to(F.col("time"), reach)
     moments = (
         countable(events, "ip")
         .select("event_id", "ip", F.unix_micros("event_time").alias("time"))
@@ -30,16 +25,16 @@ def burst_ips(events: DataFrame, limit: int = 30, span: int = MINUTE) -> DataFra
         .groupBy("ip", "time")
         .agg(F.count("*").alias("requests"))
     )
-    in_slice = Window.partitionBy("ip", "slice").orderBy("time")
+    in_slice = Window.partitionBy("slice", "ip").orderBy("time")
     so_far = F.sum("requests").over(in_slice.rangeBetween(Window.unboundedPreceding, 0))
     expired = F.sum("requests").over(in_slice.rangeBetween(Window.unboundedPreceding, -reach))
     return (
-        moments.withColumn("slice", F.explode(slices))
+        moments.withColumn("slice", F.explode(F.array(own_slice, own_slice + reach)))
         .withColumn("load", so_far - F.coalesce(expired, F.lit(0)))
         .where("time >= slice")
         .groupBy("ip")
         .agg(
-            F.max(F.struct("load", (-time).alias("earliness"))).alias("peak"),
+            F.max(F.struct("load", F.expr("-time AS earliness"))).alias("peak"),
             F.sum(F.when(F.col("load") >= limit, F.col("requests"))).alias("busy_requests"),
             F.sum("requests").alias("requests"),
         )

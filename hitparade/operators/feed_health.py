@@ -154,7 +154,8 @@ def _arrivals_with_newest_before(events: DataFrame, slide: int) -> DataFrame:
     """Row counts per arrival and pane, with the newest event time of all earlier arrivals.
 
     The running maximum is taken in two steps: over one row per slice of arrival time, and then
-    within each slice, starting from a row that carries the maximum of the slices before.
+    within each slice, starting from a row that carries the maximum of the slices before. The
+    first step runs in one task, on about half a million rows per year of log.
     """
     timed = countable(events).select(
         period_end("received_at", _ARRIVAL_SLICE).alias("slice"),

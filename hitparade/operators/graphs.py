@@ -47,6 +47,36 @@ def _walk_links(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return moving.unionByName(staying, allowMissingColumns=True)
 
 
+def _walk_step(
+    scores: DataFrame, links: DataFrame, damping: float, has_hubs: bool, join_hint: str
+) -> DataFrame:
+    """One step towards ``x = 1 + damping * (inflow of x)``, keeping the score ``before`` it.
+
+    PageRank is proportional to that ``x``, and solving for it needs no total of the dead ends.
+    """
+    shard = ["explode(sequence(0L, shards - 1)) AS shard"] if has_hubs else []
+    senders = scores.selectExpr("id", "score", *shard).hint(join_hint)
+    return (
+        links.join(senders, ["id", "shard"] if has_hubs else "id")
+        .groupBy(F.expr("target AS id"))
+        .agg(
+            F.expr(f"1 + {damping!r}D * sum(score * share) AS score"),
+            F.expr("max(if(share = 0, score, 0)) AS before"),
+            F.expr("max(shards) AS shards"),
+        )
+    )
+
+
+def _fixed_plan(tasks: int) -> dict[str, str]:
+    """Settings for many steps of one balanced shape, so that one plan and its code serve all."""
+    return {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.shuffle.partitions": str(tasks),
+    }
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -64,44 +94,22 @@ def page_rank(
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     spark = nodes.sparkSession
     vertices, graph = materialize_measured(
-        _number_nodes(nodes, edges, shard_edges), size=F.count("*"), shards=F.max("shards")
+        _number_nodes(nodes, edges, shard_edges), size=F.count("*"), has_hubs=F.max("shards") > 1
     )
     if not graph["size"]:
         return nodes.withColumn("score", F.lit(0.0))
-    has_hubs = graph["shards"] > 1
     links, link_count = materialize_counted(_walk_links(vertices, edges))
     tasks = min(shuffle_partitions(spark), 1 + link_count // _MIN_LINKS_PER_TASK)
+    join_hint = "shuffle_hash" if graph["size"] <= tasks * _MAX_HASHED_NODES_PER_TASK else "merge"
 
-    # The scores are proportional to the solution of x = 1 + damping * (inflow of x). Solving for
-    # x needs no total of the dead ends in each step.
-    inflow = F.expr(f"1 + {damping!r}D * sum(score * share) AS score")
-    carried = F.expr("max(if(share = 0, score, 0)) AS before"), F.expr("max(shards) AS shards")
-
-    def step(scores: DataFrame) -> DataFrame:
-        shard = ["explode(sequence(0L, shards - 1)) AS shard"] if has_hubs else []
-        senders = scores.selectExpr("id", "score", *shard)
-        if graph["size"] <= tasks * _MAX_HASHED_NODES_PER_TASK:
-            senders = senders.hint("shuffle_hash")
-        sent = links.join(senders, ["id", "shard"] if has_hubs else "id")
-        return sent.groupBy(F.expr("target AS id")).agg(inflow, *carried)
-
-    # Every step has the same, already balanced shape, so one plan and its code serve them all.
-    fixed_plan = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.codegen.useIdInClassName": "false",
-        "spark.sql.shuffle.partitions": str(tasks),
-    }
     scores = vertices.selectExpr("id", "1D AS score", "shards")
+    change = F.expr("score - before")
     while True:
         for _ in range(_STEPS_PER_PASS):
-            scores = step(scores)
-        with configured(spark, fixed_plan):
+            scores = _walk_step(scores, links, damping, graph["has_hubs"], join_hint)
+        with configured(spark, _fixed_plan(tasks)):
             scores, sums = materialize_measured(
-                scores,
-                total=F.sum("score"),
-                grown=F.expr("sum(score - before)"),
-                moved=F.expr("sum(abs(score - before))"),
+                scores, total=F.sum("score"), grown=F.sum(change), moved=F.sum(F.abs(change))
             )
         if sums["moved"] < tolerance * sums["total"]:
             score = (F.col("score") / sums["total"]).alias("score")
@@ -159,27 +167,39 @@ def _search_with_shortcuts(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     return tight.groupBy("node", "depth").agg(F.min("src").alias("via"))
 
 
+def _not_leading_to(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    return materialize(edges.join(nodes, F.expr("dst = node"), "left_anti"))
+
+
 def shortest_paths(
-    sources: DataFrame, edges: DataFrame, plain_levels: int = _PLAIN_LEVELS
+    sources: DataFrame,
+    edges: DataFrame,
+    plain_levels: int = _PLAIN_LEVELS,
+    prune_after: int = 100_000,
 ) -> DataFrame:
     """``(node, depth, via)`` for every node that can be reached from ``sources``.
 
-    ``depth`` is the fewest edges to the node, and ``via`` the smallest node one edge closer.
+    ``depth`` is the fewest edges to the node, and ``via`` the smallest node one edge closer. The
+    search goes level by level. When the levels thin out after ``prune_after`` or more nodes, the
+    edges into those nodes are removed, so the many small levels that follow read little.
     """
     frontier = materialize(sources.selectExpr("node", "0L AS depth", "nullif(node, node) AS via"))
-    reached, edges = frontier, edges.select("src", "dst")
+    edges = edges.select("src", "dst")
+    reached, unpruned, unpruned_count = frontier, frontier, 0
     for depth in range(1, plain_levels + 1):
         frontier, found = materialize_counted(
             edges.join(frontier, F.expr("src = node"), "left_semi")
             .groupBy(F.expr("dst AS node"))
             .agg(F.expr(f"{depth}L AS depth"), F.expr("min(src) AS via"))
-            .join(reached, "node", "left_anti")
+            .join(unpruned, "node", "left_anti")
         )
         if not found:
             return reached
-        reached = reached.unionByName(frontier)
-    remaining = materialize(edges.join(reached, F.expr("dst = node"), "left_anti"))
-    return reached.unionByName(_search_with_shortcuts(frontier, remaining))
+        reached, unpruned = reached.unionByName(frontier), unpruned.unionByName(frontier)
+        unpruned_count += found
+        if unpruned_count >= max(prune_after, 8 * found):
+            edges, unpruned, unpruned_count = _not_leading_to(unpruned, edges), frontier, 0
+    return reached.unionByName(_search_with_shortcuts(frontier, _not_leading_to(unpruned, edges)))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -9,15 +9,13 @@ stand for a large part of the log.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitparade.functions.times import MINUTE, micros, period_end
+from hitparade.functions.times import MINUTE, VISIT_GAP, micros, period_end
 from hitparade.operators.counting import countable
 from hitparade.operators.graphs import page_rank, shortest_paths
 from hitparade.operators.ordering import with_next
 from hitparade.operators.ranking import top_n
 from hitparade.sources.scratch import materialize
 
-VISIT_GAP = 30 * MINUTE
-
 # One task has to handle at most this much of one client's time.
 _SLICE = MINUTE
 

@@ -10,9 +10,6 @@ from hitparade.operators.counting import countable
 OUTCOME_SCHEMA = "ip STRING, url STRING, time BIGINT, failed BOOLEAN, succeeded BOOLEAN"
 MATCH_SCHEMA = "ip STRING, url STRING, failed_at TIMESTAMP, recovered_at TIMESTAMP"
 
-# A slice of time is this many times the patience, so one success in ten is seen by two slices.
-_PATIENCES_PER_SLICE = 10
-
 
 def outcomes(events: DataFrame) -> DataFrame:
     """Each request's client, URL and ``time`` in microseconds, and how it ended."""
@@ -29,14 +26,15 @@ def match_retries(seen: DataFrame, patience: int = MINUTE) -> DataFrame:
     """One row per distinct error among ``outcomes``, with the first success within ``patience``.
 
     A join of errors with successes would pair all of a busy client's requests. This as-of match
-    instead walks backwards through slices of time, remembering the last success that it passed.
+    instead walks backwards through slices of time as long as the patience, remembering the last
+    success that it passed. An error is looked up in its own slice and in the next.
     """
     reach = micros(patience)
-    width = reach * _PATIENCES_PER_SLICE
     time = F.col("time")
-    slices = F.sequence(floor_to(time - reach, width), floor_to(time, width), F.lit(width))
+    own_slice = floor_to(time, reach)
+    last_slice = F.when(F.col("failed"), own_slice + reach).otherwise(own_slice)
     later = (
-        Window.partitionBy("ip", "url", "slice")
+        Window.partitionBy("slice", "ip", "url")
         .orderBy(time.desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -44,13 +42,10 @@ def match_retries(seen: DataFrame, patience: int = MINUTE) -> DataFrame:
         seen.where("failed OR succeeded")
         .groupBy("ip", "url", "time")
         .agg(F.max("failed").alias("failed"), F.max("succeeded").alias("succeeded"))
-        .withColumn("slice", F.explode(slices))
+        .withColumn("slice", F.explode(F.sequence(own_slice, last_slice, F.lit(reach))))
         .withColumn("success", F.min(F.when(F.col("succeeded"), time)).over(later))
-        .where(f"failed AND time < slice + {width}")
-        .selectExpr(
-            "ip",
-            "url",
-            "timestamp_micros(time) AS failed_at",
-            f"timestamp_micros(if(success - time <= {reach}, success, NULL)) AS recovered_at",
-        )
+        .where("failed")
+        .groupBy("ip", "url", F.timestamp_micros(time).alias("failed_at"))
+        .agg(F.min(F.when(F.col("success") - time <= reach, F.col("success"))).alias("success"))
+        .selectExpr("ip", "url", "failed_at", "timestamp_micros(success) AS recovered_at")
     )

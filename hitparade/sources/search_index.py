@@ -22,6 +22,7 @@ _REQUEST = (
     "index STRING, type STRING, id STRING, data STRING, create_time STRING, "
     "version BIGINT, sequence BIGINT, load BIGINT"
 )
+_BUCKETS = 256
 _NEWER_VERSION_STORED = 409
 
 
@@ -46,12 +47,12 @@ def _iso_instant(time: str) -> Column:
 class FolderIndex:
     """Indexes kept as JSON lines, one index request per document.
 
-    Documents are hashed into ``buckets``, and an upsert rewrites only the buckets that it
-    touches. Keep the number the same for the life of the folder.
+    An upsert rewrites only the buckets that it touches. Ids that differ only in their last eight
+    characters, which is about a day of window ends, share a bucket, so a live job rewrites little.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
-        bucket = F.pmod(F.xxhash64("index", "id"), F.lit(buckets))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        bucket = F.pmod(F.xxhash64(F.left("id", F.length("id") - 8)), F.lit(_BUCKETS))
         self._table = StoredTable(spark, path, _REQUEST, bucket, file_format="json")
 
     def read(self) -> DataFrame:

@@ -15,12 +15,12 @@ from hitparade.functions.times import (
     CLOCK_HOUR,
     LAST_WINDOW_END,
     SLIDING_HOUR,
+    VISIT_GAP,
     Windows,
     ceil_to,
     interval,
 )
 from hitparade.operators.counting import countable, usable_partials
-from hitparade.operators.navigation import VISIT_GAP
 
 
 def _window(windows: Windows) -> Column:

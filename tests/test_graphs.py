@@ -53,6 +53,15 @@ def test_a_long_two_way_chain_is_searched_in_few_passes(spark, passes):
     assert len(passes) < 20
 
 
+def test_pruning_the_edges_after_the_wide_levels_changes_no_path(spark):
+    leaves = shuffled_names(20)
+    edges = [("home", leaf) for leaf in leaves] + [(leaf, "a") for leaf in leaves[:3]]
+    edges += [("a", "b"), ("b", "c"), ("b", "home"), ("c", "b"), ("c", "a"), ("c", leaves[9])]
+    sources = nodes_frame(spark, ["home"])
+    paths = rows_of(graphs.shortest_paths(sources, frame(spark, EDGES, edges), prune_after=10))
+    assert paths == sorted((n, *p) for n, p in brute_force.shortest_paths("home", edges).items())
+
+
 def test_a_long_chain_and_a_star_are_contracted_in_few_passes(spark, passes):
     edges = [*pairwise(shuffled_names(200)), *(("hub", f"leaf{i}") for i in range(200)), ("a", "b")]
     labels = rows_of(graphs.connected_components(frame(spark, EDGES, [*edges, ("self", "self")])))
