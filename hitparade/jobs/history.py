@@ -6,7 +6,7 @@ be interrupted and run again.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.functions.times import (
@@ -35,7 +35,7 @@ from hitparade.operators.sketches import (
     daily_visitor_sketches,
     estimate_visitors,
 )
-from hitparade.sources.scratch import materialize, materialize_counted
+from hitparade.sources.scratch import materialize, materialize_counted, materialize_measured
 from hitparade.sources.stored import StoredTable
 from hitparade.sources.tables import SCHEMAS
 
@@ -45,6 +45,10 @@ def window_table(spark: SparkSession, path: str, schema: str) -> StoredTable:
     return StoredTable(spark, path, schema, period_number(F.col("window_end") - 1, DAY))
 
 
+def _day_of(time: str) -> Column:
+    return period_number(F.unix_millis(time), DAY).cast("string")
+
+
 class CurrentEvents:
     """One row per request: its latest delivery, and when it was first received.
 
@@ -54,21 +58,15 @@ class CurrentEvents:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{SCHEMAS['log_events']}, first_received_at TIMESTAMP"
-        first_day = period_number(F.unix_millis("first_received_at"), DAY)
-        self.table = StoredTable(spark, path, schema, first_day)
+        self.table = StoredTable(spark, path, schema, _day_of("first_received_at"))
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new ids and update known ones. Order and repetition of merges do not matter."""
-        incoming = delivery.withColumn("first_received_at", F.col("received_at"))
-        ids = delivery.select("event_id")
-        # Where ids grow with time, their range lets the scan skip nearly all of the history.
-        lowest, highest = (ids.agg(bound("event_id")).scalar() for bound in (F.min, F.max))
-        nearby = self.table.read().where(F.col("event_id").between(lowest, highest))
-        known = nearby.join(ids.distinct(), "event_id", "left_semi")
-        days = self.table.partitions_of(incoming.unionByName(known))
+        known, days = self._locate(delivery)
+        stored = self.table.read(days)
         merged = (
-            self.table.read(days)
-            .unionByName(incoming)
+            delivery.withColumn("first_received_at", F.col("received_at"))
+            .unionByName(stored.join(known, "event_id", "left_semi"))
             .groupBy("event_id")
             .agg(
                 F.max_by(F.struct(*EVENT_FIELDS, "received_at"), "received_at").alias("latest"),
@@ -76,7 +74,24 @@ class CurrentEvents:
             )
             .select("event_id", "latest.*", "first_received_at")
         )
-        self.table.replace(days, merged)
+        self.table.replace(days, merged.unionByName(stored.join(known, "event_id", "left_anti")))
+
+    def _locate(self, delivery: DataFrame) -> tuple[DataFrame, set[str]]:
+        """The delivery's ids that are stored already, and all days that its merge changes.
+
+        Where ids grow with time, their range lets the search skip nearly all of the history. The
+        known ids are usually few, so the other rows of those days are copied without a shuffle.
+        """
+        lowest, highest, new_days = delivery.agg(
+            F.min("event_id"), F.max("event_id"), F.collect_set(_day_of("received_at"))
+        ).first()
+        nearby = self.table.read().where(F.col("event_id").between(lowest, highest))
+        matches = nearby.join(delivery.select("event_id").distinct(), "event_id", "left_semi")
+        known, found = materialize_measured(
+            matches.select("event_id", "first_received_at"),
+            days=F.collect_set(_day_of("first_received_at")),
+        )
+        return known, {*new_days, *found["days"]}
 
 
 class HourlyCounts:

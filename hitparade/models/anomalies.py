@@ -18,8 +18,8 @@ from hitparade.sources.scratch import materialize
 _HOST_HOUR = ["host", "window_end"]
 _FINDING = [*_HOST_HOUR, "signal", "value"]
 
-# The interquartile range of a normal distribution, in standard deviations.
-_QUARTILE_SPAN = 1.349
+# How far the ninth decile of a normal distribution lies above its median, in standard deviations.
+_NINTH_DECILE = 1.2816
 
 
 def _deviance(observed: Column, expected: Column) -> Column:
@@ -114,13 +114,12 @@ def _mix_departures(cells: DataFrame, hours: DataFrame) -> DataFrame:
 
 
 def _scored(departures: DataFrame) -> DataFrame:
-    quartiles = F.percentile("deviance", [0.25, 0.5, 0.75])
-    spread = f"greatest((quartiles[2] - quartiles[0]) / {_QUARTILE_SPAN}D, 1)"
-    return departures.withColumn(
-        "quartiles", quartiles.over(Window.partitionBy("host", "signal"))
-    ).selectExpr(
-        *_FINDING, "observed", "expected", f"(deviance - quartiles[1]) / {spread} AS score"
-    )
+    """Measure deviances by the ninth decile: what happens one hour in ten is part of normal."""
+    usual = F.percentile("deviance", [0.5, 0.9]).over(Window.partitionBy("host", "signal"))
+    median, ninth_decile = F.col("usual")[0], F.col("usual")[1]
+    spread = F.greatest((ninth_decile - median) / _NINTH_DECILE, F.lit(1))
+    score = ((F.col("deviance") - median) / spread).alias("score")
+    return departures.withColumn("usual", usual).select(*_FINDING, "observed", "expected", score)
 
 
 def _busiest_urls(rows: DataFrame, group: list[str], n: int) -> DataFrame:

@@ -9,6 +9,9 @@ from hitparade.functions.times import MINUTE, SECOND, VISIT_GAP, floor_to, hour_
 from hitparade.operators.ordering import with_next
 from hitparade.sources.scratch import materialize, materialize_measured
 
+# Browsers name a platform, as in "(system; device)". The pattern never backtracks.
+_PLATFORM = "^[^(]*+[(][^;]*+;[^)]*+[)]"
+
 # Conditions on one request. A client's features are the shares of its requests that meet them.
 _TRAITS = {
     "not_found": "http_status = '404'",
@@ -19,7 +22,7 @@ _TRAITS = {
     "numbered": "url RLIKE '/[0-9]+(/|[?]|$)'",
     "asset": "url RLIKE '[.](css|js|png|jpg|gif|svg|ico|woff2?)([?]|$)'",
     "no_agent": "coalesce(user_agent, '') IN ('', '-')",
-    "no_platform": "user_agent NOT IN ('', '-') AND NOT user_agent RLIKE '[(].*;.*[)]'",
+    "no_platform": f"user_agent NOT IN ('', '-') AND NOT user_agent RLIKE '{_PLATFORM}'",
     "declared": "user_agent RLIKE '(?i)bot|spider|crawl|check|monitor|http'",
 }
 

@@ -47,24 +47,28 @@ def _walk_links(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return moving.unionByName(staying, allowMissingColumns=True)
 
 
-def _walk_step(
+def _walk_pass(
     scores: DataFrame, links: DataFrame, damping: float, has_hubs: bool, join_hint: str
 ) -> DataFrame:
-    """One step towards ``x = 1 + damping * (inflow of x)``, keeping the score ``before`` it.
+    """Several steps towards ``x = 1 + damping * (inflow of x)``, and the score ``before`` the last.
 
-    PageRank is proportional to that ``x``, and solving for it needs no total of the dead ends.
+    PageRank is proportional to that ``x``, and solving for it needs no total of the dead ends. The
+    steps are nested in one statement, so that Spark analyses the long plan once.
     """
-    shard = ["explode(sequence(0L, shards - 1)) AS shard"] if has_hubs else []
-    senders = scores.selectExpr("id", "score", *shard).hint(join_hint)
-    return (
-        links.join(senders, ["id", "shard"] if has_hubs else "id")
-        .groupBy(F.expr("target AS id"))
-        .agg(
-            F.expr(f"1 + {damping!r}D * sum(score * share) AS score"),
-            F.expr("max(if(share = 0, score, 0)) AS before"),
-            F.expr("max(shards) AS shards"),
-        )
-    )
+    shard = ", explode(sequence(0L, shards - 1)) AS shard" if has_hubs else ""
+    steps = "SELECT * FROM {scores}"
+    for _ in range(_STEPS_PER_PASS):
+        steps = f"""
+            SELECT /*+ {join_hint}(senders) */
+                   target AS id,
+                   1 + {float(damping)!r}D * sum(score * share) AS score,
+                   max(if(share = 0, score, 0)) AS before,
+                   max(shards) AS shards
+            FROM {{links}}
+            JOIN (SELECT id, score {shard} FROM ({steps})) senders
+                USING ({"id, shard" if has_hubs else "id"})
+            GROUP BY target"""
+    return scores.sparkSession.sql(steps, scores=scores, links=links)
 
 
 def _fixed_plan(tasks: int) -> dict[str, str]:
@@ -105,8 +109,7 @@ def page_rank(
     scores = vertices.selectExpr("id", "1D AS score", "shards")
     change = F.expr("score - before")
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            scores = _walk_step(scores, links, damping, graph["has_hubs"], join_hint)
+        scores = _walk_pass(scores, links, damping, graph["has_hubs"], join_hint)
         with configured(spark, _fixed_plan(tasks)):
             scores, sums = materialize_measured(
                 scores, total=F.sum("score"), grown=F.sum(change), moved=F.sum(F.abs(change))

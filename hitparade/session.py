@@ -37,9 +37,10 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The partition count for shuffles that adaptive execution must not, or cannot, shrink."""
     key = "spark.sql.shuffle.partitions"
-    if is_local(spark) and spark.conf.get(key, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(key))
+    adaptive_start = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    if chosen := adaptive_start or spark.conf.get(key, None):
+        return int(chosen)
+    return spark.sparkContext.defaultParallelism if is_local(spark) else int(spark.conf.get(key))
 
 
 @contextmanager
