@@ -76,7 +76,8 @@ def resume_group(
 
     A partition without a commit starts with the messages stored from ``joined_at`` on. The first
     call copies the positions to ``folder``, so later commits do not affect a restart, and Spark
-    knows from the copy's size whether to broadcast it. The commits themselves are only read.
+    knows from the copy's size whether to broadcast it. The commits themselves are only read. A
+    Kafka topic must be opened at or before the positions, for example at ``earliest``.
     """
     schema = "partition_id BIGINT, next_offset BIGINT"
     starts = StoredTable(commits.sparkSession, f"{folder}/start_positions", schema, F.lit("all"))

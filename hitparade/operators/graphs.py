@@ -6,12 +6,13 @@ memory. Each pass is written to the shared scratch folder, so a lost executor co
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.session import configured, shuffle_partitions
 from hitparade.sources.scratch import materialize, materialize_counted, materialize_measured
 
+# PageRank: steps between two written results, and the bounds on the work of one task.
 _STEPS_PER_PASS = 10
 _MIN_LINKS_PER_TASK = 10_000
 _MAX_HASHED_NODES_PER_TASK = 2_000_000
@@ -19,6 +20,9 @@ _MAX_HASHED_NODES_PER_TASK = 2_000_000
 # Most graphs are searched to the end within this many levels. Deeper ones get shortcuts.
 _PLAIN_LEVELS = 16
 
+# Contraction passes that order nodes by name before hashes take over.
+_PASSES_BY_NAME = 2
+
 
 def _number_nodes(nodes: DataFrame, edges: DataFrame, shard_edges: int) -> DataFrame:
     outgoing = edges.groupBy(F.col("src").alias("node")).agg(
@@ -216,25 +220,34 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return followed.selectExpr("node", "coalesce(final, component) AS component")
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Each node's lowest neighbour, or itself: by a hash with ``seed``, or else by name."""
+
+    def ranked(end: str) -> Column:
+        order = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)
+        return F.struct(order.alias("order"), F.col(end).alias("node"))
+
+    ends = F.explode(F.array("src", "dst")).alias("node")
+    return (
+        edges.select(ends, F.least(ranked("src"), ranked("dst")).alias("lowest"))
+        .groupBy("node")
+        .agg(F.min("lowest")["node"].alias("component"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with an edge to another; the label is a member.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node merges into
-    the neighbour, or itself, with the smallest hash. Each pass removes a constant share of the
-    nodes, so even a long chain takes a logarithmic number of passes over ever fewer edges.
+    In each pass every node merges into its lowest neighbour. The first passes compare names,
+    which collapses stars around a smallest node at once. Later ones compare hashes, as in the
+    randomised contraction of Bögeholz, Brand and Todor (ICDE 2020). That removes a constant share
+    of the nodes each time, so even a long chain takes a logarithmic number of passes.
     """
     edges, remaining = materialize_counted(_undirected(edges))
     merges = []
     while remaining:
-        seed = F.lit(len(merges))
-        lowest = F.least(
-            *(F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in ("src", "dst"))
-        )
-        merged = materialize(
-            edges.select(F.explode(F.array("src", "dst")).alias("node"), lowest.alias("lowest"))
-            .groupBy("node")
-            .agg(F.min("lowest")["node"].alias("component"))
-        )
+        seed = None if len(merges) < _PASSES_BY_NAME else len(merges)
+        merged = materialize(_lowest_neighbours(edges, seed))
         merges.append(merged)
         relabelled = (
             edges.join(merged.toDF("src", "new_src"), "src")

@@ -12,4 +12,4 @@ def print_reports(reports: DataFrame, out: TextIO | None = None) -> None:
     partition at a time.
     """
     for row in reports.orderBy("window_end").select("report").toLocalIterator(True):
-        print(row.report, file=out)
+        print(row.report, file=out, flush=True)

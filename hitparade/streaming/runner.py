@@ -86,7 +86,11 @@ def start_batches(
 
     After a failure Spark hands over the same batch again, so ``handle`` must be idempotent.
     """
-    adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
+    adaptive = {
+        _ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE),
+        # Lets a few cached rows take one partition instead of as many as the state has.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
 
     def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off, but the handler's queries are batch.

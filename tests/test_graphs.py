@@ -64,6 +64,7 @@ def test_pruning_the_edges_after_the_wide_levels_changes_no_path(spark):
 
 def test_a_long_chain_and_a_star_are_contracted_in_few_passes(spark, passes):
     edges = [*pairwise(shuffled_names(200)), *(("hub", f"leaf{i}") for i in range(200)), ("a", "b")]
+    edges += pairwise(f"in order {i:03d}" for i in range(200))
     labels = rows_of(graphs.connected_components(frame(spark, EDGES, [*edges, ("self", "self")])))
     groups = {frozenset(n for n, other in labels if other == label) for _, label in labels}
     assert groups == brute_force.components(edges)
