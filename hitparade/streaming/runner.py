@@ -49,8 +49,12 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
 
 
 def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: int | None
+    spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, every: int | None
 ) -> StreamingQuery:
+    checkpoint = f"{folder}/checkpoints/{name}"
+    # A new checkpoint numbers its batches from 0 again, and they would pass for written already.
+    if Folder(spark, folder).exists(name) and not Folder(spark, checkpoint).exists():
+        raise FileNotFoundError(f"{folder}/{name} has lost its checkpoint; start in a new folder")
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
     with configured(spark, _stream_settings(spark, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -71,7 +75,7 @@ def start_appending(
     writer = stream.writeStream.format("parquet").option("path", f"{folder}/{name}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _start(stream.sparkSession, writer, f"{folder}/checkpoints/{name}", every)
+    return _start(stream.sparkSession, writer, folder, name, every)
 
 
 def start_batches(
@@ -98,7 +102,7 @@ def start_batches(
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_adaptively)
-    return _start(stream.sparkSession, writer, f"{folder}/checkpoints/{name}", every)
+    return _start(stream.sparkSession, writer, folder, name, every)
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -5,7 +5,7 @@ import pytest
 from hitparade.cli import build_parser, main
 from hitparade.functions.times import HOUR, MINUTE
 from hitparade.jobs.files import IncrementalTopUrls
-from hitparade.jobs.ingest import resume_group, start_delivering_lines
+from hitparade.jobs.ingest import recover_rankings, resume_group, start_delivering_lines
 from hitparade.sources.search_index import FolderIndex
 from hitparade.sources.tables import SCHEMAS
 from hitparade.sources.topics import ACCESS_TOPIC, FolderTopic
@@ -102,6 +102,22 @@ def test_a_resumed_group_ignores_later_commits_and_gets_nothing_twice(spark, tmp
     assert rows_of(spark.read.parquet(f"{folder}/lines")) == [(0, 1, "x"), (0, 2, "x"), (1, 2, "x")]
 
 
+def test_queued_reports_can_be_loaded_twice(spark, tmp_path, run):
+    add_file(tmp_path / "queue", "report_documents", [(1, "site", "text", at(0), at(5))])
+    for _ in range(2):
+        run("load-index @queue --index-folder @index")
+    documents = FolderIndex(spark, str(tmp_path / "index")).read()
+    assert rows_of(documents.select("document_id", "data")) == [(str(BASE), "text")]
+
+
+def test_unsound_reports_go_to_the_quarantine_whole(spark, tmp_path):
+    sound = "时间：2024-01-01 01:00:00.0\nNO1: URL=/a 访问量=3\n"
+    rows = [(1, "site", sound, None, 0), (2, "site", sound + "NO2: URL=/b", None, 0)]
+    entries = recover_rankings(frame(spark, SCHEMAS["report_documents"], rows), str(tmp_path))
+    assert rows_of(entries.select("report_id", "url")) == [(1, "/a")]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(*rows[1], "cut_off")]
+
+
 def test_a_ready_made_query_can_be_written_out(spark, tmp_path, run):
     add_file(tmp_path / "data/log_events.parquet", "log_events", [event(0), event(1)])
     run("query count_by_key @data --output @result")

@@ -7,7 +7,7 @@ from hitparade.jobs import monitors
 from hitparade.jobs.totals import HeavyUrls, RunningTotals
 from hitparade.sources.tables import SCHEMAS, stream_parquet
 from hitparade.streaming.runner import finish, start_appending
-from hitparade.streaming.windows import ended_visits
+from hitparade.streaming.windows import ended_visits, error_alerts
 from tests.building import BASE, add_file, at, event, frame, rows_of, us
 
 
@@ -92,6 +92,13 @@ def test_an_open_visit_continues_after_a_restart(spark, folder, deliver):
     assert visits == [("10.0.0.1", us(0), us(30 * MINUTE), 2, "/in", "/out")]
 
 
+def test_errors_on_both_sides_of_a_restart_raise_one_alert(spark, folder, deliver):
+    error = event(0, status="503")
+    for rows in [error] * 2, [error, event(305 * SECOND)], [error]:
+        finish(start_appending(error_alerts(deliver(rows)), folder, "alerts"))
+    assert rows_of(spark.read.parquet(f"{folder}/alerts")) == [(BASE + 5 * MINUTE, "web", 3, 3, 1)]
+
+
 def test_totals_survive_a_replayed_batch_and_the_folding_of_layers(spark, folder):
     job = RunningTotals(folder, max_layers=2)
     schema = "url STRING, hits BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP"
@@ -110,3 +117,9 @@ def test_heavy_urls_are_found_among_more_urls_than_the_sketch_holds(spark, folde
     [(url, estimate, total)] = rows_of(job.heavy_urls(spark))
     assert (url, total) == ("/heavy", 8000) and abs(estimate - 400) <= 100
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_results_without_their_checkpoint_are_not_continued(tmp_path, folder, deliver):
+    (tmp_path / "job/counts").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        monitors.DeduplicatedCounts(folder).start(deliver([event(0)]))
