@@ -54,7 +54,10 @@ def _short_fields(pieces: Column) -> dict[str, Column]:
 
 
 def _extended_pieces() -> Column:
-    return computed_once(F.split(F.trim("line"), " +", 6))
+    # Spark compiles a split pattern anew for each row, unless it is one plain character.
+    line = F.trim("line")
+    pieces = F.when(line.contains("  "), F.split(line, " +", 6)).otherwise(F.split(line, " ", 6))
+    return computed_once(pieces)
 
 
 def _has_extended_layout(pieces: Column) -> Column:
