@@ -22,6 +22,10 @@ class Folder:
         whole = self._files.makeQualified(self._at(""))
         return Folder(self._spark, whole.getParent().toString()), whole.getName()
 
+    def uri(self) -> str:
+        """The full address, by which other libraries and other machines find the folder."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def is_on_local_disk(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
