@@ -21,12 +21,15 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - offsets_of(counts)[runs]
 
 
-def by_size(batches: Batches, column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds under ``size`` bytes or items before its last row."""
+def by_size(batches: Batches, column: str, size: int, per_row: int = 0) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``column`` holds under ``size`` bytes or items before its last row.
+
+    Every row is counted as ``per_row`` larger than it is.
+    """
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        starts = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
+        starts = offsets_of(measure(values).fill_null(0).to_numpy() + per_row)[:-1]
         firsts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)

@@ -40,3 +40,8 @@ def hash128(value: Column) -> Column:
 def row_key() -> Column:
     """Tells rows apart by ``doc_id`` and ``text``, even where ids are null or used twice."""
     return hash128(F.concat(or_empty("doc_id"), F.lit(" "), or_empty("text")))
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of the corpus that is kept for evaluating models."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
