@@ -3,8 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.llm import exact_dedup, packing, token_counts, warc, warc_writing
-from hitparade.llm.corpus import read_corpus
+from hitparade.llm import (
+    exact_dedup,
+    near_dedup,
+    packing,
+    secret_scan,
+    sentence_pieces,
+    token_counts,
+    toxicity,
+    warc,
+    warc_writing,
+)
+from hitparade.llm.corpus import is_held_out, read_corpus
+from hitparade.llm.secret_examples import starter_findings
 from hitparade.sources.scratch import scratch_folder
 
 EXACT_DUPLICATES_SQL = """
@@ -45,3 +56,33 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents by encoded length, with each length's quantile and total after truncation."""
     return token_counts.length_histogram(read_corpus(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies, at a similarity of 0.8 on five-word shingles."""
+    return near_dedup.near_duplicates(read_corpus(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every credential in the documents, as judged by the starter forest."""
+    forest = secret_scan.train_secret_forest(starter_findings(spark))
+    return secret_scan.find_secrets(read_corpus(spark, data_dir, "documents"), forest, "source")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, with a fifth held out of the training."""
+    documents = read_corpus(spark, data_dir, "documents")
+    labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
+    scores = toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, labels))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "offending")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, their number, and the text that they decode to."""
+    encoded = sentence_pieces.encode_pieces(read_corpus(spark, data_dir, "documents"))
+    return encoded.withColumns(
+        {
+            "n_pieces": F.size("ids").cast("long"),
+            "decoded": sentence_pieces.decode_pieces(F.col("ids")),
+        }
+    )
