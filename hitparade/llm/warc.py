@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -112,7 +113,7 @@ def _normalise(source: str, target: str, level: int) -> dict:
 
     Every attempt of a task writes the same bytes, so it does not matter which one renames last.
     """
-    source_files, source_path = FileSystem.from_uri(source)
+    source_files, source_path = FileSystem.from_uri(quote(source, safe=":/@"))
     files, folder = FileSystem.from_uri(target)
     name = f"{hashlib.md5(source.encode()).hexdigest()}.warc.gz"
     draft = posixpath.join(folder, f".draft-{uuid4().hex}")
