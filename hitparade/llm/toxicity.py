@@ -160,7 +160,7 @@ def _fit(bags: pa.Table, terms: dict[str, float], penalty: float) -> ToxicityMod
     sentence_of = pc.list_parent_indices(sentences.flatten()).to_numpy()
     term_of = sentences.flatten().flatten().to_numpy()
     discounts = _discount(bags["length"].to_numpy())[document_of]
-    penalties = penalty / np.array(list(terms.values()))
+    penalties = penalty / np.square(list(terms.values()))
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, bias, leak = parameters[:-2], parameters[-2] - discounts, parameters[-1]
@@ -184,13 +184,13 @@ def train_toxicity(
     labels: DataFrame,
     max_documents: int = 20_000,
     max_terms: int = 20_000,
-    penalty: float = 30.0,
+    penalty: float = 300.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_documents`` of the ``(doc_id, toxic)`` labels, chosen by a hash.
 
     Spark counts the terms of that sample and picks up to ``max_terms`` that stand out in toxic
     documents. Only their occurrences are collected for the fit. Its L2 ``penalty`` is divided by
-    the evidence for each term, which favours a common stem over its rare forms.
+    the squared evidence for each term, which favours a common stem over its rare forms.
 
     Null labels and ids are ignored. Equal texts count once, and as toxic if any label says so.
     Without labels, or without toxic ones, the model finds nothing toxic.
