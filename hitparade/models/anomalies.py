@@ -9,18 +9,26 @@ becoming part of the normal.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitparade.functions.times import DAY, HOUR, floor_to, hour_of_day, period_end
+from hitparade.functions.times import DAY, HOUR, MINUTE, hour_of_day, period_end
 from hitparade.functions.urls import route
 from hitparade.operators.counting import countable
 from hitparade.operators.ranking import top_n
 from hitparade.sources.scratch import materialize
 
 _HOST_HOUR = ["host", "window_end"]
+_KIND = ["host", "signal", "value"]
 _FINDING = [*_HOST_HOUR, "signal", "value"]
 
 # How far the ninth decile of a normal distribution lies above its median, in standard deviations.
 _NINTH_DECILE = 1.2816
 
+# A request whose record arrives outside this range of delays has a time from a wrong clock.
+_PLAUSIBLE_DELAYS = (-MINUTE, 3 * DAY)
+# After the whole site has been silent for longer, the log has ended, and another may begin.
+_LONGEST_OUTAGE = 7 * DAY
+# A route, agent or status with this share of a host's traffic is also watched for drops.
+_USUAL_SHARE = 0.01
+
 
 def _deviance(observed: Column, expected: Column) -> Column:
     o, e = observed + 0.5, expected + 0.5
@@ -28,7 +36,7 @@ def _deviance(observed: Column, expected: Column) -> Column:
 
 
 def _cells(events: DataFrame) -> DataFrame:
-    """Hits per host, hour, URL, status class and kind of agent, with the URL's route."""
+    """Hits per host, hour, URL, status class and agent less its versions, with the URL's route."""
     status = F.col("http_status")
     status_class = F.when(status.rlike(r"\A[1-5][0-9]{2}\z"), F.concat(status[1:1], F.lit("xx")))
     counts = (
@@ -38,7 +46,7 @@ def _cells(events: DataFrame) -> DataFrame:
             period_end("event_time", HOUR).alias("window_end"),
             "url",
             F.coalesce(status_class, F.lit("other")).alias("status"),
-            F.expr("coalesce(substring_index(user_agent, '/', 1), '-') AS agent"),
+            F.expr("coalesce(regexp_replace(user_agent, '/?[0-9][0-9._]*', ''), '-') AS agent"),
         )
         .agg(F.count("*").alias("hits"))
     )
@@ -57,69 +65,123 @@ def _by_signal(cells: DataFrame) -> DataFrame:
     return cells.selectExpr(*_HOST_HOUR, signals, "url", "hits").where("value IS NOT NULL")
 
 
-def _watched_hours(cells: DataFrame) -> DataFrame:
-    """``hour_hits`` for every hour, silent ones too, of each host's time in service.
+def _site_hours(hours: DataFrame) -> DataFrame:
+    """Every ``window_end`` of the site's log, silent ones too, with the number of its ``spell``.
+
+    Only one row per hour is ordered. A spell of less than a day has no normal to depart from.
+    """
+    in_order, end = Window.orderBy("window_end"), F.col("window_end")
+    resumed = F.when(end - F.lag(end).over(in_order) <= _LONGEST_OUTAGE, F.lag(end).over(in_order))
+    return (
+        hours.where("is_timely")
+        .select(end)
+        .distinct()
+        .withColumn("since", resumed + HOUR)
+        .withColumn("spell", F.count_if(F.isnull("since")).over(in_order))
+        .withColumn("window_end", F.explode(F.sequence(F.coalesce("since", end), end, F.lit(HOUR))))
+        .withColumn("spell_hours", F.count("*").over(Window.partitionBy("spell")))
+        .where(F.col("spell_hours") >= DAY // HOUR)
+        .select("window_end", "spell")
+    )
+
+
+def _watched_hours(events: DataFrame) -> DataFrame:
+    """Every hour in which a host has rows, or should have, with its hits and its ``usual_hits``.
 
-    That time runs from the host's first to its last day with a tenth of its average daily
-    traffic, which leaves out the stray days that wrong clocks produce.
+    A host is watched from its first timely request to the end of the site's log. The hours up to
+    its last one are its ``is_normal`` ones, so a host that died early is not expected to be silent.
     """
-    hours = cells.groupBy(*_HOST_HOUR).agg(F.sum("hits").alias("hour_hits"))
-    grid = (
-        hours.groupBy("host", floor_to(F.col("window_end") - 1, DAY))
+    delay = F.unix_millis("received_at") - F.unix_millis("event_time")
+    hours = materialize(
+        countable(events, "host")
+        .groupBy("host", period_end("event_time", HOUR).alias("window_end"))
         .agg(
-            F.sum("hour_hits").alias("hits"),
-            F.min("window_end").alias("first"),
-            F.max("window_end").alias("last"),
+            F.count("*").alias("hour_hits"),
+            F.some(delay.between(*_PLAUSIBLE_DELAYS)).alias("is_timely"),
         )
-        .withColumn("average", F.avg("hits").over(Window.partitionBy("host")))
-        .where("10 * hits >= average")
-        .groupBy("host")
-        .agg(F.sequence(F.min("first"), F.max("last"), F.lit(HOUR)).alias("ends"))
-        .select("host", F.explode("ends").alias("window_end"))
     )
-    return grid.join(hours, _HOST_HOUR, "left").fillna(0, ["hour_hits"])
+    site = materialize(_site_hours(hours))
+    service = (
+        hours.where("is_timely")
+        .join(site, "window_end")
+        .groupBy("host", "spell")
+        .agg(F.min("window_end").alias("first"), F.max("window_end").alias("last"))
+    )
+    grid = service.join(site, "spell").where("window_end >= first")
+    same_time_of_day = Window.partitionBy("host", hour_of_day(F.col("window_end")))
+    median = F.expr("percentile(if(is_normal, hour_hits, NULL), 0.5)").over(same_time_of_day)
+    return (
+        grid.join(hours, _HOST_HOUR, "full")
+        .selectExpr(*_HOST_HOUR, "hour_hits", "window_end <= last AS is_normal")
+        .fillna(0, ["hour_hits"])
+        .withColumn("usual_hits", F.coalesce(median, "hour_hits"))
+        # Outside its time in service, a host may have too much traffic but never too little.
+        .withColumn("usual_hits", F.expr("least(usual_hits, nvl2(is_normal, NULL, hour_hits))"))
+    )
 
 
 def _volume_departures(hours: DataFrame) -> DataFrame:
     """Each hour's hits against the host's median for that time of day."""
-    same_time_of_day = Window.partitionBy("host", hour_of_day(F.col("window_end")))
-    return hours.select(
+    return hours.selectExpr(
         *_HOST_HOUR,
-        F.lit("volume").alias("signal"),
-        F.lit("all").alias("value"),
-        F.col("hour_hits").alias("observed"),
-        F.percentile("hour_hits", 0.5).over(same_time_of_day).alias("expected"),
-    ).withColumn("deviance", _deviance(F.col("observed"), F.col("expected")))
+        "'volume' AS signal",
+        "'all' AS value",
+        "is_normal",
+        "hour_hits AS observed",
+        "usual_hits AS expected",
+    )
 
 
 def _mix_departures(cells: DataFrame, hours: DataFrame) -> DataFrame:
-    """For each hour and mix, the value furthest above its share in the host's other hours."""
-    hours = hours.withColumn("host_hits", F.sum("hour_hits").over(Window.partitionBy("host")))
-    observed = (
+    """Each value's hits in each hour against its share in the host's other hours.
+
+    No hour weighs more than its usual hits, so a flood does not become the normal mix. A value is
+    as expected if it keeps either its share or its hits, and so is not blamed for another's change.
+    """
+    hours = hours.where("hour_hits > 0").withColumn("weight", F.least("hour_hits", "usual_hits"))
+    hours = hours.withColumn("host_weight", F.sum("weight").over(Window.partitionBy("host")))
+    present = materialize(
         _by_signal(cells)
         .where("signal != 'volume'")
         .groupBy(*_FINDING)
         .agg(F.sum("hits").alias("observed"))
-        .join(hours, _HOST_HOUR)
     )
-    usual = observed.groupBy("host", "signal", "value").agg(F.sum("observed").alias("value_hits"))
-    elsewhere = F.expr("try_divide(value_hits - observed, host_hits - hour_hits)")
-    departures = (
-        observed.join(usual, ["host", "signal", "value"])
-        .withColumn("expected", F.coalesce(elsewhere * F.col("hour_hits"), "observed"))
-        .withColumn("deviance", _deviance(F.col("observed"), F.col("expected")))
+    own_weight = F.expr("observed * weight / hour_hits")
+    values = materialize(
+        present.join(hours, _HOST_HOUR)
+        .groupBy(*_KIND)
+        .agg(F.sum(own_weight).alias("value_weight"), F.max("host_weight").alias("of_weight"))
+    )
+    usual = values.where(F.col("value_weight") >= _USUAL_SHARE * F.col("of_weight"))
+    absent = usual.join(hours, "host").join(present, _FINDING, "left_anti")
+    share = F.try_divide(F.col("value_weight") - own_weight, F.expr("host_weight - weight"))
+    low, high = (F.abs(share) * pick("hour_hits", "usual_hits") for pick in (F.least, F.greatest))
+    return (
+        present.unionByName(absent.selectExpr(*_FINDING, "0L AS observed"))
+        .join(hours, _HOST_HOUR)
+        .join(values, _KIND)
+        .withColumn("expected", F.greatest(low, F.least(high, "observed")))
+        .select(*_FINDING, "is_normal", "observed", "expected")
     )
-    largest = top_n(departures, 1, [*_HOST_HOUR, "signal"], by="deviance", key="value")
-    return largest.select(*_FINDING, "observed", "expected", "deviance")
 
 
 def _scored(departures: DataFrame) -> DataFrame:
-    """Measure deviances by the ninth decile: what happens one hour in ten is part of normal."""
-    usual = F.percentile("deviance", [0.5, 0.9]).over(Window.partitionBy("host", "signal"))
-    median, ninth_decile = F.col("usual")[0], F.col("usual")[1]
-    spread = F.greatest((ninth_decile - median) / _NINTH_DECILE, F.lit(1))
-    score = ((F.col("deviance") - median) / spread).alias("score")
-    return departures.withColumn("usual", usual).select(*_FINDING, "observed", "expected", score)
+    """Measure deviances by each normal hour's largest: what happens one hour in ten is normal."""
+    deviance = _deviance(F.col("observed"), F.col("expected"))
+    median, ninth_decile = (F.percentile("largest", share) for share in (0.5, 0.9))
+    scales = (
+        departures.groupBy(*_HOST_HOUR, "signal")
+        .agg(F.max(F.when(F.col("is_normal"), deviance)).alias("largest"))
+        .groupBy("host", "signal")
+        .agg(
+            F.greatest(median, F.lit(0)).alias("median"),
+            F.greatest((ninth_decile - median) / _NINTH_DECILE, F.lit(1)).alias("spread"),
+        )
+    )
+    excess = F.greatest(F.abs(deviance) - F.col("median"), F.lit(0))
+    score = (F.signum(deviance) * excess / F.col("spread")).alias("score")
+    scaled = departures.join(materialize(scales), ["host", "signal"])
+    return scaled.select(*_FINDING, "observed", "expected", score)
 
 
 def _busiest_urls(rows: DataFrame, group: list[str], n: int) -> DataFrame:
@@ -129,25 +191,26 @@ def _busiest_urls(rows: DataFrame, group: list[str], n: int) -> DataFrame:
 
 
 def unusual_hours(events: DataFrame, threshold: float = 4.0, urls: int = 3) -> DataFrame:
-    """One row per host, hour and ``signal`` whose ``score`` is ``threshold`` or more from normal.
+    """One row per host, hour, ``signal`` and ``value`` that is ``threshold`` or more from normal.
 
     The signals are ``volume``, ``url_mix``, ``agent_mix``, ``status_mix`` and ``server_errors``.
-    ``value`` names the route, agent or status class that grew, with its ``observed`` and
-    ``expected`` hits. ``top_urls`` are the busiest URLs among those hits. For a drop in volume,
-    which has a negative score, they are the URLs that the host usually serves.
+    ``value`` names the route, agent or status class, with its ``observed`` and ``expected`` hits.
+    The ``score`` is negative for a drop. ``top_urls`` are the busiest URLs among those hits, and
+    for a drop those that usually make them up. Every hour that has rows is examined.
     """
     cells = materialize(_cells(events))
-    hours = materialize(_watched_hours(cells))
-    departures = _volume_departures(hours).unionByName(_mix_departures(cells, hours))
-    is_drop = F.expr("signal = 'volume'") & (F.col("score") <= -threshold)
-    findings = materialize(_scored(departures).where((F.col("score") >= threshold) | is_drop))
+    hours = materialize(_watched_hours(events))
+    departures = materialize(_volume_departures(hours).unionByName(_mix_departures(cells, hours)))
+    findings = materialize(_scored(departures).where(F.abs("score") >= threshold))
+    is_drop = F.col("score") < 0
     # A finding is a hot key by nature, so its rows must not stay together after the join.
     involved = _by_signal(cells).join(findings, _FINDING, "left_semi").repartition(*_FINDING, "url")
     behind = _busiest_urls(involved, _FINDING, urls)
-    usual = _busiest_urls(cells, ["host"], urls).toDF("host", "usual_urls")
+    missed = _by_signal(cells).join(findings.where(is_drop), _KIND, "left_semi")
+    usual = _busiest_urls(missed.repartition(*_KIND, "url"), _KIND, urls).toDF(*_KIND, "usual_urls")
     top_urls = F.when(is_drop, F.col("usual_urls")).otherwise(F.col("top_urls"))
     return (
         findings.join(behind, _FINDING, "left")
-        .join(usual, "host", "left")
+        .join(usual, _KIND, "left")
         .select(*findings.columns, F.coalesce(top_urls, F.array()).alias("top_urls"))
     )

@@ -1,8 +1,9 @@
 """Learning route templates such as ``/catalog/item/{id}?nonce={token}`` from raw URLs.
 
 Fixed rules cannot tell ``/archive/2023`` from ``/item/2023``, but the log can: a place in a URL is
-a variable if many different values of one kind stand there. A segment's place is its depth and
-the segment before it, and a parameter's place is its name.
+a variable if a long tail of different values of one kind holds a real share of its traffic. Values
+that stand far above that tail are pages of their own, however much junk is requested beside them.
+A segment's place is its depth and the segment before it, and a parameter's place is its name.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ _PLACE = ["depth", "context", "kind"]
 _NAME = "{name}"
 _EXTENSION = r"\.[a-z]{2,5}"
 
+# A value with this many times the hits of the tail's busiest one is no part of the tail.
+_FAR_ABOVE = 20
+
 
 def _kind(value: Column) -> Column:
     """``{id}`` for a number, ``{token}`` for other text with a digit, ``{name}`` for the rest.
@@ -57,22 +61,29 @@ def _parts(urls: DataFrame) -> DataFrame:
     return urls.select("url", "hits", F.inline_outer(parts))
 
 
-def _variables(parts: DataFrame, min_values: int, min_names: int) -> DataFrame:
-    """The places that are variables, each with the names that stay ``literals`` there.
+def _variables(parts: DataFrame, min_values: int, min_names: int, tail_share: float) -> DataFrame:
+    """The places that are variables, each with the values that stay ``literals`` there.
 
-    A name with a twentieth of its place's traffic, like ``me`` among user names, is a page of its
-    own. At most twenty names can be that popular.
+    The tail begins at the rank ``min_values``, or ``min_names``, so fewer than that can stay.
     """
     values = parts.groupBy(*_PLACE, "value").agg(F.sum("hits").alias("hits"))
-    needed = F.when(F.col("kind") == _NAME, min_names).otherwise(min_values)
-    places = materialize(
-        values.groupBy(*_PLACE)
-        .agg(F.count("*").alias("values"), F.sum("hits").alias("place_hits"))
-        .where(F.col("values") >= needed)
+    totals = values.groupBy(*_PLACE).agg(F.sum("hits").alias("place_hits"))
+    tail_rank = F.when(F.col("kind") == _NAME, min_names).otherwise(min_values)
+    standing_out = F.expr(f"filter(busiest, each -> each.hits >= {_FAR_ABOVE} * tail_hits)")
+    literal_hits = F.expr("aggregate(literals.hits, 0L, (total, hits) -> total + hits)")
+    return (
+        top_n(values, max(min_values, min_names), _PLACE, key="value")
+        .groupBy(*_PLACE)
+        .agg(
+            F.collect_list(F.struct("value", "hits")).alias("busiest"),
+            F.max(F.when(F.col("rank") == tail_rank, F.col("hits"))).alias("tail_hits"),
+        )
+        .where("tail_hits IS NOT NULL")
+        .withColumn("literals", standing_out)
+        .join(totals, _PLACE)
+        .where(literal_hits <= (1 - tail_share) * F.col("place_hits"))
+        .select(*_PLACE, F.col("literals.value").alias("literals"))
     )
-    is_popular = (F.col("kind") == _NAME) & F.expr("20 * hits >= place_hits")
-    literals = F.collect_list(F.when(is_popular, F.col("value")))
-    return values.join(places, _PLACE).groupBy(*_PLACE).agg(literals.alias("literals"))
 
 
 def _masked(parts: DataFrame, variables: DataFrame) -> DataFrame:
@@ -89,20 +100,23 @@ def _masked(parts: DataFrame, variables: DataFrame) -> DataFrame:
     )
 
 
-def learn_templates(counts: DataFrame, min_values: int = 8, min_names: int = 200) -> DataFrame:
+def learn_templates(
+    counts: DataFrame, min_values: int = 8, min_names: int = 200, tail_share: float = 0.05
+) -> DataFrame:
     """Map every URL of ``(url, hits)`` to its ``template``.
 
-    A place is a variable once it has ``min_values`` distinct numbers, tokens or parameter values,
-    or ``min_names`` distinct plain names. Letter case, extra slashes and the order of parameters
-    are ignored. When names turn out to be a variable, the places behind them are pooled and
-    looked at again.
+    A place is a variable if its tail has ``tail_share`` of its hits. To have a tail at all takes
+    ``min_values`` numbers, tokens or parameter values, or ``min_names`` plain names. Letter case,
+    extra slashes and the order of parameters are ignored. When names turn out to be a variable, the
+    places behind them are pooled and looked at again.
     """
     segments = path_segments(ascii_lower("url"))
     urls, named_places = counts.withColumn("masked", segments), 0
     while True:
         parts = materialize(_parts(urls.withColumn("segments", segments)))
         variables, found = materialize_measured(
-            _variables(parts, min_values, min_names), named=F.count_if(F.col("kind") == _NAME)
+            _variables(parts, min_values, min_names, tail_share),
+            named=F.count_if(F.col("kind") == _NAME),
         )
         urls = _masked(parts, variables)
         if found["named"] <= named_places:

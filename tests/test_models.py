@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import defaultdict
 from collections import Counter
 
 import pytest
@@ -108,23 +109,78 @@ def test_templates_tell_variables_from_names(spark):
     assert dict(rows_of(learned)) == expected
 
 
-def test_planted_incidents_and_nothing_else_are_flagged(spark):
-    rng = random.Random(5)
+@pytest.mark.parametrize("junk", [10, 1000, 100_000])
+def test_no_amount_of_junk_changes_the_templates_of_busy_pages(spark, junk):
+    fixed = {"/about": 3000, "/help/faq": 3000, "/api/v1/users": 50_000, "/api/v2/users": 30_000}
+    items = {f"/catalog/item/{rank}": 5000 // rank for rank in range(1, 300)}
+    probes = spark.range(junk).selectExpr(
+        """elt(int(id % 3) + 1, '/' || translate(id, '0123456789', 'klmnopqrst'),
+               '/api/x' || id || '/users', '/catalog/item/9000' || id)""",
+        "1L",
+    )
+    busy = frame(spark, "url STRING, hits BIGINT", (fixed | items).items())
+    learned = dict(rows_of(learn_templates(busy.union(probes)).join(busy, "url", "left_semi")))
+    assert learned == {url: url for url in fixed} | dict.fromkeys(items, "/catalog/item/{id}")
+
+
+def normal_week(host: str) -> list[tuple[int, str]]:
+    """The hour and URL of each request, twice as many in the afternoons."""
+    rng = random.Random(host)
+    return [
+        (hour, rng.choice(["/", "/", "/", "/pay", "/pay", "/help"]))
+        for hour in range(7 * 24)
+        for _ in range(rng.randint(55, 65) * (2 if hour % 24 >= 12 else 1))
+    ]
+
+
+@pytest.fixture(scope="module")
+def findings(spark):
+    """By host, of which each has other incidents: each finding's direction and first URL."""
     log = []
-    for hour in set(range(7 * 24)) - {100}:
-        for _ in range(rng.randint(55, 65) * (2 if hour % 24 >= 12 else 1)):
-            url = rng.choice(["/", "/", "/", "/pay", "/pay", "/help"])
-            status = "503" if hour == 50 and url == "/pay" else "200"
-            log.append(event(hour * HOUR, url, status=status))
-    log += [event(30 * HOUR, "/offer")] * 150 + [event(-BASE, "/wrong-clock")]
-    rows = rows_of(unusual_hours(events(spark, log)))
-    findings = {
-        ((end - BASE) // HOUR - 1, signal, value): (score > 0, top_urls[0])
-        for _, end, signal, value, _, _, score, top_urls in rows
-    }
-    assert findings == {
+    for hour, url in normal_week("web"):
+        status = "503" if hour == 50 and url == "/pay" else "200"
+        log += [event(hour * HOUR, url, status=status)] * (hour != 100)
+    log += [event(30 * HOUR, "/offer")] * 150
+    log += [event(-BASE, "/wrong-clock"), event(1000 * DAY, "/wrong-clock", received=0)]
+    for number, (hour, url) in enumerate(normal_week("collapsing")):
+        if hour < 144 or number % 14 == 0:
+            status = "200" if hour < 144 else "503"
+            log.append(event(hour * HOUR, url, status=status, host="collapsing"))
+    log += [event(hour * HOUR, url, host="dead") for hour, url in normal_week("dead") if hour < 48]
+    log += [event(hour * HOUR, url, host="flooded") for hour, url in normal_week("flooded")]
+    log += [event(80 * HOUR, url, host="flooded") for url in ("/x", "/y")] * 110_000
+    for hour, url in normal_week("changed"):
+        log += [event(hour * HOUR, url, host="changed")] * (hour < 156 or url != "/pay")
+    found = defaultdict(dict)
+    for host, end, signal, value, _, _, score, urls in rows_of(unusual_hours(events(spark, log))):
+        found[host][(end - BASE) // HOUR - 1, signal, value] = (score > 0, urls[0])
+    return found
+
+
+def test_planted_incidents_and_nothing_else_are_flagged(findings):
+    assert findings["web"] == {
         (30, "volume", "all"): (True, "/offer"),
         (30, "url_mix", "/offer"): (True, "/offer"),
         (50, "server_errors", "5xx"): (True, "/pay"),
         (100, "volume", "all"): (False, "/"),
     }
+
+
+def test_a_collapse_on_the_last_day_is_flagged(findings):
+    volumes = {key: found for key, found in findings["collapsing"].items() if key[1] == "volume"}
+    assert volumes == {(hour, "volume", "all"): (False, "/") for hour in range(144, 168)}
+    assert min(findings["collapsing"])[0] == 144
+
+
+def test_a_host_that_never_returns_is_missed_to_the_end_of_the_log(findings):
+    assert findings["dead"] == {(hour, "volume", "all"): (False, "/") for hour in range(48, 168)}
+
+
+def test_a_flood_of_a_hundred_days_hides_neither_itself_nor_a_second_route(findings):
+    expected = {(80, "volume", "all"), (80, "url_mix", "/x"), (80, "url_mix", "/y")}
+    assert findings["flooded"].keys() == expected
+
+
+def test_a_busy_route_that_vanishes_is_named(findings):
+    routes = {key: found for key, found in findings["changed"].items() if key[1] == "url_mix"}
+    assert routes == {(hour, "url_mix", "/pay"): (False, "/pay") for hour in range(156, 168)}

@@ -163,7 +163,7 @@ def test_templates_are_ranked_in_every_hour(result, data, data_dirs):
 def test_findings_are_unique_and_name_urls_of_their_host(result, data, data_dirs):
     served = {(e.host, e.url) for e in log_events(data_dirs[data])}
     rows = plain_rows(result)
-    assert len({row[:3] for row in rows}) == len(rows) > 0
+    assert len({row[:4] for row in rows}) == len(rows) > 0
     for host, *_, score, top_urls in rows:
         assert abs(score) >= 4
         assert {(host, url) for url in top_urls} <= served
