@@ -4,17 +4,18 @@ import argparse
 import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hitparade.functions.times import DAY, HOUR, MINUTE, SECOND, Windows
-from hitparade.jobs import files, ingest, live, publish
+from hitparade.jobs import files, history, ingest, live, publish, retention
 from hitparade.operators.reports import REPORT_INDEX, queued_documents
 from hitparade.plans.catalog import all_queries
 from hitparade.session import build_session
 from hitparade.sources.search_index import FolderIndex, HttpIndex, SearchIndex
 from hitparade.sources.text import stream_lines
-from hitparade.sources.topics import ACCESS_TOPIC, FolderTopic, KafkaTopic, Topic
+from hitparade.sources.topics import ACCESS_TOPIC, READER_GROUP, FolderTopic, KafkaTopic, Topic
 from hitparade.streaming.runner import finish
 
 _UNITS = {"ms": 1, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
@@ -36,10 +37,24 @@ def setting(text: str) -> tuple[str, str]:
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if args.servers:
-        return KafkaTopic(spark, args.servers, args.topic, args.start, dict(args.kafka_option))
+        options = dict(args.kafka_option)
+        return KafkaTopic(spark, args.servers, args.topic, args.start, options, args.partitions)
     return FolderTopic(spark, args.topic_folder, args.topic)
 
 
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    topic = _topic(spark, args)
+    if not args.commits:
+        return topic.stream()
+    commits = spark.read.parquet(args.commits)
+    return ingest.resume_group(topic, commits, args.group, datetime.now(UTC), args.work)
+
+
+def _list_leftovers(folders: list[str]) -> None:
+    if folders:
+        print("Earlier runs wrote these unused folders, which you may clear:", *folders, sep="\n")
+
+
 def _index(spark: SparkSession, args: Namespace) -> SearchIndex | None:
     if args.index_url:
         return HttpIndex(args.index_url, mapping_types=args.mapping_types)
@@ -67,7 +82,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
         index_name=args.index_name,
         zone=args.zone,
     )
-    finish(*job.start(_topic(spark, args).stream(), _every(args)))
+    finish(*job.start(_messages(spark, args), _every(args)))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -83,7 +98,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Land a topic in a typed event table, each message exactly once."""
-    finish(*ingest.start_topic_ingest(_topic(spark, args).stream(), args.work, _every(args)))
+    finish(*ingest.start_topic_ingest(_messages(spark, args), args.work, _every(args)))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -108,6 +123,30 @@ def _load_index(spark: SparkSession, args: Namespace) -> None:
     _index(spark, args).upsert(queued_documents(spark.read.parquet(args.table)))
 
 
+def _append(spark: SparkSession, args: Namespace) -> None:
+    """Add a Parquet delivery of request records to a stored event table, once."""
+    retention.EventTable(spark, args.table).append(args.delivery, spark.read.parquet(args.delivery))
+
+
+def _maintain(spark: SparkSession, args: Namespace) -> None:
+    """Drop a stored event table's expired days, and merge its small files."""
+    table = retention.EventTable(spark, args.table)
+    _list_leftovers(table.maintain(args.today, args.keep_days, args.file_mb << 20))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Take the addresses of a Parquet table out of stored events and hourly counts."""
+    events = retention.EventTable(spark, args.table)
+    counts = history.HourlyCounts(spark, args.counts)
+    erasure = retention.Erasure(events, counts, args.record)
+    _list_leftovers(erasure.erase(spark.read.parquet(args.clients)))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Move the quarantined lines that can be mended to their event table."""
+    ingest.RepairableLogStore(spark, args.folder).repair()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of the standard tables."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -135,11 +174,17 @@ def _topic_options(parser: ArgumentParser, start: str = "latest") -> None:
     place.add_argument("--topic-folder", help="folder of Parquet messages, in place of Kafka")
     parser.add_argument("--topic", default=ACCESS_TOPIC, help="name of the topic")
     parser.add_argument("--start", default=start, help="where a first run starts in Kafka")
+    parser.add_argument("--partitions", type=int, default=0, help="number of Kafka partitions")
     parser.add_argument(
         "--kafka-option", type=setting, action="append", default=[], metavar="NAME=VALUE"
     )
 
 
+def _takeover_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--commits", help="Parquet table of stored positions to start from")
+    parser.add_argument("--group", default=READER_GROUP, help="reader group whose positions count")
+
+
 def _index_options(parser: ArgumentParser, required: bool) -> None:
     place = parser.add_mutually_exclusive_group(required=required)
     place.add_argument("--index-url", help="address of the search server")
@@ -161,6 +206,7 @@ def build_parser() -> ArgumentParser:
 
     job = command("live", _live)
     _topic_options(job)
+    _takeover_options(job)
     _index_options(job, required=False)
     _ranking_options(job, top=10, slide="5m")
     _stream_options(job, live.CHECKPOINT_INTERVAL)
@@ -181,6 +227,7 @@ def build_parser() -> ArgumentParser:
 
     job = command("ingest", _ingest)
     _topic_options(job, start="earliest")
+    _takeover_options(job)
     _stream_options(job, live.CHECKPOINT_INTERVAL)
 
     job = command("ship", _ship, "folder")
@@ -196,6 +243,19 @@ def build_parser() -> ArgumentParser:
 
     _index_options(command("load-index", _load_index, "table"), required=True)
 
+    command("append", _append, "delivery", "table")
+
+    job = command("maintain", _maintain, "table")
+    job.add_argument("--keep-days", type=int, required=True, help="days before today that stay")
+    job.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+    job.add_argument("--file-mb", type=int, default=retention.TARGET_FILE_BYTES >> 20)
+
+    job = command("erase", _erase, "clients", "table")
+    job.add_argument("--counts", required=True, help="stored hourly counts of the table")
+    job.add_argument("--record", required=True, help="table for the corrections")
+
+    command("repair", _repair, "folder")
+
     queries = all_queries()
     job = command("query", _query)
     job.formatter_class = argparse.RawDescriptionHelpFormatter

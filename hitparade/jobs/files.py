@@ -4,24 +4,34 @@ from dataclasses import dataclass
 from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitparade.functions.times import CLOCK_HOUR, MINUTE, Windows
-from hitparade.jobs.history import window_table
-from hitparade.operators.counting import COUNT_SCHEMA, sum_counts, window_counts
-from hitparade.operators.parsing import parse_access_log, rejected
-from hitparade.operators.ranking import RANKING_SCHEMA, top_n, top_urls
+from hitparade.functions.times import CLOCK_HOUR, HOUR, MINUTE, Windows, period_number
+from hitparade.operators.counting import (
+    COUNT_SCHEMA,
+    sum_counts,
+    sum_panes,
+    tallied_faults,
+    tallied_panes,
+    tally_lines,
+)
+from hitparade.operators.parsing import parse_access_log
+from hitparade.operators.ranking import RANKING_SCHEMA, top_n, top_n_of_panes, top_urls
 from hitparade.operators.reports import render_reports
+from hitparade.session import cached
+from hitparade.sources.appended import append_once
 from hitparade.sources.console import print_reports
 from hitparade.sources.scratch import materialize
+from hitparade.sources.stored import LayeredTable
 from hitparade.sources.text import read_lines
-from hitparade.streaming.runner import cached, start_appending, start_batches
+from hitparade.streaming.runner import start_batches
 
 CHECKPOINT_INTERVAL = MINUTE
 
 
-def _unreadable(lines: DataFrame) -> DataFrame:
-    return rejected(parse_access_log(lines, "flag")).select(*lines.columns, "reason")
+def _tally(lines: DataFrame, windows: Windows) -> DataFrame:
+    return tally_lines(parse_access_log(lines, "flag"), windows.slide, lines.columns)
 
 
 def report_log_files(
@@ -36,13 +46,16 @@ def report_log_files(
     """Print and return a report of the top ``n`` URLs for every window of the files at ``path``.
 
     Unreadable lines are appended to the table ``quarantine`` with a reason. Without one the job
-    is strict and fails on the first of them.
+    is strict and fails on the first of them. Either way the files are read once.
     """
     lines = read_lines(spark, path)
     if quarantine:
-        _unreadable(lines).write.mode("append").parquet(quarantine)
-    events = parse_access_log(lines, "drop" if quarantine else "fail")
-    reports = materialize(render_reports(top_urls(events, n, windows), zone, footer=True))
+        tally = materialize(_tally(lines, windows))
+        tallied_faults(tally).write.mode("append").parquet(quarantine)
+        ranking = top_n_of_panes(tallied_panes(tally).drop("newest"), n, windows)
+    else:
+        ranking = top_urls(parse_access_log(lines, "fail"), n, windows)
+    reports = materialize(render_reports(ranking, zone, footer=True))
     print_reports(reports, out)
     return reports
 
@@ -52,38 +65,43 @@ class IncrementalTopUrls:
     """Keeps a stored ranking current while log files arrive, however late their lines are.
 
     All counts are kept in ``folder/counts``, because a late file can lift any URL into the top.
-    A micro-batch adds to the counts of the days that it touches and ranks those days again.
-    Unreadable lines go to ``folder/quarantine``.
+    A micro-batch appends its own counts and ranks only the hours that it touches again. An hour's
+    counts are rewritten, as one sum, only when ``max_layers`` have piled up. Unreadable lines go to
+    ``folder/quarantine``.
     """
 
     folder: str
     windows: Windows = CLOCK_HOUR
     n: int = 5
+    max_layers: int = 16
 
     def start(
         self, lines: DataFrame, every: int | None = CHECKPOINT_INTERVAL
     ) -> list[StreamingQuery]:
         """Start on a stream of lines. With ``every=None``, work off the new files and stop."""
-        events = parse_access_log(lines, "drop").select("event_time", "url")
-        return [
-            start_batches(events, self.absorb, self.folder, "rankings", every),
-            start_appending(_unreadable(lines), self.folder, "quarantine", every),
-        ]
+        return [start_batches(lines, self.absorb, self.folder, "rankings", every)]
 
-    def absorb(self, events: DataFrame, batch_id: int) -> None:
+    def absorb(self, lines: DataFrame, batch_id: int) -> None:
         """Add one micro-batch. The counts record its id, so a replay only ranks again."""
-        spark = events.sparkSession
-        counts = window_table(spark, f"{self.folder}/counts", COUNT_SCHEMA)
-        rankings = window_table(spark, f"{self.folder}/rankings", RANKING_SCHEMA)
-        with cached(window_counts(events, self.windows)) as added:
-            days = counts.partitions_of(added)
-            if not days:
-                return
-            if not counts.has_batch(batch_id):
-                summed = sum_counts(counts.read(days).unionByName(added))
-                counts.replace(days, summed, {"batch_id": batch_id})
-            rankings.replace(days, top_n(counts.read(days), self.n))
+        counts = self._table(lines.sparkSession, "counts", COUNT_SCHEMA)
+        rankings = self._table(lines.sparkSession, "rankings", RANKING_SCHEMA)
+        with cached(_tally(lines, self.windows)) as tally:
+            append_once(tallied_faults(tally), f"{self.folder}/quarantine", batch_id)
+            added = sum_panes(tallied_panes(tally).drop("newest"), self.windows)
+            hours = counts.periods_of(added)
+            if hours and not counts.has_batch(batch_id):
+                counts.add(counts.regrouped(added), {"batch_id": batch_id})
+        if piled := [hour for hour, on in counts.layers().items() if len(on) >= self.max_layers]:
+            summed = sum_counts(counts.read(counts.layers_of(piled)))
+            counts.add(counts.regrouped(summed), instead_of=piled)
+        if hours:
+            ranking = top_n(sum_counts(counts.read(counts.layers_of(hours))), self.n)
+            rankings.add(ranking, instead_of=hours)
 
     def rankings(self, spark: SparkSession) -> DataFrame:
         """The stored ranking of every window."""
-        return window_table(spark, f"{self.folder}/rankings", RANKING_SCHEMA).read()
+        return self._table(spark, "rankings", RANKING_SCHEMA).read()
+
+    def _table(self, spark: SparkSession, name: str, schema: str) -> LayeredTable:
+        hour = period_number(F.col("window_end") - 1, HOUR)
+        return LayeredTable(spark, f"{self.folder}/{name}", schema, hour)

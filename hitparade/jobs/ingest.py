@@ -1,12 +1,13 @@
 """Landing raw logs in typed tables, with a quarantine for whatever cannot be read."""
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitparade.functions.times import instant, utc_date
+from hitparade.functions.times import utc_date
 from hitparade.operators.feed_health import committed_positions
 from hitparade.operators.parsing import (
     EVENT_FIELDS,
@@ -15,14 +16,18 @@ from hitparade.operators.parsing import (
     accepted,
     parse_access_log,
     parse_extended_log,
+    parse_loosely,
     parse_mixed_log,
     rejected,
 )
 from hitparade.operators.reports import check_reports, report_entries
+from hitparade.session import cached
+from hitparade.sources.appended import append_once
+from hitparade.sources.folders import Folder
 from hitparade.sources.scratch import materialize
 from hitparade.sources.stored import StoredTable
 from hitparade.sources.topics import Topic, decode_lines
-from hitparade.streaming.runner import start_appending
+from hitparade.streaming.runner import start_appending, start_batches
 
 MESSAGE_EVENT_SCHEMA = (
     "partition_id BIGINT, msg_offset BIGINT, ip STRING, event_time TIMESTAMP, url STRING, "
@@ -30,6 +35,9 @@ MESSAGE_EVENT_SCHEMA = (
 )
 DELIVERED_SCHEMA = "partition_id BIGINT, msg_offset BIGINT, line STRING"
 
+# What the quarantine keeps of an unreadable message, beside the reason.
+MESSAGE_ORIGIN = ("topic", "partition_id", "msg_offset", "msg_value")
+
 _FILE = ["source", "file_name"]
 _ORIGIN_SCHEMA = "load INT, source STRING, file_name STRING, line_no BIGINT"
 
@@ -42,31 +50,25 @@ def message_events(
     return parse_access_log(decode_lines(messages), on_error, latest)
 
 
-def start_message_quarantine(
-    messages: DataFrame, folder: str, every: int | None = None, max_ahead: int | None = None
-) -> StreamingQuery:
-    """Append unreadable messages to ``folder/quarantine`` with position, raw value and reason."""
-    unreadable = rejected(message_events(messages, "flag", max_ahead))
-    kept = unreadable.select("topic", "partition_id", "msg_offset", "msg_value", "reason")
-    return start_appending(kept, folder, "quarantine", every)
-
-
 def start_topic_ingest(
     messages: DataFrame, folder: str, every: int | None = None
 ) -> list[StreamingQuery]:
-    """Land each message exactly once: in ``folder/events``, by date, or in the quarantine."""
-    events = message_events(messages, "drop").select(
-        "partition_id",
-        "msg_offset",
-        "ip",
-        "event_time",
-        "url",
-        utc_date("event_time").alias("event_date"),
-    )
-    return [
-        start_appending(events, folder, "events", every, partition_by=["event_date"]),
-        start_message_quarantine(messages, folder, every),
-    ]
+    """Land each message exactly once: in ``folder/events``, by date, or in the quarantine.
+
+    A message is read and parsed once. A micro-batch makes only as many files as its size needs.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        raw_if_unreadable = F.when(F.isnotnull("reason"), F.col("msg_value"))
+        parsed = message_events(batch, "flag").withColumn("msg_value", raw_if_unreadable)
+        with cached(parsed.select(*MESSAGE_ORIGIN, "ip", "event_time", "url", "reason")) as flagged:
+            dated = accepted(flagged).withColumn("event_date", utc_date("event_time"))
+            events = dated.drop("topic", "msg_value").hint("rebalance", "event_date")
+            append_once(events, f"{folder}/events", batch_id, ["event_date"])
+            unreadable = rejected(flagged).select(*MESSAGE_ORIGIN, "reason")
+            append_once(unreadable.hint("rebalance"), f"{folder}/quarantine", batch_id)
+
+    return [start_batches(messages, land, folder, "events", every)]
 
 
 def resume_group(
@@ -74,22 +76,17 @@ def resume_group(
 ) -> DataFrame:
     """The topic's stream from where the reader ``group`` left off, to take over its work.
 
-    A partition without a commit starts with the messages stored from ``joined_at`` on. The first
-    call copies the positions to ``folder``, so later commits do not affect a restart, and Spark
-    knows from the copy's size whether to broadcast it. The commits themselves are only read. A
-    Kafka topic must be opened at or before the positions, for example at ``earliest``.
+    Each partition starts at its newest commit, even a wound-back one, or else with the messages
+    stored from ``joined_at`` on. The first call copies the positions, one for each partition, to
+    ``folder``, so later commits do not affect a restart. The commits themselves are only read.
     """
-    schema = "partition_id BIGINT, next_offset BIGINT"
-    starts = StoredTable(commits.sparkSession, f"{folder}/start_positions", schema, F.lit("all"))
-    if not starts.progress:
+    job, name = Folder(commits.sparkSession, folder), "start_positions.json"
+    if not job.exists(name):
         own = commits.where((F.col("group_name") == group) & (F.col("topic") == topic.name))
         positions = committed_positions(own).select("partition_id", "next_offset")
-        starts.replace(["all"], positions, {"copied": 1})
-    is_due = F.coalesce(
-        F.col("msg_offset") >= F.col("next_offset"), F.col("broker_time") >= instant(joined_at)
-    )
-    joined = topic.stream().join(starts.read(), "partition_id", "left")
-    return joined.where(is_due).drop("next_offset")
+        job.publish_text(name, json.dumps([sorted(positions.collect()), joined_at.isoformat()]))
+    offsets, first_joined_at = json.loads(job.read_text(name))
+    return topic.stream_from(dict(offsets), datetime.fromisoformat(first_joined_at))
 
 
 def start_delivering_lines(
@@ -100,22 +97,31 @@ def start_delivering_lines(
     return start_appending(lines, folder, "lines", every)
 
 
-def readable_extended_events(lines: DataFrame, quarantine: str) -> DataFrame:
-    """The events of six-field lines; the other lines are appended to ``quarantine``."""
-    flagged = parse_extended_log(lines, "flag")
-    rejected(flagged).select(*lines.columns, "reason").write.mode("append").parquet(quarantine)
-    origin = [name for name in lines.columns if name != "line"]
-    return parse_extended_log(lines, "drop").select(*origin, *EVENT_FIELDS)
+def load_extended_logs(lines: DataFrame, folder: str) -> DataFrame:
+    """Append six-field lines to the tables in ``folder`` with one write, and return both.
+
+    Events go to ``table=events``, and other lines, with their text and a ``reason``, to
+    ``table=quarantine``.
+    """
+    flagged = parse_extended_log(lines, "flag").withColumns(
+        {
+            "line": F.when(F.isnotnull("reason"), F.col("line")),
+            "table": F.when(F.isnull("reason"), "events").otherwise("quarantine"),
+        }
+    )
+    flagged.write.mode("append").partitionBy("table").parquet(folder)
+    return lines.sparkSession.read.schema(flagged.schema).parquet(folder)
 
 
-def load_extended_logs(lines: DataFrame, events: str, quarantine: str) -> None:
-    """Append six-field lines to the table ``events``, or with a reason to ``quarantine``."""
-    readable_extended_events(lines, quarantine).write.mode("append").parquet(events)
+def readable_extended_events(lines: DataFrame, folder: str) -> DataFrame:
+    """The event table in ``folder`` after ``load_extended_logs``."""
+    stored = load_extended_logs(lines, folder)
+    return stored.where("table = 'events'").drop("line", "reason", "table")
 
 
 def recover_rankings(documents: DataFrame, quarantine: str) -> DataFrame:
     """The entries of all sound reports; the other documents are appended to ``quarantine``."""
-    checked = check_reports(documents)
+    checked = materialize(check_reports(documents))
     rejected(checked).write.mode("append").parquet(quarantine)
     return report_entries(accepted(checked))
 
@@ -135,11 +141,12 @@ class MixedLogStore:
 
     def load(self, lines: DataFrame) -> None:
         """Load whole files, given as ``(source, file_name, line_no, line)``."""
-        flagged = parse_mixed_log(lines, "flag")
+        text_if_unreadable = F.when(F.isnotnull("reason"), F.col("line"))
+        flagged = materialize(parse_mixed_log(lines, "flag").withColumn("line", text_if_unreadable))
         events = accepted(flagged).select(*_FILE, "line_no", "layout", *EVENT_FIELDS)
         bad_lines = rejected(flagged).select(*_FILE, "line_no", "line", "reason")
-        self._replace_files(self.events, lines, events)
-        self._replace_files(self.quarantine, lines, bad_lines)
+        self._replace_files(self.events, flagged, events)
+        self._replace_files(self.quarantine, flagged, bad_lines)
 
     @staticmethod
     def _replace_files(table: StoredTable, lines: DataFrame, rows: DataFrame) -> None:
@@ -161,3 +168,37 @@ class MixedLogStore:
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
         )
+
+
+class RepairableLogStore:
+    """An event table and a quarantine of three-field lines, which can be mended later.
+
+    Each load has a partition in both. Its repaired lines get one more among the events, so a
+    repair that was interrupted replaces them instead of adding them again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        origin = "file_name STRING, line_no BIGINT"
+        event_schema = f"{origin}, repaired BOOLEAN, ip STRING, event_time TIMESTAMP, url STRING"
+        bad_schema = f"{origin}, line STRING, reason STRING"
+        self.events = StoredTable(spark, f"{folder}/events", event_schema)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", bad_schema)
+
+    def load(self, number: int, lines: DataFrame) -> None:
+        """Store ``(file_name, line_no, line)``, unless the load with this number is finished."""
+        if str(number) not in self.quarantine.progress:
+            self._store(parse_access_log(lines, "flag"), str(number), repaired=False)
+
+    def repair(self) -> None:
+        """Move the quarantined lines that ``parse_loosely`` can read to the event table."""
+        for load in sorted(self.quarantine.partitions):
+            if not self.quarantine.progress[load]:
+                self._store(parse_loosely(self.quarantine.read([load])), load, repaired=True)
+
+    def _store(self, parsed: DataFrame, load: str, repaired: bool) -> None:
+        flagged = materialize(parsed.withColumn("line", F.expr("nvl2(reason, line, NULL)")))
+        events = accepted(flagged).drop("line").withColumn("repaired", F.lit(repaired))
+        part = f"{load}_repaired" if repaired else load
+        self.events.replace([part], events, into=part)
+        bad_lines = rejected(flagged).select("file_name", "line_no", "line", "reason")
+        self.quarantine.replace([load], bad_lines, {load: int(repaired)}, into=load)

@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitparade.functions.times import ALLOWED_DISORDER, SECOND, SLIDING_HOUR, Windows
-from hitparade.jobs.ingest import message_events, start_message_quarantine
+from hitparade.jobs.ingest import MESSAGE_ORIGIN, message_events
+from hitparade.operators.counting import COUNT_SCHEMA, tallied_faults, tallied_panes, tally_lines
 from hitparade.operators.ranking import RANKING_SCHEMA, top_n
 from hitparade.operators.reports import REPORT_INDEX, render_reports, window_documents
-from hitparade.sources.appended import append_once, read_appended
+from hitparade.session import cached
+from hitparade.sources.appended import (
+    append_once,
+    hand_over_once,
+    read_appended,
+    stream_handed_over,
+)
 from hitparade.sources.console import print_reports
 from hitparade.sources.folders import Folder
 from hitparade.sources.search_index import SearchIndex
-from hitparade.streaming.runner import cached, start_batches
-from hitparade.streaming.windows import closed_counts
+from hitparade.streaming.runner import finish, start_batches
+from hitparade.streaming.windows import closed_counts, closed_sums
 
 CHECKPOINT_INTERVAL = 5 * SECOND
 
+_PANES = f"{COUNT_SCHEMA}, newest TIMESTAMP"
+
 
 @dataclass(frozen=True)
 class LiveTopUrls:
@@ -30,6 +39,10 @@ class LiveTopUrls:
     if it is ``strict``. Started again on the same folder, the job continues with its stored
     positions and open windows, and repeats nothing but, after a crash, some printing.
 
+    The topic is read and parsed once. Unless the job is strict, a first query sets the unreadable
+    messages aside and reduces the rest to counts per slide in ``folder/panes``, from which a second
+    one sums the windows.
+
     One line from a clock that runs far ahead closes every window up to its time. Set
     ``max_ahead`` to treat lines that are further ahead of the broker's clock as unreadable.
     """
@@ -51,8 +64,15 @@ class LiveTopUrls:
     ) -> list[StreamingQuery]:
         """Start on a topic's stream. With ``every=None``, work off the backlog and stop."""
         run_no = self._register_run(messages.sparkSession)
-        events = message_events(messages, "fail" if self.strict else "drop", self.max_ahead)
-        counts = closed_counts(events, self.windows, self.delay)
+        if self.strict:
+            queries, events = [], message_events(messages, "fail", self.max_ahead)
+            counts = closed_counts(events, self.windows, self.delay)
+        else:
+            queries = [self._start_tally(messages, every)]
+            if every is None:
+                finish(*queries)
+            panes = stream_handed_over(messages.sparkSession, f"{self.folder}/panes", _PANES)
+            counts = closed_sums(panes, self.windows, self.delay)
 
         def publish(closed: DataFrame, batch_id: int) -> None:
             with cached(top_n(closed, self.n)) as ranking:
@@ -61,15 +81,21 @@ class LiveTopUrls:
                     append_once(stamped, f"{self.folder}/rankings", batch_id)
                     self._report(ranking)
 
-        queries = [start_batches(counts, publish, self.folder, "rankings", every)]
-        if not self.strict:
-            queries.append(start_message_quarantine(messages, self.folder, every, self.max_ahead))
-        return queries
+        return [*queries, start_batches(counts, publish, self.folder, "rankings", every)]
 
     def rankings(self, spark: SparkSession) -> DataFrame:
         """Every ranking published so far, with the number of the run that closed its window."""
         return read_appended(spark, f"{self.folder}/rankings", f"{RANKING_SCHEMA}, run_no BIGINT")
 
+    def _start_tally(self, messages: DataFrame, every: int | None) -> StreamingQuery:
+        def split(batch: DataFrame, batch_id: int) -> None:
+            flagged = message_events(batch, "flag", self.max_ahead)
+            with cached(tally_lines(flagged, self.windows.slide, MESSAGE_ORIGIN)) as tally:
+                append_once(tallied_faults(tally), f"{self.folder}/quarantine", batch_id)
+                hand_over_once(tallied_panes(tally), f"{self.folder}/panes", batch_id)
+
+        return start_batches(messages, split, self.folder, "panes", every)
+
     def _register_run(self, spark: SparkSession) -> int:
         runs = Folder(spark, f"{self.folder}/runs")
         run_no = len(runs.names()) + 1

@@ -23,10 +23,11 @@ from hitparade.operators.counting import COUNT_SCHEMA, sum_counts
 from hitparade.operators.ranking import RANKING_SCHEMA, top_n
 from hitparade.operators.retries import MATCH_SCHEMA, OUTCOME_SCHEMA, match_retries, outcomes
 from hitparade.operators.trends import ranking_changes
+from hitparade.session import cached
 from hitparade.sources.appended import append_once, read_appended
 from hitparade.sources.stored import StoredTable
 from hitparade.streaming.end_of_input import EndOfInput
-from hitparade.streaming.runner import cached, finish, start_appending, start_batches
+from hitparade.streaming.runner import finish, start_appending, start_batches
 from hitparade.streaming.windows import (
     closed_counts,
     closed_counts_with_zeros,
@@ -126,7 +127,7 @@ class RankingChanges:
 
     def _announce(self, counts: DataFrame, batch_id: int) -> None:
         spark = counts.sparkSession
-        last = StoredTable(spark, f"{self.folder}/last_ranking", RANKING_SCHEMA, F.lit("all"))
+        last = StoredTable(spark, f"{self.folder}/last_ranking", RANKING_SCHEMA)
         with cached(top_n(counts, self.n)) as ranking:
             oldest, newest = ranking.agg(F.min("window_end"), F.max("window_end")).first()
             if newest is None or last.has_batch(batch_id):
@@ -154,14 +155,18 @@ class RetryMatches:
     delay: int = ALLOWED_DISORDER
 
     def start(self, events: DataFrame, every: int | None = None) -> StreamingQuery:
-        return start_batches(outcomes(events), self._settle, self.folder, "matches", every)
+        def settle(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) as arrived:
+                self._settle(arrived, batch_id)
+
+        return start_batches(outcomes(events), settle, self.folder, "matches", every)
 
     def matches(self, spark: SparkSession) -> DataFrame:
         return read_appended(spark, f"{self.folder}/matches", MATCH_SCHEMA)
 
     def _settle(self, arrived: DataFrame, batch_id: int) -> None:
         spark = arrived.sparkSession
-        pending = StoredTable(spark, f"{self.folder}/pending", OUTCOME_SCHEMA, F.lit("all"))
+        pending = StoredTable(spark, f"{self.folder}/pending", OUTCOME_SCHEMA)
         (newest,) = arrived.agg(F.max("time")).first()
         if newest is None or pending.has_batch(batch_id):
             return

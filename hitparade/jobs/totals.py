@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitparade.operators.counting import countable
 from hitparade.operators.sketches import frequent_urls
+from hitparade.session import cached
 from hitparade.sources.stored import StoredTable
 from hitparade.streaming.runner import start_batches
 
@@ -45,7 +46,7 @@ class RunningTotals:
         else:
             folded = self._newest(table.read().unionByName(layer))
             folded = folded.withColumn("layer", F.lit(batch_id).cast("bigint"))
-            table.replace(table.partitions, folded, {"batch_id": batch_id})
+            table.replace(table.partitions, folded, {"batch_id": batch_id}, into=str(batch_id))
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """One ``(url, hits, first_seen, last_seen)`` per URL."""
@@ -63,30 +64,38 @@ class RunningTotals:
 
 @dataclass(frozen=True)
 class HeavyUrls:
-    """The URLs with at least one in ``one_in`` of all requests so far, from one sketch.
+    """The URLs with at least one in ``one_in`` of all requests so far, from a few sketches.
 
-    The sketch is the stream's whole state. Its estimates are off by less than a quarter of the
-    threshold. Reporting from three quarters of the threshold therefore misses no heavy URL, and
-    admits none with less than half of it.
+    A hash divides the URLs into ``shards``, whose sketches are the stream's whole state and are
+    merged by different tasks. An estimate is off by less than a quarter of the threshold. Reporting
+    from three quarters of the threshold therefore misses no heavy URL, and admits none with less
+    than half of it.
     """
 
     folder: str
     one_in: int = 1000
+    shards: int = 64
 
     def start(self, events: DataFrame, every: int | None = None) -> StreamingQuery:
-        summary = events.where("url IS NOT NULL").agg(
-            frequent_urls(4 * self.one_in).alias("frequent"), F.count("*").alias("total_hits")
+        summaries = (
+            events.where("url IS NOT NULL")
+            .groupBy(F.pmod(F.xxhash64("url"), F.lit(self.shards)).alias("shard"))
+            .agg(frequent_urls(4 * self.one_in).alias("frequent"), F.count("*").alias("hits"))
         )
-        return start_batches(summary, self._publish, self.folder, "heavy", every, "complete")
+        return start_batches(summaries, self._publish, self.folder, "heavy", every, "complete")
 
     def heavy_urls(self, spark: SparkSession) -> DataFrame:
         return self._table(spark).read()
 
     def _table(self, spark: SparkSession) -> StoredTable:
         schema = "url STRING, estimated_hits BIGINT, total_hits BIGINT"
-        return StoredTable(spark, f"{self.folder}/heavy", schema, F.lit("all"))
+        return StoredTable(spark, f"{self.folder}/heavy", schema)
 
-    def _publish(self, summary: DataFrame, batch_id: int) -> None:
-        estimates = summary.selectExpr("inline(frequent) AS (url, estimated_hits)", "total_hits")
-        heavy = estimates.where(f"estimated_hits * {4 * self.one_in:d} >= 3 * total_hits")
-        self._table(summary.sparkSession).replace(["all"], heavy, {"batch_id": batch_id})
+    def _publish(self, summaries: DataFrame, batch_id: int) -> None:
+        with cached(summaries):
+            total = summaries.agg(F.sum("hits")).first()[0] or 0
+            estimates = summaries.selectExpr(
+                "inline(frequent) AS (url, estimated_hits)", f"{total:d}L AS total_hits"
+            )
+            heavy = estimates.where(f"estimated_hits * {4 * self.one_in:d} >= 3 * total_hits")
+            self._table(summaries.sparkSession).replace(["all"], heavy, {"batch_id": batch_id})

@@ -43,12 +43,39 @@ def window_counts(
     Overlapping windows are added up from the panes that they share, so the log itself is counted
     once and not once per window.
     """
-    panes = pane_counts(events, windows.slide, keys)
+    return sum_panes(pane_counts(events, windows.slide, keys), windows, keys)
+
+
+def sum_panes(panes: DataFrame, windows: Windows, keys: Sequence[str] = ("url",)) -> DataFrame:
+    """The counts of whole windows, from those of their slide-long panes."""
     if windows.overlap == 1:
         return panes
     return per_window(steady_runs(pane_spans(panes, windows), windows.slide, keys), windows.slide)
 
 
+def tally_lines(flagged: DataFrame, length: int, origin: Sequence[str]) -> DataFrame:
+    """Reduce parsed lines in one pass to what both ``tallied_panes`` and ``tallied_faults`` need.
+
+    Readable lines are counted per pane of ``length``. Those with a ``reason`` against them keep it
+    and their ``origin`` columns.
+    """
+    fault = F.when(F.isnotnull("reason"), F.struct(*origin, "reason")).alias("fault")
+    return flagged.groupBy(period_end("event_time", length).alias("window_end"), "url", fault).agg(
+        F.count("*").alias("hits"), F.max("event_time").alias("newest")
+    )
+
+
+def tallied_panes(tally: DataFrame) -> DataFrame:
+    """``(window_end, url, hits, newest)``, the last being the time of the latest request."""
+    return tally.where("window_end IS NOT NULL").drop("fault")
+
+
+def tallied_faults(tally: DataFrame) -> DataFrame:
+    """The origin and reason of each unreadable line, repeats included."""
+    each = tally.where("window_end IS NULL").selectExpr("fault", "explode(sequence(1, hits))")
+    return each.select("fault.*")
+
+
 def sum_counts(counts: DataFrame) -> DataFrame:
     """Add up the ``hits`` of rows that are equal in window and URL."""
     return counts.groupBy("window_end", "url").agg(F.sum("hits").alias("hits"))

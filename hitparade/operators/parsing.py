@@ -66,6 +66,10 @@ def _has_extended_layout(pieces: Column) -> Column:
     return (F.size(pieces) == 6) & quoted
 
 
+def _iso_millis(text: Column) -> Column:
+    return F.when(text.rlike(_ISO_TIME), F.unix_millis(text.try_cast("timestamp")))
+
+
 def _extended_time(pieces: Column) -> Column:
     text = F.get(pieces, 1)
     readable = _has_extended_layout(pieces) & text.rlike(_ISO_TIME)
@@ -153,6 +157,23 @@ def parse_mixed_log(lines: DataFrame, on_error: OnError = "fail") -> DataFrame:
     return events.drop("_long", "_long_time", "_short")
 
 
+def parse_loosely(lines: DataFrame, on_error: OnError = "flag") -> DataFrame:
+    """Like ``parse_access_log``, for lines whose only fault is their spacing or time format.
+
+    Runs of spaces and tabs separate. The time may be 13 digits of milliseconds, 16 of microseconds,
+    seconds with three decimals, or ISO-8601 with an offset. It is rounded down to milliseconds.
+    """
+    pieces = F.col("_pieces")
+    text = F.get(pieces, 1)
+    is_number = text.rlike(r"\A([0-9]{13}|[0-9]{16}|[0-9]{10}\.[0-9]{3})\z")
+    leading_digits = F.translate(text, ".", "").substr(1, 13).try_cast("bigint")
+    millis = F.when(is_number, leading_digits).otherwise(_iso_millis(text))
+    fault = F.when(F.size(pieces) < 3, "too_few_fields").otherwise("bad_timestamp")
+    split = lines.withColumn("_pieces", computed_once(F.array_remove(F.split("line", "[ \t]"), "")))
+    time = F.when(F.size(pieces) >= 3, log_time(millis))
+    return _parsed(split, time, _short_fields(pieces), fault, on_error).drop("_pieces")
+
+
 def accepted(flagged: DataFrame) -> DataFrame:
     """The rows that have no ``reason`` against them."""
     return flagged.where("reason IS NULL").drop("reason")

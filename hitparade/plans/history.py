@@ -1,8 +1,12 @@
 """Stored tables built up by the maintenance jobs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hitparade.jobs import history
+from hitparade.functions.times import hour_of_day
+from hitparade.jobs import history, retention
 from hitparade.operators.ranking import top_urls
 from hitparade.plans import sql_parts as sql
 from hitparade.sources.replay import daily_loads
@@ -12,6 +16,8 @@ from hitparade.sources.tables import read_table
 # 2024-04-02 00:00 UTC in epoch milliseconds.
 COMPACTION_CUTOFF = 1_712_016_000_000
 
+MAINTENANCE_DAY = date(2024, 4, 4)
+
 
 def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per request, after merging the records one day of arrival at a time."""
@@ -81,3 +87,44 @@ FROM {sql.merged_partials(3600000, "older")}
 UNION ALL
 SELECT window_end, url, 5, hits FROM {sql.merged_partials(300000, "recent")}
 """
+
+
+def job_maintain_event_table(
+    spark: SparkSession, data_dir: str, today: date = MAINTENANCE_DAY
+) -> DataFrame:
+    """An event table with three deliveries a day, after all but five days back have expired."""
+    events = read_table(spark, data_dir, "log_events")
+    table = retention.EventTable(spark, scratch_folder(spark, "events"))
+    hour = hour_of_day(F.unix_millis("received_at"))
+    for first in range(0, 24, 8):
+        table.append(f"from hour {first}", events.where(hour.between(first, first + 7)))
+    table.maintain(today, retention_days=5)
+    return table.read()
+
+
+JOB_MAINTAIN_EVENT_TABLE_SQL = f"""
+SELECT *, {sql.utc_date("received_at")} AS received_date
+FROM log_events
+WHERE received_date >= DATE '{MAINTENANCE_DAY}' - 5
+"""
+
+
+def job_erase_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections to the stored hourly counts when the reviewed robots are erased."""
+    events = retention.EventTable(spark, scratch_folder(spark, "events"))
+    counts = history.HourlyCounts(spark, scratch_folder(spark, "hourly-counts"))
+    events.append("archive", read_table(spark, data_dir, "log_events"))
+    counts.add(MAINTENANCE_DAY.isoformat(), events.read())
+    erasure = retention.Erasure(events, counts, scratch_folder(spark, "corrections"))
+    erasure.erase(read_table(spark, data_dir, "ip_labels").where("is_bot"))
+    return erasure.corrections(spark)
+
+
+JOB_ERASE_CLIENTS_SQL = f"""
+SELECT {sql.HOUR_END} AS window_end, url, count(*) AS hits_before,
+       count(*) FILTER (is_bot IS NOT TRUE) AS hits_after
+FROM {sql.URL_EVENTS}
+LEFT JOIN ip_labels USING (ip)
+GROUP BY window_end, url
+HAVING hits_after < hits_before
+"""

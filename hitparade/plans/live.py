@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from hitparade.functions.times import instant
 from hitparade.jobs.files import IncrementalTopUrls
-from hitparade.jobs.ingest import MESSAGE_EVENT_SCHEMA, start_topic_ingest
+from hitparade.jobs.ingest import MESSAGE_EVENT_SCHEMA, resume_group, start_topic_ingest
 from hitparade.jobs.live import LiveTopUrls
 from hitparade.jobs.publish import publish_events
 from hitparade.operators.ranking import RANKING_COLUMNS
 from hitparade.operators.reports import report_entries
 from hitparade.plans import sql_parts as sql
+from hitparade.plans.logs import READER_START, SOURCE_KAFKA_LINES_SQL
 from hitparade.sources.appended import read_appended
 from hitparade.sources.replay import Replay, spread_over
 from hitparade.sources.scratch import scratch_folder
 from hitparade.sources.search_index import FolderIndex
 from hitparade.sources.tables import read_table, table_path
 from hitparade.sources.text import stream_lines
-from hitparade.sources.topics import FolderTopic
+from hitparade.sources.topics import READER_GROUP, FolderTopic
 from hitparade.streaming.runner import finish
 
 RESTART_TIME = datetime(2024, 3, 31, 12, tzinfo=timezone.utc)
@@ -72,6 +73,24 @@ WHERE NOT coalesce({sql.is_closed("early")}, false)
 """
 
 
+def job_live_takeover(
+    spark: SparkSession, data_dir: str, joined_at: datetime = READER_START
+) -> DataFrame:
+    """The rankings of the live job after it takes over from the stopped reader group."""
+    folder = scratch_folder(spark, "takeover")
+    topic = FolderTopic(spark, table_path(data_dir, "topic_messages"))
+    commits = read_table(spark, data_dir, "offset_commits")
+    job = LiveTopUrls(folder, index=FolderIndex(spark, f"{folder}/index"))
+    finish(*job.start(resume_group(topic, commits, READER_GROUP, joined_at, folder), every=None))
+    return job.rankings(spark).select(*RANKING_COLUMNS)
+
+
+JOB_LIVE_TAKEOVER_SQL = f"""
+WITH delivered AS ({SOURCE_KAFKA_LINES_SQL}), events AS {sql.short_events("delivered")}
+SELECT * FROM {sql.top(10, sql.sliding_counts("events", sql.is_closed("events")))}
+"""
+
+
 def job_events_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from events over the topic to the index; returns the indexed rankings."""
     folder = scratch_folder(spark, "chain")

@@ -39,11 +39,9 @@ FROM {sql.short_lines("log_lines")}
 
 def parse_extended_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-field lines loaded into an event table and a quarantine, both read back together."""
-    folder = scratch_folder(spark, "extended")
-    tables = f"{folder}/events", f"{folder}/quarantine"
-    ingest.load_extended_logs(read_table(spark, data_dir, "extended_log_lines"), *tables)
-    schema = f"file_name STRING, line_no BIGINT, {parsing.EVENT_SCHEMA}, reason STRING"
-    return spark.read.schema(schema).parquet(*tables)
+    lines = read_table(spark, data_dir, "extended_log_lines")
+    stored = ingest.load_extended_logs(lines, scratch_folder(spark, "extended"))
+    return stored.select("file_name", "line_no", *parsing.EVENT_FIELDS, "reason")
 
 
 PARSE_EXTENDED_LOG_SQL = f"""
@@ -85,6 +83,37 @@ GROUP BY ALL
 """
 
 
+def job_repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unreadable three-field line, with its event if its spacing or time could be mended."""
+    store = ingest.RepairableLogStore(spark, scratch_folder(spark, "repair"))
+    store.load(1, read_table(spark, data_dir, "log_lines"))
+    store.repair()
+    hopeless = store.quarantine.read().selectExpr("file_name", "line_no", "false AS repaired")
+    return store.events.read().where("repaired").unionByName(hopeless, allowMissingColumns=True)
+
+
+JOB_REPAIR_QUARANTINE_SQL = rf"""
+WITH resplit AS (
+    SELECT file_name, line_no, regexp_extract_all(line, '[^ \t]+') AS parts, parts[2] AS stamp
+    FROM {sql.short_lines("log_lines")}
+    WHERE ms IS NULL
+), as_extended AS (
+    SELECT *, '- ' || stamp || ' - - - ""' AS line FROM resplit
+), timed AS (
+    SELECT *, CASE WHEN len(parts) < 3 THEN NULL
+        WHEN regexp_full_match(stamp, '[0-9]{{13}}') THEN stamp::BIGINT
+        WHEN regexp_full_match(stamp, '[0-9]{{16}}') THEN stamp::BIGINT // 1000
+        WHEN regexp_full_match(stamp, '[0-9]{{10}}[.][0-9]{{3}}')
+            THEN replace(stamp, '.', '')::BIGINT
+        ELSE extended_ms END AS ms
+    FROM {sql.extended_lines("as_extended")}
+)
+SELECT file_name, line_no, ms IS NOT NULL AS repaired, if(repaired, parts[1], NULL) AS ip,
+       make_timestamptz(ms * 1000) AS event_time, if(repaired, parts[3], NULL) AS url
+FROM timed
+"""
+
+
 def extract_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable message's event time, taken from its line, beside the broker's time."""
     messages = FolderTopic(spark, table_path(data_dir, "topic_messages")).read()
@@ -119,7 +148,8 @@ SOURCE_TEXT_LINES_SQL = f"SELECT line FROM {sql.FILE_LINES}"
 def sink_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-field logs converted to three-field text files for the file job, and read back."""
     folder = scratch_folder(spark, "converted")
-    events = parsing.parse_extended_log(read_table(spark, data_dir, "extended_log_lines"), "drop")
+    lines = read_table(spark, data_dir, "extended_log_lines")
+    events = ingest.readable_extended_events(lines, f"{folder}/parsed")
     publish.export_events(events, f"{folder}/logs", f"{folder}/rejects")
     return read_lines(spark, f"{folder}/logs").select("line")
 

@@ -92,7 +92,7 @@ SELECT * FROM {sql.top(10, "counts")}
 def per_host_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each serving host's five most requested URLs per hour, from six-field log lines."""
     lines = read_table(spark, data_dir, "extended_log_lines")
-    events = readable_extended_events(lines, scratch_folder(spark, "quarantine"))
+    events = readable_extended_events(lines, scratch_folder(spark, "extended"))
     return top_n(window_counts(events, keys=["host", "url"]), 5, ["window_end", "host"])
 
 

@@ -1,9 +1,9 @@
-"""Building a Spark session, and reading or briefly changing the settings of one."""
+"""Building a Spark session, and briefly changing its settings or using its cache."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -57,3 +57,13 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that feed several writes, such as a stateful micro-batch, inside the block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

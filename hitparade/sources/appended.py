@@ -1,5 +1,6 @@
 """Plain Parquet tables that streams append to, each micro-batch exactly once."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,18 @@ from pyspark.sql.types import StructType
 from hitparade.sources.folders import Folder
 
 
-def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
+def _move_files(table: Folder, source: str, place: str = "") -> None:
+    for name in table.names(source):
+        if "=" in name:
+            table.create(f"{place}{name}")
+            _move_files(table, f"{source}/{name}", f"{place}{name}/")
+        else:
+            table.move(f"{source}/{name}", f"{place}{name}")
+
+
+def append_once(
+    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
+) -> None:
     """Append a micro-batch's rows, unless an earlier attempt has written them already.
 
     The rows are written aside, a receipt names them, and then their files move into the table.
@@ -21,11 +33,24 @@ def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
         rows.write.format("noop").mode("append").save()
     else:
         attempt = f"_attempts/{batch_id}-{uuid4().hex}"
-        rows.write.parquet(f"{path}/{attempt}")
+        rows.write.partitionBy(list(partition_by)).parquet(f"{path}/{attempt}")
         receipts.publish_text(str(batch_id), attempt)
-    written = receipts.read_text(str(batch_id))
-    for name in table.names(written):
-        table.move(f"{written}/{name}", name)
+    _move_files(table, receipts.read_text(str(batch_id)))
+
+
+def hand_over_once(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Make a micro-batch a folder in ``path``, which a watching stream sees whole or not at all."""
+    batches = Folder(rows.sparkSession, path)
+    if not batches.exists(f"batch-{batch_id}"):
+        attempt = f"_attempts/{batch_id}-{uuid4().hex}"
+        rows.write.parquet(f"{path}/{attempt}")
+        batches.move(attempt, f"batch-{batch_id}")
+
+
+def stream_handed_over(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stream of what ``hand_over_once`` puts into ``path``."""
+    Folder(spark, path).create()
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(f"{path}/batch-*")
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -52,6 +52,17 @@ class Folder:
         entries = (entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))
 
+    def file_sizes(self, name: str) -> list[int]:
+        """The bytes of each visible entry of a subfolder."""
+        entries = self._files.listStatus(self._at(name))
+        return [entry.getLen() for entry in entries if entry.getPath().getName()[0] not in "._"]
+
+    def delete(self, name: str) -> None:
+        """Remove an entry with all that it holds. The folder itself is never removed."""
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} does not name an entry of {self.path}")
+        self._files.delete(self._at(name), True)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, and fail instead of replacing one."""
         if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
@@ -64,12 +75,16 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Write a new small file that readers see whole or not at all."""
-        draft = f".draft-{uuid4().hex}"
-        stream = self._files.create(self._at(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file in place. After a crash it may be cut short."""
+        stream = self._files.create(self._at(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a new small file that readers see whole or not at all."""
+        draft = f".draft-{uuid4().hex}"
+        self.write_text(draft, text)
         self.move(draft, name)

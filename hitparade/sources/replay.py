@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.functions.times import DAY, utc_date
+from hitparade.functions.times import utc_date
 from hitparade.sources.folders import Folder
+from hitparade.sources.scratch import scratch_folder
 from hitparade.sources.tables import stream_parquet
 
 
@@ -52,9 +53,12 @@ def spread_over(deliveries: int, column: str) -> Column:
 def daily_loads(events: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """Yield each UTC date of ``received_at``, oldest first, with the rows that arrived then.
 
-    A load is a plain range filter, so a table stored in arrival order is read about once in all.
+    The table is split in one pass, whatever its order, so reading a load costs only its size.
     """
-    dates = events.select(utc_date("received_at").alias("date")).distinct()
-    for day, name in sorted(dates.select(F.unix_date("date"), F.expr("string(date)")).collect()):
-        start, end = (F.timestamp_millis(F.lit(edge * DAY)) for edge in (day, day + 1))
-        yield name, events.where((events.received_at >= start) & (events.received_at < end))
+    spark = events.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "loads"))
+    dated = events.withColumn("load_date", utc_date("received_at"))
+    dated.write.mode("append").partitionBy("load_date").parquet(folder.path)
+    for name in folder.names():
+        load = spark.read.schema(events.schema).parquet(f"{folder.path}/{name}")
+        yield name.removeprefix("load_date="), load

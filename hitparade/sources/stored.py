@@ -4,25 +4,39 @@ Spark cannot overwrite files that it is reading, and an overwrite that fails hal
 So an update writes the partitions that it changes to a new folder, and then publishes a small
 manifest that names the current folder of every partition. Until the manifest is there, readers
 see the earlier table, and an interrupted update can simply be run again.
+
+Replaced files stay for an hour, for the readers that still use them. A run then deletes those that
+it wrote itself. It never deletes what an earlier run wrote, but lists it for the table's owner.
 """
 
 import json
+import re
+import time
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitparade.sources.folders import Folder
 
 # An update of more partitions than this is regrouped first, lest every task write to each.
 _FEW_PARTITIONS = 4
 
+_READERS_GRACE_SECONDS = 3600
+_UPDATE = re.compile(r"([0-9]+)-[0-9a-f]{32}")
+
+# By table: the folders that this run has written, each with the time when it was replaced, if so.
+_OWN_FOLDERS: dict[str, dict[str, float | None]] = defaultdict(dict)
+
 
 class StoredTable:
     """A partitioned table with atomic updates, for one writer at a time.
 
     ``partition`` computes a row's partition from its columns. It must give numbers or plain
-    names, never null, and few enough of them to list: days, buckets or files.
+    names, never null, and few enough of them to list: days, buckets or files. A plain text is the
+    one partition of all rows.
     """
 
     def __init__(
@@ -30,18 +44,27 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        partition: Column,
+        partition: Column | str = "all",
         file_format: str = "parquet",
     ) -> None:
         self._spark = spark
         self._schema = schema
-        self._partition = partition.cast("string").alias("part")
+        self._partition = F.lit(partition).cast("string").alias("part")
         self._format = file_format
         self._data = Folder(spark, f"{path}/data")
         self._manifests = Folder(spark, f"{path}/manifests")
-        self._manifest = {"version": 0, "partitions": {}, "progress": {}}
-        if published := self._manifests.names():
-            self._manifest = json.loads(self._manifests.read_text(published[-1]))
+        self._own_folders = _OWN_FOLDERS[path]
+        self._manifest = self._published()
+
+    def _published(self) -> dict:
+        if names := self._manifests.names():
+            return json.loads(self._manifests.read_text(names[-1]))
+        return {"version": 0, "partitions": {}, "progress": {}}
+
+    @property
+    def version(self) -> int:
+        """The number of updates so far."""
+        return self._manifest["version"]
 
     @property
     def partitions(self) -> set[str]:
@@ -63,31 +86,45 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as it is now; later updates do not change it."""
-        paths = [
-            f"{self._data.path}/{update}/part={part}"
-            for part, update in self._manifest["partitions"].items()
-            if partitions is None or part in partitions
-        ]
+        chosen = self.partitions if partitions is None else self.partitions & set(partitions)
+        paths = [f"{self._data.path}/{self._folder_of(part)}" for part in sorted(chosen)]
         return self._spark.read.schema(self._schema).format(self._format).load(paths)
 
+    def file_sizes(self, partitions: Collection[str]) -> list[int]:
+        """The bytes of each file of these partitions."""
+        folders = map(self._folder_of, partitions)
+        return [size for folder in folders for size in self._data.file_sizes(folder)]
+
     def replace(
         self,
         partitions: Collection[str],
         rows: DataFrame,
         progress: Mapping[str, int] | None = None,
+        into: str | None = None,
     ) -> None:
         """Swap the content of ``partitions`` for ``rows`` and record ``progress``, atomically.
 
-        Rows may open new partitions, but must not fall into a stored one that is not replaced.
+        Rows may open new partitions, but must not fall into a stored one that is not replaced. If
+        all go ``into`` one partition, name it, and they are written without being regrouped.
         """
-        version = self._manifest["version"] + 1
-        update = f"{version}-{uuid4().hex}"
-        rows = rows.select("*", self._partition)
-        if not 0 < len(partitions) <= _FEW_PARTITIONS:
+        rows = rows.select("*", self._partition if into is None else F.lit(into).alias("part"))
+        if into is None and not 0 < len(partitions) <= _FEW_PARTITIONS:
             rows = rows.hint("rebalance", "part")
+        self._publish(partitions, rows, progress)
+
+    def _folder_of(self, partition: str) -> str:
+        return f"{self._manifest['partitions'][partition]}/part={partition}"
+
+    def _publish(
+        self, partitions: Collection[str], rows: DataFrame, progress: Mapping[str, int] | None
+    ) -> None:
+        version = self.version + 1
+        update = f"{version}-{uuid4().hex}"
         rows.write.partitionBy("part").format(self._format).save(f"{self._data.path}/{update}")
 
         written = {name.removeprefix("part="): update for name in self._data.names(update)}
+        # Until the manifest names them, the new folders are as unused as replaced ones.
+        self._own_folders |= {f"{update}/part={part}": time.monotonic() for part in written}
         stored = self._manifest["partitions"]
         kept = {part: folder for part, folder in stored.items() if part not in partitions}
         if clashes := sorted(written.keys() & kept.keys()):
@@ -98,7 +135,11 @@ class StoredTable:
             "progress": {**self.progress, **(progress or {})},
         }
         self._manifests.publish_text(f"{version:012d}.json", json.dumps(manifest))
+        replaced = self._own_folders.keys() & map(self._folder_of, stored.keys() - kept.keys())
         self._manifest = manifest
+        self._own_folders |= dict.fromkeys(replaced, time.monotonic())
+        self._own_folders |= dict.fromkeys(map(self._folder_of, written))
+        self.free_space(_READERS_GRACE_SECONDS)
 
     def merge(
         self,
@@ -110,13 +151,63 @@ class StoredTable:
         touched = self.partitions_of(rows) if self.partitions else set()
         self.replace(touched, combine(self.read(touched).unionByName(rows)), progress)
 
+    def free_space(self, grace_seconds: float = 0) -> None:
+        """Delete the folders that this run wrote, and replaced at least so long ago."""
+        deadline = time.monotonic() - grace_seconds
+        due = [name for name, since in self._own_folders.items() if since and since <= deadline]
+        current = self._published()["partitions"] if due else {}
+        for folder in set(due) - {f"{update}/part={part}" for part, update in current.items()}:
+            self._data.delete(folder)
+            del self._own_folders[folder]
+
     def superseded_folders(self) -> list[str]:
-        """Folders that the current table no longer uses, for a retention job to clear."""
+        """Folders that the current table no longer uses, and that its owner may clear."""
         current = self._manifest["partitions"]
         return [
             f"{self._data.path}/{update}/{name}"
             for update in self._data.names()
-            if int(update.partition("-")[0]) <= self._manifest["version"]
+            if (named := _UPDATE.fullmatch(update)) and int(named[1]) <= self.version
             for name in self._data.names(update)
             if current.get(name.removeprefix("part=")) != update
         ]
+
+
+class LayeredTable(StoredTable):
+    """A stored table that is added to without rewriting anything.
+
+    Rows belong to an integer ``period``, such as their day. Each update adds one layer, a partition
+    of its own, to every period that it has rows for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column) -> None:
+        super().__init__(spark, path, schema, period)
+
+    def layers(self) -> dict[int, list[str]]:
+        """The partitions of each period that has rows."""
+        layers = defaultdict(list)
+        for part in sorted(self.partitions):
+            layers[int(part.partition("_")[0])].append(part)
+        return dict(layers)
+
+    def layers_of(self, periods: Collection[int]) -> list[str]:
+        """The partitions of these periods."""
+        layers = self.layers()
+        return [part for period in periods for part in layers.get(period, [])]
+
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The periods that ``rows`` belong to."""
+        return set(map(int, self.partitions_of(rows)))
+
+    def add(
+        self,
+        rows: DataFrame,
+        progress: Mapping[str, int] | None = None,
+        instead_of: Collection[int] = (),
+    ) -> None:
+        """Add ``rows``, and in the same step drop the layers of the periods ``instead_of``."""
+        layered = rows.withColumn("part", F.concat(self._partition, F.lit(f"_{self.version + 1}")))
+        self._publish(set(self.layers_of(instead_of)), layered, progress)
+
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out by period, to make few files when added; large periods are split."""
+        return rows.select("*", self._partition).hint("rebalance", "part").drop("part")

@@ -4,14 +4,17 @@ Both kinds deliver ``(topic, partition_id, msg_offset, msg_key, msg_value, broke
 accept ``(key, value)``, so a job runs unchanged on either.
 """
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.functions.lines import decode_utf8
+from hitparade.functions.times import instant
 from hitparade.sources.appended import read_appended
 from hitparade.sources.folders import Folder
 from hitparade.sources.tables import SCHEMAS, stream_parquet
@@ -22,6 +25,9 @@ READER_GROUP = "consumer-group"
 
 _MESSAGES = SCHEMAS["topic_messages"]
 
+# The offset by which Spark's Kafka source is told to start a partition at its end.
+_LATEST = -1
+
 
 class Topic(Protocol):
     """A named feed of messages."""
@@ -31,6 +37,9 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The topic's messages as a stream."""
 
+    def stream_from(self, positions: Mapping[int, int], joined_at: datetime) -> DataFrame:
+        """The stream from an offset in each partition; in the others, from ``joined_at`` on."""
+
     def publish(self, records: DataFrame) -> None:
         """Append a batch of ``(key, value)`` records, at least once each."""
 
@@ -67,6 +76,7 @@ class KafkaTopic:
 
     ``start`` applies to a job's first run only: ``latest``, ``earliest`` or offsets as JSON.
     Later runs continue from the job's checkpoint. ``options`` go to the connector unchanged.
+    ``partitions`` is needed only to start from positions that lack the topic's last partitions.
     """
 
     spark: SparkSession
@@ -74,6 +84,13 @@ class KafkaTopic:
     name: str = ACCESS_TOPIC
     start: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 0
+
+    def starting_at(self, positions: Mapping[int, int]) -> "KafkaTopic":
+        """This topic with a first run that seeks to ``positions``, and to the end elsewhere."""
+        count = max(self.partitions, 1 + max(positions, default=0))
+        offsets = {partition: positions.get(partition, _LATEST) for partition in range(count)}
+        return replace(self, start=json.dumps({self.name: offsets}) if positions else "latest")
 
     def read_options(self) -> dict[str, str]:
         return {
@@ -98,6 +115,9 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.read_options())
         return from_kafka_records(reader.load())
 
+    def stream_from(self, positions: Mapping[int, int], joined_at: datetime) -> DataFrame:
+        return self.starting_at(positions).stream()
+
     def publish(self, records: DataFrame) -> None:
         records.write.format("kafka").options(**self.write_options()).save()
 
@@ -124,10 +144,30 @@ class FolderTopic:
             folder.create()
         return stream_parquet(self.spark, self.path, _MESSAGES).where(F.col("topic") == self.name)
 
+    def stream_from(self, positions: Mapping[int, int], joined_at: datetime) -> DataFrame:
+        """Plain comparisons reach the scan, which so skips the row groups of earlier messages."""
+        due = [f"partition_id = {at:d} AND msg_offset >= {to:d}" for at, to in positions.items()]
+        is_new = F.col("broker_time") >= instant(joined_at)
+        has_position = F.col("partition_id").isin(list(positions))
+        return self.stream().where(F.expr(" OR ".join(["false", *due])) | (~has_position & is_new))
+
     def publish(self, records: DataFrame) -> None:
-        """Append records without a shuffle. Equal keys share a partition; offsets have gaps."""
-        next_offset = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).scalar()
-        numbered = records.withColumn("msg_offset", next_offset + F.monotonically_increasing_id())
+        """Append records without a shuffle. Equal keys share a partition; offsets have gaps.
+
+        A note holds the next offset. It is blank while records are written, so the topic itself is
+        searched only at first and after a crash.
+        """
+        folder, note = Folder(self.spark, self.path), f"_next-offset-{self.name}"
+        if folder.exists(note) and (noted := folder.read_text(note)).endswith("\n"):
+            first = int(noted)
+        else:
+            (first,) = self.read().agg(F.expr("coalesce(max(msg_offset) + 1, 0)")).first()
+        folder.write_text(note, "")
+        written = Observation()
+        offset = first + F.monotonically_increasing_id()
+        numbered = records.withColumn("msg_offset", offset).observe(
+            written, F.expr(f"coalesce(max(msg_offset) + 1, {first}) AS next")
+        )
         spread = F.when(F.isnull("key"), F.xxhash64("msg_offset")).otherwise(F.xxhash64("key"))
         numbered.select(
             F.lit(self.name).alias("topic"),
@@ -137,3 +177,4 @@ class FolderTopic:
             F.col("value").alias("msg_value"),
             F.current_timestamp().alias("broker_time"),
         ).write.mode("append").parquet(self.path)
+        folder.write_text(note, f"{written.get['next']}\n")

@@ -47,6 +47,12 @@ def closed_counts(
     return window_result(grouped.agg(F.count("*").alias("hits")))
 
 
+def closed_sums(panes: DataFrame, windows: Windows, delay: int = ALLOWED_DISORDER) -> DataFrame:
+    """Like ``closed_counts``, from each pane's ``hits`` and the time of its ``newest`` request."""
+    watched = on_event_time(panes.selectExpr("newest AS event_time", "url", "hits"), delay, "url")
+    return window_result(watched.groupBy(_window(windows), "url").agg(F.sum("hits").alias("hits")))
+
+
 def closed_counts_with_zeros(
     events: DataFrame, windows: Windows = SLIDING_HOUR, delay: int = ALLOWED_DISORDER
 ) -> DataFrame:

@@ -22,6 +22,7 @@ URLS = [
     *["", "/A", "/a/", "//a", "/a?x=1", "/a#top?x", "?", "/p/9/10/x", "/p/１２", "/p/7\n", "/É"],
     *["/é", "/é", "/～", "/\U0001f600", "/a b", "/a\tb", "/a\r", '/"q"\\', "/%s"],
     *["/x 访问量=7", "/URL=/y", "/a ", "/" + "d/" * 12, "/" + "z" * 8000, None],
+    *["/?q=a+b%2B%zz%&&q=a%20b%2b%zz%&=&k", "/?%FF=%ED%A0%80%e2%82é=%2541?#&x", "/catalog/item/1"],
 ]
 IPS = [*["10.0.0.1"] * 6, "10.0.0.2", "10.0.0.3", "2001:db8::1", "", "a, b", "/a", None]
 HOSTS = ["web:80", "web:80", "web:80", "Web:80", "-", "*", "", None]
@@ -38,6 +39,8 @@ SHORT_LINES = [
     *["ip {ms}\t /a", "ip\t{ms}\t/a", "ip 253402300800000 /a", "ip 99999999999999999999 /a"],
     *["ip ١٢٣ /a", "ip {ms} /a extra", "ip {ms} /a   ", "ip {ms} /a\r", "ip {ms}\n /a"],
     *["ip {ms} /a\nip {ms} /b", "ip {ms} /a\r\nip {ms} /b", "ip {ms}  ", "ip 1e3 /a"],
+    *["ip {ms}999 /a", "ip 1711584000.123 /a x", "\t ip 2024-03-28T08:10:00+08:00 \t/a\n"],
+    *["ip 2024-03-28T24:00:00Z /a", "ip 1970-01-01T00:00:00+00:01 /a", "ip\t{ms}\t"],
 ]
 EXTENDED_TIMES = [
     *["2024-03-28T00:10:00Z", "2024-03-28T08:10:00+08:00", "2024-03-27T20:40:00-03:30"] * 6,

@@ -6,11 +6,19 @@ from uuid import uuid4
 
 import pytest
 
+from hitparade.jobs.ingest import resume_group
 from hitparade.operators.reports import queued_documents
 from hitparade.sources import scratch
+from hitparade.sources.folders import Folder
 from hitparade.sources.search_index import BulkWriteError, FolderIndex, HttpIndex
 from hitparade.sources.tables import SCHEMAS
-from hitparade.sources.topics import KafkaTopic, decode_lines, encode_records, from_kafka_records
+from hitparade.sources.topics import (
+    FolderTopic,
+    KafkaTopic,
+    decode_lines,
+    encode_records,
+    from_kafka_records,
+)
 from tests.building import BASE, at, frame, lines, rows_of, us
 
 
@@ -34,6 +42,26 @@ def test_kafka_options_can_be_overridden():
     }
 
 
+def test_kafka_seeks_to_the_newest_commits_and_to_the_end_elsewhere(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KafkaTopic, "stream", KafkaTopic.read_options)
+    history = [("g", "feed", 0, 9, 1), ("g", "feed", 0, 4, 2), ("g", "feed", 2, 7, 1)]
+    commits = frame(spark, SCHEMAS["offset_commits"], [*history, ("other", "feed", 1, 5, 3)])
+    topic = KafkaTopic(spark, "broker.example:9092", "feed", partitions=4)
+    start = resume_group(topic, commits, "g", at(0), str(tmp_path))["startingOffsets"]
+    assert json.loads(start) == {"feed": {"0": 4, "1": -1, "2": 7, "3": -1}}
+    assert topic.starting_at({}).start == "latest"
+
+
+def test_folder_offsets_rise_with_and_without_the_note(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path), "feed")
+    for texts in ["a"], [], ["b"]:
+        topic.publish(encode_records(lines(spark, *texts)))
+    Folder(spark, topic.path).write_text("_next-offset-feed", "")
+    topic.publish(encode_records(lines(spark, "c")))
+    published = rows_of(topic.read().select("msg_offset", "msg_value"))
+    assert published == [(0, b"a"), (1, b"b"), (2, b"c")]
+
+
 def test_lines_survive_the_trip_through_kafka_records(spark):
     records = encode_records(lines(spark, "", " /话题 ", None)).selectExpr(
         "*", "'feed' AS topic", "3 AS partition", "9L AS offset", "timestamp_millis(1) AS timestamp"

@@ -1,5 +1,6 @@
 """Jobs that read and write log files and topics, run through the command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from hitparade.cli import build_parser, main
@@ -8,9 +9,10 @@ from hitparade.jobs.files import IncrementalTopUrls
 from hitparade.jobs.ingest import recover_rankings, resume_group, start_delivering_lines
 from hitparade.sources.search_index import FolderIndex
 from hitparade.sources.tables import SCHEMAS
+from hitparade.sources.text import read_lines
 from hitparade.sources.topics import ACCESS_TOPIC, FolderTopic
 from hitparade.streaming.runner import finish
-from tests.building import BASE, add_file, at, event, events, frame, rows_of
+from tests.building import BASE, add_file, at, event, frame, lines, rows_of
 
 
 @pytest.fixture
@@ -48,12 +50,25 @@ def test_a_later_file_revises_an_earlier_hour_exactly_once(spark, tmp_path, run,
     run("watch @logs --work @job --top 1 --once")
     write_log("2.log", (5, "/b"), (6, "/b"))
     run("watch @logs --work @job --top 1 --once")
-    job.absorb(events(spark, [event(5, "/b"), event(6, "/b")]), batch_id=1)
+    job.absorb(read_lines(spark, str(tmp_path / "logs/2.log")), batch_id=1)
     rankings = rows_of(job.rankings(spark))
     assert rankings == [(BASE + HOUR, 1, "/b", 3), (BASE + 49 * HOUR, 1, "/z", 1)]
     assert spark.read.parquet(f"{job.folder}/quarantine").count() == 1
 
 
+def test_a_delivery_of_one_line_rewrites_no_other_hour(spark, tmp_path):
+    job = IncrementalTopUrls(str(tmp_path), n=1, max_layers=3)
+    job.absorb(lines(spark, *(f"ip {BASE + n % 3 * HOUR} /{n}" for n in range(30))), 0)
+    written = []
+    for batch_id in 1, 2:
+        before = set(tmp_path.glob("*/data/*/*/*.parquet"))
+        job.absorb(lines(spark, f"ip {BASE} /0"), batch_id)
+        added = set(tmp_path.glob("*/data/*/*/*.parquet")) - before
+        written.append(sum(pq.read_metadata(path).num_rows for path in added))
+    assert written == [1 + 1, 1 + 10 + 1]
+    assert [row[2:] for row in rows_of(job.rankings(spark))] == [("/0", 3), ("/7", 1), ("/8", 1)]
+
+
 def test_an_export_replaces_an_earlier_one_without_destroying_it(spark, tmp_path, run):
     add_file(tmp_path / "old", "log_events", [event(0, "/old")])
     add_file(tmp_path / "new", "log_events", [event(1, "/话题", ip=None), event(2, "/a b")])
@@ -102,6 +117,18 @@ def test_a_resumed_group_ignores_later_commits_and_gets_nothing_twice(spark, tmp
     assert rows_of(spark.read.parquet(f"{folder}/lines")) == [(0, 1, "x"), (0, 2, "x"), (1, 2, "x")]
 
 
+def test_the_live_job_takes_over_at_a_wound_back_commit_once(tmp_path, run, capsys):
+    requests = [(0, "/read"), (1, "/waiting"), (305_000, "/open")]
+    values = [f"ip {BASE + millis} {url}".encode() for millis, url in requests]
+    messages = [(ACCESS_TOPIC, 0, n, None, value, at(0)) for n, value in enumerate(values)]
+    add_file(tmp_path / "topic", "topic_messages", messages)
+    for commits in [(2, at(0)), (1, at(1))], [(0, at(2))]:
+        rows = [("g", ACCESS_TOPIC, 0, *commit) for commit in commits]
+        add_file(tmp_path / "commits", "offset_commits", rows)
+        run("live --topic-folder @topic --commits @commits --group g --work @job --once")
+    assert capsys.readouterr().out == "时间：2024-01-01 00:05:00.0\nNO1: URL=/waiting 访问量=1\n\n"
+
+
 def test_queued_reports_can_be_loaded_twice(spark, tmp_path, run):
     add_file(tmp_path / "queue", "report_documents", [(1, "site", "text", at(0), at(5))])
     for _ in range(2):

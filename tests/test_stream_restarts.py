@@ -6,6 +6,7 @@ from hitparade.functions.times import HOUR, MINUTE, SECOND, Windows
 from hitparade.jobs import monitors
 from hitparade.jobs.totals import HeavyUrls, RunningTotals
 from hitparade.sources.tables import SCHEMAS, stream_parquet
+from hitparade.streaming import runner
 from hitparade.streaming.runner import finish, start_appending
 from hitparade.streaming.windows import ended_visits, error_alerts
 from tests.building import BASE, add_file, at, event, frame, rows_of, us
@@ -37,13 +38,18 @@ def test_the_end_of_the_input_closes_the_last_hour_once(spark, folder, deliver):
     assert rows_of(job.counts(spark)) == [(BASE + HOUR, "/a", 1), (BASE + 2 * HOUR, "", 1)]
 
 
-def test_a_resent_request_counts_once_and_is_forgotten_with_its_hour(spark, folder, deliver):
+@pytest.mark.parametrize("is_local", [True, False])
+def test_a_resent_request_counts_once_and_is_forgotten_with_its_hour(
+    spark, folder, deliver, monkeypatch, is_local
+):
+    monkeypatch.setattr(runner, "is_local", lambda _: is_local)
     job = monitors.DeduplicatedCounts(folder)
     finish(job.start(deliver([event(0, event_id=1), event(30 * MINUTE, event_id=2)])))
     query = job.start(deliver([event(0, event_id=1, received=HOUR), event(2 * HOUR, event_id=3)]))
     finish(query)
     assert rows_of(job.counts(spark)) == [(BASE + HOUR, "/a", 2)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    state = query.lastProgress.stateOperators[0]
+    assert state.numRowsTotal == 1 and ("rocksdbGetCount" in state.customMetrics) != is_local
 
 
 def test_partial_counts_wait_for_a_later_window_and_are_then_released(spark, folder, deliver):
@@ -109,14 +115,15 @@ def test_totals_survive_a_replayed_batch_and_the_folding_of_layers(spark, folder
 
 
 def test_heavy_urls_are_found_among_more_urls_than_the_sketch_holds(spark, folder, deliver):
-    job = HeavyUrls(folder, one_in=20)
+    job = HeavyUrls(folder, one_in=20, shards=4)
     for part in range(2):
         urls = [f"/tail/{part}/{i}" for i in range(3705)] + ["/heavy"] * 200 + ["/light"] * 95
         query = job.start(deliver([event(0, url) for url in urls]))
         finish(query)
     [(url, estimate, total)] = rows_of(job.heavy_urls(spark))
     assert (url, total) == ("/heavy", 8000) and abs(estimate - 400) <= 100
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    state = query.lastProgress.stateOperators[0]
+    assert state.numRowsTotal == job.shards and state.numShufflePartitions > 1
 
 
 def test_results_without_their_checkpoint_are_not_continued(tmp_path, folder, deliver):
