@@ -29,6 +29,9 @@ _TRAITS = {
 # Pauses after a request, in milliseconds. The shares below each are features too.
 _PACES = (SECOND, 5 * SECOND, MINUTE)
 
+# One task orders at most this much of one client's time.
+_SLICE = 5 * SECOND
+
 
 def client_features(events: DataFrame) -> DataFrame:
     """``(ip, hits, features)``: volume, pace and the kinds of requests that each client makes.
@@ -42,7 +45,7 @@ def client_features(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("hits"), F.max(F.xxhash64("url")).alias("page"), *traits)
     )
     pause = F.col("next.time") - F.col("time")
-    paced = with_next(moments, "ip", ["time", "page"], floor_to(F.col("time"), MINUTE)).withColumns(
+    paced = with_next(moments, "ip", ["time", "page"], floor_to(F.col("time"), _SLICE)).withColumns(
         {
             "hour": hour_of_day(F.col("time")),
             "pause": F.when(pause <= VISIT_GAP, pause),

@@ -4,18 +4,19 @@ Neighbours are only ever joined and aggregated, never gathered into a list, so a
 memory. Each pass is written to the shared scratch folder, so a lost executor costs one pass.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.session import configured, shuffle_partitions
+from hitparade.operators.ranking import top_n
+from hitparade.session import cached, configured, shuffle_partitions
 from hitparade.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# PageRank: steps between two written results, and the bounds on the work of one task.
+# PageRank: steps between two written results, and the least work that is worth a task.
 _STEPS_PER_PASS = 10
 _MIN_LINKS_PER_TASK = 10_000
-_MAX_HASHED_NODES_PER_TASK = 2_000_000
 
 # Most graphs are searched to the end within this many levels. Deeper ones get shortcuts.
 _PLAIN_LEVELS = 16
@@ -51,26 +52,23 @@ def _walk_links(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return moving.unionByName(staying, allowMissingColumns=True)
 
 
-def _walk_pass(
-    scores: DataFrame, links: DataFrame, damping: float, has_hubs: bool, join_hint: str
-) -> DataFrame:
+def _walk_pass(scores: DataFrame, links: DataFrame, damping: float, keys: list[str]) -> DataFrame:
     """Several steps towards ``x = 1 + damping * (inflow of x)``, and the score ``before`` the last.
 
     PageRank is proportional to that ``x``, and solving for it needs no total of the dead ends. The
     steps are nested in one statement, so that Spark analyses the long plan once.
     """
-    shard = ", explode(sequence(0L, shards - 1)) AS shard" if has_hubs else ""
+    shard = ", explode(sequence(0L, shards - 1)) AS shard" if "shard" in keys else ""
     steps = "SELECT * FROM {scores}"
     for _ in range(_STEPS_PER_PASS):
         steps = f"""
-            SELECT /*+ {join_hint}(senders) */
-                   target AS id,
+            SELECT target AS id,
                    1 + {float(damping)!r}D * sum(score * share) AS score,
                    max(if(share = 0, score, 0)) AS before,
                    max(shards) AS shards
             FROM {{links}}
             JOIN (SELECT id, score {shard} FROM ({steps})) senders
-                USING ({"id, shard" if has_hubs else "id"})
+                USING ({", ".join(keys)})
             GROUP BY target"""
     return scores.sparkSession.sql(steps, scores=scores, links=links)
 
@@ -85,6 +83,22 @@ def _fixed_plan(tasks: int) -> dict[str, str]:
     }
 
 
+def _settled_scores(
+    vertices: DataFrame, step: Callable[[DataFrame], DataFrame], size: int, tolerance: float
+) -> DataFrame:
+    scores = vertices.selectExpr("id", "1D AS score", "shards")
+    change = F.expr("score - before")
+    while True:
+        scores, sums = materialize_measured(
+            step(scores), total=F.sum("score"), grown=F.sum(change), moved=F.sum(F.abs(change))
+        )
+        if sums["moved"] < tolerance * sums["total"]:
+            return scores.select("id", (F.col("score") / sums["total"]).alias("score"))
+        # The total is the slowest thing to settle, so scale to where a step would not change it.
+        scale = size / (size - sums["grown"])
+        scores = scores.withColumn("score", 1 + scale * (F.col("score") - 1))
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -96,7 +110,8 @@ def page_rank(
 
     The walk is iterated until a step moves the scores by less than ``tolerance`` in all. A node
     with more than ``shard_edges`` outgoing edges is split into shards that different tasks
-    handle. A step takes one shuffle of numbers, or two if there are such hubs.
+    handle. The links are shuffled and sorted once, and kept. A step then takes one shuffle of
+    numbers, or two if there are such hubs.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
@@ -108,22 +123,14 @@ def page_rank(
         return nodes.withColumn("score", F.lit(0.0))
     links, link_count = materialize_counted(_walk_links(vertices, edges))
     tasks = min(shuffle_partitions(spark), 1 + link_count // _MIN_LINKS_PER_TASK)
-    join_hint = "shuffle_hash" if graph["size"] <= tasks * _MAX_HASHED_NODES_PER_TASK else "merge"
-
-    scores = vertices.selectExpr("id", "1D AS score", "shards")
-    change = F.expr("score - before")
-    while True:
-        scores = _walk_pass(scores, links, damping, graph["has_hubs"], join_hint)
-        with configured(spark, _fixed_plan(tasks)):
-            scores, sums = materialize_measured(
-                scores, total=F.sum("score"), grown=F.sum(change), moved=F.sum(F.abs(change))
-            )
-        if sums["moved"] < tolerance * sums["total"]:
-            score = (F.col("score") / sums["total"]).alias("score")
-            return vertices.join(scores, "id").select("node", score)
-        # The total is the slowest thing to settle, so scale to where a step would not change it.
-        scale = graph["size"] / (graph["size"] - sums["grown"])
-        scores = scores.withColumn("score", 1 + scale * (F.col("score") - 1))
+    keys = ["id", "shard"] if graph["has_hubs"] else ["id"]
+    with (
+        configured(spark, _fixed_plan(tasks)),
+        cached(links.repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed,
+    ):
+        step = partial(_walk_pass, links=placed, damping=damping, keys=keys)
+        scores = _settled_scores(vertices, step, graph["size"], tolerance)
+    return vertices.join(scores, "id").select("node", "score")
 
 
 def _doubled(walks: DataFrame) -> DataFrame:
@@ -133,38 +140,44 @@ def _doubled(walks: DataFrame) -> DataFrame:
     return joined.selectExpr("src", "dst", "end_src AS last_src", "end_dst AS last_dst")
 
 
+def _first_walks(edges: DataFrame) -> DataFrame:
+    """Each edge and the one after it: not straight back, and to the node with the most exits."""
+    fan_outs = edges.groupBy(F.col("src").alias("dst")).agg(F.count("*").alias("fan_out"))
+    onward = edges.join(materialize(fan_outs), "dst")
+    exits = top_n(onward, 2, ["src"], by="fan_out", key="dst").groupBy("src").agg(
+        F.min_by("dst", "rank").alias("best"), F.max_by("dst", "rank").alias("second")
+    )
+    return edges.join(materialize(exits.withColumnRenamed("src", "dst")), "dst").selectExpr(
+        "src", "dst", "dst AS last_src", "if(best = src, second, best) AS last_dst"
+    )
+
+
+def _offers(nodes: DataFrame, hops: DataFrame, length: int) -> DataFrame:
+    arrivals = nodes.join(hops, F.expr("node = src"))
+    return arrivals.selectExpr("dst AS node", f"depth + {length} AS depth")
+
+
 def _search_with_shortcuts(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """Finish a search whose remaining nodes lie far away, as on the trail of a crawler.
 
-    Each pass relaxes all edges, and also one walk per edge whose length doubles from pass to
-    pass. A chain is so crossed in a logarithmic number of passes. Walks are real paths, and the
-    search ends only when no edge improves anything, so the depths are exact on any graph.
+    Each pass relaxes the edges of the nodes that improved, and also one walk per edge whose length
+    doubles from pass to pass. Walks avoid dead ends, so a chain is crossed in a logarithmic number
+    of passes. They are real paths, and the search ends only when no edge improves anything, so the
+    depths are exact on any graph.
     """
-    exits = edges.groupBy(F.col("src").alias("dst")).agg(
-        F.min("dst").alias("low"), F.max("dst").alias("high")
-    )
-    walks = edges.join(materialize(exits), "dst").selectExpr(
-        "src", "dst", "dst AS last_src", "if(low = src, high, low) AS last_dst"
-    )
-    known, stride, improved = frontier.select("node", "depth"), 1, True
+    walks, stride, improved = _first_walks(edges), 1, True
+    known = changed = frontier.select("node", "depth")
     while improved:
         walks = materialize(walks)
-        hops = edges.selectExpr("src", "dst", "1L AS length").unionByName(
-            walks.selectExpr("src", "last_dst AS dst", f"{stride + 1}L AS length")
-        )
-        offers = known.join(hops, F.expr("node = src")).selectExpr(
-            "dst AS node", "depth + length AS depth"
-        )
+        leaps = _offers(known, walks.selectExpr("src", "last_dst AS dst"), stride + 1)
         best = (
             known.withColumn("before", F.col("depth"))
-            .unionByName(offers, allowMissingColumns=True)
+            .unionByName(_offers(changed, edges, 1).union(leaps), allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.min("depth").alias("depth"), F.min("before").alias("before"))
-        )
-        best, counts = materialize_measured(
-            best, improved=F.expr("count_if(NOT depth <=> before)"), nodes=F.count("*")
+            .agg(F.min("depth").alias("depth"), F.expr("NOT min(depth) <=> min(before) AS is_new"))
         )
-        known, improved = best.drop("before"), counts["improved"]
+        best, counts = materialize_measured(best, improved=F.count_if("is_new"), nodes=F.count("*"))
+        known, changed, improved = best.drop("is_new"), best.where("is_new"), counts["improved"]
         if stride < counts["nodes"]:
             walks, stride = _doubled(walks), 2 * stride
     arrivals = edges.join(known, F.expr("node = src")).selectExpr(

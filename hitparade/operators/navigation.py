@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 from hitparade.functions.times import MINUTE, VISIT_GAP, micros, period_end
 from hitparade.operators.counting import countable
 from hitparade.operators.graphs import page_rank, shortest_paths
-from hitparade.operators.ordering import with_next
+from hitparade.operators.ordering import with_following
 from hitparade.operators.ranking import top_n
 from hitparade.sources.scratch import materialize
 
-# One task has to handle at most this much of one client's time.
+# Visits are chained from slices of this length, and a slice's URLs go to this many tasks.
 _SLICE = MINUTE
+_SHARDS_PER_SLICE = 1024
 
 
 def requests_with_next(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Every request with ``next_time`` and ``next_url``; both are null where a visit ends."""
     requests = countable(events, "ip", "url").select("ip", "event_time", "url").distinct()
-    linked = with_next(requests, "ip", ["event_time", "url"], period_end("event_time", _SLICE))
-    pause = F.unix_micros("next.event_time") - F.unix_micros("event_time")
-    step = F.when(pause <= micros(gap), F.col("next"))
+    request = F.struct("event_time", "url")
+    linked = with_following(requests, "ip", order=request, value=request)
+    pause = F.unix_micros("following.event_time") - F.unix_micros("event_time")
+    step = F.when(pause <= micros(gap), F.col("following"))
     return linked.select(
         "ip",
         "event_time",
@@ -64,6 +66,7 @@ def entry_exit_urls(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
         countable(events, "ip", "url")
         .groupBy("ip", period_end("event_time", min(gap, _SLICE)).alias("slice"), "url")
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        .withColumn("shard", F.pmod(F.xxhash64("url"), F.lit(_SHARDS_PER_SLICE)))
     )
     in_order = Window.partitionBy("ip").orderBy("slice")
     pause_before = F.col("head.first") - F.lag("tail.last").over(in_order)
@@ -73,6 +76,7 @@ def entry_exit_urls(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
         .agg(
             F.min(F.struct("first", "url")).alias("head"),
             F.max(F.struct("last", "url")).alias("tail"),
+            F.collect_set("shard").alias("shards"),
         )
         .withColumns(
             {
@@ -81,11 +85,12 @@ def entry_exit_urls(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
             }
         )
         .withColumn("visit", F.count_if("opens").over(in_order))
+        .withColumn("shard", F.explode("shards"))
     )
     is_entry = F.expr("opens AND url = head.url")
     is_exit = F.expr("closes AND url = tail.url")
     return (
-        seen.join(slices, ["ip", "slice"], "left")
+        seen.join(slices, ["ip", "slice", "shard"], "left")
         .groupBy("url")
         .agg(
             F.count_distinct("ip", "visit").alias("visits"),

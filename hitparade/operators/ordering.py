@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hitparade.sources.scratch import materialize
+
 
 def with_next(rows: DataFrame, key: str, order: Sequence[str], time_slice: Column) -> DataFrame:
     """Add ``next``, a struct of the ``order`` columns of the key's following row, or null.
@@ -23,3 +25,30 @@ def with_next(rows: DataFrame, key: str, order: Sequence[str], time_slice: Colum
         .withColumn("next", F.coalesce("next", following))
         .drop("_slice", "_is_inside")
     )
+
+
+def with_following(rows: DataFrame, key: str, order: Column, value: Column) -> DataFrame:
+    """Add ``following``: the first non-null ``value`` among the key's later rows, or null.
+
+    Unlike ``with_next`` this needs no slices of time, so it copes with a key whose rows all fall
+    into one instant. A range-partitioned sort cuts the rows into even slices, and a key's part of
+    each slice is told the first value beyond it. The slices are written down because Spark samples
+    their borders. Rows of a key that have a value must differ in ``order``.
+    """
+    sliced = materialize(
+        rows.repartitionByRange(key, order).withColumn("_slice", F.spark_partition_id())
+    )
+
+    def nearest(values: Column, backwards: WindowSpec) -> Column:
+        return F.last(values, True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+    later_slices = Window.partitionBy(key).orderBy(F.desc("_slice"))
+    first_of_slice = F.min_by(value, F.when(value.isNotNull(), order))
+    first_beyond = nearest(first_of_slice, later_slices)
+    beyond = sliced.groupBy("_slice", key).agg(first_beyond.alias("_beyond"))
+    later_rows = Window.partitionBy("_slice", key).orderBy(order.desc())
+    return (
+        sliced.join(materialize(beyond.where("_beyond IS NOT NULL")), ["_slice", key], "left")
+        .withColumn("following", F.coalesce(nearest(value, later_rows), "_beyond"))
+        .drop("_slice", "_beyond")
+    )

@@ -17,6 +17,9 @@ from hitparade.sources.scratch import materialize
 RANKING_COLUMNS = ("window_end", "rank", "url", "hits")
 RANKING_SCHEMA = "window_end BIGINT, rank BIGINT, url STRING, hits BIGINT"
 
+_LARGEST_PARTIAL_TOP = 1000
+_SHARDS = 256
+
 
 def top_n(
     counts: DataFrame,
@@ -28,11 +31,15 @@ def top_n(
     """The first ``n`` rows of each group, with ``rank`` after the group's columns.
 
     Each task keeps only its own first ``n`` per group before the shuffle, so a group's size does
-    not matter. Spark does that for ``n`` up to 1000; beyond it, filter ``rank_all`` instead.
+    not matter. Spark does that for ``n`` up to 1000. Beyond it, groups are first cut in shards.
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
     order = Window.partitionBy(*group).orderBy(F.desc(by), F.desc(key))
+    if n > _LARGEST_PARTIAL_TOP:
+        in_shard = order.partitionBy(*group, F.pmod(F.xxhash64(key), F.lit(_SHARDS)))
+        counts = counts.withColumn("rank", F.row_number().over(in_shard))
+        counts = counts.where(F.col("rank") <= n).drop("rank")
     others = [name for name in counts.columns if name not in group]
     return (
         counts.withColumn("rank", F.row_number().over(order))

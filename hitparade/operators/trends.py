@@ -4,18 +4,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.times import HOUR
-from hitparade.operators.ranking import rank_all
+from hitparade.operators.ranking import top_n
+from hitparade.sources.scratch import materialize
+
+# An hour's counts meet the next hour's leaders in this many tasks.
+_SHARDS_PER_HOUR = 64
 
 
 def rank_movement(hourly: DataFrame, n: int = 10) -> DataFrame:
-    """Each hour's top ``n`` beside their rank and hits an hour earlier, however low that was."""
-    ranked = rank_all(hourly)
-    leaders = ranked.where(F.col("rank") <= n)
-    previous = ranked.selectExpr(
-        f"window_end + {HOUR} AS window_end",
-        "url",
-        "rank AS previous_rank",
-        "hits AS previous_hits",
+    """Each hour's top ``n`` beside their rank and hits an hour earlier, however low that was.
+
+    The earlier hour is not sorted: a leader's rank in it is found by counting those ahead.
+    """
+    hourly = materialize(hourly)
+    earlier = hourly.withColumn("window_end", F.col("window_end") + HOUR)
+    leaders = materialize(top_n(hourly, n))
+    sought = materialize(
+        earlier.join(leaders, ["window_end", "url"], "left_semi")
+        .groupBy("window_end")
+        .agg(F.collect_list(F.struct("hits", "url")).alias("sought"))
+        .withColumn("shard", F.expr(f"explode(sequence(0L, {_SHARDS_PER_HOUR - 1}))"))
+    )
+    previous = (
+        earlier.withColumn("shard", F.pmod(F.xxhash64("url"), F.lit(_SHARDS_PER_HOUR)))
+        .join(sought, ["window_end", "shard"])
+        .selectExpr("window_end", "struct(hits, url) AS other", "explode(sought) AS leader")
+        .groupBy("window_end", F.expr("leader.url AS url"), F.expr("leader.hits AS previous_hits"))
+        .agg(F.expr("count_if(other >= leader) AS previous_rank"))
     )
     return leaders.join(previous, ["window_end", "url"], "left").selectExpr(
         "window_end",

@@ -53,6 +53,17 @@ def test_a_long_two_way_chain_is_searched_in_few_passes(spark, passes):
     assert len(passes) < 20
 
 
+@pytest.mark.parametrize("has_way_back", [False, True])
+def test_dead_ends_do_not_slow_the_search_of_a_chain(spark, passes, has_way_back):
+    chain = shuffled_names(40)
+    edges = [*pairwise(chain), *((node, f"dead end {node}") for node in chain)]
+    edges += [(dst, src) for src, dst in edges if has_way_back]
+    paths = graphs.shortest_paths(nodes_frame(spark, chain[:1]), frame(spark, EDGES, edges), 1)
+    found = {row[0]: row[1:] for row in rows_of(paths)}
+    assert found == brute_force.shortest_paths(chain[0], edges)
+    assert len(passes) <= 10
+
+
 def test_pruning_the_edges_after_the_wide_levels_changes_no_path(spark):
     leaves = shuffled_names(20)
     edges = [("home", leaf) for leaf in leaves] + [(leaf, "a") for leaf in leaves[:3]]
