@@ -1,10 +1,12 @@
-"""Taking URLs apart. Nothing is trimmed or percent-decoded."""
+"""Taking URLs apart. Nothing is trimmed, and only ``form_decode`` decodes."""
 
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hitparade.functions.lines import decode_utf8
+
 
 def path_segments(url: Column | str) -> Column:
     """The non-empty segments of the part before the first ``?`` or ``#``."""
@@ -18,6 +20,18 @@ def query_parameters(url: Column | str) -> Column:
     return F.array_remove(F.split(query, "&"), "")
 
 
+def form_decode(text: Column) -> Column:
+    """Undo ``+`` and ``%XX`` once. A stray ``%`` stays, and bytes that are no UTF-8 give U+FFFD."""
+    spaced = F.replace(text, F.lit("+"), F.lit(" "))
+    pieces = F.regexp_extract_all(spaced, F.lit("%[0-9A-Fa-f]{2}|%|[^%]+"), 0)
+
+    def in_hex(piece: Column) -> Column:
+        return F.when(piece.like(r"\%__"), piece.substr(2, 2)).otherwise(F.hex(piece))
+
+    decoded = decode_utf8(F.unhex(F.array_join(F.transform(pieces, in_hex), "")))
+    return F.when(text.contains("%"), decoded).otherwise(spaced)
+
+
 def join_path(segments: Column) -> Column:
     """Segments as an absolute path; no segments give ``/``."""
     return F.concat(F.lit("/"), F.array_join(segments, "/"))

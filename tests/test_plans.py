@@ -12,6 +12,7 @@ DECLARATIVE = [
     *["partial_counts_top10", "per_field_top10", "route_top10", "local_day_top10"],
     *["distinct_visitor_top10", "failing_url_top10", "render_report", "ranking_streaks"],
     *["url_spikes", "traffic_rollup", "traffic_concentration", "entry_exit_urls"],
+    *["visit_funnel", "visitor_retention", "query_parameter_values"],
     *["url_transitions", "burst_ips", "find_report_gaps", "reconcile_topic_with_files"],
 ]
 

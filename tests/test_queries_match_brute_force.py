@@ -1,5 +1,8 @@
 """The exact queries that SQL cannot state, against plain Python."""
 
+from collections import defaultdict
+from urllib.parse import parse_qsl
+
 import pytest
 
 from tests import brute_force
@@ -53,3 +56,30 @@ def test_scanner_groups(result, data, data_dirs):
         ips = [name for kind, name in group if kind == "ip"]
         expected += [(ip, min(ips), len(ips), len(group) - len(ips)) for ip in ips]
     assert sorted(plain_rows(result)) == sorted(expected)
+
+
+@on("query_parameter_values", "odd", "medium")
+def test_query_parameter_values(result, data, data_dirs):
+    clients = defaultdict(list)
+    for e in log_events(data_dirs[data]):
+        query = (e.url or "").partition("#")[0].partition("?")[2]
+        for pair in set(parse_qsl(query, keep_blank_values=True)):
+            clients[pair].append(e.ip)
+    expected = [(*pair, len(ips), len(set(ips) - {None})) for pair, ips in clients.items()]
+    assert sorted(plain_rows(result)) == sorted(expected)
+
+
+@on("cache_savings", "odd", "medium")
+def test_cache_savings(result, data, data_dirs):
+    requests, expected = defaultdict(set), []
+    for e in brute_force.having(log_events(data_dirs[data]), "url"):
+        if e.status == "200":
+            requests[e.url].add((e.time, e.event_id))
+    for url, own in requests.items():
+        for lifetime in 1, 60, 3600:
+            fetches = expiry = 0
+            for time, _ in sorted(own):
+                if time >= expiry:
+                    fetches, expiry = fetches + 1, time + lifetime * 1_000_000
+            expected.append((url, lifetime, len(own), fetches, len(own) - fetches))
+    assert sorted(plain_rows(result)) == sorted(expected)

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from hitparade.functions.times import DAY, HOUR
+from hitparade.functions.times import DAY, MINUTE
 from hitparade.plans.catalog import all_queries
 from hitparade.session import build_session
 from tests.building import add_file, event
@@ -20,16 +20,17 @@ QUERIES = [
     *["sliding_top10", "rank_in_window", "rank_movement", "per_field_top10"],
     *["distinct_visitor_top10", "traffic_rollup", "traffic_concentration", "url_transitions"],
     *["entry_exit_urls", "burst_ips", "lateness_by_allowance", "stream_visits"],
-    *["stream_dedup_counts", "stream_retry_matches", "classify_bot_ips"],
+    *["stream_dedup_counts", "stream_retry_matches", "classify_bot_ips", "url_importance"],
+    *["url_depth", "predict_next_url", "visit_funnel", "visitor_retention", "cache_savings"],
 ]
 
 
 def write_skewed_log(folder: Path) -> None:
-    """A made-up log in thirds: one crawler's hour, copies of one row, and many clients on ``/``."""
+    """A made-up log in thirds: a crawler's minute, copies of one row, and many clients on ``/``."""
     rng = random.Random(2)
     rows = [event(0, "/copied", "copier", "500")] * HOT_ROWS
     for i in range(1, HOT_ROWS + 1):
-        rows.append(event(rng.randrange(HOUR), f"/trail/{i}", "crawler", event_id=i))
+        rows.append(event(rng.randrange(MINUTE), f"/trail/{i}", "crawler", event_id=i))
         rows.append(event(rng.randrange(DAY), "/", f"client{i // 3}", event_id=-i))
     rng.shuffle(rows)
     for part in range(4):
