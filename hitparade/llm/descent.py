@@ -31,6 +31,7 @@ def descend(
         slope = gradient(parameters)
         direction = _MOMENTUM * direction + (1 - _MOMENTUM) * slope
         scale = _SCALE_MEMORY * scale + (1 - _SCALE_MEMORY) * slope**2
-        move = direction / (1 - _MOMENTUM**step) / np.sqrt(scale / (1 - _SCALE_MEMORY**step) + 1e-16)
+        size = np.sqrt(scale / (1 - _SCALE_MEMORY**step) + 1e-16)
+        move = direction / (1 - _MOMENTUM**step) / size
         parameters = np.maximum(parameters - rate * (1 - step / steps) * move, floor)
     return parameters

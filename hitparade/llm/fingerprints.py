@@ -74,7 +74,8 @@ def _with_fingerprint(rows: DataFrame) -> DataFrame:
     subset = f"int({_SUBSETS_PER_HALVING} * (63 - log2(term + 1D)))"
     run = "slice(terms, first + 1, coalesce(get(firsts, n + 1), size(terms)) - first)"
     signature = f"hex(shiftrightunsigned(xxhash64({run}), {64 - _NARROW_BITS}))"
-    firsts = "array_compact(transform(subsets, (subset, n) -> if(subset = get(subsets, n - 1), NULL, n)))"
+    place_if_first = "(subset, n) -> if(subset = get(subsets, n - 1), NULL, n)"
+    firsts = f"array_compact(transform(subsets, {place_if_first}))"
     narrow = F.expr(f"transform(firsts, (first, n) -> concat(subsets[first], ':', {signature}))")
     return (
         rows.withColumn("subsets", F.expr(f"transform(terms, term -> {subset})"))
@@ -111,7 +112,8 @@ def fingerprint_texts(
             F.expr("count_if(place = 0) AS copies"),
         )
     )
-    each_copy = _with_fingerprint(term_sets).withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    copies = F.expr("explode(sequence(1, copies))")
+    each_copy = _with_fingerprint(term_sets).withColumn("copy", copies)
     return each_copy.select(*stand_ins, "fingerprint").toDF(*keys, "fingerprint")
 
 

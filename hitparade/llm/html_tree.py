@@ -192,10 +192,12 @@ def describe(nodes: list[Node]) -> list[str]:
         )
         if node.text:
             features += " sentence" * node.text.endswith((".", "!", "?"))
-            features += " phrase" * bool(node.size < 200 and _FURNITURE_PHRASE.search(node.text.lower()))
+            has_phrase = node.size < 200 and _FURNITURE_PHRASE.search(node.text.lower())
+            features += " phrase" * bool(has_phrase)
         else:
             features += f" share={4 * (node.size - node.linked) // unlinked}"
-            features += " control" * node.has_control + " most-prose" * (0 < node.prose == most_prose)
+            features += " control" * node.has_control
+            features += " most-prose" * (0 < node.prose == most_prose)
             features += _attribute_features(node.attributes) if node.attributes else ""
         descriptions.append(features)
     return descriptions

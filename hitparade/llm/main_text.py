@@ -195,7 +195,8 @@ def extract_main_text(pages: DataFrame, model: MainTextModel, threshold: float =
             parsed = list(map(parse, batch["html"].tolist()))
             trees = pa.RecordBatch.from_pylist(list(map(_tree, parsed)), _TREE)
             pairs = _Forest(trees, model.features).marginals(model.weights)
-            chances = np.split(pairs[:, :, CONTENT].sum(axis=1), trees["parents"].offsets[1:-1].tolist())
+            page_starts = trees["parents"].offsets[1:-1].tolist()
+            chances = np.split(pairs[:, :, CONTENT].sum(axis=1), page_starts)
             texts, confidences = zip(*map(choose, parsed, map(np.ndarray.tolist, chances)))
             yield (
                 batch.drop_columns("html")

@@ -35,7 +35,9 @@ def _stay_apart(left: str, right: str) -> str:
         across.start < {right}.start AND across.stop > {right}.start
         AND across.stop <= {right}.stop AND across.start >= {left}.start
         AND {tail_from} <= {head_until} AND {head_from} < {tail_until}
-        AND if({tail_until} <= {head_until}, across.rank < {tail_worst}, across.rank <= {head_worst})
+        AND if({tail_until} <= {head_until},
+            across.rank < {tail_worst},
+            across.rank <= {head_worst})
     ) IS NOT TRUE"""
 
 

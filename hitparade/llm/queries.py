@@ -59,7 +59,7 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its class of near copies, at a similarity of 0.8 on five-word shingles."""
+    """Every document's class of near copies, at a similarity of 0.8 on five-word shingles."""
     return near_dedup.near_duplicates(read_corpus(spark, data_dir, "documents"))
 
 
@@ -74,7 +74,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus(spark, data_dir, "documents")
     labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
     scores = toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, labels))
-    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "offending")
+    held_out = is_held_out().alias("held_out")
+    return scores.select("doc_id", held_out, "score", "predicted", "offending")
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

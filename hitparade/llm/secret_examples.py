@@ -22,6 +22,7 @@ _HARMLESS_NAMES = (
     "commit ", "sha256:", "md5 = ", 'checksum="', "request_id=", '"uuid": "', "ETag: ",
     "public_key=", "data:image/png;base64,", "integrity ", "order id ", "token_id: ",
 )
+_TOKEN_PREFIXES = ("ghp_", "glpat-", "sk-", "sk_live_", "AIza")
 _ENDINGS = ("", "\n", '"\n', '", ', " and the rest", ". Next", " to the")
 _PLACEHOLDERS = (
     "${API_KEY}", "$DB_PASSWORD", "<your-token>", "{{secret}}", "%PASSWORD%", "os.environ[",
@@ -70,7 +71,7 @@ class _Shapes:
         return self.one_of(
             f"'AKIA' || upper({self.characters('A-Za-z2-7', 16)})",
             f"'AKIA' || upper({self.hex(16)})",
-            f"{self.text('ghp_', 'glpat-', 'sk-', 'sk_live_', 'AIza')} || {self.alphanumeric(20, 48)}",
+            f"{self.text(*_TOKEN_PREFIXES)} || {self.alphanumeric(20, 48)}",
             f"'xoxb-' || {self.digits(10, 13)} || '-' || {self.alphanumeric(24)}",
             f"'eyJ' || {self.alphanumeric(33)} || '.eyJ' || {self.alphanumeric(40, 80)}",
             f"'-----BEGIN PRIVATE KEY-----\n' || {self.alphanumeric(64)}",
@@ -96,7 +97,9 @@ class _Shapes:
         return f"{name} || {self.text('', '', '=', '2', '/2024')}"
 
 
-def starter_findings(spark: SparkSession, rows_per_kind: int = 400, first_row: int = 0) -> DataFrame:
+def starter_findings(
+    spark: SparkSession, rows_per_kind: int = 400, first_row: int = 0
+) -> DataFrame:
     """``(path, before, value, after, is_secret)``, the same for the same row numbers.
 
     Add reviewed findings of your own by ``unionByName``, or use only those once there are enough.
@@ -119,7 +122,7 @@ def starter_findings(spark: SparkSession, rows_per_kind: int = 400, first_row: i
         (anywhere, harmless, made.one_of(made.opaque(), number), ending, False),
         (anywhere, prose, number, ending, False),
         (anywhere, prose, made.long_word(), ending, False),
-        (anywhere, made.text("key: ", "Author: ", "the secret: "), made.long_word(6), ending, False),
+        (anywhere, made.text("key: ", "Author: ", "a secret: "), made.long_word(6), ending, False),
         (anywhere, made.one_of(prose, key), made.identifier(), ending, False),
         (anywhere, made.one_of(key, password), made.text(*_PLACEHOLDERS), ending, False),
         (anywhere, login, made.text("password", "pass", *_PLACEHOLDERS[:5]), host, False),

@@ -125,7 +125,9 @@ def train_secret_forest(
     return SecretForest(tuple(_tree_sql(lines, names) for lines in descriptions))
 
 
-def _with_scores(rows: DataFrame, candidates: Column, path: Column, forest: SecretForest) -> DataFrame:
+def _with_scores(
+    rows: DataFrame, candidates: Column, path: Column, forest: SecretForest
+) -> DataFrame:
     """The whole ``row``, its ``(before, value, after)`` ``candidates``, and their ``scores``.
 
     Features are bound inside a lambda, so each is computed once however many trees ask for it.
@@ -139,7 +141,7 @@ def _with_scores(rows: DataFrame, candidates: Column, path: Column, forest: Secr
     return (
         rows.select(F.struct("*").alias("row"), candidates.alias("candidates"), path.alias("path"))
         .select("row", "candidates", F.transform("candidates", describe).alias("features"))
-        .selectExpr("row", "candidates", f"transform(features, f -> nvl2(f, {votes}, 0D)) AS scores")
+        .withColumn("scores", F.expr(f"transform(features, f -> nvl2(f, {votes}, 0D))"))
     )
 
 
@@ -161,7 +163,8 @@ def _scan(documents: DataFrame, forest: SecretForest, path: str | None) -> DataF
 def score_findings(findings: DataFrame, forest: SecretForest) -> DataFrame:
     """Findings of any scanner, as for training, with the share of trees that see a secret."""
     parts = (or_empty(name).alias(name) for name in ("before", "value", "after"))
-    scored = _with_scores(findings.drop("score"), F.array(F.struct(*parts)), or_empty("path"), forest)
+    candidates = F.array(F.struct(*parts))
+    scored = _with_scores(findings.drop("score"), candidates, or_empty("path"), forest)
     return scored.selectExpr("row.*", "scores[0] AS score")
 
 

@@ -87,7 +87,8 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     """``(context_limit, tokens_kept, tokens_lost, documents_cut)`` for limits of 0 or more."""
     limit = F.col("context_limit")
     is_longest = F.col("documents") == F.col("documents_at_least")
-    asked = histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<long>")))
+    each_limit = F.explode(F.lit(list(limits)).cast("array<long>"))
+    asked = histogram.withColumn("context_limit", each_limit)
     longer = F.col("documents_at_least") - F.expr("if(context_limit < n_tokens, 0, documents)")
     return asked.where(
         (limit > F.col("previous_length")) & ((limit <= F.col("n_tokens")) | is_longest)

@@ -155,7 +155,8 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
             reports = [_normalise(path, target_uri, level) for path in batch["path"].tolist()]
             yield pa.RecordBatch.from_pylist(reports, _REPORT)
 
-    archives = spark.read.load(source, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True)
+    files = spark.read.options(pathGlobFilter="*.gz", recursiveFileLookup=True)
+    archives = files.load(source, "binaryFile")
     return materialize(archives.select("path").mapInArrow(normalise, from_arrow_schema(_REPORT)))
 
 

@@ -31,7 +31,8 @@ def payload_digest(payload: Column) -> Column:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a revisit can name its response and a retry writes the same."""
     name = F.md5(F.concat_ws(" ", page_id, "content"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _target_uri(url: Column) -> Column:

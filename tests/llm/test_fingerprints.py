@@ -37,7 +37,8 @@ def test_fingerprints_are_equal_just_when_the_terms_in_the_band_are(lexicon, pri
     band = {word for word, n in frequencies.items() if BAND[0] <= log(len(CORPUS) / n) <= BAND[1]}
     assert lexicon.size == len(band)
     shuffled = " ".join(reversed(CORPUS[0].upper().split()[1:-1] * 2))
-    texts = [*CORPUS, shuffled, f"{CORPUS[0]} unseen", f"{CORPUS[0]} {min(band - words_of(CORPUS[0]))}"]
+    new_term = min(band - words_of(CORPUS[0]))
+    texts = [*CORPUS, shuffled, f"{CORPUS[0]} unseen", f"{CORPUS[0]} {new_term}"]
     prints = prints_of(texts)
     assert prints[0] == prints[-3] == prints[-2] != prints[-1]
     for (a, print_a), (b, print_b) in combinations(zip(texts, prints), 2):
@@ -60,7 +61,8 @@ def test_odd_rows_with_and_without_a_broadcast(spark, lexicon, monkeypatch, caps
     assert len({row[-1] for row in rows}) == len({text or "" for _, text in ODD_ROWS})
     assert "Python" not in plan_of(result, capsys)
     monkeypatch.setattr(fingerprints, "_MAX_BROADCAST_TERMS", 0)
-    assert rows_of(fingerprint_texts(documents(spark, ODD_ROWS), lexicon, result.columns[:3])) == rows
+    shuffled = fingerprint_texts(documents(spark, ODD_ROWS), lexicon, result.columns[:3])
+    assert rows_of(shuffled) == rows
 
 
 def test_an_empty_table(spark):

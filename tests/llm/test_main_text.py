@@ -38,7 +38,8 @@ def test_marginals_equal_those_of_enumerating_all_states():
     for states in product(range(3), repeat=7):
         cells = np.arange(7), np.array([*states, WRAPPER])[parents], states
         expected[cells] += np.exp(potentials[cells].sum())
-    assert pair_marginals(parents, depths, potentials) == pytest.approx(expected / expected[0].sum())
+    expected /= expected[0].sum()
+    assert pair_marginals(parents, depths, potentials) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -64,7 +65,8 @@ def test_hostile_markup_is_read_in_linear_time(piece):
 
 def test_held_out_pages_are_extracted_exactly(spark, model):
     held_out = {seed: page(seed) for seed in range(100, 160)}
-    found = extract_main_text(pages(spark, [(n, "u", html) for n, (html, _) in held_out.items()]), model)
+    rows = [(n, "u", html) for n, (html, _) in held_out.items()]
+    found = extract_main_text(pages(spark, rows), model)
     expected = [(n, "u", text, len(text)) for n, (_, text) in held_out.items()]
     assert rows_of(found.drop("confidence")) == expected
 
@@ -72,7 +74,7 @@ def test_held_out_pages_are_extracted_exactly(spark, model):
 def test_odd_pages(spark, model):
     lines = [f"Line {n} 😀." for n in range(30_000)]
     long = f"<article>{''.join(f'<div><p>{line}</div>' for line in lines)}"
-    rows = [(1, None, None), (1, None, None), (None, "u", ""), (2, "u", "<aside><p>no"), (3, "u", long)]
+    rows = [*[(1, None, None)] * 2, (None, "u", ""), (2, "u", "<aside><p>no"), (3, "u", long)]
     texts = ["", "", "", "", "\n".join(lines)]
     found = rows_of(extract_main_text(pages(spark, rows), model))
     expected = [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]

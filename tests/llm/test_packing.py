@@ -34,7 +34,8 @@ def test_every_token_is_packed_once_with_little_padding(spark, token_ids, packin
         for doc_id, start, length, doc_tokens, offset in pieces:
             unpacked.update((doc_id, doc_tokens, start + n, ids[offset + n]) for n in range(length))
     expected = [(doc_id, [*token_ids(text), 1]) for doc_id, text in ROWS]
-    assert unpacked == Counter((d, len(ids), *token) for d, ids in expected for token in enumerate(ids))
+    tokens = ((doc_id, len(ids), *token) for doc_id, ids in expected for token in enumerate(ids))
+    assert unpacked == Counter(tokens)
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     assert unpacked.total() > 0.98 * 256 * len(sequences)
     if packing.max_padding == 256:

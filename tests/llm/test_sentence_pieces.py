@@ -28,7 +28,8 @@ def encoded(rows, processor) -> Counter:
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, processor):
     rng = Random(1)
-    pieces = [processor.id_to_piece(n).replace("▁", " ") for n in range(SPECIAL_AND_BYTE_PIECES, 32_000)]
+    ordinary = range(SPECIAL_AND_BYTE_PIECES, 32_000)
+    pieces = [processor.id_to_piece(n).replace("▁", " ") for n in ordinary]
     texts = ["".join(rng.choices(pieces[: rng.choice([300, 32_000])], k=20)) for _ in range(300)]
     texts += [character * n + "x" for character in " -=a\n" for n in range(1, 40)]
     rows = [*ODD_ROWS, *enumerate(texts, 10)]
@@ -56,7 +57,8 @@ def test_tables_full_of_ties_and_of_merges_out_of_order(spark, tmp_path, model_t
 def test_decoding_odd_ids(spark, processor):
     word, stray_byte = processor.piece_to_id("▁the"), processor.piece_to_id("<0xFF>")
     sound = [[1, word, word, 2], [0, word], [stray_byte, word], [1], []]
-    lists = spark.createDataFrame([(ids,) for ids in [*sound, None, [None, -1, 10**6]]], "ids ARRAY<INT>")
+    rows = [(ids,) for ids in [*sound, None, [None, -1, 10**6]]]
+    lists = spark.createDataFrame(rows, "ids ARRAY<INT>")
     texts = [text for (text,) in lists.select(decode_pieces(F.col("ids"))).collect()]
     assert texts == [processor.decode(ids) for ids in [*sound, [], [0, 0, 0]]]
 

@@ -71,7 +71,8 @@ def test_the_query_learns_nothing_from_held_out_labels(spark, data_dirs, tmp_pat
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{data_dirs['medium']}/documents.parquet")
     scores = queries.toxicity_scores(spark, data_dirs["medium"])
-    assert sorted(scores.collect()) == sorted(queries.toxicity_scores(spark, str(tmp_path)).collect())
+    misled = queries.toxicity_scores(spark, str(tmp_path))
+    assert sorted(scores.collect()) == sorted(misled.collect())
     held_out = scores.where("held_out").join(labels, "doc_id")
     right, clean = held_out.selectExpr("avg(int(predicted = toxic))", "avg(1 - toxic)").first()
     assert right > max(clean, 0.94)

@@ -73,5 +73,6 @@ def test_damaged_archives_are_reported_and_hold_up_no_other(spark, folders):
         (source / str(number)).mkdir(parents=True)
         (source / str(number) / "same-name.warc.gz").write_bytes(content)
     report = rows_of(normalise_archives(spark, str(source), str(target)))
-    assert [(records, bool(error)) for *_, records, error in report] == [(2, False), *[(0, True)] * 5]
+    outcomes = [(records, bool(error)) for *_, records, error in report]
+    assert outcomes == [(2, False), *[(0, True)] * 5]
     assert len(list(target.iterdir())) == read_records(spark, str(target)).count() == 2
