@@ -31,7 +31,7 @@ _FURNITURE_NAME = re.compile(
     r"|banner|menu|navbar|navigation|breadcrumb|masthead|footer|sidebar|widget|related|recommend"
     r"|popular|share|social|comment(?!ary)|disqus|discussion|cookie|consent|gdpr|notice|alert|modal"
     r"|popup|dialog|newsletter|subscri|signup|login|search|pagina|copyright|legal|contentinfo"
-    r"|complementary"
+    r"|complementary|respon(?:d|ses)"
 )
 _ARTICLE_NAME = re.compile(r"article|content|entry|post|story|main|body|text|prose")
 # Phrases that furniture says about itself.
@@ -81,7 +81,7 @@ class _TreeBuilder:
         self._linked += len(raw.strip()) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or (attributes and self._stands_alone(tag, attributes)):
             self.end_block()
             while self._top().tag == "p" or self._top().tag in _ENDED_BY.get(tag, ()):
                 self._pop()
@@ -98,7 +98,7 @@ class _TreeBuilder:
             self._top().has_control = True
 
     def end(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or tag == self._top().tag:
             self.end_block()
             while self._open_tags[tag] and self._pop() != tag:
                 continue
@@ -112,6 +112,15 @@ class _TreeBuilder:
             self.nodes.append(node)
         self._pending, self._linked = [], 0
 
+    def _stands_alone(self, tag: str, attributes: str) -> bool:
+        """Whether an inline element is furniture by name and lies between blocks, not in one."""
+        return (
+            tag in ("ins", "small", "span")
+            and self._top().tag in ("#page", "article", "div", "main", "section")
+            and not any(map(str.strip, self._pending[-2:]))
+            and "furniture-name" in _attribute_features(attributes.lower())
+        )
+
     def _top(self) -> Node:
         return self.nodes[self._open[-1]]
 
@@ -138,7 +147,8 @@ def parse(page: str) -> list[Node]:
             builder.end(tag)
         elif tag:
             builder.start(tag, markup[3])
-            if tag in _UNREAD and tag not in never_closed and not markup[3].endswith("/"):
+            is_unread = tag in _UNREAD or (tag == "span" and _HIDDEN.search(markup[3]))
+            if is_unread and tag not in never_closed and not markup[3].endswith("/"):
                 if closing := re.compile(rf"(?i)</{tag}\b").search(page, at):
                     at = closing.start()
                 elif tag in ("script", "style"):

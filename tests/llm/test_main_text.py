@@ -49,6 +49,7 @@ def test_marginals_equal_those_of_enumerating_all_states():
         ('<script>x = "</p>"</script><!-- <p>no --><style>p {}</style>1 < 2', ["1 < 2"]),
         ('<title>no</title><a title="a > b" href=x>yes</a></div><svg/>!', ["yes", "!"]),
         ("<select><option>no</select>yes<script>never closed", ["yes"]),
+        ("a <span hidden>no</span><span class=comment>b</span> c", ["a b c"]),
         ("cut off <div class=", ["cut off"]),
         (f"&#{'9' * 5000};", ["�"]),
     ],
