@@ -156,9 +156,12 @@ def _numbered(windows: Iterable[_Window], packing: Packing, merged: bool) -> Bat
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
-    """``(sequence_id, doc_id, start, length, doc_tokens, offset, ids)`` for every packed piece."""
+    """One row for each of the sequences' ``pieces``, with its own ``ids`` and their checksum."""
     ids = F.expr(f"substring(ids, int({_ID_BYTES} * offset + 1), int({_ID_BYTES} * length))")
-    return sequences.select("sequence_id", F.inline("pieces"), "ids").withColumn("ids", ids)
+    pieces = sequences.select("sequence_id", F.inline("pieces"), "ids").withColumn("ids", ids)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def pack_documents(

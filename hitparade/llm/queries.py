@@ -37,10 +37,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     sequences = packing.pack_documents(read_corpus(spark, data_dir, "documents"))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.sequence_pieces(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
+    return packing.sequence_pieces(sequences).drop("ids")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
