@@ -201,7 +201,8 @@ def unusual_hours(events: DataFrame, threshold: float = 4.0, urls: int = 3) -> D
     cells = materialize(_cells(events))
     hours = materialize(_watched_hours(events))
     departures = materialize(_volume_departures(hours).unionByName(_mix_departures(cells, hours)))
-    findings = materialize(_scored(departures).where(F.abs("score") >= threshold))
+    scored = _scored(departures).where("signal != 'server_errors' OR value = '5xx'")
+    findings = materialize(scored.where(F.abs("score") >= threshold))
     is_drop = F.col("score") < 0
     # A finding is a hot key by nature, so its rows must not stay together after the join.
     involved = _by_signal(cells).join(findings, _FINDING, "left_semi").repartition(*_FINDING, "url")
