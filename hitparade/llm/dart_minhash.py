@@ -48,13 +48,38 @@ class WeightedSet:
         return xxhash.xxh3_128_digest(self.elements.tobytes() + self.weights.astype("f4").tobytes())
 
     def similarity(self, other: "WeightedSet") -> float:
-        """The weighted Jaccard similarity: the sum of the smaller weights over that of the larger."""
+        """The weighted Jaccard similarity: the smaller weights' sum over the larger ones'."""
         places = np.searchsorted(other.elements, self.elements).clip(max=len(other.elements) - 1)
         is_common = other.elements[places] == self.elements
         common = np.minimum(self.weights, other.weights[places])[is_common].sum()
         return common / (self.weights.sum() + other.weights.sum() - common)
 
 
+class SetIndex:
+    """Some sets by element, to compare another set with all of them at once."""
+
+    def __init__(self, sets: list[WeightedSet]) -> None:
+        owners, elements, weights = _flattened(sets)
+        order = np.argsort(elements)
+        self._owners, self._elements, self._weights = owners[order], elements[order], weights[order]
+        self._totals = np.bincount(owners, weights, len(sets))
+
+    def similarities(self, other: WeightedSet) -> np.ndarray:
+        first, end = (self._elements.searchsorted(other.elements, at) for at in ("left", "right"))
+        element, place = expand(end - first)
+        entries = first[element] + place
+        smaller = np.minimum(self._weights[entries], other.weights[element])
+        common = np.bincount(self._owners[entries], smaller, len(self._totals))
+        return common / (self._totals + other.weights.sum() - common)
+
+
+def _flattened(sets: list[WeightedSet]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of the set, the hash and the weight of every element."""
+    owners = np.repeat(np.arange(len(sets)), np.fromiter((len(s.elements) for s in sets), int))
+    elements = np.concatenate([np.empty(0, np.uint64), *(each.elements for each in sets)])
+    return owners, elements, np.concatenate([[], *(each.weights for each in sets)])
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int, repeat_weight: float) -> list[WeightedSet]:
     """The runs of lower-cased words in each text, weighing ``1 + repeat_weight * log(count)``.
 
@@ -76,10 +101,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int, repeat_weight: float) -> l
 
 
 def _throw(sets: list[WeightedSet], expected: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The set, identity and rank of the earliest darts that hit each set, about ``expected`` each."""
-    owner, _ = expand(np.array([len(each.elements) for each in sets]))
-    elements = np.concatenate([each.elements for each in sets])
-    weights = np.concatenate([each.weights for each in sets])
+    """The set, identity and rank of about ``expected`` of the earliest darts that hit each set."""
+    owner, elements, weights = _flattened(sets)
     last_rank = expected / np.bincount(owner, weights)
 
     element, strip = expand(np.ceil(weights).astype(int))

@@ -4,10 +4,10 @@ Texts with the same shingles become one node, and nodes that agree in a band sha
 bucket's pairs are never listed. Its members are compared with one pivot, which settles a group of
 near copies of any size with one comparison each.
 
-Buckets that still hold several classes are searched further, so that no link is lost. First, nodes
-go that have too many shingles unknown to other classes to reach the threshold; that dissolves the
-buckets which a much-quoted passage makes. Then ever more pivots are compared with the members of
-other classes, until each bucket holds one class or has been searched out.
+Buckets that still hold several classes are searched out, so that no link is lost. From crowded ones
+the nodes go that have too many shingles unknown to other classes to reach the threshold, which
+dissolves the buckets that a much-quoted passage makes. What remains is compared in blocks of
+bounded size, never within a bucket's largest class, and only links that join two classes come out.
 """
 
 from dataclasses import dataclass
@@ -15,20 +15,23 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.llm.batches import Batches, by_size, offsets_of
+from hitparade.llm.batches import Batches, by_size
 from hitparade.llm.corpus import ids_and_texts, row_key
-from hitparade.llm.dart_minhash import WeightedSet, band_keys, shingle_sets, signatures
+from hitparade.llm.dart_minhash import SetIndex, WeightedSet, band_keys, shingle_sets, signatures
 from hitparade.operators.graphs import connected_components
-from hitparade.sources.scratch import materialize, materialize_counted
+from hitparade.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Bytes of text to shingle at once, and how many of them the darts of one signature are worth.
 _SHINGLING_BYTES = 1 << 20
 _SIGNATURE_BYTES = 4096
 
-_PIVOT_GROWTH = 16
+# A block holds about this many nodes, or fewer if they have more shingles than this together.
+_BLOCK_NODES = 256
+_BLOCK_WEIGHT = 500_000
+
 # Sums of weights may be off by this much, so a similarity exactly at the threshold still counts.
 _ROUNDING = 1e-9
 
@@ -56,9 +59,12 @@ class Similarity:
     def sets(self, texts: pa.Array) -> list[WeightedSet]:
         return shingle_sets(texts, self.shingle_words, self.repeat_weight)
 
+    def is_reached_by(self, score: np.ndarray | Column) -> np.ndarray | Column:
+        return score >= self.threshold - _ROUNDING
+
 
 def sketch_documents(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``(doc_id, row, content, weight, buckets)``: a hash, total weight and band keys of each set."""
+    """``(doc_id, row, content, weight, buckets)``: each set's hash, weight and band keys."""
 
     def sketch(batches: Batches) -> Batches:
         for batch in by_size(batches, "text", _SHINGLING_BYTES, _SIGNATURE_BYTES):
@@ -71,7 +77,7 @@ def sketch_documents(documents: DataFrame, similarity: Similarity = Similarity()
                     "row": batch["row"],
                     "content": [each.digest() for each in sets],
                     "weight": [each.weights.sum() for each in sets],
-                    "buckets": pa.ListArray.from_arrays(offsets_of([bands] * len(sets)), keys.ravel()),
+                    "buckets": pa.array(list(keys), pa.list_(pa.int64())),
                 }
             )
 
@@ -79,45 +85,20 @@ def sketch_documents(documents: DataFrame, similarity: Similarity = Similarity()
     return ids_and_texts(documents).withColumn("row", row_key()).mapInArrow(sketch, schema)
 
 
-def _in_mixed_buckets(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets with several classes, each with its bucket's size and first node."""
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.min("node").alias("first"),
-        (F.min("label") < F.max("label")).alias("is_mixed"),
-    )
-    mixed = materialize(buckets.where("is_mixed").drop("is_mixed"))
-    return materialize_counted(members.drop("size", "first").join(mixed, "bucket"))
-
-
-def _candidates(pivots: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Pivots paired once with the members of other classes that their weights allow."""
-    common = F.least("p.sharable", "m.sharable")
-    best_case = common / (F.col("p.weight") + F.col("m.weight") - common)
-    ends = [F.struct(f"{side}.node", f"{side}.label") for side in "pm"]
-    return (
-        pivots.alias("p")
-        .join(members.alias("m"), "bucket")
-        .where((F.col("p.label") != F.col("m.label")) & (best_case >= threshold - _ROUNDING))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .selectExpr("a.node AS a", "b.node AS b", "a.label AS src", "b.label AS dst")
-        .distinct()
-    )
-
-
-def _links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``(src, dst)`` classes of the candidates whose whole texts are similar enough."""
+def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(src, dst)`` for the members that are near copies of a bucket's pivot."""
 
     def verify(batches: Batches) -> Batches:
-        for wide in by_size(batches, "a_text", _SHINGLING_BYTES):
-            for batch in by_size([wide], "b_text", _SHINGLING_BYTES):
-                both = pa.concat_arrays([batch["a_text"], batch["b_text"]]).dictionary_encode()
+        for wide in by_size(batches, "a", _SHINGLING_BYTES):
+            for batch in by_size([wide], "b", _SHINGLING_BYTES):
+                both = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
                 sets = similarity.sets(both.dictionary)
                 pairs = both.indices.to_numpy().reshape(2, -1).T
                 scores = np.array([sets[a].similarity(sets[b]) for a, b in pairs])
-                yield batch.select(["src", "dst"]).filter(scores >= similarity.threshold - _ROUNDING)
+                yield batch.select(["src", "dst"]).filter(similarity.is_reached_by(scores))
 
-    paired = candidates.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
+    pairs = members.selectExpr("node AS src", "pivot AS dst").distinct()
+    paired = pairs.join(texts.toDF("dst", "b"), "dst").join(texts.toDF("src", "a"), "src")
     return paired.mapInArrow(verify, "src LONG, dst LONG")
 
 
@@ -126,63 +107,113 @@ def _relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return renamed.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")
 
 
+def _in_mixed_buckets(members: DataFrame) -> tuple[DataFrame, dict]:
+    """The members of buckets with several classes, and how many there are and are ``crowded``.
+
+    Each gets its bucket's ``size`` and ``bulk``, in nodes and weight, and its ``main`` class.
+    """
+    members = members.select("bucket", "node", "label", "weight")
+    classes = members.groupBy("bucket", "label").agg(
+        F.count("*").alias("size"), F.sum("weight").alias("bulk")
+    )
+    buckets = classes.groupBy("bucket").agg(
+        F.sum("size").alias("size"),
+        F.sum("bulk").alias("bulk"),
+        F.max(F.struct("size", "label", "bulk")).alias("main"),
+    )
+    mixed = buckets.where("main.size < size").withColumn("crowded", F.col("size") > _BLOCK_NODES)
+    return materialize_measured(
+        members.join(materialize(mixed), "bucket"), all=F.count("*"), crowded=F.count_if("crowded")
+    )
+
+
 def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that can still have a link, with the weight that other classes also have."""
+    """The members that have enough weight on shingles which other classes have too."""
 
     def explode(batches: Batches) -> Batches:
         for batch in by_size(batches, "text", _SHINGLING_BYTES):
             sets = similarity.sets(batch["text"])
             owners = np.repeat(np.arange(len(sets)), [len(each.elements) for each in sets])
             elements = np.concatenate([each.elements for each in sets]).view(np.int64)
-            yield (
-                batch.select(["node", "label"])
-                .take(owners)
-                .append_column("shingle", pa.array(elements))
-                .append_column("weight", pa.array(np.concatenate([each.weights for each in sets])))
-            )
+            shares = np.concatenate([each.weights / each.weights.sum() for each in sets])
+            rows = batch.select(["node", "label"]).take(owners)
+            yield rows.append_column("shingle", elements).append_column("share", shares)
 
-    shingles = (
-        texts.join(materialize(members.select("node", "label").distinct()), "node")
-        .mapInArrow(explode, "node LONG, label LONG, shingle LONG, weight DOUBLE")
-    )
+    labelled = texts.join(members.select("node", "label").distinct(), "node")
+    shingles = labelled.mapInArrow(explode, "node LONG, label LONG, shingle LONG, share DOUBLE")
     crossing = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses"))
-    sharable = (
+    linkable = (
         shingles.join(materialize(crossing.where("crosses")), "shingle", "left_semi")
         .groupBy("node")
-        .agg(F.sum("weight").alias("sharable"))
+        .agg(similarity.is_reached_by(F.sum("share")).alias("is_linkable"))
     )
-    measured = members.drop("sharable").join(sharable, "node")
-    return materialize(
-        measured.where(F.col("sharable") / F.col("weight") >= similarity.threshold - _ROUNDING)
+    return materialize(members.join(linkable.where("is_linkable"), "node", "left_semi"))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Each member once for every pair of blocks, ``low`` and ``high``, that it is compared in.
+
+    The blocks of a bucket's main class are numbered last, and do not meet one another.
+    """
+
+    def blocks(size: str, bulk: str) -> str:
+        return f"ceil(greatest(({size}) / {_BLOCK_NODES}, ({bulk}) / {_BLOCK_WEIGHT}))"
+
+    others, mains = blocks("size - main.size", "bulk - main.bulk"), blocks("main.size", "main.bulk")
+    is_main, draw = "label = main.label", "xxhash64(node)"
+    return members.selectExpr(
+        "*",
+        f"if({is_main}, {others} + pmod({draw}, {mains}), pmod({draw}, {others})) AS block",
+        f"explode(sequence(0, {others} + if({is_main}, 0, {mains}) - 1)) AS met",
+    ).selectExpr(
+        "bucket", "node", "label", "block", "least(block, met) low", "greatest(block, met) high"
     )
 
 
+def _tile_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(src, dst)`` classes: within each tile, as few links as join all that belong together."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        sets = similarity.sets(tile["text"].combine_chunks())
+        blocks, labels = tile["block"].to_numpy(), tile["label"].to_numpy().copy()
+        lows, highs = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+        index, links = SetIndex([sets[number] for number in highs]), []
+        for low in lows:
+            near = highs[similarity.is_reached_by(index.similarities(sets[low]))]
+            for other in set(labels[near]) - {labels[low]}:
+                links.append((labels[low], other))
+                labels[labels == other] = labels[low]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["src", "dst"])
+
+    by_tile = tiles.join(texts, "node").groupBy("bucket", "low", "high")
+    return by_tile.applyInArrow(search, "src LONG, dst LONG")
+
+
 def _merges(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> list[DataFrame]:
     """Tables that rename class labels. Applied in turn to node numbers, they give the classes."""
-    members, remaining = _in_mixed_buckets(
-        nodes.selectExpr(
-            "node", "node AS label", "weight", "weight AS sharable", "explode(buckets) AS bucket"
-        )
+    banded = nodes.selectExpr("node", "weight", "explode(buckets) AS bucket")
+    buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    members, count = materialize_counted(
+        banded.join(materialize(buckets.where("size > 1")), "bucket").where("node != pivot")
     )
-    if not remaining:
+    if not count:
         return []
+    involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     texts = materialize(
         ids_and_texts(documents)
-        .withColumn("row", row_key())
-        .join(materialize(nodes.join(members, "node", "left_semi").select("row", "node")), "row")
+        .select(row_key().alias("row"), "text")
+        .dropDuplicates(["row"])
+        .join(nodes.join(involved, "node", "left_semi"), "row")
         .select("node", "text")
-        .distinct()
     )
-    merges = []
-    while remaining:
-        drawn = _PIVOT_GROWTH ** len(merges) - 1
-        is_pivot = F.expr(f"node = first OR pmod(xxhash64(node), size) < {drawn}")
-        candidates = _candidates(members.where(is_pivot), members, similarity.threshold)
-        merges.append(materialize(connected_components(_links(candidates, texts, similarity))))
-        members, remaining = _in_mixed_buckets(_relabel(members.where(~is_pivot), merges[-1]))
-        if remaining:
-            members, remaining = _in_mixed_buckets(_linkable(members, texts, similarity))
-    return merges
+    by_pivots = materialize(connected_components(_pivot_links(members, texts, similarity)))
+    members, counts = _in_mixed_buckets(_relabel(members.selectExpr("*", "node label"), by_pivots))
+    if counts["crowded"]:
+        thinned = _linkable(members.where("crowded"), texts, similarity)
+        members, counts = _in_mixed_buckets(members.where("NOT crowded").unionByName(thinned))
+    if not counts["all"]:
+        return [by_pivots]
+    return [by_pivots, connected_components(_tile_links(_tiles(members), texts, similarity))]
 
 
 def _classes(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
