@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitparade.llm.corpus import or_empty, row_key
+from hitparade.llm.corpus import hash128, or_empty, row_key
 
 # Words that identifiers, placeholders and weak passwords are made of.
 DICTIONARY = """
@@ -181,7 +181,8 @@ def find_secrets(
     ignored, and an empty table gives an empty result.
     """
     place = or_empty(path) if path else F.lit("")
-    rows = documents.select("doc_id", "text", row_key().alias("key"), place.alias("path"))
+    key = hash128(F.concat(row_key(), place.cast("binary")))
+    rows = documents.select("doc_id", "text", key.alias("key"), place.alias("path"))
     spans = (
         _scan(rows, forest, "path")
         .select("row.key", "row.doc_id", F.arrays_zip("candidates", "scores").alias("scored"))
