@@ -1,7 +1,8 @@
 """Iterative graph algorithms over DataFrames of ``node`` and of ``(src, dst)`` edges.
 
 Neighbours are only ever joined and aggregated, never gathered into a list, so a hub costs no
-memory. Each pass is written to the shared scratch folder, so a lost executor costs one pass.
+memory. Each pass is written to the shared scratch folder, so a lost executor costs one pass, and
+is deleted once the next one is there.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,12 @@ from pyspark.sql import functions as F
 
 from hitparade.operators.ranking import top_n
 from hitparade.session import cached, configured, shuffle_partitions
-from hitparade.sources.scratch import materialize, materialize_counted, materialize_measured
+from hitparade.sources.scratch import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 # PageRank: steps between two written results, and the least work that is worth a task.
 _STEPS_PER_PASS = 10
@@ -86,12 +92,14 @@ def _fixed_plan(tasks: int) -> dict[str, str]:
 def _settled_scores(
     vertices: DataFrame, step: Callable[[DataFrame], DataFrame], size: int, tolerance: float
 ) -> DataFrame:
-    scores = vertices.selectExpr("id", "1D AS score", "shards")
+    scores = earlier = vertices.selectExpr("id", "1D AS score", "shards")
     change = F.expr("score - before")
     while True:
         scores, sums = materialize_measured(
             step(scores), total=F.sum("score"), grown=F.sum(change), moved=F.sum(F.abs(change))
         )
+        discard(earlier)
+        earlier = scores
         if sums["moved"] < tolerance * sums["total"]:
             return scores.select("id", (F.col("score") / sums["total"]).alias("score"))
         # The total is the slowest thing to settle, so scale to where a step would not change it.
@@ -167,6 +175,7 @@ def _search_with_shortcuts(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """
     walks, stride, improved = _first_walks(edges), 1, True
     known = changed = frontier.select("node", "depth")
+    written = []
     while improved:
         walks = materialize(walks)
         leaps = _offers(known, walks.selectExpr("src", "last_dst AS dst"), stride + 1)
@@ -177,6 +186,9 @@ def _search_with_shortcuts(frontier: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.min("depth").alias("depth"), F.expr("NOT min(depth) <=> min(before) AS is_new"))
         )
         best, counts = materialize_measured(best, improved=F.count_if("is_new"), nodes=F.count("*"))
+        for table in written:
+            discard(table)
+        written = [best, walks]
         known, changed, improved = best.drop("is_new"), best.where("is_new"), counts["improved"]
         if stride < counts["nodes"]:
             walks, stride = _doubled(walks), 2 * stride
@@ -267,5 +279,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(merged.toDF("dst", "new_dst"), "dst")
             .selectExpr("new_src AS src", "new_dst AS dst")
         )
-        edges, remaining = materialize_counted(_undirected(relabelled))
+        contracted, remaining = materialize_counted(_undirected(relabelled))
+        discard(edges)
+        edges = contracted
     return reduce(_follow, reversed(merges)) if merges else edges.toDF("node", "component")

@@ -1,6 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from hitparade.sources.folders import Folder
 # Otherwise a step's shuffle files fill the disks until the next garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -37,7 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "step")
     with configured(spark, _FREE_SHUFFLE_FILES):
         rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _FOLDER_OF[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``materialize`` returned; leave any other alone."""
+    if path := _FOLDER_OF.pop(table, None):
+        parent, name = Folder(table.sparkSession, path).split()
+        parent.delete(name)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

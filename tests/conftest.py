@@ -28,13 +28,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataFolders(dict):
+    """Looks for the given tables only when a test asks for them."""
+
+    def __missing__(self, size: str) -> str:
+        scale = {"small": "sf0.001", "medium": "sf0.01"}[size]
+        return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of the standard tables: two given sizes, and one that is full of edge cases."""
-    root = os.environ["TEST_DATA_DIR"]
     odd = tmp_path_factory.mktemp("odd")
     write_odd_tables(odd)
-    return {"small": f"{root}/sf0.001", "medium": f"{root}/sf0.01", "odd": str(odd)}
+    return DataFolders(odd=str(odd))
 
 
 @pytest.fixture(scope="module")

@@ -116,6 +116,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch.scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_a_scratch_table_itself_can_be_discarded(spark):
+    table = scratch.materialize(spark.range(3))
+    written = Folder(spark, table.inputFiles()[0])
+    scratch.discard(table.select("id"))
+    assert written.exists()
+    scratch.discard(table)
+    assert not written.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
