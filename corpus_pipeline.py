@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hitparade.llm import exact_dedup, near_dedup, packing, secret_scan, toxicity
 from hitparade.llm.corpus import is_held_out, read_corpus
 from hitparade.llm.secret_examples import starter_findings
-from hitparade.sources.scratch import materialize
+from hitparade.sources.scratch import discard, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``sf_dir``."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        discard(given)
     return docs
