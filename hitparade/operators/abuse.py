@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitparade.functions.times import MINUTE, floor_to, micros
+from hitparade.functions.times import MINUTE, SECOND, floor_to, micros
 from hitparade.operators.counting import countable
 from hitparade.operators.graphs import connected_components
 from hitparade.sources.scratch import materialize
 
+# One task orders at most this much of one client's time.
+_SLICE = 5 * SECOND
+
 
 def burst_ips(events: DataFrame, limit: int = 30, span: int = MINUTE) -> DataFrame:
     """Addresses that made ``limit`` or more requests within some ``span``, with their peak.
 
-    A client's time is cut into slices of one span, each of which also sees the one before, so
-    even a short flood is spread over many tasks. A request's load is the difference of two
-    running totals, which costs the same however many requests the span holds.
+    A request raises its client's load, and lowers it again a span later. These changes are summed
+    in short slices of time, each starting from a row that carries the sum of the slices before, so
+    even a flood within one span is spread over many tasks.
     """
-    reach = micros(span)
-    own_slice = floor_to(F.col("time"), reach)
     moments = (
         countable(events, "ip")
         .select("event_id", "ip", F.unix_micros("event_time").alias("time"))
@@ -25,13 +26,18 @@ def burst_ips(events: DataFrame, limit: int = 30, span: int = MINUTE) -> DataFra
         .groupBy("ip", "time")
         .agg(F.count("*").alias("requests"))
     )
-    in_slice = Window.partitionBy("slice", "ip").orderBy("time")
-    so_far = F.sum("requests").over(in_slice.rangeBetween(Window.unboundedPreceding, 0))
-    expired = F.sum("requests").over(in_slice.rangeBetween(Window.unboundedPreceding, -reach))
+    changes = moments.selectExpr(
+        "ip", f"stack(2, time, requests, time + {micros(span)}, -requests) AS (time, change)"
+    ).select("*", floor_to(F.col("time"), micros(_SLICE)).alias("slice"), F.expr("change requests"))
+    earlier = Window.partitionBy("ip").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = changes.groupBy("ip", "slice").agg(
+        F.sum(F.sum("change")).over(earlier).alias("change")
+    )
+    in_slice = Window.partitionBy("slice", "ip").orderBy(F.asc_nulls_first("time"))
     return (
-        moments.withColumn("slice", F.explode(F.array(own_slice, own_slice + reach)))
-        .withColumn("load", so_far - F.coalesce(expired, F.lit(0)))
-        .where("time >= slice")
+        changes.unionByName(carried.where("change > 0"), allowMissingColumns=True)
+        .withColumn("load", F.sum("change").over(in_slice))
+        .where("requests > 0")
         .groupBy("ip")
         .agg(
             F.max(F.struct("load", F.expr("-time AS earliness"))).alias("peak"),

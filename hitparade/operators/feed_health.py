@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hitparade.functions.times import (
     DAY,
     HOUR,
-    MINUTE,
     SECOND,
     SLIDING_HOUR,
     Windows,
+    floor_to,
     micros,
     period_end,
     period_number,
@@ -20,8 +20,8 @@ from hitparade.operators.counting import countable
 from hitparade.operators.ordering import with_next
 from hitparade.sources.scratch import materialize
 
-# One task orders at most this much of the arrival time.
-_ARRIVAL_SLICE = MINUTE
+# One task orders this much of the arrival time, and then this much of the slices' summaries.
+_ARRIVAL_SLICES = (5 * SECOND, HOUR)
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:
@@ -150,34 +150,36 @@ def host_silences(events: DataFrame, longer_than: int = SLIDING_HOUR.slide) -> D
     return silences.join(held_back, silences.columns, "left").fillna(0, ["held_back"])
 
 
-def _arrivals_with_newest_before(events: DataFrame, slide: int) -> DataFrame:
-    """Row counts per arrival and pane, with the newest event time of all earlier arrivals.
+def _with_newest_before(rows: DataFrame, slices: Sequence[int]) -> DataFrame:
+    """Add ``newest_before``, the largest ``newest`` among the rows with an earlier ``arrival``.
 
-    The running maximum is taken in two steps: over one row per slice of arrival time, and then
-    within each slice, starting from a row that carries the maximum of the slices before. The
-    first step runs in one task, on about half a million rows per year of log.
+    The running maximum is taken within slices of the first length, each starting from a row that
+    carries the maximum of those before. That is found in the same way with the longer slices, so
+    one task sees no more than a row for each of the longest.
     """
-    timed = countable(events).select(
-        period_end("received_at", _ARRIVAL_SLICE).alias("slice"),
-        F.unix_micros("received_at").alias("arrival"),
-        period_end("event_time", slide).alias("first_end"),
-        F.unix_millis("event_time").alias("newest"),
-    )
-    arrivals = timed.groupBy("slice", "arrival", "first_end").agg(
-        F.max("newest").alias("newest"), F.count("*").alias("events")
+    earlier = Window.orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
+    if not slices:
+        return rows.withColumn("newest_before", F.max("newest").over(earlier))
+    sliced = rows.withColumn("slice", floor_to(F.col("arrival"), micros(slices[0])))
+    coarser = sliced.groupBy(F.col("slice").alias("arrival")).agg(F.max("newest").alias("newest"))
+    carried = _with_newest_before(materialize(coarser), slices[1:]).selectExpr(
+        "arrival AS slice", "arrival - 1 AS arrival", "newest_before AS newest"
     )
-    earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timed.groupBy("slice")
-        .agg((F.min("arrival") - 1).alias("arrival"), F.max("newest").alias("newest"))
-        .withColumn("newest", F.max("newest").over(earlier_slices))
-    )
-    earlier = (
-        Window.partitionBy("slice").orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumn("newest_before", F.max("newest").over(earlier.partitionBy("slice")))
+        .where("arrival >= slice")
+        .drop("slice")
     )
-    return arrivals.unionByName(carried, allowMissingColumns=True).select(
-        "first_end", "events", F.max("newest").over(earlier).alias("newest_before")
+
+
+def _arrivals(events: DataFrame, slide: int) -> DataFrame:
+    """Row counts and the newest event time per arrival and pane."""
+    grouped = countable(events).groupBy(
+        F.unix_micros("received_at").alias("arrival"),
+        period_end("event_time", slide).alias("first_end"),
     )
+    return grouped.agg(F.expr("unix_millis(max(event_time)) newest"), F.expr("count(*) events"))
 
 
 def lateness_by_allowance(
@@ -203,7 +205,7 @@ def lateness_by_allowance(
         )
 
     return (
-        _arrivals_with_newest_before(events, windows.slide)
+        _with_newest_before(_arrivals(events, windows.slide), _ARRIVAL_SLICES)
         .agg(F.array(*map(losses, allowances)).alias("losses"))
         .select(F.inline("losses"))
     )

@@ -136,6 +136,7 @@ def page_rank(
         configured(spark, _fixed_plan(tasks)),
         cached(links.repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed,
     ):
+        placed.count()
         step = partial(_walk_pass, links=placed, damping=damping, keys=keys)
         scores = _settled_scores(vertices, step, graph["size"], tolerance)
     return vertices.join(scores, "id").select("node", "score")

@@ -16,6 +16,9 @@ from tests.building import add_file, event
 
 HOT_ROWS = 30_000
 
+# A cached request is sorted together with its expiry under each of three lifetimes.
+ROWS_PER_REQUEST = {"cache_savings": 4}
+
 QUERIES = [
     *["sliding_top10", "rank_in_window", "rank_movement", "per_field_top10"],
     *["distinct_visitor_top10", "traffic_rollup", "traffic_concentration", "url_transitions"],
@@ -81,4 +84,4 @@ def largest_task(tmp_path_factory):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_task_reads_even_half_of_a_hot_key(largest_task, name):
-    assert 0 < largest_task[name] < HOT_ROWS / 2
+    assert 0 < largest_task[name] < ROWS_PER_REQUEST.get(name, 1) * HOT_ROWS / 2
