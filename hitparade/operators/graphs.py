@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.operators.ranking import top_n
-from hitparade.session import cached, configured, shuffle_partitions
+from hitparade.session import cached_view, configured, shuffle_partitions
 from hitparade.sources.scratch import (
     discard,
     materialize,
@@ -58,7 +58,7 @@ def _walk_links(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return moving.unionByName(staying, allowMissingColumns=True)
 
 
-def _walk_pass(scores: DataFrame, links: DataFrame, damping: float, keys: list[str]) -> DataFrame:
+def _walk_pass(scores: DataFrame, links: str, damping: float, keys: list[str]) -> DataFrame:
     """Several steps towards ``x = 1 + damping * (inflow of x)``, and the score ``before`` the last.
 
     PageRank is proportional to that ``x``, and solving for it needs no total of the dead ends. The
@@ -72,11 +72,11 @@ def _walk_pass(scores: DataFrame, links: DataFrame, damping: float, keys: list[s
                    1 + {float(damping)!r}D * sum(score * share) AS score,
                    max(if(share = 0, score, 0)) AS before,
                    max(shards) AS shards
-            FROM {{links}}
+            FROM {links}
             JOIN (SELECT id, score {shard} FROM ({steps})) senders
                 USING ({", ".join(keys)})
             GROUP BY target"""
-    return scores.sparkSession.sql(steps, scores=scores, links=links)
+    return scores.sparkSession.sql(steps, scores=scores)
 
 
 def _fixed_plan(tasks: int) -> dict[str, str]:
@@ -134,9 +134,8 @@ def page_rank(
     keys = ["id", "shard"] if graph["has_hubs"] else ["id"]
     with (
         configured(spark, _fixed_plan(tasks)),
-        cached(links.repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed,
+        cached_view(links.repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed,
     ):
-        placed.count()
         step = partial(_walk_pass, links=placed, damping=damping, keys=keys)
         scores = _settled_scores(vertices, step, graph["size"], tolerance)
     return vertices.join(scores, "id").select("node", "score")

@@ -43,6 +43,18 @@ def test_page_rank_with_a_hub_split_into_shards(spark):
     assert dict(rows_of(scores)) == pytest.approx(brute_force.page_rank(nodes, weights), rel=1e-5)
 
 
+def test_every_pass_of_page_rank_finds_the_links_in_place(spark, monkeypatch, capsys):
+    write = graphs.materialize_measured
+    monkeypatch.setattr(graphs, "_MIN_LINKS_PER_TASK", 1)
+    monkeypatch.setattr(
+        graphs, "materialize_measured", lambda rows, **sums: rows.explain() or write(rows, **sums)
+    )
+    edges = frame(spark, f"{EDGES}, weight BIGINT", [("a", "b", 1)])
+    graphs.page_rank(nodes_frame(spark, "ab"), edges)
+    last_pass = capsys.readouterr().out.rpartition("== Physical Plan ==")[2]
+    assert last_pass.count("InMemoryTableScan") == last_pass.count("SortMergeJoin") > 0
+
+
 def test_a_long_two_way_chain_is_searched_in_few_passes(spark, passes):
     chain = shuffled_names(150)
     edges = [*pairwise(chain), *pairwise(chain[::-1]), (chain[3], chain[6]), ("island", chain[2])]

@@ -6,7 +6,7 @@ import pytest
 
 from hitparade.plans.catalog import all_queries
 
-# Queries that only declare a plan, and so can be inspected without running a job.
+# Queries whose main work shows in the plan that they return.
 DECLARATIVE = [
     *["sliding_top10", "tumbling_top5", "sliding_top10_of_lines", "sliding_window_count"],
     *["partial_counts_top10", "per_field_top10", "route_top10", "local_day_top10"],
