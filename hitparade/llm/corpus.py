@@ -45,3 +45,13 @@ def row_key() -> Column:
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the fifth of the corpus that is kept for evaluating models."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """All ``rows`` if they are at most ``size``, or else nearly that many, by a hash of ``keys``.
+
+    Rows are thinned out where they lie, so what is gathered does not grow with the partitions.
+    """
+    draw = F.xxhash64(*keys)
+    thinned = rows.where(F.pmod(draw, F.lit(max(1, rows.count()))) < size)
+    return thinned.orderBy(draw).limit(size)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hitparade.llm.batches import Batches, by_size, expand, offsets_of
-from hitparade.llm.corpus import or_empty
+from hitparade.llm.corpus import bounded_sample, or_empty
 from hitparade.llm.descent import descend
 from hitparade.llm.html_tree import Node, describe, parse
 
@@ -151,11 +151,9 @@ def train_main_text(
             ]
             yield pa.RecordBatch.from_pylist(trees, _TREE)
 
+    texts = labelled_pages.select(or_empty("html").alias("html"), or_empty("text").alias("text"))
     sample = (
-        labelled_pages.select(or_empty("html").alias("html"), or_empty("text").alias("text"))
-        .withColumn("key", F.xxhash64("html", "text"))
-        .orderBy("key")
-        .limit(max_pages)
+        bounded_sample(texts.withColumn("key", F.xxhash64("html", "text")), max_pages, "key")
         .mapInArrow(align, from_arrow_schema(_TREE))
         .toArrow()
     )

@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitparade.llm.corpus import hash128, or_empty, row_key
+from hitparade.llm.corpus import bounded_sample, hash128, or_empty, row_key
 
 # Words that identifiers, placeholders and weak passwords are made of.
 DICTIONARY = """
@@ -104,13 +104,10 @@ def train_secret_forest(
     ``before`` and ``after`` are the text around the ``value``; nulls among them count as empty.
     Findings without a verdict are ignored, and without any verdict every candidate is a secret.
     """
-    parts = [or_empty(name) for name in ("value", "before", "after", "path")]
-    examples = (
-        findings.where("is_secret IS NOT NULL")
-        .orderBy(F.xxhash64(*parts), "is_secret")
-        .limit(max_findings)
-        .select(F.inline(F.array(_features(*parts))), F.expr("double(is_secret) AS label"))
-    )
+    parts = ("value", "before", "after", "path")
+    sample = bounded_sample(findings.where("is_secret IS NOT NULL"), max_findings, *parts)
+    features = F.inline(F.array(_features(*map(or_empty, parts))))
+    examples = sample.select(features, F.expr("double(is_secret) AS label"))
     names = examples.columns[:-1]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples).persist()
     try:

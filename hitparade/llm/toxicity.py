@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from hitparade.llm.batches import Batches, by_size
-from hitparade.llm.corpus import hash128, ids_and_texts, or_empty
+from hitparade.llm.corpus import bounded_sample, hash128, ids_and_texts, or_empty
 from hitparade.llm.descent import descend, sigmoid, softplus
 from hitparade.sources.scratch import materialize_measured
 
@@ -195,12 +195,11 @@ def train_toxicity(
     Null labels and ids are ignored. Equal texts count once, and as toxic if any label says so.
     Without labels, or without toxic ones, the model finds nothing toxic.
     """
+    usable = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     chosen = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+        bounded_sample(usable, max_documents, "doc_id")
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
     )
     sample, measured = materialize_measured(
         ids_and_texts(documents)
