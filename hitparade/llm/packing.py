@@ -24,7 +24,7 @@ from hitparade.sources.scratch import materialize_measured
 
 _ID_BYTES = 4
 _SEQUENCES_PER_BATCH = 512
-_LEFTOVERS_PER_TASK = 8192
+_LEFTOVERS_PER_TASK = 1024
 # A sequence id is made of its task, whether that task merged leftovers, and a counter this wide.
 _COUNTER_BITS = 32
 

@@ -15,8 +15,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from hitparade.llm.batches import cut_words, join_ids, offsets_of
 
-# Bytes of text to encode at once. More of them repeat more words, and take more memory.
-ENCODING_BYTES = 8 << 20
+# Bytes of text to encode at once; a task needs some twenty times as much memory for them.
+ENCODING_BYTES = 2 << 20
 
 _WORDS_PER_CALL = 256
 _REMEMBERED_WORDS = 1 << 20
