@@ -24,7 +24,8 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def by_size(batches: Batches, column: str, size: int, per_row: int = 0) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds under ``size`` bytes or items before its last row.
 
-    Every row is counted as ``per_row`` larger than it is.
+    Every row is counted as ``per_row`` larger than it is. What Arrow has freed goes back to the
+    system after each piece, since a reused worker would otherwise keep its peak for good.
     """
     for batch in batches:
         values = batch[column]
@@ -33,6 +34,7 @@ def by_size(batches: Batches, column: str, size: int, per_row: int = 0) -> Itera
         firsts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+            pa.default_memory_pool().release_unused()
 
 
 def cut_words(texts: pa.Array, starts_word: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
