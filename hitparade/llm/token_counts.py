@@ -17,7 +17,7 @@ from hitparade.llm.tokenizing import ENCODING_BYTES, shared_encoder
 from hitparade.sources.scratch import materialize_measured
 
 # Lengths are summed in blocks of this many, so that only one row per block meets in one task.
-_BLOCK = 1024
+_BLOCK = 128
 
 
 def _documents_by_length(documents: DataFrame, tokenizer_path: str | None) -> DataFrame:
