@@ -14,60 +14,79 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from hitparade.llm.piece_model import byte_ids, is_bpe, piece_table
+from hitparade.sources.scratch import materialize_counted
+
+# The edges of one word take about five kilobytes.
+_WORDS_PER_TASK = 15_000
 
 # How much worse than the rarest piece SentencePiece scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
 
 
-def _stay_apart(left: str, right: str) -> str:
+def _stay_apart(left_place: str, right_place: str) -> str:
     """SQL: no edge across the border of two edges would be merged before both are complete.
 
     Such an edge is the last symbol of the one and the first of the other. It is merged if these
     exist at the same time and it beats a merge that has to happen meanwhile. Ties go to the left.
+    It ends inside the right edge, and so stands between the two in the order of the edges.
     """
 
     def life(lives: str, size: str) -> list[str]:
         return [f"get({lives}, 3 * ({size}) - {back})" for back in (3, 2, 1)]
 
-    tail_from, tail_until, tail_worst = life(f"{left}.tails", f"{right}.start - across.start")
-    head_from, head_until, head_worst = life(f"{right}.heads", f"across.stop - {right}.start")
-    return f"""{right}.start = 0 OR exists(edges, across ->
-        across.start < {right}.start AND across.stop > {right}.start
-        AND across.stop <= {right}.stop AND across.start >= {left}.start
-        AND {tail_from} <= {head_until} AND {head_from} < {tail_until}
-        AND if({tail_until} <= {head_until},
-            across.rank < {tail_worst},
-            across.rank <= {head_worst})
-    ) IS NOT TRUE"""
-
-
-def _best_paths(model: ModelProto) -> str:
-    """SQL: for each position from 1 on, the ``last`` edge and ``total`` score of its best path."""
-    before = "get(best, edge.start - 1)"
-    total = f"coalesce({before}.total, 0F) + edge.score"
-    may_follow = _stay_apart(f"{before}.last", "edge") if is_bpe(model) else "true"
+    tail_from, tail_until, tail_worst = life("former.tails", "former.stop - across.start")
+    head_from, head_until, head_worst = life("latter.heads", "across.stop - former.stop")
+    between = f"slice(edges, {left_place} + 2, {right_place} - {left_place} - 1)"
+    return f"""exists(array(edges[{left_place}]), former ->
+        exists(array(edges[{right_place}]), latter -> exists({between}, across ->
+            across.stop > former.stop AND across.start < former.stop
+            AND across.start >= former.start
+            AND if({tail_until} <= {head_until},
+                across.rank < {tail_worst},
+                across.rank <= {head_worst})
+            AND {tail_from} <= {head_until} AND {head_from} < {tail_until}
+    ))) IS NOT TRUE"""
+
+
+def _last_edges(model: ModelProto) -> str:
+    """SQL: for each position from 1 on, the place of the edge that ends its best path.
+
+    Spark copies the state at every step of a fold, so it holds only places, and scores if needed.
+    """
+    start, stop = "starts[place]", "stops[place]"
+    if is_bpe(model):
+        # Just one edge fits, so the last to be tried, a single character, needs no test.
+        stay_apart = _stay_apart(f"best[{start} - 1]", "place")
+        fits = f"{start} = 0 OR {start} = size(best) OR {stay_apart}"
+        return f"""aggregate(
+            sequence(0, size(edges) - 1),
+            cast(array() AS ARRAY<INT>),
+            (best, place) -> if(size(best) < {stop} AND ({fits}), best || array(place), best))"""
+    total = f"coalesce(get(best, {start} - 1).total, 0F) + edges[place].score"
     return f"""aggregate(
-        edges,
-        slice(array(struct(0F AS total, edges[0] AS last)), 1, 0),
-        (best, edge) -> if(
-            (size(best) < edge.stop OR {total} > best[edge.stop - 1].total) AND ({may_follow}),
-            concat(slice(best, 1, edge.stop - 1), array(struct({total} AS total, edge AS last))),
-            best))"""
+        sequence(0, size(edges) - 1),
+        cast(array() AS ARRAY<STRUCT<total: FLOAT, place: INT>>),
+        (best, place) -> if(
+            size(best) < {stop} OR {total} > best[{stop} - 1].total,
+            slice(best, 1, {stop} - 1) || array(struct({total} AS total, place AS place)),
+            best),
+        best -> best.place)"""
 
 
-def _traced_ids(best_paths: str, model: ModelProto) -> str:
+def _traced_ids(last_edges: str, model: ModelProto) -> str:
     """SQL: the ids on the way back from the word's end, unknown characters as their bytes."""
+    edge = "edges[place]"
     as_bytes = f"""transform(
-        regexp_extract_all(hex(substr(word, step.last.stop, 1)), '..', 0),
+        regexp_extract_all(hex(substr(word, {edge}.stop, 1)), '..', 0),
         digits -> array({", ".join(map(str, byte_ids(model)))})[int(conv(digits, 16, 10))])"""
     return f"""aggregate(
-        reverse({best_paths}),
+        reverse({last_edges}),
         struct(length(word) AS at, cast(array() AS ARRAY<INT>) AS ids),
-        (trace, step) -> if(
-            step.last.stop = trace.at,
+        (trace, place) -> if(
+            stops[place] = trace.at,
             struct(
-                step.last.start AS at,
-                concat(nvl2(step.last.id, array(step.last.id), {as_bytes}), trace.ids) AS ids),
+                {edge}.start AS at,
+                concat(nvl2({edge}.id, array({edge}.id), {as_bytes}), trace.ids) AS ids),
             trace),
         trace -> trace.ids)"""
 
@@ -75,17 +94,19 @@ def _traced_ids(best_paths: str, model: ModelProto) -> str:
 def segment_words(words: DataFrame, model: ModelProto) -> DataFrame:
     """Add the piece ``ids`` to distinct rows with a short, non-empty and normalised ``word``.
 
-    The piece table has the model's fixed size and is broadcast. Words that are partitioned by
-    ``word``, as after counting them, are therefore segmented without any shuffle.
+    The piece table has the model's fixed size and is broadcast. Words are dealt out beforehand, so
+    few to a task that their edges are grouped in its memory and are never shuffled.
     """
+    words, count = materialize_counted(words)
     table = piece_table(model)
     longest = max(map(len, table["piece"].to_pylist()))
-    unknown_score = min(table["score"].to_pylist()) - _UNKNOWN_PENALTY
+    unknown_score = 0 if is_bpe(model) else min(table["score"].to_pylist()) - _UNKNOWN_PENALTY
     pieces = words.sparkSession.createDataFrame(table)
     edge = f"""struct(
         stop, start, id, coalesce(score, float({unknown_score})) AS score, rank, heads, tails)"""
     return (
-        words.withColumn("start", F.expr("explode(sequence(0, length(word) - 1))"))
+        words.repartition(1 + count // _WORDS_PER_TASK, "word")
+        .withColumn("start", F.expr("explode(sequence(0, length(word) - 1))"))
         .withColumn(
             "stop", F.expr(f"explode(sequence(start + 1, least(start + {longest}, length(word))))")
         )
@@ -94,5 +115,6 @@ def segment_words(words: DataFrame, model: ModelProto) -> DataFrame:
         .where("id IS NOT NULL OR stop = start + 1")
         .groupBy(*words.columns)
         .agg(F.expr(f"sort_array(collect_list({edge})) AS edges"))
-        .selectExpr(*words.columns, f"{_traced_ids(_best_paths(model), model)} AS ids")
+        .withColumns({"starts": F.col("edges.start"), "stops": F.col("edges.stop")})
+        .selectExpr(*words.columns, f"{_traced_ids(_last_edges(model), model)} AS ids")
     )

@@ -77,10 +77,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, their number, and the text that they decode to."""
-    encoded = sentence_pieces.encode_pieces(read_corpus(spark, data_dir, "documents"))
-    return encoded.withColumns(
-        {
-            "n_pieces": F.size("ids").cast("long"),
-            "decoded": sentence_pieces.decode_pieces(F.col("ids")),
-        }
-    )
+    documents = read_corpus(spark, data_dir, "documents")
+    encoded = sentence_pieces.encode_pieces(documents, round_trip=True)
+    return encoded.withColumn("n_pieces", F.size("ids").cast("long"))

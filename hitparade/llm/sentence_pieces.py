@@ -5,7 +5,7 @@ are then put together from their words. The most frequent words are broadcast, w
 keys and nearly all occurrences out of the join; the rare ones are joined to their documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from hitparade.llm import piece_model
 from hitparade.llm.batches import Batches, by_size, join_ids, offsets_of
@@ -49,10 +50,21 @@ def _word_counts(rows: DataFrame, cutter: WordCutter) -> DataFrame:
 
 
 def _most_uses_of_a_rare_word(lexicon: DataFrame, frequent_words: int) -> int:
-    """The count that no more than ``frequent_words`` words exceed."""
+    """The count that no more than ``frequent_words`` words exceed.
+
+    A word that occurs once is always rare: one task needs it, and a broadcast would send it to all.
+    """
     as_frequent = F.sum(F.count("*")).over(Window.orderBy(F.desc("uses")))
     counts = lexicon.groupBy("uses").agg(as_frequent.alias("words"))
-    return counts.where(F.col("words") > frequent_words).agg(F.max("uses")).first()[0] or 0
+    return counts.where(F.col("words") > frequent_words).agg(F.max("uses")).first()[0] or 1
+
+
+def _places(words: pa.Array, known: pa.ChunkedArray) -> np.ndarray:
+    """Where each of a few distinct words is among many, or -1. Only the few are hashed."""
+    matches = pc.index_in(known, words)
+    places = np.full(len(words), -1)
+    places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+    return places
 
 
 def _rare_words(
@@ -64,8 +76,8 @@ def _rare_words(
         for batch in by_size(batches, "text", _CUTTING_BYTES):
             texts = cutter.cut(batch["text"])
             words = texts.values
-            is_rare = pc.invert(pc.is_in(words.dictionary, frequent.value["word"]))
-            places = pc.indices_nonzero(is_rare.take(words.indices))
+            is_rare = _places(words.dictionary, frequent.value["word"]) < 0
+            places = np.flatnonzero(is_rare[words.indices])
             keys = batch["key"].take(texts.value_parent_indices().take(places))
             yield pa.record_batch({"key": keys, "word": words.take(places).cast(pa.string())})
 
@@ -98,17 +110,22 @@ def _look_up(words: pa.Array, known: pa.Table, bare_model: bytes) -> pa.ListArra
     if overlong:
         ids = SentencePieceProcessor(model_proto=bare_model).encode(overlong, num_threads=1)
         known = pa.concat_tables([known, pa.table([overlong, ids], schema=known.schema)])
-    places = pc.index_in(words, known["word"])
-    if places.null_count:
+    places = _places(words, known["word"])
+    if (places < 0).any():
         raise RuntimeError("the documents changed after their words were counted")
     return known["ids"].take(places).combine_chunks()
 
 
 def encode_pieces(
-    documents: DataFrame, model_path: str | None = None, frequent_words: int = 1_000_000
+    documents: DataFrame,
+    model_path: str | None = None,
+    frequent_words: int = 1_000_000,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``(doc_id, ids)``: the piece ids of the whole ``text`` of every row.
 
+    With ``round_trip``, the same tasks also give the text that the ids are ``decoded`` to.
+
     At most ``frequent_words`` words are broadcast; their number does not change the result. Null
     and empty texts have no ids. Repeated rows each get a result, a null ``doc_id`` is passed on,
     and other columns are ignored. Ties between paths fall as they do in SentencePiece. An empty
@@ -125,6 +142,8 @@ def encode_pieces(
     is_frequent = F.col("uses") > _most_uses_of_a_rare_word(lexicon, frequent_words)
     schema = pa.schema({"word": pa.large_string(), "ids": _IDS})
     frequent = share(lexicon.where(is_frequent).select("word", "ids").toArrow().cast(schema))
+    rare_words = materialize(_rare_words(rows, lexicon.where(~is_frequent), cutter, frequent))
+    decode = _decoder(model)
 
     def assemble(batches: Batches) -> Batches:
         for batch in _decompress(batches):
@@ -132,12 +151,13 @@ def encode_pieces(
             texts = cutter.cut(batch["text"])
             known = pa.concat_tables([frequent.value, rare])
             ids = _look_up(texts.values.dictionary, known, bare_model.value)
-            yield batch.select(["doc_id"]).append_column("ids", join_ids(texts, ids))
+            encoded = batch.select(["doc_id"]).append_column("ids", join_ids(texts, ids))
+            yield encoded.append_column("decoded", decode(encoded[1])) if round_trip else encoded
 
     return (
         rows.mapInArrow(_compress, "doc_id LONG, key LONG, packed BINARY")
-        .join(_rare_words(rows, lexicon.where(~is_frequent), cutter, frequent), "key", "left")
-        .mapInArrow(assemble, "doc_id LONG, ids ARRAY<INT>")
+        .join(rare_words, "key", "left")
+        .mapInArrow(assemble, "doc_id LONG, ids ARRAY<INT>" + ", decoded STRING" * round_trip)
     )
 
 
@@ -148,7 +168,11 @@ def decode_pieces(ids: Column, model_path: str | None = None) -> Column:
     null and impossible ids give the mark for an unknown piece, and bytes that are no UTF-8 give
     U+FFFD. A null array gives the empty text.
     """
-    model = piece_model.read_model(model_path)
+    decode = _decoder(piece_model.read_model(model_path))
+    return F.arrow_udf(decode, "string")(ids.cast("array<int>"))
+
+
+def _decoder(model: ModelProto) -> Callable[[pa.Array], pa.Array]:
     surfaces = pa.array(piece_model.surfaces(model), pa.large_binary())
     unknown, has_prefix = model.trainer_spec.unk_id, model.normalizer_spec.add_dummy_prefix
     prefix_bytes = np.array([has_prefix and piece.piece[0] == "▁" for piece in model.pieces], "u1")
@@ -164,9 +188,8 @@ def decode_pieces(ids: Column, model_path: str | None = None) -> Column:
                 first += prefix_bytes[numbers[np.searchsorted(starts, first, "right") - 1]]
             yield content[first:end].decode(errors="replace")
 
-    @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         parts = by_size([pa.record_batch({"ids": lists})], "ids", _DECODING_IDS)
         return pa.array([text for part in parts for text in decode(part["ids"])], pa.string())
 
-    return decoded(ids.cast("array<int>"))
+    return decoded

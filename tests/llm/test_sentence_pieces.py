@@ -33,8 +33,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, processor):
     texts = ["".join(rng.choices(pieces[: rng.choice([300, 32_000])], k=20)) for _ in range(300)]
     texts += [character * n + "x" for character in " -=a\n" for n in range(1, 40)]
     rows = [*ODD_ROWS, *enumerate(texts, 10)]
-    result = encode_pieces(documents(spark, rows), frequent_words=100)
-    found = rows_of(result.withColumn("text", decode_pieces(F.col("ids"))))
+    found = rows_of(encode_pieces(documents(spark, rows), frequent_words=100, round_trip=True))
     assert Counter(row[:2] for row in found) == encoded(rows, processor)
     assert Counter(row[::2] for row in found) == Counter((n, text or "") for n, text in rows)
 
