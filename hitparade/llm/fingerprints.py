@@ -10,6 +10,8 @@ under random subsets of the lexicon, and an edit spoils only the subsets that ho
 - ``0``, ``1`` and so on are disjoint and ever smaller. Texts of any length have some with just a
   term or two, which still agree after heavy edits, so likeness falls gradually.
 
+A text of which the lexicon knows too little is signed by all its terms instead, in the same way.
+
 Terms stand for themselves by a 63-bit hash, whose bits also decide the subsets.
 """
 
@@ -28,6 +30,9 @@ _SUBSETS_PER_HALVING = 12
 # A narrow signature is never a key on its own, so it keeps only this many bits.
 _NARROW_BITS = 24
 _MAX_BROADCAST_TERMS = 2_000_000
+# A text's terms in the lexicon stand for it if they are this many, and this share of all its terms.
+_MIN_KNOWN_TERMS = 5
+_MIN_KNOWN_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -47,15 +52,18 @@ def _term(word: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 1)
 
 
-def build_lexicon(documents: DataFrame, min_idf: float = 1.5, max_idf: float = 10.0) -> Lexicon:
-    """The terms whose ``log(documents / documents with the term)`` lies in the band, ends included.
+def build_lexicon(documents: DataFrame, min_idf: float = 1.0, max_idf: float = 10.0) -> Lexicon:
+    """The terms whose ``log(texts / texts with the term)`` lies in the band, ends included.
 
-    Every row counts, repeated and empty ones too. A term in the band occurs in a fixed share of the
-    documents, so the lexicon stops growing with the corpus.
+    Equal texts count once, so copies cannot make their own words common; a null text is the empty
+    one. Near copies each count, so the band starts below ``log(3)``, which keeps the words of a
+    group that makes up a third of the texts. A term in the band occurs in a fixed share of the
+    texts, so the lexicon stops growing with the corpus.
     """
-    words = documents.select(F.explode(_words(or_empty("text"))).alias("word")).where("word != ''")
-    frequencies = words.groupBy(_term("word").alias("term")).count()
-    idf = F.log(documents.count() / F.col("count"))
+    texts = documents.select(or_empty("text").alias("text"))
+    words = texts.distinct().select(F.explode(_words(F.col("text"))).alias("word"))
+    frequencies = words.where("word != ''").groupBy(_term("word").alias("term")).count()
+    idf = F.log(texts.select(hash128(F.col("text"))).distinct().count() / F.col("count"))
     in_band = frequencies.where(idf.between(min_idf, max_idf)).select("term")
     return Lexicon(*materialize_counted(in_band))
 
@@ -90,9 +98,11 @@ def fingerprint_texts(
     """The ``keys`` and the ``fingerprint`` of the whole ``text`` of every row.
 
     A fingerprint is a list of ``subset:signature``, without the subsets in which the text has no
-    term. A text without any term in the lexicon is signed by its bytes, so it matches only its
-    copies. A null text is the empty one. Repeated rows each get a result, null keys are kept, and
-    other columns are ignored. An empty table gives an empty result.
+    term. If the lexicon has fewer than five of a text's terms, or under a tenth, the text is signed
+    by all its terms. Only one without any letter or digit is signed by its bytes.
+
+    A null text is the empty one. Repeated rows each get a result, null keys are kept, and other
+    columns are ignored. An empty table gives an empty result.
 
     The lexicon is broadcast up to two million terms, and joined by a shuffle beyond that.
     """
@@ -103,14 +113,19 @@ def fingerprint_texts(
         or_empty("text").alias("text"),
     ).select(*stand_ins, "content", F.posexplode(_words(F.col("text"))).alias("place", "word"))
     known = F.broadcast(lexicon.terms) if lexicon.size <= _MAX_BROADCAST_TERMS else lexicon.terms
+    other = F.when(F.expr("term IS NULL AND word != ''"), _term("word"))
+    every = F.concat("known", "others")
+    needed = F.greatest(F.lit(_MIN_KNOWN_TERMS), _MIN_KNOWN_SHARE * F.size(every))
+    signed = F.when(F.size("known") >= needed, F.col("known")).otherwise(every)
     term_sets = (
         words.join(known, _term("word") == F.col("term"), "left")
-        .where("term IS NOT NULL OR place = 0")
         .groupBy("content", *stand_ins)
         .agg(
-            F.sort_array(F.collect_set("term")).alias("terms"),
+            F.collect_set("term").alias("known"),
+            F.collect_set(other).alias("others"),
             F.expr("count_if(place = 0) AS copies"),
         )
+        .withColumn("terms", F.sort_array(signed))
     )
     copies = F.expr("explode(sequence(1, copies))")
     each_copy = _with_fingerprint(term_sets).withColumn("copy", copies)

@@ -20,6 +20,12 @@ def words_of(text: str) -> set[str]:
     return set(text.lower().replace(".", " ").split())
 
 
+def likeness_to_first(spark, lexicon, texts) -> list[float]:
+    first, *others = rows_of(fingerprint_texts(documents(spark, enumerate(texts)), lexicon))
+    pairs = frame(spark, "a STRING, b STRING", [(first[1], other[1]) for other in others])
+    return [row[0] for row in pairs.select(likeness(F.col("a"), F.col("b"))).collect()]
+
+
 @pytest.fixture(scope="module")
 def lexicon(spark):
     return build_lexicon(documents(spark, enumerate(CORPUS)), *BAND)
@@ -54,6 +60,33 @@ def test_likeness_falls_with_the_share_that_is_replaced(spark, prints_of):
     assert scores[0] == 1 and scores[1] > 0.7 and scores[-1] < 0.1
 
 
+def test_copies_leave_the_lexicon_as_it_is(spark, lexicon):
+    crowded = build_lexicon(documents(spark, enumerate(CORPUS + CORPUS[:1] * 60)), *BAND)
+    assert rows_of(crowded.terms) == rows_of(lexicon.terms)
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"])
+def test_a_text_that_fills_a_third_of_the_corpus_is_like_its_edits(spark, ending):
+    own = [f"own{n}" for n in range(100)]
+    text = " ".join(own)
+    corpus = CORPUS + [text + ending.format(n) for n in range(30)]
+    crowded = build_lexicon(documents(spark, enumerate(corpus)))
+    halved = " ".join(own[:50] + CORPUS[1].split()[:50])
+    edits = [text, text.upper(), " ".join(own[1:]), halved, CORPUS[1]]
+    recased, shortened, half, unrelated = likeness_to_first(spark, crowded, edits)
+    assert 1 == recased > shortened > 0.8 > half > 0.1 > unrelated
+
+
+@pytest.mark.parametrize("words, known", [(20, 0), (20, 3), (200, 6)])
+def test_a_text_with_few_terms_in_the_band_is_signed_by_all_its_terms(spark, words, known):
+    rare = build_lexicon(documents(spark, ((n, f"rare{n}") for n in range(10))))
+    own, other = (" ".join(f"{stem}{n}" for n in range(words)) for stem in ("own", "other"))
+    shared = " ".join(f"rare{n}" for n in range(known))
+    texts = [f"{own} {shared}", f"{shared} {own}".upper(), f"{own} slip", f"{other} {shared}"]
+    recased, edited, unrelated = likeness_to_first(spark, rare, texts)
+    assert 1 == recased > edited > 0.5 and unrelated < 0.2
+
+
 def test_odd_rows_with_and_without_a_broadcast(spark, lexicon, monkeypatch, capsys):
     result = fingerprint_texts(documents(spark, ODD_ROWS), lexicon, ["doc_id", "term", "a.b"])
     rows = rows_of(result)
