@@ -142,18 +142,49 @@ def _with_scores(
     )
 
 
+def _piece(gap: Column, value: Column) -> Column:
+    """A candidate with the ``gap`` since the previous one, and both ends of that stretch."""
+    stretch = F.concat_ws("", gap, value)
+    return F.struct(
+        gap.alias("gap"),
+        value.alias("value"),
+        F.left(stretch, F.lit(_CONTEXT)).alias("head"),
+        F.right(stretch, F.lit(_CONTEXT)).alias("tail"),
+    )
+
+
+def _in_context(pieces: Column) -> Column:
+    """Each piece with the text ``before`` and ``after`` its value, other candidates included.
+
+    A long key name is itself a candidate, so the gap alone would hide it. No value is empty, so
+    ``_CONTEXT`` pieces always fill a window. Cutting windows out of the text by position instead
+    would walk through it anew for each candidate.
+    """
+    width = F.lit(_CONTEXT)
+
+    def surrounded(piece: Column, place: Column) -> Column:
+        reach = F.least(place, width)
+        earlier = F.array_join(F.slice(pieces, place - reach + 1, reach)["tail"], "")
+        later = F.array_join(F.slice(pieces, place + 2, width)["head"], "")
+        return F.struct(
+            piece["gap"].alias("gap"),
+            F.right(F.concat(earlier, piece["gap"]), width).alias("before"),
+            piece["value"].alias("value"),
+            F.left(later, width).alias("after"),
+        )
+
+    return F.transform(pieces, surrounded)
+
+
 def _scan(documents: DataFrame, forest: SecretForest, path: str | None) -> DataFrame:
-    """The last candidate of a text has no value; it holds the text after the last real one."""
+    """The last candidate of a text has no value; its ``gap`` is the rest of the text."""
 
     def zipped(gaps: Column) -> Column:
         values = F.when(F.size(gaps) > 1, F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
-        return F.arrays_zip(
-            gaps.alias("before"),
-            F.coalesce(values, F.array()).alias("value"),
-            F.slice(gaps, 2, F.size(gaps)).alias("after"),
-        ).cast("array<struct<before: string, value: string, after: string>>")
+        return F.zip_with(gaps, F.coalesce(values, F.array()), _piece)
 
-    candidates = F.transform(F.array(F.split(or_empty("text"), _CANDIDATE)), zipped)[0]
+    pieces = F.transform(F.array(F.split(or_empty("text"), _CANDIDATE)), zipped)
+    candidates = F.transform(pieces, _in_context)[0]
     return _with_scores(documents, candidates, or_empty(path) if path else F.lit(""), forest)
 
 
@@ -189,7 +220,7 @@ def find_secrets(
             "key",
             "doc_id",
             "pos",
-            F.length("col.candidates.before").alias("gap"),
+            F.length("col.candidates.gap").alias("gap"),
             F.length("col.candidates.value").cast("long").alias("length"),
             F.col("col.scores").alias("score"),
             F.sha2("col.candidates.value", 256).alias("secret_sha256"),
@@ -220,7 +251,7 @@ def redact_secrets(
     def rewritten(candidate: Column, score: Column) -> Column:
         is_secret = candidate["value"].isNotNull() & (score >= threshold)
         value = F.when(is_secret, mark).otherwise(candidate["value"])
-        return F.concat_ws("", candidate["before"], value)
+        return F.concat_ws("", candidate["gap"], value)
 
     text = F.array_join(F.zip_with("candidates", "scores", rewritten), "")
     row = F.col("row")
