@@ -4,9 +4,9 @@ A sentence's log-odds are a bias plus the weights of its terms, which are words
 A document is toxic if any sentence is, so its score is the noisy-or ``1 - prod(1 - p)``. Training
 through that product finds the sentences to blame without ever being shown one.
 
-The bias falls with the logarithm of the document's length, since each of many sentences is less
-suspect. Weights are never negative, and a sentence counts only for what it adds to one without any
-term, so no amount of harmless text adds up to an insult.
+A sentence scores the same in a document of any length, so no amount of other text hides an insult.
+Weights are never negative, and a sentence counts only for what it adds to one without any term, so
+no amount of text without terms adds up to one.
 """
 
 import re
@@ -39,14 +39,11 @@ _MIN_LIFT = 4
 _MIN_EVIDENCE = 7.0
 
 _STARTING_BIAS = -4.0
-# Up to this many characters, a document's length does not lower the bias.
-_SHORT_TEXT = 500
 
 _BAG = pa.schema(
     {
         "key": pa.binary(),
         "toxic": pa.bool_(),
-        "length": pa.int32(),
         "sentences": pa.list_(pa.list_(pa.int32())),
     }
 )
@@ -97,11 +94,7 @@ class _TermFinder:
         return {span: sorted(numbers) for span, numbers in sentences.items()}
 
 
-def _discount(length: np.ndarray | int) -> np.ndarray:
-    return np.log(np.maximum(1, length / _SHORT_TEXT))
-
-
-def _hazard(evidence: np.ndarray, bias: np.ndarray) -> np.ndarray:
+def _hazard(evidence: np.ndarray, bias: float) -> np.ndarray:
     """``-log(1 - p)`` of sentences. The noisy-or is the sum of these."""
     return softplus(bias + evidence) - softplus(bias)
 
@@ -147,8 +140,7 @@ def _bags(sample: DataFrame, terms: list[str]) -> pa.Table:
         finder = _TermFinder(terms)
         for batch in batches:
             sentences = [list(finder.by_sentence(text.as_py()).values()) for text in batch["text"]]
-            lengths = pc.utf8_length(batch["text"])
-            yield pa.record_batch([batch["key"], batch["toxic"], lengths, sentences], _BAG)
+            yield pa.record_batch([batch["key"], batch["toxic"], sentences], _BAG)
 
     return sample.mapInArrow(reduce, from_arrow_schema(_BAG)).toArrow().sort_by("key")
 
@@ -159,17 +151,16 @@ def _fit(bags: pa.Table, terms: dict[str, float], penalty: float) -> ToxicityMod
     document_of = pc.list_parent_indices(sentences).to_numpy()
     sentence_of = pc.list_parent_indices(sentences.flatten()).to_numpy()
     term_of = sentences.flatten().flatten().to_numpy()
-    discounts = _discount(bags["length"].to_numpy())[document_of]
     penalties = penalty / np.square(list(terms.values()))
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        weights, bias, leak = parameters[:-2], parameters[-2] - discounts, parameters[-1]
+        weights, bias, leak = parameters[:-2], parameters[-2], parameters[-1]
         evidence = np.bincount(sentence_of, weights[term_of], len(document_of))
         hazard = softplus(leak) + np.bincount(document_of, _hazard(evidence, bias), len(toxic))
         by_document = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_sentence = by_document[document_of] * sigmoid(bias + evidence)
         by_weight = np.bincount(term_of, by_sentence[sentence_of], len(terms)) + penalties * weights
-        by_bias = by_sentence.sum() - by_document[document_of] @ sigmoid(bias)
+        by_bias = by_sentence.sum() - by_document[document_of].sum() * sigmoid(bias)
         priors = parameters[-2:] - _STARTING_BIAS
         return np.append(by_weight, priors + [by_bias, by_document.sum() * sigmoid(leak)])
 
@@ -218,7 +209,7 @@ def _verdict(text: Column, model: ToxicityModel, threshold: float) -> Column:
     def judge(finder: _TermFinder, content: str) -> dict:
         found = finder.by_sentence(content)
         evidence = np.array([sum(model.weights[n] for n in numbers) for numbers in found.values()])
-        hazards = _hazard(evidence, model.bias - _discount(len(content)))
+        hazards = _hazard(evidence, model.bias)
         score, scores = -np.expm1(-softplus(model.leak) - hazards.sum()), -np.expm1(-hazards)
         bar = min(threshold, scores.max(initial=0)) if score >= threshold else threshold
         offending = [(a, b - a, p) for (a, b), p in zip(found, scores.tolist()) if p >= bar]

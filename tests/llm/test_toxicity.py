@@ -6,7 +6,7 @@ import pytest
 
 from hitparade.llm import queries
 from hitparade.llm.corpus import is_held_out, read_corpus
-from hitparade.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from hitparade.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.building import frame, rows_of
 from tests.llm.building import ODD_ROWS, documents, prose
 
@@ -50,6 +50,19 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     assert rows_of(scores.select("doc_id", "predicted")) == [(0, 0), (1, 1)]
 
 
+@pytest.mark.parametrize("weight", [4.5, 8.6])
+def test_a_lone_mild_insult_scores_the_same_in_a_text_of_any_length(spark, weight):
+    mild = ToxicityModel((" quxhead ",), (weight,))
+    insult = "You quxhead!"
+    texts = [f"{prose(5, words)}\n{insult}" for words in (5, 1_000, 25_000)]
+    given = documents(spark, enumerate(texts))
+    rows = sorted(score_toxicity(given, mild).collect())
+    for row, text in zip(rows, texts, strict=True):
+        assert (row.predicted, row.score) == (1, rows[0].score)
+        assert [text[start : start + length] for start, length, _ in row.offending] == [insult]
+    assert drop_toxic(given, mild).isEmpty()
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     given = documents(spark, [*ODD_ROWS, (6, "zorgling")])
     assert rows_of(drop_toxic(given, model)) == rows_of(documents(spark, ODD_ROWS))
