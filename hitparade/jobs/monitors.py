@@ -118,7 +118,7 @@ class RankingChanges:
     delay: int = ALLOWED_DISORDER
 
     def start(self, events: DataFrame, every: int | None = None) -> StreamingQuery:
-        counts = closed_counts_with_zeros(events, self.windows, self.delay)
+        counts = closed_counts_with_zeros(events, self.windows, self.delay, leaders=self.n)
         return start_batches(counts, self._announce, self.folder, "changes", every)
 
     def changes(self, spark: SparkSession) -> DataFrame:

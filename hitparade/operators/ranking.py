@@ -48,14 +48,19 @@ def top_n(
     )
 
 
-def top_n_of_spans(spans: DataFrame, n: int, slide: int, by: str = "hits") -> DataFrame:
-    """Each window's first ``n`` URLs by the sum of their spans.
+def leading_runs(runs: DataFrame, n: int, by: str = "hits") -> DataFrame:
+    """The runs that can be among a window's first ``n``.
 
     A run that ``n`` others over the very same windows beat cannot be listed in any of them. That
     removes the long tail of URLs before the runs are written out window by window.
     """
-    runs = steady_runs(spans, slide).withColumn("_hash", F.xxhash64(*BOUNDS))
-    contenders = top_n(runs, n, ["_hash", *BOUNDS], by).drop("_hash", "rank")
+    hashed = runs.withColumn("_hash", F.xxhash64(*BOUNDS))
+    return top_n(hashed, n, ["_hash", *BOUNDS], by).drop("_hash", "rank")
+
+
+def top_n_of_spans(spans: DataFrame, n: int, slide: int, by: str = "hits") -> DataFrame:
+    """Each window's first ``n`` URLs by the sum of their spans."""
+    contenders = leading_runs(steady_runs(spans, slide), n, by)
     return top_n(per_window(contenders, slide), n, by=by)
 
 

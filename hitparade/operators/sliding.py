@@ -24,11 +24,14 @@ def pane_spans(panes: DataFrame, windows: Windows) -> DataFrame:
     return spans.where("last_end IS NOT NULL")
 
 
-def steady_runs(spans: DataFrame, slide: int, keys: Sequence[str] = ("url",)) -> DataFrame:
+def steady_runs(
+    spans: DataFrame, slide: int, keys: Sequence[str] = ("url",), with_zeros: bool = False
+) -> DataFrame:
     """Add up each key's spans. All other columns are summed; ``hits`` must be positive.
 
     Every span raises the sums where it starts and lowers them after its end, and a running total
     does the rest. However busy a key is, its rows here are bounded by the number of panes.
+    ``with_zeros`` adds a run of one window wherever a key's sums have fallen to zero.
     """
     sums = [name for name in spans.columns if name not in (*keys, *BOUNDS)]
     rise = [F.col("first_end"), *map(F.col, sums)]
@@ -41,12 +44,16 @@ def steady_runs(spans: DataFrame, slide: int, keys: Sequence[str] = ("url",)) ->
     )
     in_time = Window.partitionBy("_hash", *keys).orderBy("first_end")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return steps.select(
+    runs = steps.select(
         *keys,
         "first_end",
         (F.lead("first_end").over(in_time) - slide).alias("last_end"),
         *(F.sum(name).over(so_far).alias(name) for name in sums),
-    ).where("hits > 0 AND last_end >= first_end")
+    )
+    if not with_zeros:
+        return runs.where("hits > 0 AND last_end >= first_end")
+    lasting = runs.where("last_end IS NULL OR last_end >= first_end")
+    return lasting.withColumn("last_end", F.expr("if(hits > 0, last_end, first_end)"))
 
 
 def per_window(runs: DataFrame, slide: int) -> DataFrame:

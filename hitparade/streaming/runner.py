@@ -9,6 +9,7 @@ from hitparade.functions.times import interval
 from hitparade.session import configured, is_local, shuffle_partitions
 from hitparade.sources.folders import Folder
 from hitparade.sources.replay import Replay
+from hitparade.streaming.panes import PaneStream
 
 # On a cluster, state can outgrow the executors' heaps.
 _STATE_ON_DISK = {
@@ -78,7 +79,7 @@ def start_appending(
 
 
 def start_batches(
-    stream: DataFrame,
+    stream: DataFrame | PaneStream,
     handle: Callable[[DataFrame, int], None],
     folder: str,
     name: str,
@@ -89,6 +90,9 @@ def start_batches(
 
     After a failure Spark hands over the same batch again, so ``handle`` must be idempotent.
     """
+    if isinstance(stream, PaneStream):
+        handle = stream.feeding(handle, f"{folder}/checkpoints/{name}/open_panes")
+        stream = stream.arrivals
     adaptive = {
         _ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE),
         # Lets a few cached rows take one partition instead of as many as the state has.

@@ -2,8 +2,9 @@
 
 A window closes when an event has been seen that is ``delay`` or more past its end. In append mode
 its rows are then emitted, all in one micro-batch, and its state is released. A late event is left
-out of its closed windows but still counts in its open ones. That is why streams count each window
-directly: a pane would close long before the last window that holds it.
+out of its closed windows but still counts in its open ones. Spark's aggregation would close a pane
+long before the last window that holds it, so it counts each window directly. URLs are too many for
+that if windows overlap; they are counted by a ``PaneStream``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from hitparade.functions.times import (
     interval,
 )
 from hitparade.operators.counting import countable, usable_partials
+from hitparade.streaming.panes import PaneStream
 
 
 def _window(windows: Windows) -> Column:
@@ -37,6 +39,10 @@ def on_event_time(events: DataFrame, delay: int, *required: str) -> DataFrame:
     return countable(events, *required).withWatermark("event_time", interval(delay))
 
 
+def _single_hits(events: DataFrame) -> DataFrame:
+    return countable(events.selectExpr("event_time", "url", "1L AS hits"), "url")
+
+
 def closed_counts(
     events: DataFrame, windows: Windows = SLIDING_HOUR, delay: int = ALLOWED_DISORDER
 ) -> DataFrame:
@@ -54,21 +60,16 @@ def closed_sums(panes: DataFrame, windows: Windows, delay: int = ALLOWED_DISORDE
 
 
 def closed_counts_with_zeros(
-    events: DataFrame, windows: Windows = SLIDING_HOUR, delay: int = ALLOWED_DISORDER
-) -> DataFrame:
+    events: DataFrame,
+    windows: Windows = SLIDING_HOUR,
+    delay: int = ALLOWED_DISORDER,
+    leaders: int | None = None,
+) -> PaneStream:
     """Like ``closed_counts``, plus a count of zero in the window after a URL's last.
 
     A window without any request would otherwise close unnoticed.
     """
-    stretched = Windows(windows.size + windows.slide, windows.slide)
-    is_inside = F.col("millis") >= F.unix_millis("window.end") - windows.size
-    counts = (
-        on_event_time(events.select("event_time", "url"), delay, "url")
-        .select(_window(stretched), "url", F.unix_millis("event_time").alias("millis"))
-        .groupBy("window", "url")
-        .agg(F.count_if(is_inside).alias("hits"))
-    )
-    return window_result(counts)
+    return PaneStream(_single_hits(events), windows, delay, leaders, with_zeros=True)
 
 
 def closed_requests(
