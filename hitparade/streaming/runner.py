@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hitparade.functions.times import interval
 from hitparade.session import configured, is_local, shuffle_partitions
+from hitparade.sources.appended import append_once
 from hitparade.sources.folders import Folder
 from hitparade.sources.replay import Replay
 from hitparade.streaming.panes import PaneStream
@@ -61,7 +62,7 @@ def _start(
 
 
 def start_appending(
-    stream: DataFrame,
+    stream: DataFrame | PaneStream,
     folder: str,
     name: str,
     every: int | None = None,
@@ -72,6 +73,12 @@ def start_appending(
     The query looks for input ``every`` so many milliseconds. With ``None`` it works off what is
     waiting and stops. Its checkpoint stays in ``folder/checkpoints/name`` for the next start.
     """
+    if isinstance(stream, PaneStream):
+
+        def append(counts: DataFrame, batch_id: int) -> None:
+            append_once(counts, f"{folder}/{name}", batch_id, partition_by)
+
+        return start_batches(stream, append, folder, name, every)
     writer = stream.writeStream.format("parquet").option("path", f"{folder}/{name}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -119,11 +126,13 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def append_deliveries(stream: DataFrame, replay: Replay, folder: str, name: str) -> None:
+def append_deliveries(
+    stream: DataFrame | PaneStream, replay: Replay, folder: str, name: str
+) -> None:
     """Run a windowed aggregation of a replay once after each delivery, on one checkpoint.
 
     A delivery is late for exactly the windows that the earlier deliveries closed. Those windows
-    are emitted along with it, so only the last delivery needs a closing micro-batch.
+    are emitted along with it at the latest, so only the last delivery needs a closing micro-batch.
     """
     for _ in replay:
         is_last = not replay.waiting()

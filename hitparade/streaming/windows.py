@@ -45,8 +45,10 @@ def _single_hits(events: DataFrame) -> DataFrame:
 
 def closed_counts(
     events: DataFrame, windows: Windows = SLIDING_HOUR, delay: int = ALLOWED_DISORDER
-) -> DataFrame:
+) -> DataFrame | PaneStream:
     """A stream of ``(window_end, url, hits)``, each emitted once, when its window closes."""
+    if windows.overlap > 1:
+        return PaneStream(_single_hits(events), windows, delay)
     grouped = on_event_time(events.select("event_time", "url"), delay, "url").groupBy(
         _window(windows), "url"
     )

@@ -1,11 +1,15 @@
 """Sliding counts on streams: their state, late requests, replays and the size of their work."""
 
+from collections import Counter
+from random import Random
+
 import pytest
 
 from hitparade.functions.times import HOUR, MINUTE
 from hitparade.jobs import monitors
 from hitparade.sources.tables import SCHEMAS, stream_parquet
 from hitparade.streaming import runner
+from hitparade.streaming.windows import closed_counts
 from tests.building import BASE, add_file, event, rows_of
 
 SLIDE = 5 * MINUTE
@@ -54,3 +58,28 @@ def test_a_checkpoint_without_open_panes_is_not_continued(tmp_path, deliver):
     runner.finish(runner.start_batches(deliver([event(0)]), lambda *_: None, folder, "changes"))
     with pytest.raises(Exception, match="lacks open panes"):
         runner.finish(monitors.RankingChanges(folder).start(deliver([event(HOUR)])))
+
+
+def test_late_requests_count_in_open_windows_without_state_per_window(spark, tmp_path, deliver):
+    rng, expected, watermark = Random(3), Counter(), 0
+    for reach in HOUR, 3 * HOUR, 2 * HOUR, 4 * HOUR:
+        rows = [(rng.randrange(reach), f"/{rng.randrange(9)}") for _ in range(80)]
+        counts = closed_counts(deliver([event(*row) for row in rows]))
+        assert windows_stored(runner.start_appending(counts, str(tmp_path), "counts")) == 0
+        for millis, url in rows:
+            ends = [(millis // SLIDE + n) * SLIDE for n in range(1, 13)]
+            expected.update((end, url) for end in ends if end > watermark)
+        watermark = max(watermark, max(rows)[0] - 5000)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/counts")) == sorted(
+        (BASE + end, url, hits) for (end, url), hits in expected.items() if end <= watermark
+    )
+
+
+def test_a_run_keeps_two_generations_of_its_open_panes(spark, tmp_path, deliver):
+    for n in range(3):
+        deliver([event(n)])
+    reader = spark.readStream.schema(SCHEMAS["log_events"]).option("maxFilesPerTrigger", 1)
+    counts = closed_counts(reader.parquet(f"{tmp_path}/inbox"))
+    runner.finish(runner.start_appending(counts, str(tmp_path), "counts"))
+    kept = sorted((tmp_path / "checkpoints/counts/open_panes").glob("batch-*"))
+    assert [spark.read.parquet(str(folder)).first().hits for folder in kept] == [2, 3]
