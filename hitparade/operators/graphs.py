@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.operators.ranking import top_n
-from hitparade.session import cached_view, configured, shuffle_partitions
+from hitparade.session import cached, configured, shuffle_partitions
 from hitparade.sources.scratch import (
     discard,
     materialize,
@@ -42,41 +42,62 @@ def _number_nodes(nodes: DataFrame, edges: DataFrame, shard_edges: int) -> DataF
 def _walk_links(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges between node numbers, each with its ``share`` of the source's outgoing weight.
 
-    Every node also links to itself with a share of zero. That link carries the node, its number
-    of shards and its last score through a step, which saves a second join.
+    A link belongs to one ``shard`` of its source, and knows how many ``shards`` its target has.
+    Every node also links to itself with a share of zero. That link carries the node and its last
+    score through the last step of a pass, which saves a second join.
     """
-    sources = vertices.selectExpr("node AS src", "id", "out_weight", "shards")
-    targets = vertices.selectExpr("node AS dst", "id AS target")
+    sources = vertices.selectExpr("node AS src", "id", "out_weight", "shards AS own_shards")
+    targets = vertices.selectExpr("node AS dst", "id AS target", "shards")
+    shard = "pmod(hash(target), own_shards) AS shard"
     moving = (
         edges.join(sources, "src")
         .join(targets, "dst")
-        .selectExpr(
-            "id", "pmod(hash(target), shards) AS shard", "target", "weight / out_weight AS share"
-        )
+        .selectExpr("id", shard, "target", "weight / out_weight AS share", "shards")
     )
     staying = vertices.selectExpr("id", "0L AS shard", "id AS target", "0D AS share", "shards")
-    return moving.unionByName(staying, allowMissingColumns=True)
+    return moving.unionByName(staying)
+
+
+def _placed(rows: DataFrame, tasks: int) -> DataFrame:
+    """Move each row to the ``task`` that holds its ``shard`` of the node ``id``."""
+    task = F.expr(f"int(pmod(hash(id) + shard, {tasks:d})) AS task")
+    return rows.select(task, "*").drop("shard").repartitionById(tasks, "task")
+
+
+def _sent_to_shards(rows: DataFrame, node: str, value: str, tasks: int) -> DataFrame:
+    """Hand a node's value, once, to each task that holds some of its links."""
+    shard = f"explode(sequence(0L, least(shards, {tasks:d}) - 1)) AS shard"
+    # The long tail behind a page gets equal values, which take little room if they lie together.
+    in_order = rows.selectExpr(f"{node} AS id", value, shard).sortWithinPartitions(value, "id")
+    return _placed(in_order, tasks)
 
 
-def _walk_pass(scores: DataFrame, links: str, damping: float, keys: list[str]) -> DataFrame:
+def _walk_pass(scores: DataFrame, links: DataFrame, damping: float, tasks: int) -> DataFrame:
     """Several steps towards ``x = 1 + damping * (inflow of x)``, and the score ``before`` the last.
 
-    PageRank is proportional to that ``x``, and solving for it needs no total of the dead ends. The
-    steps are nested in one statement, so that Spark analyses the long plan once.
+    PageRank is proportional to that ``x``, and solving for it needs no total of the dead ends. A
+    task adds up what its links carry to a node before it sends that to the node's shards. A node
+    that is sent nothing has the score 1.
     """
-    shard = ", explode(sequence(0L, shards - 1)) AS shard" if "shard" in keys else ""
-    steps = "SELECT * FROM {scores}"
-    for _ in range(_STEPS_PER_PASS):
-        steps = f"""
-            SELECT target AS id,
-                   1 + {float(damping)!r}D * sum(score * share) AS score,
-                   max(if(share = 0, score, 0)) AS before,
-                   max(shards) AS shards
-            FROM {links}
-            JOIN (SELECT id, score {shard} FROM ({steps})) senders
-                USING ({", ".join(keys)})
-            GROUP BY target"""
-    return scores.sparkSession.sql(steps, scores=scores)
+    keys = ["id", "task"]
+    score = F.expr("coalesce(score, 1D)")
+    carried = F.sum(score * F.col("share"))
+    received = (1 + damping * F.sum("inflow")).alias("score")
+    moving = links.where("share > 0")
+    held = _sent_to_shards(scores, "id", "score", tasks)
+    for _ in range(_STEPS_PER_PASS - 1):
+        by_target = moving.join(held, keys, "left").groupBy("target", "task", "shards")
+        sent = _sent_to_shards(by_target.agg(carried.alias("inflow")), "target", "inflow", tasks)
+        held = sent.groupBy(*keys).agg(received)
+    return (
+        links.join(held, keys, "left")
+        .groupBy(F.col("target").alias("id"))
+        .agg(
+            (1 + damping * carried).alias("score"),
+            F.max(F.when(F.col("share") == 0, score)).alias("before"),
+            F.max("shards").alias("shards"),
+        )
+    )
 
 
 def _fixed_plan(tasks: int) -> dict[str, str]:
@@ -85,6 +106,7 @@ def _fixed_plan(tasks: int) -> dict[str, str]:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
         "spark.sql.shuffle.partitions": str(tasks),
     }
 
@@ -119,25 +141,22 @@ def page_rank(
     The walk is iterated until a step moves the scores by less than ``tolerance`` in all. A node
     with more than ``shard_edges`` outgoing edges is split into shards that different tasks
     handle. The links are shuffled and sorted once, and kept. A step then takes one shuffle of
-    numbers, or two if there are such hubs.
+    numbers, with such hubs or without.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     spark = nodes.sparkSession
-    vertices, graph = materialize_measured(
-        _number_nodes(nodes, edges, shard_edges), size=F.count("*"), has_hubs=F.max("shards") > 1
-    )
-    if not graph["size"]:
+    vertices, size = materialize_counted(_number_nodes(nodes, edges, shard_edges))
+    if not size:
         return nodes.withColumn("score", F.lit(0.0))
     links, link_count = materialize_counted(_walk_links(vertices, edges))
     tasks = min(shuffle_partitions(spark), 1 + link_count // _MIN_LINKS_PER_TASK)
-    keys = ["id", "shard"] if graph["has_hubs"] else ["id"]
     with (
         configured(spark, _fixed_plan(tasks)),
-        cached_view(links.repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed,
+        cached(_placed(links, tasks).sortWithinPartitions("id", "task")) as placed,
     ):
-        step = partial(_walk_pass, links=placed, damping=damping, keys=keys)
-        scores = _settled_scores(vertices, step, graph["size"], tolerance)
+        step = partial(_walk_pass, links=placed, damping=damping, tasks=tasks)
+        scores = _settled_scores(vertices, step, size, tolerance)
     return vertices.join(scores, "id").select("node", "score")
 
 

@@ -23,12 +23,14 @@ _SHARDS_PER_SLICE = 1024
 
 def requests_with_next(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Every request with ``next_time`` and ``next_url``; both are null where a visit ends."""
-    requests = countable(events, "ip", "url").select("ip", "event_time", "url").distinct()
+    rows = countable(events, "ip", "url").select("ip", "event_time", "url")
     request = F.struct("event_time", "url")
-    linked = with_following(requests, "ip", order=request, value=request)
+    linked = with_following(rows, "ip", order=request, value=request)
+    # Of a request's copies, only the last is followed by something else.
+    requests = linked.where(~request.eqNullSafe(F.col("following")))
     pause = F.unix_micros("following.event_time") - F.unix_micros("event_time")
     step = F.when(pause <= micros(gap), F.col("following"))
-    return linked.select(
+    return requests.select(
         "ip",
         "event_time",
         "url",

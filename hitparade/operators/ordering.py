@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hitparade.session import shuffle_partitions
 from hitparade.sources.scratch import materialize
 
 
@@ -33,11 +34,12 @@ def with_following(rows: DataFrame, key: str, order: Column, value: Column) -> D
     Unlike ``with_next`` this needs no slices of time, so it copes with a key whose rows all fall
     into one instant. A range-partitioned sort cuts the rows into even slices, and a key's part of
     each slice is told the first value beyond it. The slices are written down because Spark samples
-    their borders. Rows of a key that have a value must differ in ``order``.
+    their borders. Rows of a key that have a value must differ in ``order`` or be copies, which
+    follow one another. Copies from different input partitions can fall into different slices.
     """
-    sliced = materialize(
-        rows.repartitionByRange(key, order).withColumn("_slice", F.spark_partition_id())
-    )
+    origins = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = origins.repartitionByRange(key, order, "_origin").drop("_origin")
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
     def nearest(values: Column, backwards: WindowSpec) -> Column:
         return F.last(values, True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
@@ -45,10 +47,14 @@ def with_following(rows: DataFrame, key: str, order: Column, value: Column) -> D
     later_slices = Window.partitionBy(key).orderBy(F.desc("_slice"))
     first_of_slice = F.min_by(value, F.when(value.isNotNull(), order))
     first_beyond = nearest(first_of_slice, later_slices)
-    beyond = sliced.groupBy("_slice", key).agg(first_beyond.alias("_beyond"))
-    later_rows = Window.partitionBy("_slice", key).orderBy(order.desc())
+    borders = sliced.groupBy("_slice", key).agg(first_beyond.alias("_beyond"))
+    beyond = materialize(borders.where("_beyond IS NOT NULL"))
+    is_row = F.isnull("_beyond")
+    later_rows = Window.partitionBy(key, "_slice").orderBy(is_row, order.desc())
     return (
-        sliced.join(materialize(beyond.where("_beyond IS NOT NULL")), ["_slice", key], "left")
-        .withColumn("following", F.coalesce(nearest(value, later_rows), "_beyond"))
-        .drop("_slice", "_beyond")
+        sliced.unionByName(beyond, allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .withColumn("following", nearest(F.coalesce("_beyond", value), later_rows))
+        .where(is_row)
+        .select(key, *rows.drop(key).columns, "following")
     )

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,14 +67,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def cached_view(rows: DataFrame) -> Iterator[str]:
-    """Like ``cached``, by a name for SQL, which evicts any DataFrame that it is passed."""
-    name = f"cached_{uuid4().hex}"
-    rows.persist().createTempView(name)
-    try:
-        yield name
-    finally:
-        rows.sparkSession.catalog.dropTempView(name)

@@ -55,6 +55,24 @@ def test_every_pass_of_page_rank_finds_the_links_in_place(spark, monkeypatch, ca
     assert last_pass.count("InMemoryTableScan") == last_pass.count("SortMergeJoin") > 0
 
 
+def test_a_step_of_page_rank_takes_one_shuffle_even_with_a_hub(spark, monkeypatch, capsys):
+    write = graphs.materialize_measured
+    monkeypatch.setattr(graphs, "_MIN_LINKS_PER_TASK", 1)
+    monkeypatch.setattr(
+        graphs, "materialize_measured", lambda rows, **sums: rows.explain() or write(rows, **sums)
+    )
+    leaves = shuffled_names(30)
+    weights = {("hub", leaf): 1 for leaf in leaves} | {(leaf, "hub"): 1 for leaf in leaves[:3]}
+    nodes = ["hub", "alone", *leaves]
+    edges = frame(spark, f"{EDGES}, weight BIGINT", [(*edge, w) for edge, w in weights.items()])
+    scores = graphs.page_rank(nodes_frame(spark, nodes), edges, shard_edges=3)
+    assert dict(rows_of(scores)) == pytest.approx(brute_force.page_rank(nodes, weights), rel=1e-5)
+    last_pass = capsys.readouterr().out.rpartition("== Physical Plan ==")[2]
+    # Each scan of the cached links shows the shuffle that once placed them.
+    shuffles = last_pass.count("Exchange") - last_pass.count("InMemoryTableScan")
+    assert shuffles == graphs._STEPS_PER_PASS + 1
+
+
 def test_a_long_two_way_chain_is_searched_in_few_passes(spark, passes):
     chain = shuffled_names(150)
     edges = [*pairwise(chain), *pairwise(chain[::-1]), (chain[3], chain[6]), ("island", chain[2])]
