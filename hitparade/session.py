@@ -1,7 +1,7 @@
 """Building a Spark session, and briefly changing its settings or using its cache."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task sorts or groups this many narrow rows in about a hundred megabytes.
+_ROWS_PER_TASK = 500_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,6 +62,26 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The session's partition count, or more if a task's share of ``rows`` would be too large."""
+    return max(shuffle_partitions(spark), 1 + rows // _ROWS_PER_TASK)
+
+
+def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Inside the block, scans and shuffles of ``rows`` rows get more tasks, not larger ones."""
+    if rows < _ROWS_PER_TASK:
+        return configured(spark, {})
+    tasks = str(tasks_for(spark, rows))
+    settings = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
+        # Otherwise adaptive execution would merge the partitions again.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    return configured(spark, settings)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several writes, such as a stateful micro-batch, inside the block."""

@@ -15,7 +15,7 @@ from hitparade.functions.times import Windows, period_end
 from hitparade.operators.counting import COUNT_SCHEMA
 from hitparade.operators.ranking import leading_runs
 from hitparade.operators.sliding import BOUNDS, pane_spans, per_window, steady_runs
-from hitparade.session import cached
+from hitparade.session import cached, sized_for
 from hitparade.sources.appended import hand_over_once
 from hitparade.sources.folders import Folder
 
@@ -104,7 +104,9 @@ class PaneStream:
                 arrived = pane_spans(panes.drop("newest"), self.windows)
                 spans = state.added_to(_starting_at(arrived, before + slide), batch_id)
                 if closed > before:
-                    handle(self._counts(spans, before + slide, closed), batch_id)
+                    # Each span is sorted as two steps, a rise and a fall.
+                    with sized_for(batch.sparkSession, 2 * spans.count()):
+                        handle(self._counts(spans, before + slide, closed), batch_id)
                 # A span that has just ended stays, since its zero is still to come.
                 state.keep(_starting_at(spans, closed), closed, batch_id)
 

@@ -4,7 +4,9 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from hitparade import session
 from hitparade.functions.times import HOUR, MINUTE
 from hitparade.jobs import monitors
 from hitparade.sources.tables import SCHEMAS, stream_parquet
@@ -83,3 +85,15 @@ def test_a_run_keeps_two_generations_of_its_open_panes(spark, tmp_path, deliver)
     runner.finish(runner.start_appending(counts, str(tmp_path), "counts"))
     kept = sorted((tmp_path / "checkpoints/counts/open_panes").glob("batch-*"))
     assert [spark.read.parquet(str(folder)).first().hits for folder in kept] == [2, 3]
+
+
+def test_a_large_backlog_is_summed_in_more_tasks(tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 100)
+    sizes = []
+
+    def measure(counts, _):
+        sizes.extend(size for _, size in counts.groupBy(F.spark_partition_id()).count().collect())
+
+    counts = closed_counts(deliver([*(event(0, f"/{n}") for n in range(2000)), event(2 * HOUR)]))
+    runner.finish(runner.start_batches(counts, measure, str(tmp_path), "counts"))
+    assert sum(sizes) == 12 * 2000 and max(sizes) < 12 * 100
