@@ -66,13 +66,13 @@ class LiveTopUrls:
         run_no = self._register_run(messages.sparkSession)
         if self.strict:
             queries, events = [], message_events(messages, "fail", self.max_ahead)
-            counts = closed_counts(events, self.windows, self.delay)
+            counts = closed_counts(events, self.windows, self.delay, leaders=self.n)
         else:
             queries = [self._start_tally(messages, every)]
             if every is None:
                 finish(*queries)
             panes = stream_handed_over(messages.sparkSession, f"{self.folder}/panes", _PANES)
-            counts = closed_sums(panes, self.windows, self.delay)
+            counts = closed_sums(panes, self.windows, self.delay, leaders=self.n)
 
         def publish(closed: DataFrame, batch_id: int) -> None:
             with cached(top_n(closed, self.n)) as ranking:

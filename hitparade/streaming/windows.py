@@ -44,20 +44,31 @@ def _single_hits(events: DataFrame) -> DataFrame:
 
 
 def closed_counts(
-    events: DataFrame, windows: Windows = SLIDING_HOUR, delay: int = ALLOWED_DISORDER
+    events: DataFrame,
+    windows: Windows = SLIDING_HOUR,
+    delay: int = ALLOWED_DISORDER,
+    leaders: int | None = None,
 ) -> DataFrame | PaneStream:
-    """A stream of ``(window_end, url, hits)``, each emitted once, when its window closes."""
+    """A stream of ``(window_end, url, hits)``, each emitted once, when its window closes.
+
+    With ``leaders``, counts that cannot be among so many first of their window may be left out.
+    """
     if windows.overlap > 1:
-        return PaneStream(_single_hits(events), windows, delay)
+        return PaneStream(_single_hits(events), windows, delay, leaders)
     grouped = on_event_time(events.select("event_time", "url"), delay, "url").groupBy(
         _window(windows), "url"
     )
     return window_result(grouped.agg(F.count("*").alias("hits")))
 
 
-def closed_sums(panes: DataFrame, windows: Windows, delay: int = ALLOWED_DISORDER) -> DataFrame:
+def closed_sums(
+    panes: DataFrame, windows: Windows, delay: int = ALLOWED_DISORDER, leaders: int | None = None
+) -> DataFrame | PaneStream:
     """Like ``closed_counts``, from each pane's ``hits`` and the time of its ``newest`` request."""
-    watched = on_event_time(panes.selectExpr("newest AS event_time", "url", "hits"), delay, "url")
+    arrivals = panes.selectExpr("newest AS event_time", "url", "hits")
+    if windows.overlap > 1:
+        return PaneStream(countable(arrivals, "url"), windows, delay, leaders)
+    watched = on_event_time(arrivals, delay, "url")
     return window_result(watched.groupBy(_window(windows), "url").agg(F.sum("hits").alias("hits")))
 
 

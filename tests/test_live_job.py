@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from hitparade.functions.times import MINUTE
+from hitparade.jobs import live
 from hitparade.jobs.live import LiveTopUrls
 from hitparade.sources.search_index import FolderIndex
 from hitparade.sources.topics import ACCESS_TOPIC, FolderTopic
@@ -110,3 +111,17 @@ def test_a_running_job_picks_up_new_messages(spark, tmp_path, feed):
     finally:
         query.stop()
     assert rows_of(job.rankings(spark)) == [(BASE + 5 * MINUTE, 1, "/a", 1, 1)]
+
+
+@pytest.mark.parametrize("strict", [True, False])
+def test_the_long_tail_is_not_sorted_in_every_window(spark, tmp_path, feed, monkeypatch, strict):
+    sizes, rank = [], live.top_n
+    monkeypatch.setattr(live, "top_n", lambda rows, n: sizes.append(rows.count()) or rank(rows, n))
+    job = LiveTopUrls(str(tmp_path / "job"), n=2, strict=strict, echo=False)
+    feed.run(job, *(line(0, f"/{n}") for n in [0, *range(100)]), line(120 * MINUTE, "/open"))
+    assert sum(sizes) == 24
+    assert rows_of(job.rankings(spark)) == [
+        (BASE + n * 5 * MINUTE, *entry, 1)
+        for n in range(1, 13)
+        for entry in [(1, "/0", 2), (2, "/99", 1)]
+    ]
