@@ -14,26 +14,26 @@ from pyspark.sql import functions as F
 from hitparade.functions.times import SECOND, micros
 from hitparade.operators.counting import countable
 from hitparade.operators.ordering import with_following
+from hitparade.session import sized_for
 from hitparade.sources.scratch import materialize, materialize_measured
 
 _LIFETIME = f"lifetime_seconds * {micros(SECOND)}"
 _ONWARD = ["lifetime_seconds", "next"]
 
 
-def _instants(events: DataFrame) -> DataFrame:
+def _instants(successes: DataFrame, size: int) -> DataFrame:
     """Each URL's instants with an ``id``, their ``requests`` and the ``pause`` before them."""
-    instants = (
-        countable(events.where("http_status = '200'"), "url")
-        .groupBy("url", F.unix_micros("event_time").alias("time"))
-        .agg(F.count_distinct("event_id").alias("requests"))
+    instants = successes.groupBy("url", F.unix_micros("event_time").alias("time")).agg(
+        F.count_distinct("event_id").alias("requests")
     )
-    backwards = with_following(instants, "url", order=-F.col("time"), value=F.col("time"))
+    time = F.col("time")
+    backwards = with_following(instants, "url", order=-time, value=time, size=size)
     return backwards.selectExpr(
         "url", "time", "requests", "time - following AS pause", "monotonically_increasing_id() id"
     )
 
 
-def _links(instants: DataFrame, lifetimes: Sequence[int]) -> DataFrame:
+def _links(instants: DataFrame, lifetimes: Sequence[int], size: int) -> DataFrame:
     """For each instant and lifetime, the ``next`` fetch if the instant is one.
 
     An instant after a pause of a lifetime is certainly a fetch, so it starts a chain of its own.
@@ -46,6 +46,7 @@ def _links(instants: DataFrame, lifetimes: Sequence[int]) -> DataFrame:
         "url",
         order=F.struct(F.expr(f"time + coalesce({_LIFETIME}, 0)"), is_request),
         value=F.when(is_request, F.struct("id", "pause")),
+        size=size * (1 + len(lifetimes)),
     )
     return linked.where(~is_request).selectExpr(
         "lifetime_seconds",
@@ -56,7 +57,7 @@ def _links(instants: DataFrame, lifetimes: Sequence[int]) -> DataFrame:
     )
 
 
-def _whole_chains(links: DataFrame) -> DataFrame:
+def _whole_chains(links: DataFrame, size: int) -> DataFrame:
     """Double the links until each start has the ``fetches`` of its whole chain.
 
     Chains run into one another, and links that nothing leads to are dropped, so the passes shrink.
@@ -64,7 +65,12 @@ def _whole_chains(links: DataFrame) -> DataFrame:
     is_start, has_next = F.isnotnull("starts_for"), F.isnotnull("next")
     finished = []
     while True:
-        links, counts = materialize_measured(links, unfinished=F.count_if(is_start & has_next))
+        # A task holds both sides of the join of the links with themselves.
+        with sized_for(links.sparkSession, 2 * size):
+            links, counts = materialize_measured(
+                links, size=F.count("*"), unfinished=F.count_if(is_start & has_next)
+            )
+        size = counts["size"]
         finished.append(links.where(is_start & ~has_next))
         if not counts["unfinished"]:
             return reduce(DataFrame.unionByName, finished)
@@ -86,12 +92,17 @@ def cache_savings(events: DataFrame, lifetimes: Sequence[int] = (1, 60, 3600)) -
     """
     if min(lifetimes) < 1:
         raise ValueError(f"lifetimes must be whole seconds from 1 on, got {lifetimes}")
-    instants = materialize(_instants(events))
+    successes = countable(events.where("http_status = '200'"), "url")
+    size = successes.count()
+    with sized_for(events.sparkSession, size):
+        instants = materialize(_instants(successes, size))
     requests = instants.groupBy("url").agg(F.sum("requests").alias("requests"))
-    return (
-        _whole_chains(_links(instants, lifetimes))
+    savings = (
+        _whole_chains(_links(instants, lifetimes, size), size * len(lifetimes))
         .groupBy(F.col("starts_for").alias("url"), "lifetime_seconds")
         .agg(F.sum("fetches").alias("fetches"))
         .join(requests, "url")
         .selectExpr("url", "lifetime_seconds", "requests", "fetches", "requests - fetches AS saved")
     )
+    with sized_for(events.sparkSession, size):
+        return materialize(savings)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hitparade.session import shuffle_partitions
+from hitparade.session import sized_for, tasks_for
 from hitparade.sources.scratch import materialize
 
 
@@ -28,7 +28,9 @@ def with_next(rows: DataFrame, key: str, order: Sequence[str], time_slice: Colum
     )
 
 
-def with_following(rows: DataFrame, key: str, order: Column, value: Column) -> DataFrame:
+def with_following(
+    rows: DataFrame, key: str, order: Column, value: Column, size: int | None = None
+) -> DataFrame:
     """Add ``following``: the first non-null ``value`` among the key's later rows, or null.
 
     Unlike ``with_next`` this needs no slices of time, so it copes with a key whose rows all fall
@@ -36,10 +38,15 @@ def with_following(rows: DataFrame, key: str, order: Column, value: Column) -> D
     each slice is told the first value beyond it. The slices are written down because Spark samples
     their borders. Rows of a key that have a value must differ in ``order`` or be copies, which
     follow one another. Copies from different input partitions can fall into different slices.
+
+    The number of slices follows ``size``, roughly that of the rows, which are counted without it.
     """
+    spark = rows.sparkSession
+    size = rows.count() if size is None else size
     origins = rows.withColumn("_origin", F.spark_partition_id())
     ranges = origins.repartitionByRange(key, order, "_origin").drop("_origin")
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    with sized_for(spark, size):
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
     def nearest(values: Column, backwards: WindowSpec) -> Column:
         return F.last(values, True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
@@ -48,12 +55,13 @@ def with_following(rows: DataFrame, key: str, order: Column, value: Column) -> D
     first_of_slice = F.min_by(value, F.when(value.isNotNull(), order))
     first_beyond = nearest(first_of_slice, later_slices)
     borders = sliced.groupBy("_slice", key).agg(first_beyond.alias("_beyond"))
-    beyond = materialize(borders.where("_beyond IS NOT NULL"))
+    with sized_for(spark, size):
+        beyond = materialize(borders.where("_beyond IS NOT NULL"))
     is_row = F.isnull("_beyond")
     later_rows = Window.partitionBy(key, "_slice").orderBy(is_row, order.desc())
     return (
         sliced.unionByName(beyond, allowMissingColumns=True)
-        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .repartitionById(tasks_for(spark, size), "_slice")
         .withColumn("following", nearest(F.coalesce("_beyond", value), later_rows))
         .where(is_row)
         .select(key, *rows.drop(key).columns, "following")
