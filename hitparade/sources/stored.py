@@ -19,11 +19,16 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitparade.session import configured
 from hitparade.sources.folders import Folder
 
 # An update of more partitions than this is regrouped first, lest every task write to each.
 _FEW_PARTITIONS = 4
 
+# Spark sorts all of a task's rows by partition, even if there is just one, unless the task may keep
+# a file open for each. Only the rows beyond this many partitions are still sorted.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 _READERS_GRACE_SECONDS = 3600
 _UPDATE = re.compile(r"([0-9]+)-[0-9a-f]{32}")
 
@@ -120,7 +125,8 @@ class StoredTable:
     ) -> None:
         version = self.version + 1
         update = f"{version}-{uuid4().hex}"
-        rows.write.partitionBy("part").format(self._format).save(f"{self._data.path}/{update}")
+        with configured(rows.sparkSession, _UNSORTED_WRITES):
+            rows.write.partitionBy("part").format(self._format).save(f"{self._data.path}/{update}")
 
         written = {name.removeprefix("part="): update for name in self._data.names(update)}
         # Until the manifest names them, the new folders are as unused as replaced ones.

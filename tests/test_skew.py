@@ -60,28 +60,40 @@ def run_with_event_log(folder: Path) -> None:
             result = all_queries()[name](spark.newSession(), str(folder))
             result.write.format("noop").mode("append").save()
 
-        list(pool.map(run, QUERIES))
+        list(pool.map(run, [*QUERIES, "job_maintain_event_table"]))
 
 
 @pytest.fixture(scope="module")
-def largest_task(tmp_path_factory):
-    """The most shuffled rows that any one task of each query read."""
+def task_metrics(tmp_path_factory):
+    """The query and the metrics of every task."""
     folder = tmp_path_factory.mktemp("skewed")
     write_skewed_log(folder)
     # The event log is a setting of the application, so it needs a process of its own.
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
         process.submit(run_with_event_log, folder).result()
-    query_of, largest = {}, Counter()
+    query_of, tasks = {}, []
     for entry in map(json.loads, next(folder.glob("local-*")).read_bytes().splitlines()):
         if entry["Event"] == "SparkListenerStageSubmitted":
             query_of[entry["Stage Info"]["Stage ID"]] = entry["Properties"].get("query")
         elif entry["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in entry:
-            query = query_of[entry["Stage ID"]]
-            rows = entry["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            largest[query] = max(largest[query], rows)
+            tasks.append((query_of[entry["Stage ID"]], entry["Task Metrics"]))
+    return tasks
+
+
+@pytest.fixture(scope="module")
+def largest_task(task_metrics):
+    """The most shuffled rows that any one task of each query read."""
+    largest = Counter()
+    for query, metrics in task_metrics:
+        largest[query] = max(largest[query], metrics["Shuffle Read Metrics"]["Total Records Read"])
     return largest
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_task_reads_even_half_of_a_hot_key(largest_task, name):
     assert 0 < largest_task[name] < ROWS_PER_REQUEST.get(name, 1) * HOT_ROWS / 2
+
+
+def test_days_are_appended_and_merged_without_sorting_them_in_memory(task_metrics):
+    own = [metrics for query, metrics in task_metrics if query == "job_maintain_event_table"]
+    assert {metrics["Peak Execution Memory"] for metrics in own} == {0}
