@@ -12,6 +12,7 @@ from tests.running import Results
 
 SLIDE = 5 * MINUTE
 END = BASE + HOUR
+FIRST_DAY = date(2024, 1, 1)
 # 2024-03-31 00:00 UTC. Berlin's day began an hour earlier and has 23 hours.
 SHORT_DAY = 90 * DAY
 
