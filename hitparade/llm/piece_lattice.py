@@ -37,7 +37,7 @@ def _stay_apart(left_place: str, right_place: str) -> str:
     tail_from, tail_until, tail_worst = life("former.tails", "former.stop - across.start")
     head_from, head_until, head_worst = life("latter.heads", "across.stop - former.stop")
     between = f"slice(edges, {left_place} + 2, {right_place} - {left_place} - 1)"
-    return f"""exists(array(edges[{left_place}]), former ->
+    return f"""{right_place} = {left_place} + 1 OR exists(array(edges[{left_place}]), former ->
         exists(array(edges[{right_place}]), latter -> exists({between}, across ->
             across.stop > former.stop AND across.start < former.stop
             AND across.start >= former.start
@@ -52,8 +52,9 @@ def _last_edges(model: ModelProto) -> str:
     """SQL: for each position from 1 on, the place of the edge that ends its best path.
 
     Spark copies the state at every step of a fold, so it holds only places, and scores if needed.
+    Fields are read from single edges: a column like ``edges.stop`` would be rebuilt at every use.
     """
-    start, stop = "starts[place]", "stops[place]"
+    start, stop = "edges[place].start", "edges[place].stop"
     if is_bpe(model):
         # Just one edge fits, so the last to be tried, a single character, needs no test.
         stay_apart = _stay_apart(f"best[{start} - 1]", "place")
@@ -83,7 +84,7 @@ def _traced_ids(last_edges: str, model: ModelProto) -> str:
         reverse({last_edges}),
         struct(length(word) AS at, cast(array() AS ARRAY<INT>) AS ids),
         (trace, place) -> if(
-            stops[place] = trace.at,
+            {edge}.stop = trace.at,
             struct(
                 {edge}.start AS at,
                 concat(nvl2({edge}.id, array({edge}.id), {as_bytes}), trace.ids) AS ids),
@@ -115,6 +116,5 @@ def segment_words(words: DataFrame, model: ModelProto) -> DataFrame:
         .where("id IS NOT NULL OR stop = start + 1")
         .groupBy(*words.columns)
         .agg(F.expr(f"sort_array(collect_list({edge})) AS edges"))
-        .withColumns({"starts": F.col("edges.start"), "stops": F.col("edges.stop")})
         .selectExpr(*words.columns, f"{_traced_ids(_last_edges(model), model)} AS ids")
     )

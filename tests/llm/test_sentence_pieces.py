@@ -1,5 +1,6 @@
 """The lattice gives the ids of the SentencePiece library, and decoding gives the text back."""
 
+import re
 from collections import Counter
 from itertools import product
 from random import Random
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import TrainerSpec
 
+from hitparade.llm.piece_lattice import segment_words
 from hitparade.llm.piece_model import read_model
 from hitparade.llm.sentence_pieces import decode_pieces, encode_pieces
-from tests.building import rows_of
+from tests.building import frame, rows_of
 from tests.llm.building import ODD_ROWS, documents
 
 SPECIAL_AND_BYTE_PIECES = 259
@@ -53,6 +55,12 @@ def test_tables_full_of_ties_and_of_merges_out_of_order(spark, tmp_path, model_t
     assert Counter(found) == encoded(rows, SentencePieceProcessor(model_file=str(path)))
 
 
+def test_the_fold_does_not_list_a_field_of_all_edges_to_read_one(spark, capsys):
+    segment_words(frame(spark, "word STRING", [(" lattice",)]), read_model()).explain()
+    plan = capsys.readouterr().out
+    assert "].stop" in plan and not re.search(r"\.(start|stop)\[", plan)
+
+
 def test_decoding_odd_ids(spark, processor):
     word, stray_byte = processor.piece_to_id("▁the"), processor.piece_to_id("<0xFF>")
     sound = [[1, word, word, 2], [0, word], [stray_byte, word], [1], []]
