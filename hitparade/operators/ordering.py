@@ -43,8 +43,9 @@ def with_following(
     """
     spark = rows.sparkSession
     size = rows.count() if size is None else size
+    tasks = tasks_for(spark, size)
     origins = rows.withColumn("_origin", F.spark_partition_id())
-    ranges = origins.repartitionByRange(key, order, "_origin").drop("_origin")
+    ranges = origins.repartitionByRange(tasks, key, order, "_origin").drop("_origin")
     with sized_for(spark, size):
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
@@ -61,7 +62,7 @@ def with_following(
     later_rows = Window.partitionBy(key, "_slice").orderBy(is_row, order.desc())
     return (
         sliced.unionByName(beyond, allowMissingColumns=True)
-        .repartitionById(tasks_for(spark, size), "_slice")
+        .repartitionById(tasks, "_slice")
         .withColumn("following", nearest(F.coalesce("_beyond", value), later_rows))
         .where(is_row)
         .select(key, *rows.drop(key).columns, "following")
